@@ -1,0 +1,63 @@
+"""Many-to-one joins where a few keys, such as the walk-in account, hold much of the table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.session import shuffle_partitions
+
+# A key is hot if it has at least one in this many rows, so there are at most this many.
+MAX_HOT_KEYS = 1000
+
+
+@dataclass(frozen=True)
+class SkewedKey:
+    """The columns of a join key, and the hashes of the values that are hot."""
+
+    columns: Sequence[str]
+    hot: Sequence[int]
+
+    def lookup(
+        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join ``rows`` to the one row that ``table`` has for their key; null matches null.
+
+        The rows of a hot key are dealt over all tasks by the hash of ``spread_by``, and only the
+        table's rows for hot keys are copied. ``how`` is ``inner``, ``left`` or ``left_semi``.
+        """
+        keys = list(self.columns)
+        if self.hot:
+            salts = 4 * shuffle_partitions(rows.sparkSession)
+            salt_count = F.when(self._is_hot(), salts).otherwise(1)
+            rows = rows.withColumn("salt", F.pmod(F.hash(*spread_by), salt_count))
+            table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+            keys.append("salt")
+        renamed = {key: f"table_{key}" for key in keys}
+        same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+        joined = rows.join(table.withColumnsRenamed(renamed), same_key, how)
+        return joined.drop("salt", *renamed.values())
+
+    def _is_hot(self) -> Column:
+        hashes = ", ".join(f"{value}L" for value in self.hot)
+        return F.expr(f"{_key_hash(self.columns)} IN ({hashes})")
+
+
+def find_skew(rows: DataFrame, *keys: Sequence[str], min_rows: int = 10_000) -> list[SkewedKey]:
+    """Find the hot values of each of ``keys``, in one pass over ``rows`` with fixed-size sketches.
+
+    Values with fewer than ``min_rows`` rows are not worth spreading. The counts are estimates,
+    which decide how a join is spread but never what it returns.
+    """
+    sketches = (F.expr(f"approx_top_k({_key_hash(key)}, {MAX_HOT_KEYS})") for key in keys)
+    row_count, *frequent = rows.agg(F.count("*"), *sketches).first()
+    threshold = max(min_rows, row_count / MAX_HOT_KEYS)
+    return [
+        SkewedKey(key, [value for value, count in counts if count >= threshold])
+        for key, counts in zip(keys, frequent)
+    ]
+
+
+def _key_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
