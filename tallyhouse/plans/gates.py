@@ -8,33 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rollups import union_all
+from tallyhouse.plans.run import Run
 from tallyhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Takes the target and the day that it should have reached, and tells whether to load.
-Gate = Callable[[Table, date], bool]
+# Tells whether a run should load a target.
+Gate = Callable[[Run, Table], bool]
 
 
-def always(target: Table, day: date) -> bool:
+def always(run: Run, target: Table) -> bool:
     """No gate: load on every run."""
     return True
 
 
-def if_missing(target: Table, day: date) -> bool:
-    """The existence gate: load a target once, and never again while it exists."""
-    return not target.exists()
+def if_missing(run: Run, target: Table) -> bool:
+    """The existence gate: leave a target that exists alone, unless the run asks for a refresh."""
+    return run.refresh or not target.exists()
 
 
-def if_stale(target: Table, day: date) -> bool:
-    """The freshness gate: load a target that is missing, is empty or ends before ``day``.
+def if_stale(run: Run, target: Table) -> bool:
+    """The freshness gate: load a target that is missing, is empty or ends before yesterday.
 
-    A target that is past ``day`` is left alone, so a late run cannot roll it back.
+    A target that is further on is left alone, so a late run cannot roll it back.
     """
     if not target.exists():
         return True
-    rows = target.read()
-    state = freshness(rows.sparkSession, {target.name: rows}, day).first()
+    state = freshness(run.spark, {target.name: target.read()}, run.yesterday).first()
     log.info("%s reaches %s; days missing: %s", target.name, state.max_dt, state.days_missing)
     return state.action == "load"
 

@@ -113,9 +113,9 @@ def report_restatement(spark: SparkSession, source: str, **options) -> DataFrame
 def _catch_up(
     run: Run, table: PartitionedTable, keys: Sequence[str], rows_on: Callable[[date], DataFrame]
 ) -> DataFrame:
-    if run.snapshot("order_goods").isEmpty():
-        # Merging a snapshot that has not arrived would delete every row.
-        raise LookupError(f"order_goods has no snapshot of {run.yesterday}")
     if not table.exists():
         table.overwrite(rows_on(run.last_month_end))
+    elif run.snapshot("order_goods").isEmpty():
+        # Merging a snapshot that has not arrived would wipe a table that is in use.
+        raise LookupError(f"order_goods has no snapshot of {run.yesterday}")
     return merge_into(table, rows_on(run.yesterday), keys)

@@ -41,6 +41,7 @@ class Run:
         output: the folder for tables, exports and progress. Gates and restarts need the same
             folder each time; without one, the run gets a new folder in ``spark.checkpoint.dir``.
         database: where load jobs put their tables instead of the output folder.
+        refresh: pass the existence gate, so that targets which exist are loaded again.
         resume: skip the tasks of a load job that an earlier run finished for this day.
     """
 
@@ -50,6 +51,7 @@ class Run:
     run_day: date = DEFAULT_RUN_DAY
     output: str | None = None
     database: Database | None = None
+    refresh: bool = False
     resume: bool = False
 
     @property

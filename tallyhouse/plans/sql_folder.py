@@ -88,17 +88,6 @@ def run_sql_folder(run: Run, job_folder: str) -> list[FileOutcome]:
     return [_run_file(run, session, folder, name) for name in names]
 
 
-def sql_folder_jobs(spark: SparkSession, source: str, job_folder: str, **options) -> DataFrame:
-    """Load the result of each SQL file of a folder into the table that its header names."""
-    return spark.createDataFrame(
-        [
-            (end.file_name, str(end.outcome.status), end.job and end.job.target, end.outcome.reason)
-            for end in run_sql_folder(Run(spark, source, **options), job_folder)
-        ],
-        "file_name string, status string, target string, reason string",
-    )
-
-
 def _run_file(run: Run, session: SparkSession, folder: Location, name: str) -> FileOutcome:
     try:
         file = JobFile.parse((folder / name).read_text())

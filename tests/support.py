@@ -1,9 +1,14 @@
 """Helpers for building small warehouses and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from datetime import datetime
+from decimal import Decimal
 from inspect import getfile
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -13,6 +18,23 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.sources.schemas import SCHEMAS
 
+MONEY_COLUMNS = ("gmv", "order_goods_amount", "share_income")
+SALE = {
+    "order_goods_id": 1,
+    "dt": "2021-04-14",
+    "order_id": 1,
+    "user_id": 1,
+    "id_code": 1,
+    "bar_code": "012",
+    "brand_id": 1,
+    "brand_type": 1,
+    "gmv": Decimal(10),
+    "order_goods_amount": Decimal(10),
+    "count_coll": 1,
+    "is_free_goods": "N",
+    "is_zero_amount": "N",
+}
+
 
 def sample_warehouse(size: str) -> str:
     """The folder of one of the sample warehouses."""
@@ -63,6 +85,34 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def sale(**values: object) -> dict:
+    """An order line of yesterday's snapshot that counts as a sale of an own brand."""
+    created = datetime.fromisoformat(values.pop("at", "2021-01-15"))
+    money = {name: Decimal(values[name]) for name in MONEY_COLUMNS if values.get(name) is not None}
+    return {**SALE, "created_at": created, "paid_at": created, **values, **money}
+
+
+def fail_once(monkeypatch, owner: type, method: str, error: BaseException, *, after=False, call=1):
+    """Make one call of a method raise ``error``, instead of or ``after`` doing its work."""
+    original, calls = getattr(owner, method), count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise error
+
+    monkeypatch.setattr(owner, method, failing)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet and CSV files under a folder. Every write gives its files new names."""
     return set(Path(folder).rglob("part-*"))
