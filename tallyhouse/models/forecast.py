@@ -1,7 +1,9 @@
 """A one-month-ahead sales forecast for each own brand.
 
 A brand's pace, its gmv per day, is measured over several spans of past months. One regression over
-all brands and months learns how to blend the paces, and with that the shop's growth.
+all brands and months learns how to blend the paces, and with that the shop's growth. The forecast
+lies halfway between that blend and last month's sales: in backtests this costs little on average
+and evens out the regression's worst months.
 """
 
 from datetime import date
@@ -19,8 +21,8 @@ from tallyhouse.operators.series import fill_gaps
 from tallyhouse.plans.run import Run
 from tallyhouse.sources.scratch import materialize
 
-SPANS = (1, 3, 12)
-PROJECTIONS = [f"at_pace_of_{span}" for span in SPANS]
+# The columns that hold a month's sales at an earlier pace, and the months that pace is taken over.
+PROJECTIONS = {"at_month_pace": 1, "at_quarter_pace": 3, "at_year_pace": 12}
 
 # With fewer past brand months than this, a regression would fit noise; the paces are averaged.
 MIN_TRAINING_ROWS = 20
@@ -37,10 +39,13 @@ def brand_history(sales: DataFrame, last_month: date) -> DataFrame:
     days = F.dayofmonth(F.last_day(first_day_of(F.col("month"))))
     pace = F.greatest(F.col("gmv").cast("double"), F.lit(0)) / days
     in_order = Window.partitionBy("brand_id").orderBy("month")
-    projections = (days * F.avg(pace).over(in_order.rowsBetween(-span, -1)) for span in SPANS)
+    projections = {
+        name: days * F.avg(pace).over(in_order.rowsBetween(-span, -1))
+        for name, span in PROJECTIONS.items()
+    }
     return (
         fill_gaps(months, ["brand_id"], "month", month_number(last_month), zeros=["gmv"])
-        .withColumns({"last_month_gmv": F.lag("gmv").over(in_order), **dict(zip(PROJECTIONS, projections))})
+        .withColumns({"last_month_gmv": F.lag("gmv").over(in_order), **projections})
         .where("last_month_gmv IS NOT NULL")
     )
 
@@ -48,23 +53,13 @@ def brand_history(sales: DataFrame, last_month: date) -> DataFrame:
 def forecast_month(sales: DataFrame, month: date) -> DataFrame:
     """Each own brand's ``predicted_gmv`` for a month, learned from earlier months only."""
     history = materialize(brand_history(sales, month), "brand-history")
-    typical = sum(map(F.col, PROJECTIONS)) / len(PROJECTIONS)
     history = history.withColumn("features", array_to_vector(F.array(*PROJECTIONS)))
-    # The variance of a month's sales grows with their size, so each month is weighed against that.
-    training = history.where((F.col("month") < month_number(month)) & (typical > 0)).select(
-        "features", F.col("gmv").cast("double").alias("label"), (1 / typical).alias("weight")
-    )
-    wanted = history.where(F.col("month") == month_number(month))
-    if training.count() < MIN_TRAINING_ROWS:
-        predicted = wanted.withColumn("prediction", typical)
-    else:
-        learner = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-6)
-        predicted = learner.fit(training).transform(wanted)
-    return predicted.select(
+    is_past = F.col("month") < month_number(month)
+    return _blend_paces(history.where(is_past), history.where(~is_past)).selectExpr(
         "brand_id",
         "last_month_gmv",
-        F.col("gmv").alias("actual_gmv"),
-        F.round(F.greatest("prediction", F.lit(0.0)), 2).alias("predicted_gmv"),
+        "gmv AS actual_gmv",
+        "round(greatest((prediction + last_month_gmv) / 2, 0), 2) AS predicted_gmv",
     )
 
 
@@ -72,3 +67,16 @@ def brand_sales_forecast(spark: SparkSession, source: str, **options) -> DataFra
     """Forecast each own brand's sales in the last finished month, beside what it then sold."""
     run = Run(spark, source, **options)
     return forecast_month(run.sales(), run.last_month_end)
+
+
+def _blend_paces(past: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add to ``wanted`` the ``prediction`` of the blend that fits the ``past`` months best."""
+    typical = sum(map(F.col, PROJECTIONS)) / len(PROJECTIONS)
+    # The variance of a month's sales grows with their size, so large months weigh less.
+    training = past.where(typical > 0).withColumn("weight", 1 / typical)
+    if training.count() < MIN_TRAINING_ROWS:
+        return wanted.withColumn("prediction", typical)
+    learner = LinearRegression(
+        labelCol="gmv", weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-6
+    )
+    return learner.fit(training).transform(wanted)

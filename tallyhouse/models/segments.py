@@ -1,9 +1,7 @@
 """Segments of buyers by recency, frequency and spend, found with k-means."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +17,6 @@ from tallyhouse.sources.scratch import materialize, store, temporary_folder
 AXES = {"x_recency": "recency", "x_orders": "order_cnt", "x_spend": "paid_amount"}
 SEGMENTS = 5
 
-# K-means can settle on a poor split, so it starts once from each seed and the tightest fit wins.
-SEEDS = (1, 2, 3, 4)
 # The edge of the grid cells that buyers are pooled in for training, in standard deviations.
 GRID_STEP = 0.05
 
@@ -41,9 +37,9 @@ def buyer_profiles(sales: DataFrame, run_day: date) -> DataFrame:
 def segment_buyers(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add a ``segment`` to each profile, numbered from 0 by the segment's rising mean spend."""
     profiles = materialize(profiles, "profiles")
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     points = _scaled(profiles)
+    if points is None:
+        return profiles.withColumn("segment", F.lit(0))
     clustered = _fit(points, segments).transform(_as_vectors(points))
     by_spend = clustered.groupBy("prediction").agg(F.avg("paid_amount").alias("spend"))
     order = sorted(by_spend.collect(), key=lambda cluster: (cluster.spend, cluster.prediction))
@@ -57,12 +53,14 @@ def buyer_rfm_clusters(spark: SparkSession, source: str, **options) -> DataFrame
     return segment_buyers(buyer_profiles(run.sales(), run.run_day))
 
 
-def _scaled(profiles: DataFrame) -> DataFrame:
-    """Add the axes: logarithms, which tame the long tails, with mean 0 and variance 1."""
+def _scaled(profiles: DataFrame) -> DataFrame | None:
+    """Add the axes: logarithms with mean 0 and variance 1. ``None`` if no two buyers differ."""
     logs = profiles.withColumns(
         {axis: F.log1p(F.greatest(figure, F.lit(0))) for axis, figure in AXES.items()}
     )
     moments = logs.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in AXES)).first()
+    if not any(spread for _, spread in moments):
+        return None
     return logs.withColumns(
         {axis: (F.col(axis) - mean) / (spread or 1) for axis, (mean, spread) in zip(AXES, moments)}
     )
@@ -70,20 +68,14 @@ def _scaled(profiles: DataFrame) -> DataFrame:
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """Train on the weighted centres of grid cells: every buyer counts, yet the input is bounded."""
-    spark = points.sparkSession
     cells = (
         points.groupBy(*(F.floor(F.col(axis) / GRID_STEP) for axis in AXES))
         .agg(*(F.avg(axis).alias(axis) for axis in AXES), F.count("*").alias("buyers"))
         .select(*AXES, "buyers")
     )
-    with temporary_folder(spark, "cells") as folder, ThreadPoolExecutor(len(SEEDS)) as threads:
-        training = _as_vectors(store(cells.sortWithinPartitions(*AXES), folder))
-
-        def fit_from(seed: int) -> KMeansModel:
-            return KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=50, tol=0.01).fit(training)
-
-        models = threads.map(inheritable_thread_target(spark)(fit_from), SEEDS)
-        return min(models, key=lambda model: model.summary.trainingCost)
+    learner = KMeans(k=segments, seed=1, weightCol="buyers", maxIter=50, tol=0.01)
+    with temporary_folder(points.sparkSession, "cells") as folder:
+        return learner.fit(_as_vectors(store(cells.sortWithinPartitions(*AXES), folder)))
 
 
 def _as_vectors(points: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def buyer_months(
     *,
     pooled: bool = False,
     reported: Column | None = None,
-    extra: Sequence[Column] = (),
+    least: Sequence[str] = (),
 ) -> DataFrame:
     """One row per buyer, item and ``month`` number, with its sales and its place in their history.
 
@@ -33,7 +33,7 @@ def buyer_months(
         item: ``brand_id`` or ``bar_code``.
         pooled: add the item 0, which stands for all items together.
         reported: the lines that get rows and count as repurchases; by default all.
-        extra: further aggregates of the lines. They must skip nulls.
+        least: columns of the lines whose least value each row should have as well.
 
     Returns:
         ``gmv``, ``order_cnt``, ``quantity``, ``paid_amount``, ``refund_gmv``, and:
@@ -51,22 +51,29 @@ def buyer_months(
     lines = lines.withColumns(
         {
             "month": month_of("created_at"),
-            "reported": F.lit(True) if reported is None else F.coalesce(reported, F.lit(False)),
+            "reported": F.lit(True) if reported is None else reported.eqNullSafe(True),
+            "first_at": F.col("created_at"),
+            "quantity": F.col("count_coll"),
+            "paid_amount": F.col("order_goods_amount"),
             "refund_gmv": F.expr("if(is_buy_refund_same_month = 'Y', gmv, 0)"),
         }
     )
-    facts = union_all(lines, _top_lines(lines, unit))
+    top_lines = _top_lines(lines, unit)
     if pooled:
-        facts = with_total(facts, item, ALL)
-    units = facts.groupBy(*unit).agg(
-        F.sum("gmv").alias("gmv"),
-        F.count_distinct("order_id").alias("order_cnt"),
-        F.sum("count_coll").alias("quantity"),
-        F.sum("order_goods_amount").alias("paid_amount"),
-        F.sum("refund_gmv").alias("refund_gmv"),
-        F.min("created_at").alias("first_at"),
-        F.min("top_line_at").alias("top_line_at"),
-        *extra,
+        lines, top_lines = with_total(lines, item, ALL), with_total(top_lines, item, ALL)
+    figures = [
+        *(F.sum(name).alias(name) for name in ("gmv", "quantity", "paid_amount", "refund_gmv")),
+        *(F.min(name).alias(name) for name in ("first_at", *least)),
+    ]
+    orders = lines.groupBy(*unit, "order_id").agg(*figures)
+    units = (
+        union_all(orders, top_lines)
+        .groupBy(*unit)
+        .agg(
+            *figures,
+            F.count("order_id").alias("order_cnt"),
+            F.min("top_line_at").alias("top_line_at"),
+        )
     )
     units = _with_item_history(_with_buyer_history(units, item), item)
     if pooled:
@@ -94,37 +101,35 @@ def _top_lines(lines: DataFrame, unit: Sequence[str]) -> DataFrame:
 def _with_buyer_history(units: DataFrame, item: str) -> DataFrame:
     so_far = Window.partitionBy(BUYER).orderBy("month")
     # Orders a buyer's units by time, with ties going to one reported unit.
-    arrival = F.struct("first_at", (~F.col("reported")).alias("unreported"), item)
-    units = units.withColumns(
-        {
-            "earliest": F.min(arrival).over(so_far),
-            "active_next": F.bool_or("reported").over(so_far.rangeBetween(1, 1)),
-        }
+    arrival = F.struct("first_at", ~F.col("reported"), item)
+    history = {
+        "started_at": F.min("first_at").over(so_far),
+        "is_earliest": arrival == F.min(arrival).over(so_far),
+        "is_active_next": F.bool_or("reported").over(so_far.rangeBetween(1, 1)),
+    }
+    return units.withColumns(history).selectExpr(
+        *units.columns,
+        "first_at = started_at AS is_first",
+        "top_line_at <=> started_at AS is_leading",
+        f"{BUYER} IS NOT NULL AND is_earliest AS is_new_buyer",
+        f"{BUYER} IS NOT NULL AND is_active_next IS TRUE AS rebuys_any",
     )
-    is_known, first_at = F.col(BUYER).isNotNull(), F.col("earliest.first_at")
-    return units.withColumns(
-        {
-            "is_first": F.col("first_at") == first_at,
-            "is_leading": F.col("top_line_at").eqNullSafe(first_at),
-            "is_new_buyer": is_known & (arrival == F.col("earliest")),
-            "rebuys_any": is_known & F.col("active_next").eqNullSafe(True),
-        }
-    ).drop("earliest", "active_next")
 
 
 def _with_item_history(units: DataFrame, item: str) -> DataFrame:
     # Reported units sort last, so the successor of a reported unit is reported as well.
     in_order = Window.partitionBy(BUYER, item).orderBy("reported", "month")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    units = units.withColumns(
-        {
-            "is_item_first": F.col("first_at") == F.min("first_at").over(whole),
-            "next": F.lead(F.struct("month", *REPURCHASE_MEASURES)).over(in_order),
-        }
+    history = {"item_started_at": F.min("first_at").over(whole)} | {
+        f"next_{name}": F.lead(name).over(in_order) for name in ("month", *REPURCHASE_MEASURES)
+    }
+    rebuys = f"{BUYER} IS NOT NULL AND {item} IS NOT NULL AND next_month <=> month + 1"
+    return units.withColumns(history).selectExpr(
+        *units.columns,
+        "first_at = item_started_at AS is_item_first",
+        f"{rebuys} AS rebuys_item",
+        *(f"if({rebuys}, next_{name}, NULL) AS rp_{name}" for name in REPURCHASE_MEASURES),
     )
-    rebuys = F.expr(f"{BUYER} IS NOT NULL AND {item} IS NOT NULL AND next.month <=> month + 1")
-    figures = {f"rp_{name}": F.when(rebuys, F.col(f"next.{name}")) for name in REPURCHASE_MEASURES}
-    return units.withColumns({"rebuys_item": rebuys, **figures}).drop("next")
 
 
 def flag_first_lines(lines: DataFrame) -> DataFrame:

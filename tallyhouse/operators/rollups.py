@@ -1,7 +1,8 @@
 """Totals and subtotals, with exact distinct counts at every level."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,10 +32,9 @@ def one_row_each(*variants: Mapping[str, object]) -> Column:
     return F.stack(F.lit(len(variants)), *values).alias(*variants[0])
 
 
-def _stack_ids(rows: DataFrame, columns: Sequence[str], ids: Sequence[Column]) -> DataFrame:
-    """One row per row and id expression, which ``counter`` numbers."""
-    variants = ({"counter": counter, "id": value} for counter, value in enumerate(ids))
-    return rows.select(*columns, one_row_each(*variants))
+def each_id(ids: Iterable[Column]) -> Column:
+    """For ``select``: one row per expression, with its value as ``id`` and its place as ``counter``."""
+    return one_row_each(*({"counter": counter, "id": value} for counter, value in enumerate(ids)))
 
 
 def distinct_rollup(
@@ -50,8 +50,9 @@ def distinct_rollup(
     Args:
         rows: the facts.
         keys: columns that every result row is split by.
-        time: a column no finer than the shortest period, such as the day.
-        periods: by kind, the period that ``time`` falls in, longest first. Periods must nest.
+        time: a coarse time column, such as the day.
+        periods: by kind, the start of the period that ``time`` falls in. The first kind is the
+            longest, and no other period crosses its borders.
         levels: by name, the columns that a level is split by.
         counts: by result column, the id to count. Null ids count as nobody.
 
@@ -64,49 +65,33 @@ def distinct_rollup(
     combination. An id's window holds one row per time and product, however many facts it has.
     """
     products = list(dict.fromkeys(column for level in levels.values() for column in level))
-    appearances = (
-        _stack_ids(rows, [*keys, *products, time], list(counts.values()))
-        .distinct()
-        .withColumns({f"period_{kind}": period for kind, period in periods.items()})
-    )
-    period_columns = [f"period_{kind}" for kind in periods]
-
-    # At each level: how many of the nested periods an appearance shares with the previous one.
-    shared = {name: f"shared_{position}" for position, name in enumerate(levels)}
-    for name in sorted(levels, key=lambda name: len(levels[name])):
-        history = Window.partitionBy("id", "counter", period_columns[0], *keys, *levels[name])
-        history = history.orderBy(time)
-        shorter = (
-            F.lag(column).over(history).eqNullSafe(F.col(column)).cast("int")
-            for column in period_columns[1:]
-        )
-        appearances = appearances.withColumn(
-            shared[name],
-            F.when(F.row_number().over(history) == 1, 0).otherwise(sum(shorter, F.lit(1))),
+    cell = [*keys, *products, time]
+    appearances = rows.select(*cell, each_id(counts.values())).distinct()
+    appearances = appearances.withColumn("longest_period", next(iter(periods.values())))
+    # The coarsest level comes first, so that the others can reuse its shuffle.
+    for level in sorted(levels, key=lambda level: len(levels[level])):
+        history = Window.partitionBy("id", "counter", "longest_period", *keys, *levels[level])
+        appearances = appearances.withColumns(
+            {
+                f"{level} opens": F.row_number().over(history.orderBy(time)) == 1,
+                f"{level} previous": F.lag(time).over(history.orderBy(time)),
+            }
         )
 
-    cells = appearances.groupBy(*keys, *products, *period_columns, "counter", *shared.values())
-    by_level = (
-        {"level": name, "shared": F.col(shared[name])}
-        | {column: F.col(column) if column in columns else None for column in products}
-        for name, columns in levels.items()
-    )
-    by_kind = (
-        {"period_kind": kind, "depth": depth, "period": F.col(f"period_{kind}")}
-        for depth, kind in enumerate(periods)
-    )
-    is_first = F.col("shared") <= F.col("depth")
+    firsts, combinations = [], []
+    for (kind, start), (level, columns) in product(periods.items(), levels.items()):
+        is_first = F.col(f"{level} opens") | (F.col(f"{level} previous") < start)
+        firsts.append(F.count(F.when(is_first, F.col("id"))).alias(f"{level} {kind}"))
+        combinations.append(
+            {"period_kind": kind, "period": start, "level": level, "ids": F.col(f"{level} {kind}")}
+            | {column: F.col(column) if column in columns else None for column in products}
+        )
     return (
-        cells.agg(F.count("id").alias("ids"))
-        .select(*keys, *period_columns, "counter", "ids", one_row_each(*by_level))
-        .select("*", one_row_each(*by_kind))
+        appearances.groupBy(*cell, "counter")
+        .agg(*firsts)
+        .select(*keys, "counter", one_row_each(*combinations))
         .groupBy(*keys, "period_kind", "period", "level", *products)
-        .agg(
-            *(
-                total(F.when(is_first & (F.col("counter") == counter), F.col("ids"))).alias(name)
-                for counter, name in enumerate(counts)
-            )
-        )
+        .agg(*(F.expr(f"sum(if(counter = {n}, ids, 0)) AS {name}") for n, name in enumerate(counts)))
     )
 
 
@@ -135,7 +120,7 @@ def subtotal_cube(
     wide, *codes = totals
     measures = [*(sums or ()), *counts]
 
-    ids = _stack_ids(rows, [*keys, *totals], list(counts.values())).where("id IS NOT NULL")
+    ids = rows.select(*keys, *totals, each_id(counts.values())).where("id IS NOT NULL")
     profiles = (
         with_total(ids, wide, totals[wide])
         .groupBy(*keys, wide, "counter", "id")

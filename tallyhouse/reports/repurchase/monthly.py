@@ -89,15 +89,9 @@ def level_gift_cells(sales: DataFrame, first_month: date = BRANDS_FROM) -> DataF
     gift_rank = decode(
         F.col("upgrade_gift_type"), {gift: rank for rank, gift in enumerate(GIFT_PRECEDENCE)}
     )
-    buyers = buyer_months(
-        cohort_lines(sales).where(is_own_brand()),
-        "brand_id",
-        pooled=True,
-        extra=[
-            F.min("level_by_order_new").alias("level_by_order"),
-            F.min(gift_rank).alias("gift_rank"),
-        ],
-    )
+    ranks = {"level_by_order": F.col("level_by_order_new"), "gift_rank": gift_rank}
+    lines = cohort_lines(sales).where(is_own_brand()).withColumns(ranks)
+    buyers = buyer_months(lines, "brand_id", pooled=True, least=list(ranks))
     gift = decode(F.col("gift_rank"), dict(enumerate(GIFT_PRECEDENCE)), 0)
     flags = _as_digits(
         is_first_order="is_first",

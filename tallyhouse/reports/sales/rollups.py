@@ -9,22 +9,19 @@ from tallyhouse.functions.codes import ALL, BRAND_GROUPS, UNKNOWN, decode, regio
 from tallyhouse.functions.measures import MONEY, money_sum, ratio
 from tallyhouse.functions.periods import REPORTS_FROM, from_day, month_label, month_of
 from tallyhouse.operators.lines import having, is_sale
-from tallyhouse.operators.rollups import distinct_rollup, one_row_each, subtotal_cube, union_all
+from tallyhouse.operators.rollups import distinct_rollup, one_row_each, subtotal_cube
 from tallyhouse.operators.skew import find_skew
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
 from tallyhouse.sources.scratch import materialize
 
-PRODUCT_LEVELS = {
-    "brand": ["brand_type", "brand_id"],
-    "brand group": ["brand_type"],
-    "all brands": [],
-}
-SEGMENT = ["is_new_buyer", "user_region"]
+BRAND = ["brand_type", "brand_id"]
+PRODUCT_LEVELS = {"brand": BRAND, "brand group": ["brand_type"], "all brands": []}
+SEGMENT = ["is_new", "user_region"]
 
 
 def segmented_sales(order_lines: DataFrame, members: DataFrame, first_day: date) -> DataFrame:
-    """The sales to known members, each with its ``day``, ``user_region`` and ``is_new_buyer``.
+    """The sales to known members, each with its ``day``, ``user_region`` and ``is_new``.
 
     A buyer is new up to the day of their first payment, be it for a sale or for free goods.
     """
@@ -36,9 +33,16 @@ def segmented_sales(order_lines: DataFrame, members: DataFrame, first_day: date)
     by_login, by_member = find_skew(sales, ["user_id"], ["id_code"])
     sales = by_login.lookup(sales, first_payments, spread_by=["order_goods_id"])
     sales = by_member.lookup(sales, regions, spread_by=["order_goods_id"])
-    day = F.to_date("created_at")
-    label = F.when(day <= F.to_date("first_paid_at"), "New User").otherwise("Old User")
-    return sales.withColumns({"day": day, "is_new_buyer": label})
+    return sales.selectExpr(
+        "to_date(created_at) AS day",
+        "to_date(created_at) <= to_date(first_paid_at) AS is_new",
+        "user_region",
+        "user_id",
+        "grow_or_sup_id_code_bo AS seller",
+        *BRAND,
+        "brand_name",
+        "gmv",
+    )
 
 
 def buyers_and_sellers(
@@ -50,52 +54,44 @@ def buyers_and_sellers(
     and brand, since it can be summed from there. The dashboard filters the shop's months by brand
     type, so those rows stay split by it.
     """
-    products = PRODUCT_LEVELS["brand"]
-    sales = segmented_sales(order_lines, members, first_day).select(
-        *SEGMENT, *products, "day", "user_id", "grow_or_sup_id_code_bo", "brand_name", "gmv"
+    sales = materialize(segmented_sales(order_lines, members, first_day), "segmented-sales")
+    day = F.col("day")
+    periods = {"year": F.trunc(day, "year"), "month": F.trunc(day, "month"), "day": day}
+    ids = {"buyer_count": F.col("user_id"), "seller_count": F.col("seller")}
+    counts = distinct_rollup(sales, SEGMENT, "day", periods, PRODUCT_LEVELS, ids)
+
+    cell = F.struct("period_kind", "period", *BRAND, *SEGMENT)
+    details = (
+        sales.groupBy(*BRAND, *SEGMENT, "day", "brand_name")
+        .agg(F.sum("gmv").alias("gmv"))
+        .select("*", one_row_each(*({"period_kind": k, "period": p} for k, p in periods.items())))
+        .groupBy("period", "period_kind", *BRAND, *SEGMENT)
+        .agg(F.max("brand_name").alias("brand_name"), money_sum("gmv").alias("gmv"))
+        .select(cell.alias("cell"), "brand_name", "gmv")
     )
-    sales = materialize(sales, "segmented-sales")
-    periods = {"year": F.trunc("day", "year"), "month": F.trunc("day", "month"), "day": F.col("day")}
-    ids = {"buyer_count": F.col("user_id"), "seller_count": F.col("grow_or_sup_id_code_bo")}
     shown_as = F.expr("""
         CASE WHEN period_kind != 'month' OR level = 'brand' THEN array(level)
              WHEN level = 'brand group' THEN array(level, 'all brands') END
     """)
-    counts = distinct_rollup(sales, SEGMENT, "day", periods, PRODUCT_LEVELS, ids).withColumn(
-        "level", F.explode(shown_as)
-    )
-
-    each_kind = one_row_each(
-        *({"level": "brand", "period_kind": kind, "period": of} for kind, of in periods.items())
-    )
-    names_and_gmv = (
-        sales.groupBy(*SEGMENT, *products, "day", "brand_name")
-        .agg(F.sum("gmv").alias("gmv"))
-        .select("*", each_kind)
-    )
-
     names = {
-        "brand": F.max("brand_name"),
+        "brand": F.col("brand_name"),
         "brand group": decode(F.col("brand_type"), BRAND_GROUPS, "Other Brands"),
         "all brands": "(all brands)",
     }
     return (
-        union_all(counts, names_and_gmv)
-        .groupBy("period_kind", "level", "period", *products, *SEGMENT)
-        .agg(
-            decode(F.col("level"), names).alias("brand_name"),
-            money_sum(F.expr("if(period_kind = 'day', gmv, NULL)")).alias("gmv"),
-            *(F.max(name).alias(name) for name in ids),
-        )
+        counts.join(details, (F.col("level") == "brand") & (cell == F.col("cell")), "left")
+        .withColumn("level", F.explode(shown_as))
+        .withColumn("brand_name", decode(F.col("level"), names))
         .selectExpr(
             "period_kind AS date_dim_level",
             "level AS prod_dim_level",
             "string(period) AS date",
             f"if(level = 'brand', brand_id, {ALL}) AS brand_id",
             f"if(level = 'all brands' AND period_kind != 'month', {ALL}, brand_type) AS brand_type",
-            *SEGMENT,
+            "if(is_new, 'New User', 'Old User') AS is_new_buyer",
+            "user_region",
             "brand_name",
-            "gmv",
+            "if(period_kind = 'day', gmv, NULL) AS gmv",
             *ids,
         )
     )

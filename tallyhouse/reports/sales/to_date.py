@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import ALL, BRANDS_OUTSIDE_TOTALS, has_barcode
-from tallyhouse.functions.measures import MONEY, if_positive, money_sum, money_total, or_zero, ratio
+from tallyhouse.functions.measures import MONEY, if_positive, money_total, or_zero, ratio
 from tallyhouse.functions.periods import (
     ONE_DAY,
     REPORTS_FROM,
@@ -16,53 +16,64 @@ from tallyhouse.functions.periods import (
     year_start,
 )
 from tallyhouse.operators.lines import having, without_brands
-from tallyhouse.operators.rollups import one_row_each, union_all
+from tallyhouse.operators.rollups import each_id, union_all
 from tallyhouse.operators.series import calendar
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
 
-COUNTED_IDS = {"buyer_cnt": "user_id", "order_cnt": "order_id"}
+# The whole year, the year to date and the month to date, from the outermost inwards.
+PERIODS = ("y", "ytd", "mtd")
+
+# The figures, and the columns that they sum or whose distinct values they count.
+SUMMED = {"gmv": "gmv", "pay_amount": "order_goods_amount", "quantity": "count_coll"}
+COUNTED = {"buyer_cnt": "user_id", "order_cnt": "order_id"}
 
 
 def period_totals(lines: DataFrame, keys: Sequence[str], run_day: date) -> DataFrame:
     """Sales, buyers and orders by ``keys`` and year: in full (``_y``), ``_ytd`` and ``_mtd``.
 
     The periods end before the run day's month and day, so on the 1st the month's figures are 0.
+    They nest, so a line, a buyer or an order only needs to know the innermost one it reaches.
     """
-    in_ytd = before_calendar_day("created_at", run_day)
-    periods = {
-        "y": F.lit(True),
-        "ytd": in_ytd,
-        "mtd": in_ytd & (F.month("created_at") == run_day.month),
-    }
-    measures = []
-    for period in periods:
-        measures += [
-            money_sum(F.expr(f"gmv * in_{period}")).alias(f"gmv_{period}"),
-            money_sum(F.expr(f"order_goods_amount * in_{period}")).alias(f"pay_amount_{period}"),
-            F.sum(F.expr(f"count_coll * in_{period}")).alias(f"quantity_{period}"),
-            # With FILTER, the three periods share one pass over each id's distinct values.
-            *(
-                F.expr(f"count(DISTINCT {column}) FILTER (WHERE in_{period} = 1) {name}_{period}")
-                for name, column in COUNTED_IDS.items()
-            ),
-        ]
+    depth = (
+        F.when(~before_calendar_day("created_at", run_day), PERIODS.index("y"))
+        .when(F.month("created_at") < run_day.month, PERIODS.index("ytd"))
+        .otherwise(PERIODS.index("mtd"))
+    )
+    lines = lines.withColumns({"stat_year": F.year("created_at"), "depth": depth})
+    keys = [*keys, "stat_year"]
+    sums = lines.groupBy(*keys, "depth").agg(
+        *(F.sum(column).alias(name) for name, column in SUMMED.items())
+    )
+    ids = (
+        having(lines.select(*keys, "depth", _each_id()), "id")
+        .groupBy(*keys, "counter", "id")
+        .agg(F.max("depth").alias("depth"))
+        .groupBy(*keys, "depth")
+        .agg(*(F.count_if(F.col("counter") == n).alias(name) for n, name in enumerate(COUNTED)))
+    )
+    figures = (
+        F.expr(f"sum({name} * int(depth >= {depth}))").alias(f"{name}_{period}")
+        for depth, period in enumerate(PERIODS)
+        for name in (*SUMMED, *COUNTED)
+    )
+    money = [f"{name}_{period}" for name in ("gmv", "pay_amount") for period in PERIODS]
     return (
-        lines.withColumns({f"in_{name}": flag.cast("int") for name, flag in periods.items()})
-        .groupBy(*keys, F.year("created_at").alias("stat_year"))
-        .agg(*measures)
-        .select(F.lit(run_day - ONE_DAY).alias("stat_date"), "*")
+        union_all(sums, ids)
+        .fillna(0, subset=list(COUNTED))
+        .groupBy(F.lit(run_day - ONE_DAY).alias("stat_date"), *keys)
+        .agg(*figures)
+        .withColumns({column: F.col(column).cast(MONEY) for column in money})
     )
 
 
 def shop_totals(sales: DataFrame, run_day: date) -> DataFrame:
-    """Period totals by brand type, and over all types. 0 is also a real type, hence ``is_total``."""
-    lines = without_brands(sales, BRANDS_OUTSIDE_TOTALS)
-    groups = one_row_each(
-        {"brand_type": F.col("brand_type"), "is_total": False},
-        {"brand_type": ALL, "is_total": True},
+    """Period totals by brand type, and over all types. 0 is a real type too, hence ``is_total``."""
+    lines = (
+        without_brands(sales, BRANDS_OUTSIDE_TOTALS)
+        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .withColumn("brand_type", F.expr(f"if(is_total, {ALL}, brand_type)"))
     )
-    lines = lines.select(*lines.drop("brand_type").columns, groups)
     totals = period_totals(lines, ["brand_type", "is_total"], run_day)
     return totals.select(*totals.drop("is_total").columns, "is_total")
 
@@ -84,16 +95,20 @@ def totals_by_run_day(sales: DataFrame, last: date, first: date = REPORTS_FROM)
         .where(on_days("created_at", year_start(first), last - ONE_DAY))
         .withColumn("day", F.to_date("created_at"))
     )
-    ids = one_row_each(*({"counter": name, "id": F.col(of)} for name, of in COUNTED_IDS.items()))
-    same_year = Window.partitionBy("counter", "id", F.year("day"))
+    same_year = Window.partitionBy("id", "counter", F.year("day"))
     arrivals = (
-        having(lines.select("day", ids), "id")
+        having(lines.select("day", _each_id()), "id")
         .groupBy("counter", "id", F.trunc("day", "month"))
         .agg(F.min("day").alias("day"))
         .withColumn("opens_year", F.col("day") == F.min("day").over(same_year))
         .groupBy("day")
-        .pivot("counter", list(COUNTED_IDS))
-        .agg(F.count_if("opens_year").alias("ytd"), F.count("id").alias("mtd"))
+        .agg(
+            *(
+                F.expr(f"count_if(counter = {n} AND {opens}) AS {name}_{period}")
+                for n, name in enumerate(COUNTED)
+                for period, opens in (("ytd", "opens_year"), ("mtd", "true"))
+            )
+        )
     )
     turnover = lines.groupBy("day").agg(F.sum("gmv").alias("gmv"))
     days = (
@@ -107,7 +122,7 @@ def totals_by_run_day(sales: DataFrame, last: date, first: date = REPORTS_FROM)
         earlier = Window.partitionBy(F.trunc("day", unit)).orderBy("day")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         figures.append(or_zero(F.sum("gmv").over(earlier)).cast(MONEY).alias(f"gmv_{period}"))
-        for count in (f"{name}_{period}" for name in COUNTED_IDS):
+        for count in (f"{name}_{period}" for name in COUNTED):
             figures.append(or_zero(F.sum(count).over(earlier)).alias(count))
     return days.select(F.col("day").alias("run_day"), *figures).where(F.col("run_day") >= first)
 
@@ -160,3 +175,7 @@ def top_barcodes_year_on_year(spark: SparkSession, source: str, **options) -> Da
     """List each brand's ten best sellers this year, against the same days of last year."""
     run = Run(spark, source, **options)
     return best_sellers(run.sales(), run.run_day)
+
+
+def _each_id() -> Column:
+    return each_id(map(F.col, COUNTED.values()))

@@ -1,6 +1,7 @@
 """The warehouse that all jobs read."""
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,23 +32,23 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table, with its declared columns."""
+        schema = _declared(name)
         if self._database:
-            table = self.spark.table(f"{self._database}.{name}")
-            return table.to(StructType.fromDDL(SCHEMAS[name]))
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
+            return self.spark.table(f"{self._database}.{name}").to(schema)
+        return self.spark.read.schema(schema).parquet(self._location(name).path).to(schema)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of a table as a stream, file by file as they arrive."""
-        reader = self.spark.readStream
+        reader, schema = self.spark.readStream, _declared(name)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._database:
-            return reader.table(f"{self._database}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
+            return reader.table(f"{self._database}.{name}").to(schema)
         location = self._location(name)
         if location.is_file():
             # A file stream takes a folder or a pattern, but not the name of a single file.
             location = self._location(f"{{{name}}}")
-        return reader.schema(SCHEMAS[name]).parquet(location.path)
+        return reader.schema(schema).parquet(location.path).to(schema)
 
     @property
     def _database(self) -> str | None:
@@ -57,3 +58,8 @@ class Warehouse:
 
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.source) / f"{name}.parquet"
+
+
+@cache
+def _declared(name: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[name])

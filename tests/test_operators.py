@@ -103,7 +103,7 @@ def test_subtotal_cube_equals_a_plain_cube(facts):
 
 
 def test_distinct_rollup_equals_counting_each_combination_by_itself(facts):
-    periods = {"long": F.expr("day div 20"), "short": F.expr("day div 5")}
+    periods = {"long": F.expr("day - day % 20"), "short": F.expr("day - day % 5")}
     levels = {"brand": ["brand"], "shop": []}
     expected = [
         (row.kind, length, row.period, level, row.asDict().get("brand"), row.users)
