@@ -77,6 +77,7 @@ UPKEEP: tuple[Job, ...] = (
 
 # Jobs that return findings, which the command line saves as a table named after the job.
 ANALYSES: tuple[Job, ...] = (
+    monthly.category_repurchase_monthly,
     monthly.first_order_line_flags,
     rhythm.user_barcode_rfm,
     rhythm.repurchase_gap_quantiles,
@@ -87,12 +88,14 @@ ANALYSES: tuple[Job, ...] = (
     campaigns.promotion_sales,
     visitors.uv_rollup_approx,
     conversion.browse_to_purchase,
+    membership.seller_level_flows,
     network.seller_upline_roots,
     network.seller_team_sales,
     complaints.barcode_complaint_rate,
     forecasts.forecast_accuracy,
     targets.target_attainment,
     targets.recruit_attainment,
+    penetration.brand_penetration_by_level,
     penetration.brand_reach_daily,
     quarterly.barcode_launch_sales,
     overlap.brand_buyer_overlap_approx,

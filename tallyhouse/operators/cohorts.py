@@ -1,4 +1,4 @@
-"""First purchases and next-month repurchase, per buyer and item (a brand or a barcode).
+"""First purchases and next-month repurchase, per buyer and item (such as a brand).
 
 Order lines are aggregated before any window, so a buyer's window holds one row per item and
 month, even for the walk-in account.
@@ -30,7 +30,7 @@ def buyer_months(
 
     Args:
         lines: the whole history of sales; first purchases are judged among these.
-        item: ``brand_id`` or ``bar_code``.
+        item: the column of the item, such as ``brand_id`` or ``bar_code``.
         pooled: add the item 0, which stands for all items together.
         reported: the lines that get rows and count as repurchases; by default all.
         least: columns of the lines whose least value each row should have as well.

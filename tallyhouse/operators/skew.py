@@ -26,6 +26,8 @@ class SkewedKey:
 
         The rows of a hot key are dealt over all tasks by the hash of ``spread_by``, and only the
         table's rows for hot keys are copied. ``how`` is ``inner``, ``left`` or ``left_semi``.
+        Both sides get a shuffle of their own, so Spark's adaptive skew join can still split a task
+        that receives many copies of one row.
         """
         keys = list(self.columns)
         if self.hot:

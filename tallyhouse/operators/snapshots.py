@@ -35,10 +35,13 @@ def month_ends(table: DataFrame) -> DataFrame:
 
 
 def latest_in_month(table: DataFrame) -> DataFrame:
-    """The rows of the last day that the table holds of each month."""
+    """The rows of the last day that the table holds of each month.
+
+    Those days, one per month, are looked up first, so that the rows of other days are never read.
+    """
     days = table.select("dt").distinct()
-    last_days = days.groupBy(F.substring("dt", 1, 7)).agg(F.max("dt").alias("last_dt"))
-    return table.join(last_days, F.col("dt") == F.col("last_dt"), "left_semi")
+    last_days = days.groupBy(F.trunc("dt", "month")).agg(F.max("dt").alias("dt"))
+    return table.where(F.col("dt").isin([month.dt for month in last_days.collect()]))
 
 
 def validity_periods(snapshots: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

@@ -72,7 +72,8 @@ def run_job(run: Run, job: LoadJob, on_task_end: TaskListener = log_task) -> Out
     """
     target, export = run.target(job.target), run.export(job.target)
     receipt = _receipt(run, job)
-    if (run.resume and receipt.read_note()) or not job.gate(run, target):
+    is_finished = run.resume and receipt.read_note() and target.exists()
+    if is_finished or not job.gate(run, target):
         log.info("%s: nothing to do", job.target)
         return Outcome(Status.SKIPPED)
 

@@ -10,6 +10,7 @@ from tallyhouse.functions.measures import money_total
 from tallyhouse.functions.periods import month_label, month_of
 from tallyhouse.operators.changes import changed_columns, diff, patch
 from tallyhouse.operators.lines import having
+from tallyhouse.operators.rollups import union_all
 from tallyhouse.plans.run import Run
 from tallyhouse.sources.partitioned import PartitionedTable, partition_values
 from tallyhouse.sources.scratch import materialize
@@ -33,28 +34,26 @@ def merge_into(table: PartitionedTable, wanted: DataFrame, keys: Sequence[str])
     return changes
 
 
-def check_equal(stored: DataFrame, wanted: DataFrame) -> None:
-    """Raise :class:`MergeMismatch` unless both sides hold the same rows equally often.
+def check_merged(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> None:
+    """Raise :class:`MergeMismatch` unless ``stored`` holds each row of ``wanted`` exactly once.
 
-    They are compared by row count and by a sum of 64-bit row hashes, which needs no join.
+    Only the keys and a 64-bit hash of each row are shuffled.
     """
-
-    def tally(rows: DataFrame, sign: int) -> DataFrame:
-        # Hashing skips nulls, so where they stand is hashed as well.
-        nulls = (F.isnull(column) for column in wanted.columns)
-        row_hash = F.xxhash64(*wanted.columns, *nulls).cast("decimal(20,0)")
-        return rows.agg((sign * F.count("*")).alias("rows"), (sign * F.sum(row_hash)).alias("hash"))
-
-    both = tally(stored, 1).unionByName(tally(wanted, -1))
-    surplus, hash_difference = both.agg(F.sum("rows"), F.sum("hash")).first()
-    if surplus or hash_difference:
-        raise MergeMismatch(f"the table differs from its source, and has {surplus:+d} rows")
+    # Hashing skips nulls, so where they stand is hashed as well.
+    row_hash = F.xxhash64(*wanted.columns, *map(F.isnull, wanted.columns)).alias("row_hash")
+    both = union_all(
+        stored.select(*keys, row_hash, F.lit(True).alias("is_stored")),
+        wanted.select(*keys, row_hash, F.lit(False).alias("is_stored")),
+    )
+    is_right = F.expr("count_if(is_stored) = 1 AND count(*) > 1 AND min(row_hash) = max(row_hash)")
+    wrong = both.groupBy(*keys).agg(is_right.alias("is_right")).where("NOT is_right").count()
+    if wrong:
+        raise MergeMismatch(f"{wrong} keys are missing, repeated, surplus or different")
 
 
-def line_table(order_goods: DataFrame) -> DataFrame:
-    """An order snapshot as it is stored: each line once, without ``dt``, with its month."""
-    month = month_label(month_of("created_at"))
-    return order_goods.drop("dt").distinct().withColumn("created_month", month)
+def line_rows(order_goods: DataFrame) -> DataFrame:
+    """The rows of an order snapshot as they are stored: without ``dt``, and with their month."""
+    return order_goods.drop("dt").withColumn("created_month", month_label(month_of("created_at")))
 
 
 def brand_months(sales: DataFrame) -> DataFrame:
@@ -79,10 +78,11 @@ def order_snapshot_merge(spark: SparkSession, source: str, **options) -> DataFra
     """
     run = Run(spark, source, **options)
     table = run.partitioned_table("order_lines", "created_month")
+    keys = ["order_goods_id"]
     changes = _catch_up(
-        run, table, ["order_goods_id"], lambda day: line_table(run.snapshot("order_goods", day))
+        run, table, keys, lambda day: line_rows(run.snapshot("order_goods", day).distinct())
     )
-    check_equal(table.read(), line_table(run.snapshot("order_goods")))
+    check_merged(table.read(), line_rows(run.snapshot("order_goods")), keys)
     return changes.select(
         "order_goods_id",
         "action",

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.codes import BRANDS_OUTSIDE_COHORTS, decode, is_own_brand
+from tallyhouse.functions.codes import BRANDS_OUTSIDE_COHORTS, UNKNOWN, decode, is_own_brand
 from tallyhouse.functions.measures import money_sum, ratio
 from tallyhouse.functions.periods import month_label, month_number
 from tallyhouse.operators.cohorts import buyer_months, flag_first_lines
@@ -29,25 +29,23 @@ def brand_repurchase(sales: DataFrame, first_month: date = BRANDS_FROM) -> DataF
 
     Only own brands are looked at, so a first purchase is the first of any own brand.
     """
-    return (
-        buyer_months(cohort_lines(sales).where(is_own_brand()), "brand_id", pooled=True)
-        .where(F.col("month") >= month_number(first_month))
-        .groupBy("month", "brand_id")
-        .agg(
-            *_sales_figures(),
-            *_new_buyer_counts(),
-            *_repurchase_figures(),
-            F.count_if("rebuys_any").alias("platform_rp_buyer_cnt"),
-            F.count_if(F.col("rebuys_item") & F.col("is_item_first")).alias("brd_new_rp_buyer_cnt"),
-        )
-        .withColumns(
-            {
-                "rp_rate": ratio("rp_buyer_cnt", "buyer_cnt"),
-                "platform_rp_rate": ratio("platform_rp_buyer_cnt", "buyer_cnt"),
-            }
-        )
-        .transform(_label_months)
+    return _pooled_report(cohort_lines(sales).where(is_own_brand()), "brand_id", first_month)
+
+
+def category_repurchase(
+    sales: DataFrame, skus: DataFrame, first_month: date = BRANDS_FROM
+) -> DataFrame:
+    """The figures of :func:`brand_repurchase` by category, where a change of brand is no loss.
+
+    Category 0 pools them all, and -1 takes the skus that the ``skus`` snapshot does not place.
+    """
+    lines = (
+        cohort_lines(sales)
+        .where(is_own_brand())
+        .join(skus.select("sku_id", "cate_id"), "sku_id", "left")
+        .fillna({"cate_id": UNKNOWN})
     )
+    return _pooled_report(lines, "cate_id", first_month)
 
 
 def barcode_repurchase(sales: DataFrame, first_month: date = BARCODES_FROM) -> DataFrame:
@@ -131,6 +129,12 @@ def brand_level_gift_cells(spark: SparkSession, source: str, **options) -> DataF
     return publish(run, "brand_level_gift_cells", lambda: level_gift_cells(run.sales()))
 
 
+def category_repurchase_monthly(spark: SparkSession, source: str, **options) -> DataFrame:
+    """Compute the monthly own-brand sales, new buyers and repurchase of each category."""
+    run = Run(spark, source, **options)
+    return category_repurchase(run.sales(), run.snapshot("goods_sku"))
+
+
 def first_order_line_flags(spark: SparkSession, source: str, **options) -> DataFrame:
     """Mark each line that is a member's first in the shop, of a brand or of a barcode."""
     flags = _as_digits(
@@ -143,6 +147,24 @@ def first_order_line_flags(spark: SparkSession, source: str, **options) -> DataF
     return flag_first_lines(lines).select("order_goods_id", "order_id", "id_code", *flags)
 
 
+def _pooled_report(lines: DataFrame, item: str, first_month: date) -> DataFrame:
+    return (
+        buyer_months(lines, item, pooled=True)
+        .where(F.col("month") >= month_number(first_month))
+        .groupBy("month", item)
+        .agg(
+            *_sales_figures(),
+            *_new_buyer_counts(),
+            *_repurchase_figures(),
+            F.count_if("rebuys_any").alias("platform_rp_buyer_cnt"),
+            F.count_if(F.col("rebuys_item") & F.col("is_item_first")).alias("brd_new_rp_buyer_cnt"),
+        )
+        .withColumn("rp_rate", ratio("rp_buyer_cnt", "buyer_cnt"))
+        .withColumn("platform_rp_rate", ratio("platform_rp_buyer_cnt", "buyer_cnt"))
+        .transform(_label_months)
+    )
+
+
 def _sales_figures() -> list[Column]:
     return [
         money_sum("gmv").alias("gmv"),

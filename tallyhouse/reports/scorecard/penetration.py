@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.codes import has_barcode
+from tallyhouse.functions.codes import ALL, has_barcode
 from tallyhouse.functions.measures import ratio
 from tallyhouse.functions.periods import day_number, day_of
 from tallyhouse.operators.lines import from_source, having
-from tallyhouse.operators.rollups import one_row_each, with_total
+from tallyhouse.operators.rollups import one_row_each, union_all, with_total
 from tallyhouse.operators.series import fill_gaps, running_total
 from tallyhouse.operators.snapshots import latest_in_month, month_ends, since
 from tallyhouse.plans.jobs import publish
@@ -50,6 +50,35 @@ def brand_month_closes(
     )
 
 
+def member_penetration(sales: DataFrame, seller_topic: DataFrame) -> DataFrame:
+    """At each month end, the share of each level's members (0 for all) who have bought each brand.
+
+    The columns are those of ``penetration_stats``. A brand has no row for a level in which it has
+    reached nobody.
+    """
+    members = with_total(month_ends(seller_topic), "member_level", ALL).selectExpr(
+        "id_code", "dt", "member_level AS pene_type"
+    )
+    first_purchases = (
+        having(sales, "id_code", "brand_id")
+        .groupBy("id_code", "brand_id")
+        .agg(F.to_date(F.min("created_at")).alias("first_day"))
+    )
+    reached = (
+        members.join(first_purchases, "id_code")
+        .where(F.col("first_day") <= F.to_date("dt"))
+        .groupBy("dt", "brand_id", "pene_type")
+        .agg(F.count("*").alias("payment_user_count"))
+    )
+    sizes = members.groupBy("dt", "pene_type").agg(F.count("*").alias("user_count"))
+    level_size = F.max("user_count").over(Window.partitionBy("dt", "pene_type"))
+    return (
+        having(union_all(reached, sizes).withColumn("user_count", level_size), "brand_id")
+        .select("dt", "brand_id", "pene_type", "user_count", "payment_user_count")
+        .withColumn("pene_rate", ratio("payment_user_count", "user_count"))
+    )
+
+
 def daily_reach(sales: DataFrame, last_day: date) -> DataFrame:
     """For each brand and day, its buyers so far and in the last 30 days, against the shop's.
 
@@ -111,6 +140,12 @@ def brand_penetration_latest(spark: SparkSession, source: str, **options) -> Dat
     )
 
 
+def brand_penetration_by_level(spark: SparkSession, source: str, **options) -> DataFrame:
+    """Compute from the order lines each brand's month-end penetration of each member level."""
+    run = Run(spark, source, **options)
+    return member_penetration(run.sales(), run.read("seller_topic"))
+
+
 def brand_reach_daily(spark: SparkSession, source: str, **options) -> DataFrame:
     """Compute each brand's daily share of all buyers so far, and of recent buyers."""
     run = Run(spark, source, **options)

@@ -26,6 +26,47 @@ def head_counts(seller_topic: DataFrame, first_day: date = REPORTS_FROM) -> Data
     )
 
 
+def level_flows(seller_topic: DataFrame) -> DataFrame:
+    """From each month end to the next: the members who joined, left, rose, fell or stayed.
+
+    Months are only compared if both their ends have a snapshot. A member whose level is unknown
+    at either end counts as having stayed.
+    """
+    level, month = F.col("member_level"), month_of(F.to_date("dt"))
+    as_either_end = one_row_each(
+        {"month": month + 1, "opens": True, "level_pre": level, "level_post": None},
+        {"month": month, "opens": False, "level_pre": None, "level_post": level},
+    )
+    move = F.expr("""
+        CASE WHEN NOT was_there THEN 'joined' WHEN NOT is_there THEN 'left'
+             WHEN level_post > level_pre THEN 'rose' WHEN level_post < level_pre THEN 'fell'
+             ELSE 'stayed' END
+    """)
+    flows = (
+        month_ends(seller_topic)
+        .select("id_code", as_either_end)
+        .groupBy("id_code", "month")
+        .agg(
+            F.bool_or("opens").alias("was_there"),
+            F.bool_or(~F.col("opens")).alias("is_there"),
+            F.max("level_pre").alias("level_pre"),
+            F.max("level_post").alias("level_post"),
+        )
+        .groupBy("month", move.alias("move"), "level_pre", "level_post")
+        .agg(F.count("*").alias("member_cnt"))
+    )
+    has_start, has_end = (
+        F.bool_or(F.col("move") != one_sided).over(Window.partitionBy("month"))
+        for one_sided in ("joined", "left")
+    )
+    return (
+        flows.withColumn("is_compared", has_start & has_end)
+        .where("is_compared")
+        .withColumn("month", month_label(F.col("month")))
+        .drop("is_compared")
+    )
+
+
 def approvals(applications: DataFrame) -> DataFrame:
     """The applications that were approved."""
     return applications.where(F.col("audit_status") == APPROVED)
@@ -96,6 +137,11 @@ def seller_level_changes(spark: SparkSession, source: str, **options) -> DataFra
     )
 
 
+def seller_level_flows(spark: SparkSession, source: str, **options) -> DataFrame:
+    """Explain each month's change in head count by who joined, left, rose or fell."""
+    return level_flows(Run(spark, source, **options).read("seller_topic"))
+
+
 def platform_recruit(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the new and cumulative members at each level by month."""
     run = Run(spark, source, **options)

@@ -52,14 +52,20 @@ class VersionedSummary:
         # Once a record has moved, a repeated batch cannot tell where from, so that is noted first.
         outdated = self.summary.folder / "_outdated.json"
         left_over = (outdated.read_note() or {}).get("partitions", [])
-        known = self.versions.read().join(batch.select(self.key).distinct(), self.key, "left_semi")
-        touched = sorted({*partition_values(union_all(batch, known), self.versions.column), *left_over})
+        touched = sorted({*self._partitions_of(batch), *left_over})
         outdated.write_note(partitions=touched)
 
         upsert(self.versions, batch, self._newest, touched)
         self.summary.replace_partitions(self.summarise(self.versions.read(touched)), touched)
         outdated.write_note()
 
+    def _partitions_of(self, batch: DataFrame) -> list[str]:
+        """Where the batch's records belong, and where their stored versions lie."""
+        if self.versions.partitions():
+            records = batch.select(self.key).distinct()
+            batch = union_all(batch, self.versions.read().join(records, self.key, "left_semi"))
+        return partition_values(batch, self.versions.column)
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*versions.columns), "dt").alias("newest")
         return versions.groupBy(self.key).agg(newest).select("newest.*")

@@ -13,7 +13,7 @@ from tallyhouse.sources.scratch import new_folder
 from tests.support import assert_rows, data_files
 
 HARD_TEXTS = [None, "", " ", "NULL", "N/A", "\\N", "007", '"', '""', "\\", '\\"', ",", "#", "\t"]
-HARD_TEXTS += ["\r", "\n", "\r\n", " a\r\nb ", "\0", "﻿x", "外🙂", "x" * 200_000]
+HARD_TEXTS += ["\r", "\n", "\r\n", " a\r\nb ", "\0", "\ufeffx", "外🙂", "x" * 200_000]
 
 
 @pytest.mark.parametrize("width", [1, 3])
@@ -82,7 +82,7 @@ def imported(run, tmp_path):
 
 def test_rows_that_do_not_fit_are_set_aside_with_their_values_and_a_reason(imported):
     target, quarantine = imported(
-        "﻿code,units,price\n007, +04 ,1.500\n,,\n" + '"","",""\n',
+        "\ufeffcode,units,price\n007, +04 ,1.500\n,,\n" + '"","",""\n',
         "code,units,price\na,4.5,1\nb,3000000000,1000\nc,1,1.005\nd,1\ne,1,1,1\n",
     )
     assert_rows(target, [("007", 4, Decimal("1.5")), (None, None, None), ("", None, None)])

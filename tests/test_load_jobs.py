@@ -99,6 +99,12 @@ def test_an_empty_dimension_copy_is_loaded(run):
     assert not on_day(dimensions.dim_category_load, run, 15).isEmpty()
 
 
+def test_a_resumed_day_loads_a_snapshot_that_was_late(run, empty):
+    for source in (empty, run.source):
+        copy = dimensions.dim_brand_load(run.spark, source, output=run.output, resume=True)
+    assert_rows(copy, run.snapshot("brand_dim").collect())
+
+
 @pytest.mark.parametrize(
     ("job", "src", "rewrites"),
     [
@@ -167,7 +173,7 @@ def test_a_stopped_day_is_finished_with_every_row_once(
 
 
 def test_the_archive_gains_one_snapshot_per_day(run):
-    statuses = [{row.status for row in on_day(snapshot_archive, run, day).collect()} for day in (14, 15, 14)]
-    assert statuses == [{"loaded"}, {"loaded"}, {"skipped"}]
+    for day, status in [(14, "loaded"), (15, "loaded"), (14, "skipped")]:
+        assert {row.status for row in on_day(snapshot_archive, run, day).collect()} == {status}
     tickets = run.read("aftersale_tickets").where("dt >= '2021-04-13'")
     assert_rows(run.target("aftersale_tickets").read(), tickets.collect())

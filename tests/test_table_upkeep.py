@@ -10,8 +10,8 @@ from tallyhouse.plans.backfill import append_missing_days, event_backfill
 from tallyhouse.plans.merge import (
     MergeMismatch,
     brand_months,
-    check_equal,
-    line_table,
+    check_merged,
+    line_rows,
     order_snapshot_merge,
     report_restatement,
 )
@@ -30,7 +30,7 @@ def test_the_merged_table_equals_the_snapshot_and_a_second_merge_writes_nothing(
     actions = {row.action for row in start(order_snapshot_merge, run).collect()}
     assert actions == {"insert", "update", "delete"}
     table = run.partitioned_table("order_lines", "created_month")
-    assert_rows(table.read(), line_table(run.snapshot("order_goods")).collect())
+    assert_rows(table.read(), line_rows(run.snapshot("order_goods")).distinct().collect())
 
     written = data_files(run.output)
     assert start(order_snapshot_merge, run).isEmpty()
@@ -39,12 +39,21 @@ def test_the_merged_table_equals_the_snapshot_and_a_second_merge_writes_nothing(
     assert data_files(run.output) == written
 
 
-@pytest.mark.parametrize("stored", [[], [(1, None), (1, None)], [(None, 1)], [(1, 0)]])
+@pytest.mark.parametrize(
+    "stored",
+    [
+        pytest.param([], id="missing"),
+        pytest.param([(1, 5, None)] * 2, id="repeated"),
+        pytest.param([(1, 5, None), (2, 5, None)], id="surplus"),
+        pytest.param([(1, None, 5)], id="value in another column"),
+        pytest.param([(1, 5, 0)], id="zero for null"),
+    ],
+)
 def test_the_check_after_a_merge_notices_any_difference(spark, stored):
-    wanted = spark.createDataFrame([(1, None)], "a int, b int")
-    check_equal(wanted, wanted)
+    wanted = spark.createDataFrame([(1, 5, None)] * 2, "id int, a int, b int")
+    check_merged(wanted.distinct(), wanted, ["id"])
     with pytest.raises(MergeMismatch):
-        check_equal(spark.createDataFrame(stored, wanted.schema), wanted)
+        check_merged(spark.createDataFrame(stored, wanted.schema), wanted, ["id"])
 
 
 @pytest.fixture
