@@ -6,7 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhouse.models import forecast, propensity, segments
-from tallyhouse.plans import backfill, csv_exchange, daily, dimensions, merge, monitoring, quarantine
+from tallyhouse.plans import (
+    backfill,
+    csv_exchange,
+    daily,
+    dimensions,
+    merge,
+    monitoring,
+    quarantine,
+)
 from tallyhouse.reports.aftersales import complaints
 from tallyhouse.reports.planning import forecasts, targets
 from tallyhouse.reports.repurchase import acquisition, loyalty, monthly, rhythm

@@ -73,7 +73,8 @@ def repurchase_propensity(spark: SparkSession, source: str, **options) -> DataFr
     run = Run(spark, source, **options)
     month = month_start(run.last_month_end)
     standings = materialize(buyer_standings(run.sales(), month, TRAINING_MONTHS), "standings")
-    earlier, current = standings.where(F.col("cutoff") < month), standings.where(F.col("cutoff") == month)
+    is_earlier = F.col("cutoff") < month
+    earlier, current = standings.where(is_earlier), standings.where(~is_earlier)
     if earlier.isEmpty():
         # With no outcome to learn from, either one is as likely.
         scored = current.withColumn("score", F.lit(0.5))

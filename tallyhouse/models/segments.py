@@ -44,7 +44,8 @@ def segment_buyers(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     by_spend = clustered.groupBy("prediction").agg(F.avg("paid_amount").alias("spend"))
     order = sorted(by_spend.collect(), key=lambda cluster: (cluster.spend, cluster.prediction))
     numbers = {cluster.prediction: number for number, cluster in enumerate(order)}
-    return clustered.select(*profiles.columns, decode(F.col("prediction"), numbers).alias("segment"))
+    segment = decode(F.col("prediction"), numbers)
+    return clustered.select(*profiles.columns, segment.alias("segment"))
 
 
 def buyer_rfm_clusters(spark: SparkSession, source: str, **options) -> DataFrame:

@@ -28,11 +28,13 @@ def diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def changed_columns(columns: Sequence[str]) -> Column:
     """For an update found by :func:`diff`, those of ``columns`` that differ, sorted and joined."""
-    differing = (F.expr(f"if(old.{name} <=> new.{name}, NULL, '{name}')") for name in sorted(columns))
+    differing = (
+        F.expr(f"if(old.{name} <=> new.{name}, NULL, '{name}')") for name in sorted(columns)
+    )
     return F.when(F.col("action") == "update", F.concat_ws(",", *differing))
 
 
 def patch(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` with the ``changes`` of :func:`diff` applied. Applying them again changes nothing."""
+    """``rows`` with the ``changes`` of :func:`diff` applied. Doing so again changes nothing."""
     kept = rows.join(changes, list(keys), "left_anti").select(rows.columns)
     return kept.unionByName(changes.where("action != 'delete'").select("new.*"))

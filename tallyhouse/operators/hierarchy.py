@@ -187,12 +187,13 @@ def _sum_around_loops(loops: DataFrame, loop_stretch: int) -> DataFrame:
     )
     return (
         loops.join(stretches, ["leader", "stretch"])
-        .withColumn("deepest_above", F.greatest("deepest_above", F.max("depth").over(earlier_nodes)))
+        .withColumn("deepest_nearby", F.max("depth").over(earlier_nodes))
+        .withColumn("around", F.greatest("deepest_above", "deepest_nearby") + F.col("length"))
         .selectExpr(
             "node",
             "children",
             "tree_size + length - 1 AS size",
             "loop_weight - own_weight AS weight",
-            "greatest(deepest, deepest_above + length) - position AS height",
+            "greatest(deepest, around) - position AS height",
         )
     )

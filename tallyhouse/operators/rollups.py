@@ -33,7 +33,7 @@ def one_row_each(*variants: Mapping[str, object]) -> Column:
 
 
 def each_id(ids: Iterable[Column]) -> Column:
-    """For ``select``: one row per expression, with its value as ``id`` and its place as ``counter``."""
+    """For ``select``: one row per expression, its value the ``id``, its place the ``counter``."""
     return one_row_each(*({"counter": counter, "id": value} for counter, value in enumerate(ids)))
 
 
@@ -91,7 +91,12 @@ def distinct_rollup(
         .agg(*firsts)
         .select(*keys, "counter", one_row_each(*combinations))
         .groupBy(*keys, "period_kind", "period", "level", *products)
-        .agg(*(F.expr(f"sum(if(counter = {n}, ids, 0)) AS {name}") for n, name in enumerate(counts)))
+        .agg(
+            *(
+                total(F.when(F.col("counter") == counter, F.col("ids"))).alias(name)
+                for counter, name in enumerate(counts)
+            )
+        )
     )
 
 

@@ -32,7 +32,8 @@ def import_csv(
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    as_text = StructType([StructField(name, StringType()) for name in (*schema.names, "raw_record")])
+    columns = [*schema.names, "raw_record"]
+    as_text = StructType([StructField(name, StringType()) for name in columns])
     reader = csv_reader(spark, as_text).options(
         mode="PERMISSIVE", columnNameOfCorruptRecord="raw_record", lineSep=line_end
     )

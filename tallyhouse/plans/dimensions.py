@@ -23,7 +23,8 @@ def barcodes(skus: DataFrame) -> DataFrame:
 
 def categories(skus: DataFrame) -> DataFrame:
     """Each way in which the catalogue describes a category."""
-    return skus.select("dt", "cate_id", "cate_name", "cate_level1_id", "cate_level1_name").distinct()
+    columns = ["dt", "cate_id", "cate_name", "cate_level1_id", "cate_level1_name"]
+    return skus.select(columns).distinct()
 
 
 def products(skus: DataFrame) -> DataFrame:

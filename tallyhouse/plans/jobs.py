@@ -58,7 +58,7 @@ def log_task(target: str, task: str) -> None:
 def publish(
     run: Run, target: str, query: Callable[[], DataFrame], gate: Gate = if_missing
 ) -> DataFrame:
-    """Replace a reporting table by the result of ``query``, if the gate lets it; return the table."""
+    """Replace a reporting table by a query's result, if the gate lets it; return the table."""
     run_job(run, LoadJob(target, query, gate))
     return run.target(target).read()
 

@@ -100,7 +100,7 @@ def stand_in_snapshots(
 
 
 def source_quality_audit(spark: SparkSession, source: str, **options) -> DataFrame:
-    """Count, in each order snapshot, the faults that make reports drop, double or mislabel lines."""
+    """Count each order snapshot's faults that make reports drop, double or mislabel lines."""
     run = Run(spark, source, **options)
     return audit_order_lines(
         run.read("order_goods"),
@@ -113,7 +113,7 @@ def source_quality_audit(spark: SparkSession, source: str, **options) -> DataFra
 def latest_snapshot_lookback(
     spark: SparkSession, source: str, days_back: int = 5, days_ahead: int = 3, **options
 ) -> DataFrame:
-    """Show which ticket snapshot the runs around the run day fall back on, and when none is left."""
+    """Show which ticket snapshot the runs around the run day fall back on, if any is left."""
     run = Run(spark, source, **options)
     first, last = run.run_day - timedelta(days_back), run.run_day + timedelta(days_ahead)
     return stand_in_snapshots(run.read("aftersale_tickets"), first, last)

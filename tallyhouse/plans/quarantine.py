@@ -1,4 +1,4 @@
-"""Loads that set aside the rows that do not fit their target, instead of failing or cutting them."""
+"""Loads that set aside rows which do not fit their target, instead of failing or cutting them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def load_within_limit(
 
 
 def overlong_values(rows: DataFrame, key: str, max_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
-    """One row per ``key`` and column with too long a text, with its length in bytes and characters."""
+    """One row per ``key`` and column with too long a text, with its bytes and characters."""
     lengths = (
         {
             "column_name": column,
@@ -35,7 +35,7 @@ def overlong_values(rows: DataFrame, key: str, max_bytes: int = MAX_TEXT_BYTES)
 
 
 def overlong_value_quarantine(spark: SparkSession, source: str, **options) -> DataFrame:
-    """Load yesterday's tickets, set aside those with overlong text, and list the offending values."""
+    """Load yesterday's tickets, set aside those with overlong text, and list those texts."""
     run = Run(spark, source, **options)
     quarantine = run.parquet_table("tickets_quarantine")
     load_within_limit(run.snapshot("aftersale_tickets"), run.target("tickets"), quarantine)

@@ -9,7 +9,8 @@ WITH faults AS (
     created_at::DATE > dt::DATE AS after_snapshot,
     sku_id IS NOT NULL AND sku_id NOT IN (SELECT sku_id FROM goods_sku WHERE dt = '2021-04-14')
       AS unknown_sku,
-    brand_id IS NOT NULL AND brand_id NOT IN (SELECT brand_id FROM brand_dim WHERE dt = '2021-04-14')
+    brand_id IS NOT NULL
+      AND brand_id NOT IN (SELECT brand_id FROM brand_dim WHERE dt = '2021-04-14')
       AS unknown_brand,
     id_code IS NOT NULL AND id_code NOT IN (SELECT id_code FROM seller_topic s WHERE s.dt = o.dt)
       AS unknown_member

@@ -98,7 +98,7 @@ def complaint_rates(
 
 
 def brand_complaint_monthly(spark: SparkSession, source: str, **options) -> DataFrame:
-    """Publish own brands' tickets by month, category and reason, from the newest recent snapshot."""
+    """Publish own brands' tickets by month, category and reason, from the newest snapshot."""
     run = Run(spark, source, **options)
 
     def report() -> DataFrame:

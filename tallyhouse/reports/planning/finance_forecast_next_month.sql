@@ -3,7 +3,8 @@ WITH forecasts AS (
     unnest([try_cast(regexp_extract(brand_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT), 0]) AS brand
   FROM plan_figures
   WHERE src = 'forecast'
-    AND try_cast(dt AS DATE) + INTERVAL 1 MONTH = date_trunc('month', try_cast(predict_time AS DATE))
+    AND try_cast(dt AS DATE) + INTERVAL 1 MONTH
+      = date_trunc('month', try_cast(predict_time AS DATE))
 )
 SELECT brand AS brand_id, predict_month, made_in AS dt, sum(gmv) AS predicted_gmv,
   sum(quantity)::BIGINT AS predicted_quantity

@@ -53,7 +53,7 @@ def next_month_forecast(plan_figures: DataFrame) -> DataFrame:
 
 
 def nearest_forecast(plan_figures: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Each brand's ``gmv_forecast`` for a period, taking from each forecast its nearest date only."""
+    """Each brand's ``gmv_forecast`` for a period, from the nearest date of each forecast only."""
     return (
         forecast_rows(plan_figures)
         .where("made_for > made_on")

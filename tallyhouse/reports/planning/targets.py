@@ -81,7 +81,7 @@ def sales_against_targets(sales: DataFrame, plan_figures: DataFrame, last_day: d
 def recruits_against_targets(
     applications: DataFrame, plan_figures: DataFrame, last_month: date
 ) -> DataFrame:
-    """For each planned month up to ``last_month`` and each level, its new members and its target."""
+    """For each planned month up to ``last_month`` and each level, its new members and target."""
     levels = ({"level": level, "wanted": F.col(column)} for level, column in LEVEL_TARGETS.items())
     targets = (
         from_source(plan_figures, "member_target")

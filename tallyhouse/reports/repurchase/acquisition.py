@@ -1,4 +1,4 @@
-"""What becomes of new members (``id_code``): by the month, and by the product, they started with."""
+"""What becomes of new members (``id_code``), by the month and the product they started with."""
 
 from datetime import date, timedelta
 
@@ -19,7 +19,7 @@ FOLLOW_UP_DAYS = 180
 
 
 def retention_triangle(sales: DataFrame, last_month: date) -> DataFrame:
-    """For each own brand (0 for all) and month of first purchase, the activity in every month since."""
+    """By own brand (0 for all) and month of first purchase, the activity in every month since."""
     lines = having(cohort_lines(sales), "id_code").where(is_own_brand())
     activity = (
         with_total(lines, "brand_id", ALL)

@@ -25,7 +25,8 @@ shares AS (
   GROUP BY brand_id, month
 ),
 forecasts AS (
-  SELECT gmv AS wanted, try_cast(regexp_extract(brand_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS brand
+  SELECT gmv AS wanted,
+    try_cast(regexp_extract(brand_id, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS brand
   FROM plan_figures
   WHERE src = 'forecast' AND predict_time > dt
   QUALIFY predict_time = min(predict_time) OVER (PARTITION BY dt)

@@ -35,7 +35,8 @@ def shared_buyers(sales: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame
             F.explode(F.lit(list(range(BRAND_BLOCKS)))).alias(f"block_{other}"),
         )
 
-    shared = F.least(_estimate(F.theta_intersection("sketch_a", "sketch_b")), "buyers_a", "buyers_b")
+    common = _estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    shared = F.least(common, "buyers_a", "buyers_b")
     return (
         side("a", "b")
         .join(side("b", "a"), ["block_a", "block_b"])

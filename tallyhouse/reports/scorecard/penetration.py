@@ -20,7 +20,7 @@ RECENT_DAYS = 30
 
 
 def barcode_month_ends(penetration_stats: DataFrame) -> DataFrame:
-    """The distinct rows of barcodes that have reached someone, on each month's last calendar day."""
+    """The distinct rows of barcodes that have reached someone, on each month's last day."""
     return (
         month_ends(from_source(penetration_stats, "sku"))
         .where(has_barcode() & (F.col("pene_rate") > 0))

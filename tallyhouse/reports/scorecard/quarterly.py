@@ -54,7 +54,7 @@ class Quarter:
 
 
 def barcode_launches(sales: DataFrame, quarter: Quarter) -> DataFrame:
-    """Each own barcode sold in the quarter: its brand, its first sale ever and its quarter's gmv."""
+    """Each own barcode sold in the quarter, with its brand, first sale ever and quarter's gmv."""
     in_quarter = quarter.holds("created_at")
     return (
         sales.where(is_own_brand())

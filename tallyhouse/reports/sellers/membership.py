@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import APPROVED, region_label, sharer_label
 from tallyhouse.functions.periods import REPORTS_FROM, from_day, month_label, month_number, month_of
 from tallyhouse.operators.lines import having
+from tallyhouse.operators.rollups import one_row_each
 from tallyhouse.operators.series import fill_gaps, running_total
-from tallyhouse.operators.snapshots import join_on_day, since, validity_periods
+from tallyhouse.operators.snapshots import join_on_day, month_ends, since, validity_periods
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
 
@@ -98,7 +99,7 @@ def level_changes(
 
 
 def level_entries(applications: DataFrame) -> DataFrame:
-    """By ``level`` and ``month`` number, the members (``entered``) first approved for that level."""
+    """By ``level`` and ``month`` number, the members (``entered``) first approved for it."""
     return (
         having(approvals(applications), "id_code", "audit_at", "applay_level")
         .groupBy("id_code", F.col("applay_level").alias("level"))

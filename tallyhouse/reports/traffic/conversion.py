@@ -44,7 +44,8 @@ def flag_conversions(visits: DataFrame, sales: DataFrame, days: int = CONVERSION
     visits = having(visits, "user_id").withColumn("slot", F.floor(day_of("event_time") / days))
     (by_slot,) = find_skew(visits, key)
     visited = F.col("event_time")
-    converted = (F.col("last_here") >= visited) | (F.col("first_after") <= visited + timedelta(days))
+    deadline = visited + timedelta(days)
+    converted = (F.col("last_here") >= visited) | (F.col("first_after") <= deadline)
     return (
         by_slot.lookup(visits, purchases, spread_by=["event_id"], how="left")
         .withColumn("converted", converted.eqNullSafe(True))

@@ -1,4 +1,4 @@
-"""The visitor funnel, from browsing to payment: built from events, or sliced from ready summaries."""
+"""The visitor funnel from browsing to payment: built from events, or sliced from summaries."""
 
 from datetime import date
 

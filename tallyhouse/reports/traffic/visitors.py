@@ -1,4 +1,4 @@
-"""Distinct visitors (``uv``) by period: of each brand, of all goods pages, and of the whole shop."""
+"""Distinct visitors (``uv``) by period: of each brand, of all goods pages and of the shop."""
 
 from datetime import date, timedelta
 

@@ -24,7 +24,7 @@ DIALECT = {
 # Spark's reader tells null from empty text only if null has a name, which no text may equal.
 NULL_MARK = "<null-7c1f0b6e52d94a38>"
 
-# Values may hold line breaks, so a file cannot be split between tasks. Files are kept small instead.
+# Values may hold line breaks, so tasks cannot share a file. Files are kept small instead.
 ROWS_PER_FILE = 500_000
 
 

@@ -45,7 +45,8 @@ class PartitionedTable:
     def partitions(self) -> list[str]:
         """The sorted partition values, from the folder names. No rows are read."""
         prefix = f"{self.column}="
-        return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
+        names = (name for name in self.folder.names() if name.startswith(prefix))
+        return [name.removeprefix(prefix) for name in names]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or only those of ``partitions``; other folders are then not even listed."""
@@ -115,7 +116,7 @@ class PartitionedTable:
             self._pending.write_note()
 
     def recover(self) -> None:
-        """Complete an interrupted :meth:`rewrite_partitions`. Writers call this before they read."""
+        """Complete an interrupted :meth:`rewrite_partitions`. Writers call this before reading."""
         pending = self._pending.read_note()
         if pending:
             rows = self.folder.spark.read.parquet(pending["rows"])

@@ -14,7 +14,7 @@ from tallyhouse.streaming.upserts import VersionedSummary
 
 
 def line_versions(order_goods: DataFrame) -> DataFrame:
-    """What the daily sales need of each line. Unpaid lines stay: they can overrule a paid version."""
+    """What the daily sales need of each line. Unpaid versions stay, to overrule paid ones."""
     return order_goods.select(
         "order_goods_id",
         "dt",

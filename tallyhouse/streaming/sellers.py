@@ -91,7 +91,7 @@ def stream_seller_current(
 def stream_level_changes(
     spark: SparkSession, source: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
-    """Bring the daily level changes up to date with approved, revised and withdrawn applications."""
+    """Bring the daily level changes up to date with new, revised and withdrawn approvals."""
     run = Run(spark, source, **options)
     applications = application_versions(run.warehouse.stream("level_applications", files_per_batch))
     changes = VersionedSummary(

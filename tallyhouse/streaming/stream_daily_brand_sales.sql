@@ -13,5 +13,6 @@ days AS (
   GROUP BY ALL
 )
 SELECT *,
-  sum(gmv) OVER (PARTITION BY brand_id, date_trunc('month', stat_date) ORDER BY stat_date) AS gmv_mtd
+  sum(gmv) OVER (PARTITION BY brand_id, date_trunc('month', stat_date) ORDER BY stat_date)
+    AS gmv_mtd
 FROM days

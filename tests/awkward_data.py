@@ -120,8 +120,8 @@ def _order_goods(dice: Dice) -> list[dict]:
 
 
 def _track_events(dice: Dice) -> list[dict]:
-    arrivals = "2019-12-31 2020-01-01 2020-10-05 2021-01-01 2021-02-10 2021-03-31 2021-04-07".split()
-    arrivals += ["2021-04-14", "2021-04-15"]
+    arrivals = ["2019-12-31", "2020-01-01", "2020-10-05", "2021-01-01", "2021-02-10"]
+    arrivals += ["2021-03-31", "2021-04-07", "2021-04-14", "2021-04-15"]
     times = [dice.moment() for _ in range(40)] + [SKIPPED_BY_DAYLIGHT_SAVING, datetime(1970, 1, 1)]
     times += [datetime(2021, 4, day, hour, 20) for day in (4, 5, 11, 12) for hour in (0, 23)]
 
@@ -165,7 +165,8 @@ def _seller_topic(dice: Dice) -> list[dict]:
     def draw() -> dict:
         return dice.row(member_level=[1, 2], is_sharer=[0, 1], sharer_level=[0, 1], user_area=AREAS)
 
-    days = "2019-12-31 2020-01-01 2020-02-29 2020-10-17 2021-03-31 2021-04-12 2021-04-14".split()
+    days = ["2019-12-31", "2020-01-01", "2020-01-31", "2020-02-29", "2020-10-17"]
+    days += ["2021-03-31", "2021-04-12", "2021-04-14"]
     return _versions(dice, "id_code", len(MEMBERS), days, draw)
 
 

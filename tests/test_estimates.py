@@ -42,7 +42,8 @@ def test_visitor_sketches_stay_small_and_accurate_with_many_visitors(spark):
     sketches = daily_visitor_sketches(events)
     assert sketches.agg(F.max(F.length("visitors"))).first()[0] < 17_000
     for row in merge_visitor_sketches(sketches).collect():
-        assert row.uv == pytest.approx(200_000 if row.date_dim_level == "day" else 300_000, rel=0.03)
+        exact = 200_000 if row.date_dim_level == "day" else 300_000
+        assert row.uv == pytest.approx(exact, rel=0.03)
 
 
 def test_the_overlap_of_small_brands_is_exact(spark, source):

@@ -74,7 +74,13 @@ def test_descendants(spark, name):
         for steps, ancestor in enumerate(chain(parents, node)[1:], start=1):
             teams.setdefault(ancestor, {})[node] = steps
     expected = [
-        (node, list(team.values()).count(1), len(team), sum(n % 7 for n in team), max(team.values()))
+        (
+            node,
+            list(team.values()).count(1),
+            len(team),
+            sum(member % 7 for member in team),
+            max(team.values()),
+        )
         for node, team in teams.items()
     ]
     assert_rows(sum_descendants(links(spark, parents), loop_stretch=3), expected)

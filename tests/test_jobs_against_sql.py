@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.catalog import JOBS
-from tests.support import assert_matches_sql, sample_warehouse, sql_file
+from tests.support import assert_matches_sql, run_sql, sample_warehouse, sql_file
 
 STATED_JOBS = [name for name, job in JOBS.items() if sql_file(job).exists()]
 
@@ -18,3 +18,10 @@ def sample() -> str:
 def test_job_matches_its_sql(spark, request, name, warehouse):
     job, source = JOBS[name], request.getfixturevalue(warehouse)
     assert_matches_sql(job(spark, source), source, sql_file(job).read_text(encoding="utf-8"))
+
+
+def test_the_awkward_warehouse_gives_the_jobs_something_to_get_wrong(awkward):
+    statements = {name: sql_file(JOBS[name]).read_text(encoding="utf-8") for name in STATED_JOBS}
+    without_rows = [name for name, sql in statements.items() if not run_sql(awkward, sql)[1]]
+    # This one needs over a hundred repeat buyers, which a worked example gives it.
+    assert without_rows == ["barcode_repurchase_gap"]

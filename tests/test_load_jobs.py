@@ -68,7 +68,8 @@ def test_freshness_of_missing_empty_stale_fresh_and_future_targets(spark):
 
 def test_warehouse_freshness_names_the_tables_that_lag(run):
     lagging = warehouse_freshness(run.spark, run.source).where("action = 'load'")
-    assert_rows(lagging.select("target", "days_missing"), [("visit_stats", 3), ("plan_figures", 13)])
+    expected = [("visit_stats", 3), ("plan_figures", 13)]
+    assert_rows(lagging.select("target", "days_missing"), expected)
 
 
 @pytest.mark.parametrize(

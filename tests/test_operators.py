@@ -18,7 +18,9 @@ def days(spark, *values):
     return spark.createDataFrame([(value,) for value in values], "dt string")
 
 
-@pytest.mark.parametrize(("day", "expected"), [(14, ["2021-04-13"]), (16, ["2021-04-13"]), (17, [])])
+@pytest.mark.parametrize(
+    ("day", "expected"), [(14, ["2021-04-13"]), (16, ["2021-04-13"]), (17, [])]
+)
 def test_the_latest_snapshot_may_be_three_days_old(spark, day, expected):
     rows = latest_snapshot(days(spark, "2021-04-12", "2021-04-13"), date(2021, 4, day))
     assert [row.dt for row in rows.collect()] == expected
@@ -50,7 +52,9 @@ def test_as_of_join_takes_the_newest_snapshot_even_if_its_value_is_null(spark):
     snapshots = spark.createDataFrame(
         [(1, "2021-01-02", "north"), (1, "2021-01-04", None)], "id int, dt string, area string"
     )
-    rows = spark.createDataFrame([(1, date(2021, 1, day)) for day in range(1, 6)], "id int, day date")
+    rows = spark.createDataFrame(
+        [(1, date(2021, 1, day)) for day in range(1, 6)], "id int, day date"
+    )
     areas = [row.area for row in join_as_of(rows, snapshots, "id", "day").sort("day").collect()]
     assert areas == [None, "north", "north", None, None]
 

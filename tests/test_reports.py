@@ -131,7 +131,12 @@ def test_sales_per_buyer_take_half_a_cent_upwards(table):
 
 def test_a_visit_converts_from_its_own_moment_to_168_hours_later(spark, table):
     bought, tick, week = datetime(2021, 1, 15, 12), timedelta(microseconds=1), timedelta(hours=168)
-    expected = {bought + tick: False, bought: True, bought - week: True, bought - week - tick: False}
+    expected = {
+        bought + tick: False,
+        bought: True,
+        bought - week: True,
+        bought - week - tick: False,
+    }
     visits = spark.createDataFrame(
         [(1, 1, 1, time) for time in expected],
         "event_id bigint, user_id bigint, brand_id bigint, event_time timestamp_ntz",
@@ -142,10 +147,12 @@ def test_a_visit_converts_from_its_own_moment_to_168_hours_later(spark, table):
 
 def test_an_open_campaign_runs_to_the_run_day_and_its_baseline_as_long_before(table):
     activities = table(
-        "promo_activities", {"activity_id": 1, "src": "platform", "start_time": datetime(2021, 4, 10)}
+        "promo_activities",
+        {"activity_id": 1, "src": "platform", "start_time": datetime(2021, 4, 10)},
     )
     amounts = {"04-04": 1, "04-05": 2, "04-10": 4, "04-14": 8, "04-15": 16}
     sales = table("order_goods", *(sale(at=f"2021-{day}", gmv=gmv) for day, gmv in amounts.items()))
     assert_rows(
-        campaign_lift(sales, activities, date(2021, 4, 15)), [(1, Decimal(12), 1, 1, Decimal(2), 6.0)]
+        campaign_lift(sales, activities, date(2021, 4, 15)),
+        [(1, Decimal(12), 1, 1, Decimal(2), 6.0)],
     )

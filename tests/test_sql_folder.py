@@ -76,7 +76,8 @@ def test_bad_files_do_not_stop_the_others_and_a_rerun_skips_loaded_ones(run, run
 
 
 def test_a_job_file_cannot_run_a_command(run, run_files):
-    outcomes = run_files(a=job_text("table_name: t", "CREATE TABLE smuggled USING parquet SELECT 1"))
+    command = "CREATE TABLE smuggled USING parquet AS SELECT 1"
+    outcomes = run_files(a=job_text("table_name: t", command))
     assert outcomes["a.sql"].status == "failed"
     assert not run.spark.catalog.tableExists("smuggled")
 

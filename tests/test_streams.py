@@ -1,4 +1,4 @@
-"""Streams must reach the same tables whatever the order, batching and interruptions of the input."""
+"""Streams must reach the same tables whatever the order, batching and interruptions."""
 
 import random
 from datetime import date, datetime

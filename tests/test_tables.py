@@ -132,7 +132,8 @@ def test_connection_settings_are_required_and_never_printed(spark):
 @pytest.fixture
 def by_month(spark, folder) -> PartitionedTable:
     table = PartitionedTable(folder, "month")
-    table.overwrite(spark.createDataFrame([("01", 1), ("02", 2), ("03", 3)], "month string, id int"))
+    months = [("01", 1), ("02", 2), ("03", 3)]
+    table.overwrite(spark.createDataFrame(months, "month string, id int"))
     return table
 
 
