@@ -26,8 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Carry out the command in ``argv``, and return the exit code."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, job in catalog.JOBS.items():
-            print(f"{name:<28} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(map(_summary, catalog.JOBS.values())))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -79,6 +78,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(job: catalog.Job) -> str:
+    return f"{job.__name__:<28} {inspect.getdoc(job).splitlines()[0]}"
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

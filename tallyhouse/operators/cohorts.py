@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import ALL
 from tallyhouse.functions.periods import month_of
+from tallyhouse.operators.joins import find_skew
 from tallyhouse.operators.rollups import union_all, with_total
-from tallyhouse.operators.skew import find_skew
 
 BUYER = "id_code"
 REPURCHASE_MEASURES = ("gmv", "order_cnt", "quantity", "paid_amount")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero, total
+from tallyhouse.operators.joins import find_skew
 from tallyhouse.operators.rollups import union_all
-from tallyhouse.operators.skew import find_skew
 from tallyhouse.sources.scratch import iterate
 
 # How many consecutive nodes of one loop a task scans.

@@ -17,15 +17,19 @@ def append_missing_days(
 ) -> list[str]:
     """Copy the days up to ``through`` that the target lacks, oldest first, and return them.
 
-    A day's folder is written aside and moved into the table whole, so the folders are the only
-    record of progress that a restart needs. Days that the target has are not read or rewritten.
+    Days that the target has are not read or rewritten. The days of a write are noted while it
+    lasts, so that a restart writes them again instead of trusting folders that may be half full.
     """
-    due = partition_values(source.where(F.col("dt") <= through.isoformat()), "dt")
     target.create(like=source)
-    missing = sorted(set(due) - set(target.partitions()))
+    under_way = target.folder / "_under_way.json"
+    complete = set(target.partitions()).difference(under_way.read_note().get("days", []))
+    due = partition_values(source.where(F.col("dt") <= through.isoformat()), "dt")
+    missing = [day for day in due if day not in complete]
     for start in range(0, len(missing), days_per_write):
         days = missing[start : start + days_per_write]
+        under_way.write_note(days=days)
         target.replace_partitions(source.where(F.col("dt").isin(days)))
+        under_way.write_note()
         log.info("%s: added %d days through %s", target.folder.path, len(days), days[-1])
     return missing
 

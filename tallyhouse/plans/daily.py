@@ -4,7 +4,9 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.rollups import union_all
 from tallyhouse.plans.gates import always
 from tallyhouse.plans.jobs import LoadJob, Outcome, TaskListener, log_task, run_jobs
 from tallyhouse.plans.run import Run
@@ -28,10 +30,14 @@ def archive_job(run: Run, table: str) -> LoadJob:
 def snapshot_archive(
     spark: SparkSession, source: str, tables: Sequence[str] = ARCHIVED_TABLES, **options
 ) -> DataFrame:
-    """Append yesterday's snapshots to their history tables, exactly once; report on each job."""
+    """Append yesterday's snapshots to their history tables, exactly once; count each day's rows.
+
+    If a table fails, the others are still appended before the error is raised.
+    """
     run = Run(spark, source, **options)
     outcomes = finish_day(run, [archive_job(run, table) for table in tables])
-    return spark.createDataFrame(
-        [(table, str(end.status), end.reason) for table, end in zip(tables, outcomes)],
-        "job string, status string, reason string",
-    )
+    failures = {table: end.reason for table, end in zip(tables, outcomes) if end.reason}
+    if failures:
+        raise RuntimeError(f"not archived: {failures}")
+    days = (run.target(table).read().select(F.lit(table).alias("table"), "dt") for table in tables)
+    return union_all(*days).groupBy("table", "dt").agg(F.count("*").alias("row_count"))

@@ -15,8 +15,10 @@ schedule, are left to whatever starts the run.
 
 import configparser
 import logging
+import re
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.gates import if_missing
@@ -37,6 +39,7 @@ log = logging.getLogger(__name__)
 HEADER_START = "/* ----- params start -----"
 HEADER_END = "----- params end ----- */"
 DEFAULT_DATABASE = "bi"
+CLOSING_SEMICOLON = re.compile(r";\s*+(--.*+\s*+)*\Z")
 
 # Date functions that other warehouses have under these names.
 EXTRA_FUNCTIONS = (
@@ -65,7 +68,7 @@ class JobFile:
         return cls(
             target=checked_name(f"{keys.get('database') or DEFAULT_DATABASE}.{keys['table_name']}"),
             mode=WriteMode(keys.get("if_exist") or WriteMode.REPLACE),
-            query=query.strip().removesuffix(";"),
+            query=CLOSING_SEMICOLON.sub("", query).strip(),
         )
 
 
@@ -91,8 +94,8 @@ def run_sql_folder(run: Run, job_folder: str) -> list[FileOutcome]:
 def _run_file(run: Run, session: SparkSession, folder: Location, name: str) -> FileOutcome:
     try:
         file = JobFile.parse((folder / name).read_text())
-    except ValueError as error:
-        log.error("%s is rejected: %s", name, error)
+    except (ValueError, Py4JJavaError) as error:
+        log.error("%s is rejected: %s", name, describe(error))
         return FileOutcome(name, None, Outcome(Status.REJECTED, reason=describe(error)))
 
     def query() -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import ALL, is_own_brand
 from tallyhouse.functions.measures import money_total, ratio
 from tallyhouse.functions.periods import midnight, month_label, month_number, month_of
+from tallyhouse.operators.joins import find_skew
 from tallyhouse.operators.lines import having
 from tallyhouse.operators.rollups import with_total
 from tallyhouse.operators.series import fill_gaps
-from tallyhouse.operators.skew import find_skew
 from tallyhouse.plans.run import Run
 from tallyhouse.reports.repurchase.monthly import cohort_lines
 

@@ -13,6 +13,7 @@ from tallyhouse.functions.codes import BRANDS_OUTSIDE_COHORTS, UNKNOWN, decode,
 from tallyhouse.functions.measures import money_sum, ratio
 from tallyhouse.functions.periods import month_label, month_number
 from tallyhouse.operators.cohorts import buyer_months, flag_first_lines
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.lines import without_brands
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
@@ -42,7 +43,7 @@ def category_repurchase(
     lines = (
         cohort_lines(sales)
         .where(is_own_brand())
-        .join(skus.select("sku_id", "cate_id"), "sku_id", "left")
+        .join(broadcast_if_small(skus.select("sku_id", "cate_id")), "sku_id", "left")
         .fillna({"cate_id": UNKNOWN})
     )
     return _pooled_report(lines, "cate_id", first_month)

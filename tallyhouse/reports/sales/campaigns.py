@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import if_positive, money_total, ratio
 from tallyhouse.functions.periods import day_of, midnight
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.rollups import union_all
 from tallyhouse.operators.series import each_period
 from tallyhouse.plans.run import Run
@@ -36,7 +37,7 @@ def campaign_lift(sales: DataFrame, activities: DataFrame, run_day: date) -> Dat
         "brand_id", F.explode(F.expr("if(brand_id IS NULL, array(NULL), array(brand_id, NULL))"))
     )
     covered = lines.join(
-        slots,
+        broadcast_if_small(slots),
         (_slot("created_at") == F.col("slot"))
         & F.expr("brand_id <=> scope AND created_at >= baseline_start AND created_at < end_time"),
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import ALL, BRAND_GROUPS, UNKNOWN, decode, region_label
 from tallyhouse.functions.measures import MONEY, money_sum, ratio
 from tallyhouse.functions.periods import REPORTS_FROM, from_day, month_label, month_of
+from tallyhouse.operators.joins import find_skew
 from tallyhouse.operators.lines import having, is_sale
 from tallyhouse.operators.rollups import distinct_rollup, one_row_each, subtotal_cube
-from tallyhouse.operators.skew import find_skew
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
 from tallyhouse.sources.scratch import materialize

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import ALL, decode, is_own_brand
 from tallyhouse.functions.periods import REPORTS_FROM, iso_week_label, year_start
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.lines import from_source
 from tallyhouse.operators.snapshots import since
 from tallyhouse.plans.jobs import publish
@@ -31,7 +32,7 @@ def watched_barcode_days(trade_stats: DataFrame, skus: DataFrame, first_day: dat
         "customer_type": decode(F.col("is_new_buy"), {1: "New"}, "Repurchase"),
     }
     return (
-        details.join(watched, "barcode")
+        details.join(broadcast_if_small(watched), "barcode")
         .withColumns(labels)
         .selectExpr(
             "dt AS date",

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import read_integer
 from tallyhouse.functions.measures import ratio
 from tallyhouse.functions.periods import REPORTS_FROM, day_of, month_label, month_of, on_days
+from tallyhouse.operators.joins import find_skew
 from tallyhouse.operators.lines import from_source, having
 from tallyhouse.operators.rollups import one_row_each
-from tallyhouse.operators.skew import find_skew
 from tallyhouse.plans.run import Run
 
 CONVERSION_DAYS = 7

@@ -14,6 +14,7 @@ from tallyhouse.functions.codes import (
     read_integer,
 )
 from tallyhouse.functions.periods import REPORTS_FROM
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.lines import from_source, having
 from tallyhouse.operators.rollups import subtotal_cube
 from tallyhouse.operators.snapshots import since
@@ -80,9 +81,9 @@ def shop_funnel_by_login(visit_stats: DataFrame) -> DataFrame:
 
 def own_brand_funnel(visit_stats: DataFrame, brands: DataFrame, match_on: str) -> DataFrame:
     """The summary rows whose ``brand_name`` or ``brand_id`` is an own brand's in ``brands``."""
-    own_brands = brands.where(F.col("brand_type_desc") == OWN_BRAND_DESCRIPTION)
-    rows = from_source(visit_stats, "brand").join(own_brands, match_on, "left_semi")
-    return rows.select(
+    own_brands = brands.where(F.col("brand_type_desc") == OWN_BRAND_DESCRIPTION).select(match_on)
+    rows = from_source(visit_stats, "brand")
+    return rows.join(broadcast_if_small(own_brands), match_on, "left_semi").select(
         F.col("dt").alias("date"),
         F.col("platform").alias("platform_type"),
         _login_code().alias("is_new"),

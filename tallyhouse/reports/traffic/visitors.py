@@ -82,11 +82,17 @@ def uv_rollup(spark: SparkSession, source: str, **options) -> DataFrame:
 
 
 def uv_rollup_approx(spark: SparkSession, source: str, **options) -> DataFrame:
-    """Store daily visitor sketches, and estimate days, months and years from them."""
+    """Store daily visitor sketches, and estimate days, months and years from them.
+
+    Past days of arrival never change, so only events from the last stored month on are read.
+    """
     run = Run(spark, source, **options)
-    sketches = run.parquet_table("visitor_sketches")
-    sketches.write(daily_visitor_sketches(run.read("track_events")))
-    return merge_visitor_sketches(sketches.read())
+    table = run.partitioned_table("visitor_sketches", "month")
+    stored_months = table.partitions() if table.exists() and not run.refresh else []
+    first_day = max(map(date.fromisoformat, stored_months), default=REPORTS_FROM)
+    sketches = daily_visitor_sketches(run.read("track_events"), first_day)
+    table.replace_partitions(sketches.withColumn("month", F.trunc("dt", "month")))
+    return merge_visitor_sketches(table.read())
 
 
 def _goods_page_visitors(

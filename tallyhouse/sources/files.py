@@ -43,6 +43,13 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def any_entry(self) -> "Location | None":
+        """One thing in this folder, without listing it all; ``None`` if it is empty or missing."""
+        if not self.exists():
+            return None
+        entries = self.file_system.listStatusIterator(self.hadoop_path)
+        return self / entries.next().getPath().getName() if entries.hasNext() else None
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file, without a byte-order mark."""
         stream = self.file_system.open(self.hadoop_path)
@@ -59,14 +66,14 @@ class Location:
         finally:
             stream.close()
 
-    def read_note(self) -> dict[str, Any] | None:
-        """A JSON control file; ``None`` if it is missing or its writer stopped halfway."""
+    def read_note(self) -> dict[str, Any]:
+        """A JSON control file; empty if it is missing or its writer stopped halfway."""
         if not self.exists():
-            return None
+            return {}
         try:
             return json.loads(self.read_text())
         except json.JSONDecodeError:
-            return None
+            return {}
 
     def write_note(self, **content: Any) -> None:
         """Write a JSON control file."""

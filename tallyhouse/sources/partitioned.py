@@ -89,13 +89,14 @@ class PartitionedTable:
         Doing so twice is the same as doing so once. If ``rows`` are computed from this table, use
         :meth:`rewrite_partitions`.
         """
-        old_files = {value: self._partition(value).names() for value in partitions}
+        old_files = {value: self._partition(value).any_entry() for value in partitions}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
-        for value, files in old_files.items():
-            partition = self._partition(value)
-            if files and partition.names() == files:
-                rows.drop(self.column).limit(0).write.mode("overwrite").parquet(partition.path)
+        for value, old_file in old_files.items():
+            # A partition that still has an old file has received no rows.
+            if old_file and old_file.exists():
+                no_rows = rows.drop(self.column).limit(0)
+                no_rows.write.mode("overwrite").parquet(self._partition(value).path)
         self._record_schema(rows)
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:

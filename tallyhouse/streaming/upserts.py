@@ -51,7 +51,7 @@ class VersionedSummary:
         self.versions.recover()
         # Once a record has moved, a repeated batch cannot tell where from, so that is noted first.
         outdated = self.summary.folder / "_outdated.json"
-        left_over = (outdated.read_note() or {}).get("partitions", [])
+        left_over = outdated.read_note().get("partitions", [])
         touched = sorted({*self._partitions_of(batch), *left_over})
         outdated.write_note(partitions=touched)
 

@@ -13,7 +13,7 @@ from tallyhouse.reports.traffic.visitors import (
     merge_visitor_sketches,
     uv_rollup_approx,
 )
-from tests.support import assert_rows, run_sql, sample_warehouse, sql_file
+from tests.support import assert_rows, run_sql, sample_warehouse, sql_file, write_warehouse
 
 
 @pytest.fixture(params=["awkward", "empty", "sf0.1"])
@@ -46,6 +46,17 @@ def test_visitor_sketches_stay_small_and_accurate_with_many_visitors(spark):
         assert row.uv == pytest.approx(exact, rel=0.03)
 
 
+def test_earlier_months_come_from_the_stored_sketches(spark, tmp_path):
+    def estimate(name: str, visitors: dict[str, int]):
+        events = [{"src": "platform", "dt": dt, "user_id": user} for dt, user in visitors.items()]
+        source = write_warehouse(tmp_path / name, track_events=events)
+        return uv_rollup_approx(spark, source, output=str(tmp_path / "output"))
+
+    estimate("first", {"2021-01-05": 1, "2021-02-05": 2})
+    later = estimate("without-january", {"2021-02-05": 2, "2021-02-06": 3, "2021-03-01": 3})
+    assert later.where("date_dim_level = 'year'").first().uv == 3
+
+
 def test_the_overlap_of_small_brands_is_exact(spark, source):
     buyers = {}
     lines = having(Run(spark, source).sales(), "brand_id", "user_id").where("brand_type = 1")

@@ -174,7 +174,15 @@ def test_a_stopped_day_is_finished_with_every_row_once(
 
 
 def test_the_archive_gains_one_snapshot_per_day(run):
-    for day, status in [(14, "loaded"), (15, "loaded"), (14, "skipped")]:
-        assert {row.status for row in on_day(snapshot_archive, run, day).collect()} == {status}
+    for day in (14, 15, 14):
+        counts = on_day(snapshot_archive, run, day)
     tickets = run.read("aftersale_tickets").where("dt >= '2021-04-13'")
     assert_rows(run.target("aftersale_tickets").read(), tickets.collect())
+    days = counts.where("table = 'aftersale_tickets'").drop("table")
+    assert_rows(days, tickets.groupBy("dt").count().collect())
+
+
+def test_the_archive_reports_a_table_that_failed_after_doing_the_others(run):
+    with pytest.raises(RuntimeError, match="no_such_table"):
+        snapshot_archive(run.spark, run.source, ["no_such_table", "brand_dim"], output=run.output)
+    assert run.target("brand_dim").exists()

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import changed_columns, diff, patch
+from tallyhouse.operators.joins import broadcast_if_small, find_skew
 from tallyhouse.operators.rollups import distinct_rollup, side_by_side, subtotal_cube
 from tallyhouse.operators.series import fill_gaps
-from tallyhouse.operators.skew import find_skew
 from tallyhouse.operators.snapshots import join_as_of, latest_snapshot, month_ends, validity_periods
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def days(spark, *values):
@@ -147,3 +147,10 @@ def test_a_spread_lookup_gives_every_task_a_fair_share(skewed, setting):
     joined = by_key.lookup(skewed, skewed.groupBy("key").count(), ["id"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 1.6 * 90_000 / 8
+
+
+@pytest.mark.parametrize(("name_length", "is_broadcast"), [(10, True), (10**6, False)])
+def test_a_dimension_is_broadcast_by_its_measured_size(spark, skewed, name_length, is_broadcast):
+    names = spark.range(50).selectExpr("id AS key", f"repeat('x', {name_length} + int(id)) AS name")
+    plan = physical_plan(skewed.join(broadcast_if_small(names), "key"))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyhouse import catalog
+from tallyhouse.operators import joins
 from tallyhouse.reports.repurchase.monthly import brand_repurchase
 from tallyhouse.sources.csv_files import CsvExport
 from tests.support import physical_plan
@@ -25,6 +26,8 @@ def test_a_report_needs_no_single_task_cross_join_broadcast_or_python(
         raise Planned(rows)
 
     monkeypatch.setattr(CsvExport, "write", stop)
+    # As if every table had outgrown a broadcast.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
         rows = job(spark, awkward)

@@ -34,7 +34,7 @@ def run_files(run, tmp_path):
 
 
 def test_a_header_needs_only_a_table_name(either_parser):
-    job = JobFile.parse(job_text("table_name: daily", "SELECT 1;"))
+    job = JobFile.parse(job_text("table_name: daily", "SELECT 1; -- the end"))
     assert job == JobFile("bi.daily", WriteMode.REPLACE, "SELECT 1")
 
 

@@ -95,10 +95,12 @@ def test_a_stopped_backfill_neither_loses_nor_doubles_nor_rewrites_a_day(run, mo
     target.overwrite(events.where("dt <= '2021-03-31' AND dt != '2021-02-10'"))
     present = data_files(run.output)
 
-    fail_once(monkeypatch, PartitionedTable, "replace_partitions", SystemExit(), after=True)
+    fail_once(monkeypatch, PartitionedTable, "replace_partitions", SystemExit(), after=True, call=2)
     with pytest.raises(SystemExit):
         append_missing_days(events, target, run.yesterday, days_per_write=1)
-    assert "2021-02-10" in target.partitions()
+    # The second day's folder is there, but its files did not arrive.
+    for file in data_files(f"{target.folder.path}/dt=2021-04-07"):
+        file.unlink()
     assert_rows(start(event_backfill, run).select("dt"), [("2021-04-07",), ("2021-04-14",)])
     assert start(event_backfill, run).isEmpty()
     assert_rows(target.read(), events.where("dt <= '2021-04-14'").collect())
