@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import ALL
 from tallyhouse.functions.periods import month_of
-from tallyhouse.operators.joins import find_skew
+from tallyhouse.operators.joins import find_skew, with_row_hash
 from tallyhouse.operators.rollups import union_all, with_total
 
 BUYER = "id_code"
@@ -156,11 +156,12 @@ def flag_first_lines(lines: DataFrame) -> DataFrame:
     greatest = lines.groupBy("order_id").agg(
         F.expr("if(every(order_goods_amount IS NOT NULL), max(order_goods_amount), NULL) AS top")
     )
-    flagged = by_product.lookup(lines, earliest, spread_by=["order_goods_id"]).select(
+    lines = with_row_hash(lines, "order_goods_id")
+    flagged = by_product.lookup(lines, earliest).select(
         *lines.columns, *(F.expr(f"created_at = {flag}_at AS {flag}") for flag in scopes)
     )
     return (
-        by_order.lookup(flagged, greatest, spread_by=["order_goods_id"])
+        by_order.lookup(flagged, greatest)
         .withColumn("is_leading", F.expr("is_first AND order_goods_amount <=> top"))
-        .drop("top")
+        .drop("top", "row_hash")
     )

@@ -117,12 +117,10 @@ def sum_descendants(links: DataFrame, loop_stretch: int = LOOP_STRETCH) -> DataF
 
 def _with_ancestor(nodes: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` of each node's ancestor as the struct ``above``."""
-    climbing = nodes.where("ancestor IS NOT NULL")
+    climbing = nodes.where("ancestor IS NOT NULL").withColumn("row_hash", F.hash("node"))
     (by_ancestor,) = find_skew(climbing, ["ancestor"])
     above = nodes.select(F.col("node").alias("ancestor"), F.struct(*columns).alias("above"))
-    return union_all(
-        by_ancestor.lookup(climbing, above, spread_by=["node"]), nodes.where("ancestor IS NULL")
-    )
+    return union_all(by_ancestor.lookup(climbing, above), nodes.where("ancestor IS NULL"))
 
 
 def _only_loops_remain(nodes: DataFrame) -> bool:

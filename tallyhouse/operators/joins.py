@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
 
+def with_row_hash(rows: DataFrame, row_id: str) -> DataFrame:
+    """Add ``row_hash``, by which :meth:`SkewedKey.lookup` spreads the rows of a hot key.
+
+    For rows that come straight from Parquet it includes their place in the file, which tells even
+    copies of one row apart. Unlike a random number, it is the same when a lost task is run again.
+    """
+    try:
+        place = rows.metadataColumn("_metadata")["row_index"]
+        return rows.withColumn("row_hash", F.hash(row_id, place))
+    except AnalysisException:
+        return rows.withColumn("row_hash", F.hash(row_id))
+
+
 @dataclass(frozen=True)
 class SkewedKey:
     """The columns of a join key and, by the hash of each hot value, its number of slices."""
@@ -35,20 +49,16 @@ class SkewedKey:
     columns: Sequence[str]
     hot: Mapping[int, int]
 
-    def lookup(
-        self, rows: DataFrame, table: DataFrame, spread_by: Sequence[str], how: str = "inner"
-    ) -> DataFrame:
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the one row that ``table`` has for their key; null matches null.
 
-        The rows of a hot key are dealt to its slices by the hash of ``spread_by``, and the table's
-        row is copied to each slice. ``how`` is ``inner``, ``left`` or ``left_semi``. Both sides get
-        a shuffle of their own, so Spark's adaptive skew join can still split a task that receives
-        many copies of one row.
+        The rows of a hot key are dealt to its slices by their ``row_hash``, and the table's row is
+        copied to each slice. ``how`` is ``inner``, ``left`` or ``left_semi``.
         """
         keys = list(self.columns)
         if self.hot:
             slices = self._slices()
-            rows = rows.withColumn("salt", F.pmod(F.hash(*spread_by), slices))
+            rows = rows.withColumn("salt", F.pmod("row_hash", slices))
             table = table.withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
             keys.append("salt")
         renamed = {key: f"table_{key}" for key in keys}

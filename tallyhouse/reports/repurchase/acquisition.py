@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import ALL, is_own_brand
 from tallyhouse.functions.measures import money_total, ratio
 from tallyhouse.functions.periods import midnight, month_label, month_number, month_of
-from tallyhouse.operators.joins import find_skew
+from tallyhouse.operators.joins import find_skew, with_row_hash
 from tallyhouse.operators.lines import having
 from tallyhouse.operators.rollups import with_total
 from tallyhouse.operators.series import fill_gaps
@@ -64,7 +64,7 @@ def entry_products(sales: DataFrame, run_day: date, days: int = FOLLOW_UP_DAYS)
     is_first = F.col("created_at") == F.col("started_at")
     # One row per member and barcode of the first purchase; later lines go to the null barcode.
     member_barcodes = (
-        by_member.lookup(lines, starts, spread_by=["order_goods_id"])
+        by_member.lookup(with_row_hash(lines, "order_goods_id"), starts)
         .where(F.col("created_at") <= F.col("started_at") + timedelta(days))
         .groupBy("id_code", F.when(is_first, F.col("bar_code")).alias("bar_code"))
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import ALL, BRAND_GROUPS, UNKNOWN, decode, region_label
 from tallyhouse.functions.measures import MONEY, money_sum, ratio
 from tallyhouse.functions.periods import REPORTS_FROM, from_day, month_label, month_of
-from tallyhouse.operators.joins import find_skew
+from tallyhouse.operators.joins import find_skew, with_row_hash
 from tallyhouse.operators.lines import having, is_sale
 from tallyhouse.operators.rollups import distinct_rollup, one_row_each, subtotal_cube
 from tallyhouse.plans.jobs import publish
@@ -31,8 +31,8 @@ def segmented_sales(order_lines: DataFrame, members: DataFrame, first_day: date)
     sales = having(order_lines, "id_code").where(is_sale() & from_day("created_at", first_day))
 
     by_login, by_member = find_skew(sales, ["user_id"], ["id_code"])
-    sales = by_login.lookup(sales, first_payments, spread_by=["order_goods_id"])
-    sales = by_member.lookup(sales, regions, spread_by=["order_goods_id"])
+    sales = by_login.lookup(with_row_hash(sales, "order_goods_id"), first_payments)
+    sales = by_member.lookup(sales, regions)
     return sales.selectExpr(
         "to_date(created_at) AS day",
         "to_date(created_at) <= to_date(first_paid_at) AS is_new",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import read_integer
 from tallyhouse.functions.measures import ratio
 from tallyhouse.functions.periods import REPORTS_FROM, day_of, month_label, month_of, on_days
-from tallyhouse.operators.joins import find_skew
+from tallyhouse.operators.joins import find_skew, with_row_hash
 from tallyhouse.operators.lines import from_source, having
 from tallyhouse.operators.rollups import one_row_each
 from tallyhouse.plans.run import Run
@@ -47,9 +47,9 @@ def flag_conversions(visits: DataFrame, sales: DataFrame, days: int = CONVERSION
     deadline = visited + timedelta(days)
     converted = (F.col("last_here") >= visited) | (F.col("first_after") <= deadline)
     return (
-        by_slot.lookup(visits, purchases, spread_by=["event_id"], how="left")
+        by_slot.lookup(with_row_hash(visits, "event_id"), purchases, "left")
         .withColumn("converted", converted.eqNullSafe(True))
-        .drop("slot", "last_here", "first_after")
+        .drop("row_hash", "slot", "last_here", "first_after")
     )
 
 

@@ -1,7 +1,9 @@
 """Streams of tracking events. Events can be months late, so no watermark ever drops one."""
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ def hourly_visitors(events: DataFrame, brands: DataFrame) -> DataFrame:
     return (
         with_total(visits, "brand_id", ALL)
         .select(hour_start("event_time").alias("hour_start"), "brand_id", ids)
+        .transform(_without_nearby_repeats)
         .dropDuplicates()
         .groupBy("hour_start", "brand_id")
         .agg(F.count("user_id").alias("uv"), F.count("event_id").alias("event_cnt"))
@@ -128,3 +131,18 @@ def stream_event_ingest(
             F.count_distinct("user_id").alias("user_cnt"),
         )
     )
+
+
+def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch.
+
+    A stream's ``dropDuplicates`` does not combine before it shuffles, so without this one task
+    would receive every visit that the walk-in account makes in an hour.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

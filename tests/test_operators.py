@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import changed_columns, diff, patch
-from tallyhouse.operators.joins import broadcast_if_small, find_skew
+from tallyhouse.operators.joins import broadcast_if_small, find_skew, with_row_hash
 from tallyhouse.operators.rollups import distinct_rollup, side_by_side, subtotal_cube
 from tallyhouse.operators.series import fill_gaps
 from tallyhouse.operators.snapshots import join_as_of, latest_snapshot, month_ends, validity_periods
@@ -122,18 +122,20 @@ def test_distinct_rollup_equals_counting_each_combination_by_itself(facts):
 
 
 @pytest.fixture
-def skewed(spark):
-    """90,000 rows: a third have the key 7, a sixth the null key, and the rest a key each."""
-    return spark.range(90_000).selectExpr(
-        "id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 != 1 THEN id END AS key"
-    )
+def skewed(spark, tmp_path):
+    """90,000 rows: a third are copies of one, a sixth have no key, and the rest a key each."""
+    spark.range(90_000, numPartitions=2).selectExpr(
+        "if(id % 3 = 0, 0, id) AS id",
+        "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 != 1 THEN id END AS key",
+    ).write.parquet(str(tmp_path / "skewed"))
+    return with_row_hash(spark.read.parquet(str(tmp_path / "skewed")), "id")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_spread_lookup_returns_what_a_plain_join_does(skewed, how):
     table = skewed.groupBy("key").count().where("key IS NULL OR key % 5 != 0")
     (by_key,) = find_skew(skewed, ["key"])
-    spread = by_key.lookup(skewed, table, ["id"], how)
+    spread = by_key.lookup(skewed, table, how)
     plain = skewed.join(table.toDF("other", "count"), F.expr("key <=> other"), how).drop("other")
     assert len(by_key.hot) == 2
     assert spread.columns == plain.columns
@@ -144,7 +146,7 @@ def test_a_spread_lookup_gives_every_task_a_fair_share(skewed, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.enabled", False)
     (by_key,) = find_skew(skewed, ["key"])
-    joined = by_key.lookup(skewed, skewed.groupBy("key").count(), ["id"])
+    joined = by_key.lookup(skewed, skewed.groupBy("key").count())
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 1.6 * 90_000 / 8
 
