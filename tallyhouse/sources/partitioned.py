@@ -2,10 +2,10 @@
 
 import random
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,9 @@ from tallyhouse.sources.scratch import store, temporary_folder
 
 PLAIN_VALUE = re.compile(r"[\w.-]+")
 
+# Opening a file takes time however few rows it gets, so even a small write is shared out.
+USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:
     """The sorted values of a partition column, as text: one per day, month or bucket."""
@@ -79,8 +82,7 @@ class PartitionedTable:
         """Add ``rows`` as new files, leaving the existing files alone."""
         # Under an attempt number of its own, the write cannot commit what a stopped one left.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(self.folder.path)
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(attempt)})
         self._record_schema(rows)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
@@ -90,8 +92,7 @@ class PartitionedTable:
         :meth:`rewrite_partitions`.
         """
         old_files = {value: self._partition(value).any_entry() for value in partitions}
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder.path)
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
         for value, old_file in old_files.items():
             # A partition that still has an old file has received no rows.
             if old_file and old_file.exists():
@@ -133,10 +134,12 @@ class PartitionedTable:
             raise ValueError(f"{value!r} is not a day, month or bucket of {self.column}")
         return self.folder / f"{self.column}={value}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
         if self.gather:
             rows = rows.hint("rebalance", self.column)
-        return rows.write.partitionBy(self.column)
+        writer = rows.write.partitionBy(self.column).mode(mode).options(**options)
+        with fallback_settings(rows.sparkSession, USE_ALL_CORES if self.gather else {}):
+            writer.parquet(self.folder.path)
 
     def _schema(self) -> StructType | None:
         note = (self.folder / "_table.json").read_note()
