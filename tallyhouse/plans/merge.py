@@ -24,13 +24,13 @@ def merge_into(table: PartitionedTable, wanted: DataFrame, keys: Sequence[str])
     """Make ``table`` equal ``wanted`` by inserts, updates and deletes, and return those changes.
 
     ``wanted`` holds each key once. Partitions without changes keep their files, so merging the
-    same rows again writes nothing. See :func:`~tallyhouse.operators.changes.diff` for the result.
+    same rows again writes nothing, and a merge that was interrupted is completed by the next one.
+    See :func:`~tallyhouse.operators.changes.diff` for the result.
     """
-    table.recover()
     changes = materialize(diff(table.read(), wanted, keys), "changes")
     places = F.explode(F.array(f"old.{table.column}", f"new.{table.column}"))
     touched = partition_values(changes.select(places.alias("place")), "place")
-    table.rewrite_partitions(patch(table.read(touched), changes, keys), touched)
+    table.replace_partitions(patch(table.read(touched), changes, keys), touched)
     return changes
 
 
@@ -77,7 +77,8 @@ def order_snapshot_merge(spark: SparkSession, source: str, **options) -> DataFra
     against the snapshot.
     """
     run = Run(spark, source, **options)
-    table = run.partitioned_table("order_lines", "created_month")
+    # With so few partitions the files are large enough without one more shuffle of all columns.
+    table = run.partitioned_table("order_lines", "created_month", gather=False)
     keys = ["order_goods_id"]
     changes = _catch_up(
         run, table, keys, lambda day: line_rows(run.snapshot("order_goods", day).distinct())

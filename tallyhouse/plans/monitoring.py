@@ -84,6 +84,7 @@ def stand_in_snapshots(
         .agg(F.count("*").alias("row_count"), F.count_distinct("ticket_id").alias("ticket_cnt"))
         .withColumn("age_days", F.explode(F.sequence(F.lit(1), F.lit(lookback))))
         .select(F.date_add("dt", "age_days").alias("run_day"), F.struct("*").alias("offer"))
+        .where(F.col("run_day").between(first, last))
     )
     return (
         union_all(calendar(tickets.sparkSession, "run_day", first, last), offers)

@@ -98,9 +98,9 @@ class Run:
         """A table in the output folder."""
         return ParquetTable(self.folder / "tables" / checked_name(name))
 
-    def partitioned_table(self, name: str, column: str) -> PartitionedTable:
+    def partitioned_table(self, name: str, column: str, gather: bool = True) -> PartitionedTable:
         """A table in the output folder that is stored by ``column``."""
-        return PartitionedTable(self.folder / "tables" / checked_name(name), column)
+        return PartitionedTable(self.folder / "tables" / checked_name(name), column, gather)
 
     def export(self, name: str) -> CsvExport:
         """This day's CSV export of a table."""

@@ -88,8 +88,8 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Overwrite the partitions that occur in ``rows``, and empty the other ``partitions``.
 
-        Doing so twice is the same as doing so once. If ``rows`` are computed from this table, use
-        :meth:`rewrite_partitions`.
+        The new files are written aside and then swapped in. If the table holds the only copy of
+        rows that are to be kept, use :meth:`rewrite_partitions`.
         """
         old_files = {value: self._partition(value).any_entry() for value in partitions}
         self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})

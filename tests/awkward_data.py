@@ -158,7 +158,8 @@ def _tickets(dice: Dice) -> list[dict]:
             remark=TEXTS * 8 + long_texts,
         )
 
-    return _versions(dice, "ticket_id", 200, ["2021-04-10", "2021-04-13", "2021-04-14"], draw)
+    days = ["2021-04-07", "2021-04-13", "2021-04-14", "2021-04-17"]
+    return _versions(dice, "ticket_id", 200, days, draw)
 
 
 def _seller_topic(dice: Dice) -> list[dict]:

@@ -176,7 +176,7 @@ def test_a_stopped_day_is_finished_with_every_row_once(
 def test_the_archive_gains_one_snapshot_per_day(run):
     for day in (14, 15, 14):
         counts = on_day(snapshot_archive, run, day)
-    tickets = run.read("aftersale_tickets").where("dt >= '2021-04-13'")
+    tickets = run.read("aftersale_tickets").where("dt IN ('2021-04-13', '2021-04-14')")
     assert_rows(run.target("aftersale_tickets").read(), tickets.collect())
     days = counts.where("table = 'aftersale_tickets'").drop("table")
     assert_rows(days, tickets.groupBy("dt").count().collect())
