@@ -29,7 +29,7 @@ def buyer_months(
     """One row per buyer, item and ``month`` number, with its sales and its place in their history.
 
     Args:
-        lines: the whole history of sales; first purchases are judged among these.
+        lines: the whole history of sales; first purchases are sought among these.
         item: the column of the item, such as ``brand_id`` or ``bar_code``.
         pooled: add the item 0, which stands for all items together.
         reported: the lines that get rows and count as repurchases; by default all.

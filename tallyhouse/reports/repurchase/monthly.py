@@ -1,6 +1,6 @@
 """Monthly sales of own goods, with their new buyers and who buys again in the next month.
 
-A buyer here is a member (``id_code``). First purchases are judged over the whole history, also
+A buyer here is a member (``id_code``). First purchases are sought over the whole history, also
 before the first month shown.
 """
 
@@ -52,7 +52,7 @@ def category_repurchase(
 def barcode_repurchase(sales: DataFrame, first_month: date = BARCODES_FROM) -> DataFrame:
     """One row per month and own-brand barcode.
 
-    Here first purchases are judged among brands of all types, so a member who began with an
+    Here first purchases are sought among brands of all types, so a member who began with an
     outside brand is never new. ``platform_new_buyers`` is the month's total, to compare with.
     """
     barcodes = (
@@ -108,7 +108,7 @@ def level_gift_cells(sales: DataFrame, first_month: date = BRANDS_FROM) -> DataF
 
 
 def cohort_lines(sales: DataFrame) -> DataFrame:
-    """The sales among which first purchases are judged."""
+    """The sales among which first purchases are sought."""
     return without_brands(sales, BRANDS_OUTSIDE_COHORTS)
 
 

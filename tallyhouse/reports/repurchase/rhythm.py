@@ -57,8 +57,8 @@ def buyer_barcode_profiles(sales: DataFrame, run_day: date) -> DataFrame:
 def mean_gaps(sales: DataFrame, run_day: date, too_few_buyers: int = 100) -> DataFrame:
     """Per barcode, its repeat buyers' mean days between purchases and mean units per buying day.
 
-    Barcodes with no more than ``too_few_buyers`` repeat buyers are left out as too noisy. The
-    dashboard labels the report with the last 180 days, although it covers the last year.
+    Barcodes with no more than ``too_few_buyers`` repeat buyers are left out as too noisy.
+    ``start_date`` and ``end_date`` only label the report; it always covers the last 366 days.
     """
     return (
         buyer_barcode_profiles(sales, run_day)

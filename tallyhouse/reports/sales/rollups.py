@@ -51,8 +51,8 @@ def buyers_and_sellers(
     """Distinct buyers and sellers by segment, day, month or year, and brand, brand group or shop.
 
     Takes one snapshot each of ``order_goods`` and ``seller_topic``. ``gmv`` is only given by day
-    and brand, since it can be summed from there. The dashboard filters the shop's months by brand
-    type, so those rows stay split by it.
+    and brand, since it can be summed from there. Unlike its days and years, the shop's months
+    stay split by brand type: they are the brand groups' months under another label.
     """
     sales = materialize(segmented_sales(order_lines, members, first_day), "segmented-sales")
     day = F.col("day")

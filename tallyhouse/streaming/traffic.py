@@ -43,7 +43,7 @@ def hourly_visitors(events: DataFrame, brands: DataFrame) -> DataFrame:
     )
 
 
-def judge_clocks(events: DataFrame) -> DataFrame:
+def check_clocks(events: DataFrame) -> DataFrame:
     """Add the ``event_day`` of an event with a credible clock, and the ``reason`` of any other."""
     day = F.to_date("event_time")
     reason = (
@@ -65,9 +65,9 @@ def land_events(batch: DataFrame, target: PartitionedTable, quarantine: Partitio
     for table in tables:
         table.recover()
     first_arrival = F.min_by(F.struct(*batch.columns), "dt").alias("event")
-    arrivals = judge_clocks(batch.groupBy("event_id").agg(first_arrival).select("event.*"))
+    arrivals = check_clocks(batch.groupBy("event_id").agg(first_arrival).select("event.*"))
 
-    # Ids rise with time, so the batch's range lets Parquet skip most of the stored files.
+    # Where ids rise with time, the batch's range lets Parquet skip most of the stored files.
     in_range = F.col("event_id").between(*batch.agg(F.min("event_id"), F.max("event_id")).first())
     stored = union_all(*(table.read().where(in_range) for table in tables)).select(
         "event_id", F.struct("dt", target.column, quarantine.column).alias("stored")
@@ -118,8 +118,8 @@ def stream_event_ingest(
     events = run.warehouse.stream("track_events", files_per_batch)
     target = run.partitioned_table("events", "event_day")
     quarantine = run.partitioned_table("events_quarantine", "reason")
-    target.create(like=judge_clocks(events).drop("reason"))
-    quarantine.create(like=judge_clocks(events).drop("event_day"))
+    target.create(like=check_clocks(events).drop("reason"))
+    quarantine.create(like=check_clocks(events).drop("event_day"))
 
     catch_up(run, "events", events, lambda batch: land_events(batch, target, quarantine))
     return (
