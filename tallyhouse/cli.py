@@ -17,7 +17,9 @@ from tallyhouse.plans.sql_folder import run_sql_folder
 from tallyhouse.plans.transfer import database_transfer
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.metastore import CatalogDatabase
 from tallyhouse.sources.tables import WriteMode
+from tallyhouse.sources.warehouse import CATALOG_PREFIX
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--source", required=True, help="the warehouse: a folder, or catalog:<database>")
     option("--output", required=True, help="the folder for tables, exports and progress")
     option("--run-day", type=date.fromisoformat, default=date.today(), help="default: today")
-    option("--database", metavar="NAME", help="load into spark.tallyhouse.jdbc.NAME.url")
+    option("--database", help="load into catalog:<database>, or a JDBC database of the settings")
     option("--refresh", action="store_true", help="also load targets that exist already")
     option("--resume", action="store_true", help="skip the tasks already finished for this day")
     option("--master", help="the Spark master, unless spark-submit sets it")
@@ -89,11 +91,17 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _database(spark: SparkSession, name: str) -> Database | CatalogDatabase:
+    if name.startswith(CATALOG_PREFIX):
+        return CatalogDatabase(spark, name.removeprefix(CATALOG_PREFIX))
+    return Database.from_settings(spark, name)
+
+
 def _options(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     return {
         "run_day": args.run_day,
         "output": args.output,
-        "database": Database.from_settings(spark, args.database) if args.database else None,
+        "database": _database(spark, args.database) if args.database else None,
         "refresh": args.refresh,
         "resume": args.resume,
     }

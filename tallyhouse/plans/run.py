@@ -12,7 +12,8 @@ from tallyhouse.operators.lines import is_sale
 from tallyhouse.operators.snapshots import snapshot
 from tallyhouse.sources.csv_files import CsvExport
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.jdbc import Database, JdbcTable
+from tallyhouse.sources.jdbc import Database
+from tallyhouse.sources.metastore import CatalogDatabase
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.tables import ParquetTable, Table
@@ -50,7 +51,7 @@ class Run:
     _: KW_ONLY
     run_day: date = DEFAULT_RUN_DAY
     output: str | None = None
-    database: Database | None = None
+    database: Database | CatalogDatabase | None = None
     refresh: bool = False
     resume: bool = False
 
@@ -91,7 +92,7 @@ class Run:
     def target(self, name: str) -> Table:
         """A reporting table."""
         if self.database:
-            return JdbcTable(self.database, checked_name(name))
+            return self.database.table(checked_name(name))
         return self.parquet_table(name)
 
     def parquet_table(self, name: str) -> ParquetTable:

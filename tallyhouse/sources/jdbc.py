@@ -79,6 +79,10 @@ class Database:
             raise LookupError(f"the setting {prefix}url is missing")
         return cls(spark, options)
 
+    def table(self, name: str) -> "JdbcTable":
+        """The reporting table of this name."""
+        return JdbcTable(self, name)
+
     def read_query(self, query: str, split_by: str) -> DataFrame:
         """The result of a query that the database runs, fetched over several connections at once.
 

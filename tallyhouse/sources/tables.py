@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.sources.partitioned import PLAIN_VALUE, PartitionedTable
+
+# The partition column that tells a table's loads apart, and its value for a replacing load.
+LOAD_COLUMN = "tallyhouse_load"
+FULL_LOAD = "full"
 
 
 class WriteMode(StrEnum):
@@ -44,11 +48,13 @@ class Table(ABC):
         Appends with the same ``load_id`` land once, however often they are tried.
 
         Raises:
-            ValueError: ``mode`` is unknown.
+            ValueError: ``mode`` is unknown, or ``load_id`` is more than a plain word or date.
             WriteRefused: the table exists and ``mode`` is ``fail``, or appended rows do not have
                 the table's columns.
         """
         mode = WriteMode(mode)
+        if load_id and not PLAIN_VALUE.fullmatch(load_id):
+            raise ValueError(f"{load_id!r} cannot name a partition")
         if mode is WriteMode.FAIL and self.exists():
             raise WriteRefused(f"{self.name} exists already")
         if mode is not WriteMode.APPEND:
@@ -60,7 +66,7 @@ class Table(ABC):
             if differing:
                 raise WriteRefused(f"{self.name} and the new rows differ in {sorted(differing)}")
             rows = rows.select(*(f"`{column}`" for column in stored.columns))
-        self._append(rows, load_id or uuid.uuid4().hex)
+        self._append(rows, f"add-{load_id or uuid.uuid4().hex}")
 
     def _column_signature(self, rows: DataFrame) -> set[str]:
         return {f"{column} {kind}" for column, kind in rows.dtypes}
@@ -77,20 +83,18 @@ class Table(ABC):
 class ParquetTable(Table):
     """A Parquet folder with one partition per load, so that a repeated load overwrites itself."""
 
-    LOAD_COLUMN = "tallyhouse_load"
-
     def __init__(self, folder: Location) -> None:
         self.name = folder.path
-        self._loads = PartitionedTable(folder, self.LOAD_COLUMN, gather=False)
+        self._loads = PartitionedTable(folder, LOAD_COLUMN, gather=False)
 
     def exists(self) -> bool:
         return self._loads.exists()
 
     def read(self) -> DataFrame:
-        return self._loads.read().drop(self.LOAD_COLUMN)
+        return self._loads.read().drop(LOAD_COLUMN)
 
     def _replace(self, rows: DataFrame) -> None:
-        self._loads.overwrite(rows.withColumn(self.LOAD_COLUMN, F.lit("full")))
+        self._loads.overwrite(rows.withColumn(LOAD_COLUMN, F.lit(FULL_LOAD)))
 
     def _append(self, rows: DataFrame, load_id: str) -> None:
-        self._loads.replace_partitions(rows.withColumn(self.LOAD_COLUMN, F.lit(f"add-{load_id}")))
+        self._loads.replace_partitions(rows.withColumn(LOAD_COLUMN, F.lit(load_id)))

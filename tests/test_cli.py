@@ -41,6 +41,12 @@ def test_run_publishes_reports_and_saves_analyses(run, command):
     assert not run.target("recruit_attainment").read().isEmpty()
 
 
+def test_run_can_publish_to_the_catalog(spark, command):
+    spark.sql("CREATE DATABASE dashboards")
+    assert command("run", "platform_recruit_target", "--database", "catalog:dashboards") == 0
+    assert not spark.table("dashboards.platform_recruit_target").isEmpty()
+
+
 def test_the_daily_run_goes_past_a_failure_and_does_not_redo_finished_jobs(
     run, command, monkeypatch
 ):

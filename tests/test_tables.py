@@ -1,4 +1,4 @@
-"""Reporting tables in Parquet and in a database, which is Spark's embedded Derby here."""
+"""Reporting tables in Parquet, the catalog and a database, which is Spark's embedded Derby here."""
 
 import uuid
 from datetime import date
@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.plans.dimensions import dim_brand_load
 from tallyhouse.plans.transfer import database_transfer
 from tallyhouse.sources.jdbc import Database, JdbcTable, StagingMismatch
+from tallyhouse.sources.metastore import CatalogDatabase
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.tables import ParquetTable, WriteRefused
 from tests.support import assert_rows, data_files, fail_once
@@ -23,9 +24,13 @@ def database(spark) -> Database:
     return Database(spark, {"url": memory_url()})
 
 
-@pytest.fixture(params=["parquet", "jdbc"])
-def target(request, folder, database):
-    return ParquetTable(folder) if request.param == "parquet" else JdbcTable(database, "bi.my_rows")
+@pytest.fixture(params=["parquet", "catalog", "jdbc"])
+def target(request, spark, folder, database):
+    return {
+        "parquet": ParquetTable(folder),
+        "catalog": CatalogDatabase(spark, "default").table(f"rows_{uuid.uuid4().hex}"),
+        "jdbc": database.table("bi.my_rows"),
+    }[request.param]
 
 
 @pytest.fixture
@@ -69,6 +74,8 @@ def test_refused_and_failing_writes_leave_the_table_intact(target, rows):
         target.write(rows(2).selectExpr("*", "1 AS extra"), "append")
     with pytest.raises(ValueError, match="upsert"):
         target.write(rows(2), "upsert")
+    with pytest.raises(ValueError, match="partition"):
+        target.write(rows(2), "append", load_id="it's")
     with pytest.raises(Exception, match="broken"):
         target.write(rows(2, 3).selectExpr("if(id = 3, raise_error('broken'), id) AS id", "date"))
     assert ids(target) == [1]
