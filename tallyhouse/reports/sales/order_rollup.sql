@@ -1,12 +1,12 @@
-WITH lines AS (
+WITH first_payments AS (
+  SELECT dt, user_id, min(paid_at)::DATE AS first_paid FROM order_goods GROUP BY ALL
+),
+lines AS (
   SELECT o.*,
     CASE user_area WHEN '澳新区' THEN 'ANZ' WHEN '中国区' THEN 'CN' ELSE 'Other' END AS user_region,
-    CASE WHEN EXISTS (
-      FROM order_goods p
-      WHERE p.dt = o.dt AND p.user_id = o.user_id AND p.paid_at::DATE < o.created_at::DATE
-    ) THEN 'Old User' ELSE 'New User' END AS is_new_buyer,
+    if(first_paid < created_at::DATE, 'Old User', 'New User') AS is_new_buyer,
     unnest(['day', 'month', 'year']) AS unit
-  FROM order_goods o JOIN seller_topic USING (id_code, dt)
+  FROM order_goods o JOIN seller_topic USING (id_code, dt) JOIN first_payments USING (user_id, dt)
   WHERE dt = '2021-04-14' AND paid_at IS NOT NULL AND is_free_goods = 'N' AND is_zero_amount = 'N'
     AND created_at >= '2020-01-01' AND user_id IS NOT NULL
 ),
