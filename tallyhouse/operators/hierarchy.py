@@ -126,12 +126,14 @@ def _with_ancestor(nodes: DataFrame, *columns: str) -> DataFrame:
 def _only_loops_remain(nodes: DataFrame) -> bool:
     """Whether every chain that is still climbing has entered a loop.
 
-    ``via`` is the node one step short of ``ancestor``. Only on loops does one more step reach
-    as many nodes as before.
+    ``via`` is the node one step short of ``ancestor``. Only on loops does that last step neither
+    pass a root nor bring two chains together.
     """
-    last_steps = nodes.where("via IS NOT NULL").groupBy("ancestor")
-    ways_in = last_steps.agg((F.min("via") < F.max("via")).alias("several"))
-    return ways_in.where("several OR ancestor IS NULL").isEmpty()
+    last_steps = nodes.where("via IS NOT NULL")
+    if not last_steps.where("ancestor IS NULL").isEmpty():
+        return False
+    ways_in = last_steps.groupBy("ancestor").agg((F.min("via") < F.max("via")).alias("several"))
+    return ways_in.where("several").isEmpty()
 
 
 def _mark_loops(nodes: DataFrame) -> DataFrame:
