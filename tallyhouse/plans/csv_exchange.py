@@ -3,7 +3,16 @@
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tallyhouse.functions.codes import read_integer
 from tallyhouse.plans.run import Run
@@ -11,6 +20,13 @@ from tallyhouse.sources.csv_files import csv_reader
 from tallyhouse.sources.scratch import store, temporary_folder
 from tallyhouse.sources.tables import Table
 
+# The columns that a quarantine has beside the values of the rows.
+REASON = "quarantine_reason"
+RAW_RECORD = "quarantine_record"
+
+DAY_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+TIME_PATTERN = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6}0*)?)?"
+
 
 class HeaderMismatch(ValueError):
     """The header of a CSV file does not name the columns of the declared schema."""
@@ -26,26 +42,26 @@ def import_csv(
 ) -> None:
     """Replace ``target`` by the rows of the CSV files under ``path`` that fit ``schema``.
 
-    The other rows replace ``quarantine``, with their values as text and a ``reason``; a row with
-    the wrong number of fields is kept whole in ``raw_record``. All files are read before anything
-    is written, so one wrong header raises :class:`HeaderMismatch` and leaves both tables intact.
+    The other rows replace ``quarantine``, with their values as text and a reason; a row with the
+    wrong number of fields is also kept whole. All files are read before anything is written, so
+    one wrong header raises :class:`HeaderMismatch` and leaves both tables intact.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    columns = [*schema.names, "raw_record"]
+    columns = [*schema.names, RAW_RECORD]
     as_text = StructType([StructField(name, StringType()) for name in columns])
     reader = csv_reader(spark, as_text).options(
-        mode="PERMISSIVE", columnNameOfCorruptRecord="raw_record", lineSep=line_end
+        mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_RECORD, lineSep=line_end
     )
     with temporary_folder(spark, "import") as folder:
         try:
-            rows = store(reader.load(path).withColumn("reason", _misfits(schema)), folder)
+            rows = store(reader.load(path).withColumn(REASON, _misfits(schema)), folder)
         except Py4JJavaError as error:
             if "CSV header" in str(error):
                 raise HeaderMismatch(f"a file in {path} lacks the header {schema.names}") from error
             raise
-        quarantine.write(rows.where("reason != ''"))
-        target.write(rows.where("reason = ''").select([_typed(field) for field in schema]))
+        quarantine.write(rows.where(F.col(REASON) != ""))
+        target.write(rows.where(F.col(REASON) == "").select([_typed(field) for field in schema]))
 
 
 def csv_stage_round_trip(
@@ -62,15 +78,27 @@ def csv_stage_round_trip(
 
 
 def _typed(field: StructField) -> Column:
-    """A text column in its declared type; null where that would fail or lose digits."""
+    """A text column in its declared type; null where the cast would fail or change the value."""
     text, kind = F.col(f"`{field.name}`"), field.dataType
     if isinstance(kind, IntegralType):
         text = read_integer(text)
-    elif isinstance(kind, DecimalType):
-        text = F.when(text.rlike(rf"\A *[+-]?[0-9]*(\.[0-9]{{0,{kind.scale}}}0*)? *\z"), text)
+    elif pattern := _exact_form(kind):
+        text = F.when(text.rlike(rf"\A *{pattern} *\z"), text)
     return text.try_cast(kind).alias(field.name)
 
 
+def _exact_form(kind: DataType) -> str | None:
+    """What text must look like, for the types whose cast drops digits, zones or trailing words."""
+    match kind:
+        case DecimalType(scale=scale):
+            return rf"[+-]?[0-9]*(\.[0-9]{{0,{scale}}}0*)?"
+        case DateType():
+            return DAY_PATTERN
+        case TimestampNTZType():
+            return f"{DAY_PATTERN}([ T]{TIME_PATTERN})?"
+    return None
+
+
 def _misfits(schema: StructType) -> Column:
     """Why a row of text does not fit ``schema``; empty if it does."""
     reasons = (
@@ -80,5 +108,5 @@ def _misfits(schema: StructType) -> Column:
         )
         for field in schema
     )
-    is_ragged = F.col("raw_record").isNotNull()
+    is_ragged = F.col(RAW_RECORD).isNotNull()
     return F.when(is_ragged, "wrong number of fields").otherwise(F.concat_ws("; ", *reasons))

@@ -67,13 +67,12 @@ def test_an_export_whose_write_failed_cannot_be_read(spark, folder):
 def imported(run, tmp_path):
     """Imports files with the given content, and returns the target and the quarantine."""
 
-    def load(*files: str, **options):
+    def load(*files: str, schema="code string, units int, price decimal(5,2)", **options):
         incoming = tmp_path / "incoming"
         incoming.mkdir(exist_ok=True)
         for number, text in enumerate(files):
             (incoming / f"{number}.csv").write_bytes(text.encode())
         tables = run.target("rows"), run.target("rejects")
-        schema = "code string, units int, price decimal(5,2)"
         import_csv(run.spark, str(incoming), schema, *tables, **options)
         return [table.read() for table in tables]
 
@@ -98,6 +97,22 @@ def test_rows_that_do_not_fit_are_set_aside_with_their_values_and_a_reason(impor
     )
 
 
+def test_times_are_not_silently_cut_or_completed(imported):
+    lines = [
+        "day,time,reason",
+        "2020-02-29,2020-02-29T10:00:00.5,fits",
+        "2021-02-29,,no such day",
+        "2021,,only a year",
+        "2021-01-01 10:00,,more than a day",
+        ",2021-01-01 10:00:00+08:00,a zone",
+        ",2021-01-01 10:00:00.1234567,too fine",
+    ]
+    schema = "day date, time timestamp_ntz, reason string"
+    target, quarantine = imported("\n".join(lines), schema=schema)
+    assert_rows(target, [(date(2020, 2, 29), datetime(2020, 2, 29, 10, 0, 0, 500_000), "fits")])
+    assert_rows(quarantine.select("reason"), [(line.split(",")[2],) for line in lines[2:]])
+
+
 def test_windows_line_ends_can_be_declared(imported):
     target, _ = imported('code,units,price\r\n"a\nb",1,2\r\n', line_end="\r\n")
     assert_rows(target, [("a\nb", 1, Decimal(2))])
