@@ -123,38 +123,36 @@ def subtotal_cube(
     profiles are copied per subtotal.
     """
     wide, *codes = totals
-    measures = [*(sums or ()), *counts]
+    # Each bit of a subtotal's number says whether one of the codes is totalled.
+    each_subtotal = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(codes) - 1)))
+
+    def totalled(combination: Column | DataFrame) -> list[Column]:
+        return [
+            F.when(F.bit_get("subtotal", F.lit(bit)) == 1, totals[code])
+            .otherwise(combination[code])
+            .alias(code)
+            for bit, code in enumerate(codes)
+        ]
 
     ids = rows.select(*keys, *totals, each_id(counts.values())).where("id IS NOT NULL")
-    profiles = (
+    reached_cells = F.array_distinct(F.transform("profile", lambda cell: F.struct(totalled(cell))))
+    figures = (
         with_total(ids, wide, totals[wide])
-        .groupBy(*keys, wide, "counter", "id")
+        .groupBy("id", "counter", wide, *keys)
         .agg(F.sort_array(F.collect_set(F.struct(*codes))).alias("profile"))
         .groupBy(*keys, wide, "profile")
         .agg(*(F.count_if(F.col("counter") == n).alias(name) for n, name in enumerate(counts)))
+        .withColumn("subtotal", each_subtotal)
+        .select(*keys, wide, "subtotal", *counts, F.inline(reached_cells))
     )
     if sums:
         cells = rows.groupBy(*keys, *totals).agg(
             *(F.sum(value).alias(name) for name, value in sums.items())
         )
-        cells = cells.select(*keys, wide, F.array(F.struct(*codes)).alias("profile"), *sums)
-        profiles = union_all(profiles, with_total(cells, wide, totals[wide]))
-
-    def totalled(combination: Column) -> Column:
-        return F.struct(
-            *(
-                F.when(F.bit_get("subtotal", F.lit(bit)) == 1, totals[code])
-                .otherwise(combination[code])
-                .alias(code)
-                for bit, code in enumerate(codes)
-            )
-        )
-
+        cells = with_total(cells, wide, totals[wide]).withColumn("subtotal", each_subtotal)
+        figures = union_all(figures, cells.select(*keys, wide, "subtotal", *sums, *totalled(cells)))
     return (
-        profiles.withColumn("subtotal", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(codes) - 1))))
-        .withColumn("profile", F.array_distinct(F.transform("profile", totalled)))
-        .select(*keys, wide, "subtotal", *measures, F.inline("profile"))
-        .groupBy(*keys, *totals, "subtotal")
-        .agg(*(total(name).alias(name) for name in measures))
+        figures.groupBy(*keys, *totals, "subtotal")
+        .agg(*(total(name).alias(name) for name in (*(sums or ()), *counts)))
         .drop("subtotal")
     )
