@@ -170,7 +170,7 @@ def _read_corpus(docs: DataFrame, threshold: Threshold, width: int, space: Works
 
 
 def _groups(docs: DataFrame, threshold: Threshold, width: int) -> DataFrame:
-    """Each row with its ``component_id``, and its group's ``root``, which repeated ids can't blur."""
+    """Each row's ``component_id``, and the ``root`` that tells groups apart if ids repeat."""
     with workspace(docs.sparkSession, "jaccard") as space:
         corpus = _read_corpus(docs, threshold, width, space)
         sets = corpus.candidates

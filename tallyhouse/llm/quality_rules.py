@@ -192,7 +192,7 @@ def _words_in_repeated_windows(windows: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    placed = F.transform(windows, lambda each, at: F.struct(each.alias("window"), at.alias("start")))
+    placed = F.transform(windows, lambda one, at: F.struct(one.alias("window"), at.alias("start")))
     starts = _once(F.sort_array(placed), repeated_starts)
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     return F.when(all_differ, 0).otherwise(_once(starts, covered))

@@ -1,12 +1,14 @@
 """Reading the text column, and handing it to Python in slices of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -72,3 +74,13 @@ def map_slices(
                 yield pa.record_batch(list(function(batch[part])), schema=arrow_schema)
 
     return rows.mapInArrow(over_slices, schema)
+
+
+def per_worker(spark: SparkSession, helper: object) -> Broadcast:
+    """Give each Python worker its own copy of a bounded ``helper``, kept from task to task."""
+
+    class WithItsCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(helper),)
+
+    return spark.sparkContext.broadcast(WithItsCode())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.texts import as_bytes, id_and_text, text_function
+from tallyhouse.llm.texts import as_bytes, id_and_text, per_worker, text_function
 
 # How SentencePiece writes a space. The same character in a text is read as a space.
 SPACE_MARK = "▁"
@@ -166,7 +166,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     The counts are those of SentencePiece without begin and end marks: strings such as ``<s>`` are
     ordinary text, and an empty text has no tokens. Executors do not need ``model_file``.
     """
-    table = docs.sparkSession.sparkContext.broadcast(MergeTable.load(model_file))
+    table = per_worker(docs.sparkSession, MergeTable.load(model_file))
     count = text_function(lambda texts: table.value.count(texts), "long")
     return id_and_text(docs).select(
         "doc_id",

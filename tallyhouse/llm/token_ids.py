@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.texts import id_and_text, map_slices
+from tallyhouse.llm.texts import id_and_text, map_slices, per_worker
 
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
@@ -83,7 +83,7 @@ def token_pieces(
     ``length`` and ``ids`` (little-endian unsigned 32-bit integers, as training code maps them into
     memory). An empty text is one piece of ``end_id`` alone. Executors do not need the file.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
+    encoder = per_worker(docs.sparkSession, Encoder(tokenizer_file))
 
     def cut(rows: pa.RecordBatch) -> list[tuple]:
         pieces = []

@@ -66,7 +66,7 @@ class Node:
 def parse_page(html: str) -> tuple[str, list[Block]]:
     """A page's layout and its blocks, with references decoded and white space made single."""
     parser = _PageParser()
-    parser.feed(OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    parser.feed(OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     parser.close()
     return parser.finish()
 
