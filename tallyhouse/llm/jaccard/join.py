@@ -218,15 +218,29 @@ def _leaders_and_followers(entries: DataFrame, space: Workspace) -> tuple[DataFr
 
 
 def _outsiders_and_members(entries: DataFrame, space: Workspace) -> tuple[DataFrame, DataFrame]:
-    """In the buckets that hold several groups: the sets outside the leader's group, and all."""
+    """In the buckets that hold several groups: the sets outside the leader's group, and all.
+
+    A family meets in hundreds of buckets with nearly the same members. Those with the same leader
+    are searched as one, so that a set's shingles are sent there once.
+    """
     mixed = space.summarize(
         entries,
         ["bucket"],
-        F.max(F.struct("margin", "root"))["root"].alias("main_root"),
+        F.max(F.struct("margin", "set_id", "root")).alias("leader"),
         F.min("size").alias("smallest"),
         (F.min("root") != F.max("root")).alias("is_mixed"),
         having="is_mixed",
     )
-    within_reach = mixed.attach(entries, spread_by="set_id").where("reach >= smallest")
-    members = space.store(within_reach.withColumnRenamed("root", "label"))
-    return members.where("label != main_root"), members
+    members = space.store(
+        mixed.attach(entries, spread_by="set_id")
+        .where("reach >= smallest")
+        .selectExpr(
+            "leader.set_id AS bucket",
+            "set_id",
+            "size",
+            "root AS label",
+            "root != leader.root AS is_outsider",
+        )
+        .distinct()
+    )
+    return members.where("is_outsider"), members
