@@ -4,16 +4,15 @@ For each line the index holds its *witnesses*: the few largest ids of documents
 tells whether a line is in enough documents and which of them is the last, however often it occurs.
 
 A run is a Parquet table, bucketed and sorted by the hash, and never changed. A batch is shuffled
-into the same buckets, and merged against each run to shed what the index knows already; the runs
-themselves are neither shuffled nor sorted again. The rest becomes a new run of level 0. Each higher
-level has one run, ``fanout`` times as large as the one below, so a batch meets few runs.
+into the same buckets, and merged against each run to shed what the index knows already, for which
+the runs are neither shuffled nor sorted. The rest becomes a new run of level 0. Compaction gives
+each higher level one run, ``fanout`` times as large as the one below, so a batch meets few runs.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from tallyhouse.llm.workspace import STORE_SETTINGS
 from tallyhouse.session import fallback_settings, shuffle_partitions
 from tallyhouse.sources.files import Location
 
+RUN_SCHEMA = "key binary, doc_id long, place int"
 # Lets a merge join rely on the order within a run's files.
 MERGE_SETTINGS = STORE_SETTINGS | {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
@@ -104,9 +104,9 @@ class LineIndex:
         return placed.where(F.col("place") <= self.min_docs).distinct()
 
     def _merged(self, runs: Sequence[SortedRun]) -> DataFrame:
-        if not runs:
-            return self._spark.createDataFrame([], "key binary, doc_id long, place int")
-        return self._witnesses(reduce(DataFrame.union, map(self._read, runs)))
+        """Read as plain files. Under a union, Spark can drop the bucketing it has planned on."""
+        folders = ((self._folder / run.name).path for run in runs)
+        return self._witnesses(self._spark.read.schema(RUN_SCHEMA).parquet(*folders))
 
     def _compact(self, runs: Sequence[SortedRun], level: int) -> None:
         merged = self._write(self._merged(runs), level, sum(run.batches for run in runs))
@@ -135,7 +135,7 @@ class LineIndex:
         if run not in self._opened:
             with self._catalog_entry() as table:
                 self._spark.sql(
-                    f"CREATE TABLE {table} (key binary, doc_id long, place int) USING parquet "
+                    f"CREATE TABLE {table} ({RUN_SCHEMA}) USING parquet "
                     f"CLUSTERED BY (key) SORTED BY (key) INTO {self.buckets} BUCKETS "
                     "LOCATION {path}",
                     path=_absolute(self._folder / run.name),
