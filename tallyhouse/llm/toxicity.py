@@ -42,6 +42,8 @@ STEM_CHARACTERS = 5
 MAX_ORDINARY_LOG_ODDS = -0.01
 # One training example in this many is set aside to calibrate on.
 CALIBRATION_SHARE = 4
+# In how many toxic texts and how many in all a word is seen, and how often it is used in them.
+COUNTS = ("toxic", "seen", "toxic_uses", "uses")
 
 
 class Segment(NamedTuple):
@@ -163,7 +165,9 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-        return docs.where(self._score(self.lexicon.scan(whole_text())) < threshold)
+        scan = self.lexicon.scan(whole_text()).alias("scan")
+        scanned = docs.select(F.struct("*").alias("row"), scan)
+        return scanned.where(self._score(F.col("scan")) < threshold).select("row.*")
 
     def _score(self, scan: Column) -> Column:
         return self.calibration.probability(self.law.evidence(scan))
@@ -193,9 +197,8 @@ def train_toxicity(
     """
     with workspace(docs.sparkSession, "toxicity") as space:
         examples = _unrelated_examples(docs, sample_labels(labels, "toxic", max_examples), space)
-        sightings = map_slices(
-            examples, _count_words, "word string, set_aside boolean, toxic double, seen double"
-        )
+        schema = ", ".join(["word string", "set_aside boolean", *(f"{n} double" for n in COUNTS)])
+        sightings = map_slices(examples, _count_words, schema)
         counts = space.store(_add_up(sightings, "word", "set_aside"))
         options = (max_terms, prior_weight, min_log_odds)
 
@@ -204,9 +207,8 @@ def train_toxicity(
         scans = space.store(unseen.select("label", trial.scan(F.col("text")).alias("scan")))
         law = _fit_law(scans.where("label = 0").select("scan.*"), min_log_odds, max_e_value)
         outcomes = scans.select(law.evidence(F.col("scan")), "label").take(max_examples)
-        return ToxicityModel(
-            _learn_lexicon(_add_up(counts, "word"), *options), law, _calibrate(outcomes)
-        )
+        calibration = _calibrate(outcomes if trial.words else [])
+        return ToxicityModel(_learn_lexicon(_add_up(counts, "word"), *options), law, calibration)
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -255,36 +257,41 @@ def _unrelated_examples(docs: DataFrame, labels: DataFrame, space: Workspace) ->
 
 
 def _count_words(examples: pa.RecordBatch) -> tuple:
-    """In how many examples, and how many toxic ones, each word is seen.
-
-    A word counts once per text, so that one text which repeats it cannot decide its score.
-    """
+    """The ``COUNTS`` of each word, apart for the examples that are set aside."""
     vocabulary, tokens, starts = _tokenize(examples["text"])
     rows = np.repeat(np.arange(len(examples)), np.diff(starts))
-    pairs = np.sort(rows * len(vocabulary) + tokens)
-    rows, tokens = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(vocabulary))
+    pairs, uses = np.unique(rows * len(vocabulary) + tokens, return_counts=True)
+    rows, tokens = np.divmod(pairs, len(vocabulary))
     label, weight, set_aside = (
         np.asarray(examples[name])[rows] for name in ("label", "weight", "set_aside")
     )
     cells = 2 * tokens + set_aside
-    toxic, seen = np.bincount(cells, weight * label), np.bincount(cells, weight)
-    filled = np.flatnonzero(seen)
-    return vocabulary.take(filled // 2), filled % 2 == 1, toxic[filled], seen[filled]
+    filled = np.flatnonzero(np.bincount(cells))
+    counts = (np.bincount(cells, weight * n)[filled] for n in (label, 1, label * uses, uses))
+    return vocabulary.take(filled // 2), filled % 2 == 1, *counts
 
 
 def _add_up(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in COUNTS))
 
 
 def _learn_lexicon(
     counts: DataFrame, max_terms: int, prior_weight: float, min_log_odds: float
 ) -> Lexicon:
-    """A stem's prior is centred on the whole corpus, and a word's prior on its stem."""
+    """A stem's prior is centred on the whole corpus, and a word's prior on its stem.
+
+    A word counts once per text, so that one text which repeats it cannot decide its score. That
+    alone would make common words look toxic wherever toxic texts are the shorter ones, so no word
+    may lean further than its share of all uses does.
+    """
     words = counts.where("word != ''").withColumn("stem", F.left("word", F.lit(STEM_CHARACTERS)))
-    all_toxic, all_seen = _add_up(words).first()
+    all_toxic, all_seen, all_toxic_uses, all_uses = _add_up(words).first()
     if not all_toxic or math.isclose(all_toxic, all_seen):
         return Lexicon({}, {}, MAX_ORDINARY_LOG_ODDS)
-    all_clean = all_seen - all_toxic
+    all_clean, clean = all_seen - all_toxic, F.expr("seen - toxic")
+    lean = F.expr("try_divide(toxic_uses, uses - toxic_uses)") * (all_uses / all_toxic_uses - 1)
+    toxic = F.least("toxic", F.when(lean >= 0, clean * lean * all_toxic / all_clean))
+    words = words.withColumns({"toxic": toxic, "seen": clean + toxic})
 
     def rated(terms: DataFrame, prior: Column) -> DataFrame:
         share = (F.col("toxic") + prior_weight * prior) / (F.col("seen") + prior_weight)
