@@ -1,20 +1,21 @@
 """A one-month-ahead sales forecast for each own brand.
 
-A brand's pace, its gmv per day, is measured over several spans of past months. One regression over
-all brands and months learns how to blend the paces, and with that the shop's growth. The forecast
-lies halfway between that blend and last month's sales: in backtests this costs little on average
-and evens out the regression's worst months.
+A brand's pace, its gmv per day, is measured over several spans of past months. One ridge regression
+over all brands and months learns how far sales depart from the mean of those paces, and with that
+the shop's growth; with little history it stays near that mean. The forecast lies between this
+blend and last month's sales. Planners need it never to do much worse than repeating last month, so
+the point is the one whose worst earlier month, forecast from the months before it, did best.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import is_own_brand
-from tallyhouse.functions.measures import money_total
+from tallyhouse.functions.measures import money_total, or_zero, ratio, total
 from tallyhouse.functions.periods import first_day_of, month_number, month_of
 from tallyhouse.operators.lines import having
 from tallyhouse.operators.series import fill_gaps
@@ -23,9 +24,10 @@ from tallyhouse.sources.scratch import materialize
 
 # The columns that hold a month's sales at an earlier pace, and the months that pace is taken over.
 PROJECTIONS = {"at_month_pace": 1, "at_quarter_pace": 3, "at_year_pace": 12}
-
-# With fewer past brand months than this, a regression would fit noise; the paces are averaged.
-MIN_TRAINING_ROWS = 20
+# The pull towards the mean pace weighs as much as this many average brand months.
+RIDGE = 1.0
+# The shares of last month's sales in the forecast that are tried on the earlier months.
+LAST_MONTH_SHARES = [step / 10 for step in range(10)]
 
 
 def brand_history(sales: DataFrame, last_month: date) -> DataFrame:
@@ -53,13 +55,25 @@ def brand_history(sales: DataFrame, last_month: date) -> DataFrame:
 def forecast_month(sales: DataFrame, month: date) -> DataFrame:
     """Each own brand's ``predicted_gmv`` for a month, learned from earlier months only."""
     history = materialize(brand_history(sales, month), "brand-history")
-    history = history.withColumn("features", array_to_vector(F.array(*PROJECTIONS)))
+    history = history.withColumn("blend", _blend(history))
+
+    def forecast(share: float) -> Column:
+        mixed = share * F.col("last_month_gmv") + (1 - share) * F.col("blend")
+        return F.greatest(mixed, F.lit(0.0))
+
+    def error(share: float) -> Column:
+        missed, by_repeating = (F.sum(F.abs(forecast(each) - F.col("gmv"))) for each in (share, 1))
+        return or_zero(ratio(missed, by_repeating))
+
     is_past = F.col("month") < month_number(month)
-    return _blend_paces(history.where(is_past), history.where(~is_past)).selectExpr(
+    by_month = history.where(is_past).groupBy("month").agg(*map(error, LAST_MONTH_SHARES))
+    errors = np.reshape(by_month.drop("month").collect(), (-1, len(LAST_MONTH_SHARES)))
+    best_share = LAST_MONTH_SHARES[errors.max(axis=0, initial=0).round(9).argmin()]
+    return history.where(~is_past).select(
         "brand_id",
         "last_month_gmv",
-        "gmv AS actual_gmv",
-        "round(greatest((prediction + last_month_gmv) / 2, 0), 2) AS predicted_gmv",
+        F.col("gmv").alias("actual_gmv"),
+        F.round(forecast(best_share), 2).alias("predicted_gmv"),
     )
 
 
@@ -69,14 +83,34 @@ def brand_sales_forecast(spark: SparkSession, source: str, **options) -> DataFra
     return forecast_month(run.sales(), run.last_month_end)
 
 
-def _blend_paces(past: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add to ``wanted`` the ``prediction`` of the blend that fits the ``past`` months best."""
-    typical = sum(map(F.col, PROJECTIONS)) / len(PROJECTIONS)
+def _blend(history: DataFrame) -> Column:
+    """Each row's paces, blended by a regression on the months before the row's own.
+
+    One pass sums the normal equations of each month. Their running totals give every month's fit.
+    """
+    paces = list(map(F.col, PROJECTIONS))
+    typical = sum(paces) / len(paces)
     # The variance of a month's sales grows with their size, so large months weigh less.
-    training = past.where(typical > 0).withColumn("weight", 1 / typical)
-    if training.count() < MIN_TRAINING_ROWS:
-        return wanted.withColumn("prediction", typical)
-    learner = LinearRegression(
-        labelCol="gmv", weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-6
+    weight = F.when(typical > 0, 1 / typical)
+
+    def sums(values: Iterable[Column]) -> Column:
+        return F.array(*(total(weight * value) for value in values))
+
+    equations = history.groupBy("month").agg(
+        F.count(weight),
+        sums(one * other for one in paces for other in paces),
+        sums(pace * (F.col("gmv") - typical) for pace in paces),
     )
-    return learner.fit(training).transform(wanted)
+    months, fits = [], []
+    n_rows, squares, products = 0, np.zeros((len(paces), len(paces))), np.zeros(len(paces))
+    for month, own_rows, own_squares, own_products in sorted(equations.collect()):
+        ridge = RIDGE * (squares.diagonal().mean() + 1) / (n_rows + 1) * np.eye(len(paces))
+        months.append(month)
+        fits.append((1 / len(paces) + np.linalg.solve(squares + ridge, products)).tolist())
+        n_rows += own_rows
+        squares += np.reshape(own_squares, squares.shape)
+        products += own_products
+    fit = F.map_from_arrays(
+        F.lit(months).cast("array<int>"), F.lit(fits).cast("array<array<double>>")
+    )[F.col("month")]
+    return sum(fit[place] * pace for place, pace in enumerate(paces))

@@ -1,87 +1,106 @@
-"""How likely each buyer is to buy again in a given month, by logistic regression."""
+"""How likely each buyer is to buy again in a given month, by logistic regression.
 
-from datetime import date
+The model learns from *periods* that end where that month begins: how buyers stood on a period's
+first day, and whether they bought during it. A period is as long as the month, or half as long as
+the history if that is less.
+"""
+
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import total
-from tallyhouse.functions.periods import midnight, month_number, month_of, month_start
+from tallyhouse.functions.periods import month_start
 from tallyhouse.operators.lines import having
-from tallyhouse.operators.rollups import one_row_each
+from tallyhouse.operators.rollups import one_row_each, union_all
 from tallyhouse.plans.run import Run
 from tallyhouse.sources.scratch import materialize
 
-# The model learns from the outcomes of this many months before the one that it scores.
-TRAINING_MONTHS = 4
+TRAINING_PERIODS = 4
 FEATURES = ("recency", "tenure", "active_months", "buying_days", "recent_buying_days")
-RECENT_MONTHS = 3
+MONTH_DAYS, RECENT_DAYS = 30, 90
+# Two imagined buyers, with their features and outcomes: a recent one who returns and a lapsed one
+# who does not. They decide only while there are hardly any real outcomes.
+IMAGINED_BUYERS = (((1, 1, 1, 1, 1), 1), ((365, 365, 1, 1, 0), 0))
+
 
+def buying_days(sales: DataFrame) -> DataFrame:
+    """Each known buyer's set of ``days`` with a purchase, which the calendar bounds."""
+    days = F.collect_set(F.to_date("created_at")).alias("days")
+    return having(sales, "user_id").groupBy("user_id").agg(days)
 
-def buyer_standings(sales: DataFrame, last_month: date, earlier_months: int) -> DataFrame:
-    """How each known buyer stood on the ``cutoff``, the first day of each of some months.
 
-    The features see only lines before the cutoff; ``repurchased`` is the outcome of its month.
+def buyer_standings(buyers: DataFrame, cutoffs: Iterable[date], period_days: int) -> DataFrame:
+    """How each buyer of :func:`buying_days` stood on each ``cutoff`` after their first purchase.
+
+    The features see only days before the cutoff; ``repurchased`` is the outcome of its period.
     """
-    months = (
-        having(sales, "user_id")
-        .where(F.col("created_at") < midnight(month_start(last_month, 1)))
-        .groupBy("user_id", month_of("created_at").alias("month"))
-        .agg(
-            F.count_distinct(F.to_date("created_at")).alias("days"),
-            F.to_date(F.max("created_at")).alias("last_day"),
-        )
-    )
-    cutoffs = (month_start(last_month, -back) for back in range(earlier_months + 1))
-    ages = ({"cutoff": day, "age": month_number(day) - F.col("month")} for day in cutoffs)
-    is_past, days = F.col("age") > 0, F.col("days")
+    ages, past = F.col("ages"), F.col("past")
+    months = F.transform(past, lambda age: F.ceil(age / MONTH_DAYS))
     return (
-        months.select("*", one_row_each(*ages))
-        .where("age >= 0")
-        .groupBy("user_id", "cutoff")
-        .agg(
-            F.datediff("cutoff", F.max(F.when(is_past, F.col("last_day")))).alias("recency"),
-            F.max("age").alias("tenure"),
-            F.count_if(is_past).alias("active_months"),
-            total(F.when(is_past, days)).alias("buying_days"),
-            total(F.when(F.col("age").between(1, RECENT_MONTHS), days)).alias("recent_buying_days"),
-            F.bool_or(~is_past).cast("int").alias("repurchased"),
+        buyers.withColumn("cutoff", F.explode(F.lit(list(cutoffs)).cast("array<date>")))
+        .withColumn("ages", F.transform("days", lambda day: F.datediff("cutoff", day)))
+        .withColumn("past", F.filter(ages, lambda age: age > 0))
+        .where(F.array_min("days") < F.col("cutoff"))
+        .select(
+            "user_id",
+            "cutoff",
+            F.array_min(past).alias("recency"),
+            F.array_max(past).alias("tenure"),
+            F.size(F.array_distinct(months)).alias("active_months"),
+            F.size(past).alias("buying_days"),
+            F.size(F.filter(past, lambda age: age <= RECENT_DAYS)).alias("recent_buying_days"),
+            F.exists(ages, lambda age: age.between(1 - period_days, 0))
+            .cast("int")
+            .alias("repurchased"),
         )
-        .where("active_months > 0")
     )
 
 
-def train(standings: DataFrame) -> LogisticRegressionModel:
-    """Learn ``repurchased`` from the features."""
-    learner = LogisticRegression(labelCol="repurchased", family="binomial", regParam=0.01, tol=1e-4)
-    return learner.fit(_with_features(standings))
+def train(standings: DataFrame, periods_per_month: float = 1.0) -> LogisticRegressionModel:
+    """Learn ``repurchased`` from the features.
+
+    The odds of a purchase are taken to grow with the time allowed, so weighing purchases by
+    ``periods_per_month`` makes a model of whole months out of shorter periods.
+    """
+    buyers = (dict(zip(FEATURES, values), repurchased=end) for values, end in IMAGINED_BUYERS)
+    imagined = standings.sparkSession.range(1, numPartitions=1).select(one_row_each(*buyers))
+    weight = F.when(F.col("repurchased") == 1, periods_per_month).otherwise(1.0)
+    learner = LogisticRegression(
+        labelCol="repurchased", weightCol="weight", family="binomial", regParam=0.01, tol=1e-4
+    )
+    return learner.fit(_with_features(union_all(standings, imagined).withColumn("weight", weight)))
 
 
 def score(model: LogisticRegressionModel, standings: DataFrame) -> DataFrame:
-    """Add ``score``, the probability of a purchase in the cutoff's month."""
+    """Add ``score``, the probability of a purchase in the month from the cutoff."""
     probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("score")
     return model.transform(_with_features(standings)).select(*standings.columns, probability)
 
 
-def repurchase_propensity(spark: SparkSession, source: str, **options) -> DataFrame:
+def repurchase_propensity(
+    spark: SparkSession, source: str, training_periods: int | None = TRAINING_PERIODS, **options
+) -> DataFrame:
     """Score each buyer for the last finished month, beside what they then did; save the model.
 
-    The model learns from earlier months only, so the result is an honest test of it.
+    The model learns from earlier days only, so the result is an honest test of it.
+    ``training_periods`` bounds the labelled rows to every buyer's outcomes in that many of the
+    latest periods; ``None`` takes them all. The features always see the whole history.
     """
     run = Run(spark, source, **options)
-    month = month_start(run.last_month_end)
-    standings = materialize(buyer_standings(run.sales(), month, TRAINING_MONTHS), "standings")
-    is_earlier = F.col("cutoff") < month
-    earlier, current = standings.where(is_earlier), standings.where(~is_earlier)
-    if earlier.isEmpty():
-        # With no outcome to learn from, either one is as likely.
-        scored = current.withColumn("score", F.lit(0.5))
-    else:
-        model = train(earlier)
-        model.write().overwrite().save(model_path(run))
-        scored = score(model, current)
+    month, month_days = month_start(run.last_month_end), run.last_month_end.day
+    buyers = materialize(buying_days(run.sales()), "buying-days")
+    history_days = (month - (buyers.agg(F.min(F.array_min("days"))).first()[0] or month)).days
+    period_days = max(1, min(month_days, history_days // 2))
+    days_back = range(period_days, history_days, period_days)[:training_periods]
+    outcomes = buyer_standings(buyers, (month - timedelta(n) for n in days_back), period_days)
+
+    model = train(outcomes, month_days / period_days)
+    model.write().overwrite().save(model_path(run))
+    scored = score(model, buyer_standings(buyers, [month], month_days))
     return scored.select("user_id", "recency", "repurchased", "score")
 
 

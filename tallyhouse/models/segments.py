@@ -16,9 +16,8 @@ from tallyhouse.sources.scratch import materialize, store, temporary_folder
 
 AXES = {"x_recency": "recency", "x_orders": "order_cnt", "x_spend": "paid_amount"}
 SEGMENTS = 5
-
-# The edge of the grid cells that buyers are pooled in for training, in standard deviations.
-GRID_STEP = 0.05
+# K-means can end with a segment empty. It is then started again, from the next of these seeds.
+SEEDS = range(1, 11)
 
 
 def buyer_profiles(sales: DataFrame, run_day: date) -> DataFrame:
@@ -68,15 +67,17 @@ def _scaled(profiles: DataFrame) -> DataFrame | None:
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Train on the weighted centres of grid cells: every buyer counts, yet the input is bounded."""
-    cells = (
-        points.groupBy(*(F.floor(F.col(axis) / GRID_STEP) for axis in AXES))
-        .agg(*(F.avg(axis).alias(axis) for axis in AXES), F.count("*").alias("buyers"))
-        .select(*AXES, "buyers")
-    )
-    learner = KMeans(k=segments, seed=1, weightCol="buyers", maxIter=50, tol=0.01)
-    with temporary_folder(points.sparkSession, "cells") as folder:
-        return learner.fit(_as_vectors(store(cells.sortWithinPartitions(*AXES), folder)))
+    """Train on every distinct point, weighted by its buyers. Few points get a segment each."""
+    distinct = points.groupBy(*AXES).agg(F.count("*").alias("buyers"))
+    with temporary_folder(points.sparkSession, "points") as folder:
+        distinct = _as_vectors(store(distinct.sortWithinPartitions(*AXES), folder))
+        k = min(segments, distinct.count())
+        for seed in SEEDS:
+            learner = KMeans(k=k, seed=seed, weightCol="buyers", initSteps=k, maxIter=30, tol=1e-9)
+            model = learner.fit(distinct)
+            if model.transform(distinct).select("prediction").distinct().count() == k:
+                break
+        return model
 
 
 def _as_vectors(points: DataFrame) -> DataFrame:

@@ -9,9 +9,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from tallyhouse.models.forecast import brand_sales_forecast
-from tallyhouse.models.propensity import buyer_standings, model_path, repurchase_propensity, score
-from tallyhouse.models.segments import buyer_rfm_clusters
+from tallyhouse.models.forecast import brand_sales_forecast, forecast_month
+from tallyhouse.models.propensity import (
+    buyer_standings,
+    buying_days,
+    model_path,
+    repurchase_propensity,
+    score,
+)
+from tallyhouse.models.segments import buyer_rfm_clusters, segment_buyers
+from tallyhouse.plans.run import Run
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -71,7 +78,7 @@ def test_propensity_ranks_better_than_recency_and_is_calibrated(spark, size):
 def test_the_saved_propensity_model_gives_the_same_scores(spark, run):
     scored = repurchase_propensity(spark, run.source, output=run.output)
     model = LogisticRegressionModel.load(model_path(run))
-    again = score(model, buyer_standings(run.sales(), date(2021, 3, 1), earlier_months=0))
+    again = score(model, buyer_standings(buying_days(run.sales()), [date(2021, 3, 1)], 31))
     assert_rows(again.select("user_id", "score"), scored.select("user_id", "score").collect())
 
 
@@ -95,3 +102,40 @@ def test_segments_are_tight_and_ordered_by_spend(spark, size):
     own = distances[np.arange(len(buyers)), buyers.segment.astype(int)]
     assert (distances.argmin(axis=1) == buyers.segment).mean() >= 0.95
     assert own.sum() <= 0.35 * (points.to_numpy() ** 2).sum()
+
+
+@pytest.mark.parametrize(
+    ("amounts", "n_segments"),
+    [([1, *(1000 + n / 100 for n in range(1, 201))], 5), ([1, 9, 9], 2), ([1, 2, 3, 4, 4], 4)],
+    ids=["a tight crowd and an outlier", "two points", "four points"],
+)
+def test_close_or_few_points_are_still_told_apart(spark, amounts, n_segments):
+    profiles = spark.createDataFrame(
+        [(user, 7, 1, float(amount)) for user, amount in enumerate(amounts)],
+        "user_id long, recency int, order_cnt long, paid_amount double",
+    )
+    segments = [buyer.segment for buyer in segment_buyers(profiles).orderBy("user_id").collect()]
+    assert segments == sorted(segments) and set(segments) == set(range(n_segments))
+
+
+def test_propensity_is_learned_from_a_single_month_of_history(spark, tmp_path):
+    lines = pq.read_table(f"{sample_warehouse('sf0.1')}/order_goods.parquet")
+    recent = lines.filter(pc.field("created_at") >= datetime(2021, 2, 1))
+    pq.write_table(recent, tmp_path / "order_goods.parquet")
+    run = Run(spark, str(tmp_path), output=str(tmp_path / "output"))
+    buyers = repurchase_propensity(spark, run.source, output=run.output).toPandas()
+    by_recency = area_under_curve(-buyers.recency, buyers.repurchased)
+    assert area_under_curve(buyers.score, buyers.repurchased) > by_recency - 0.02
+    assert buyers.score.mean() == pytest.approx(buyers.repurchased.mean(), abs=0.12)
+    assert LogisticRegressionModel.load(model_path(run))
+
+
+def test_the_training_bound_is_the_caller_s_choice(spark, awkward):
+    few, every = (sorted(repurchase_propensity(spark, awkward, n).collect()) for n in (1, None))
+    assert [row[:-1] for row in few] == [row[:-1] for row in every] and few != every
+
+
+def test_the_forecast_learns_growth_from_a_handful_of_months(table):
+    months = (sale(at=f"2020-0{month}-01", gmv=100 * 2**month) for month in range(1, 7))
+    (brand,) = forecast_month(table("order_goods", *months), date(2020, 6, 30)).collect()
+    assert brand.last_month_gmv < brand.predicted_gmv < 1.1 * float(brand.actual_gmv)
