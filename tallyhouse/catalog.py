@@ -14,14 +14,15 @@ from tallyhouse.plans import (
     merge,
     monitoring,
     quarantine,
+    reconcile,
 )
 from tallyhouse.reports.aftersales import complaints
 from tallyhouse.reports.planning import forecasts, targets
 from tallyhouse.reports.repurchase import acquisition, loyalty, monthly, rhythm
-from tallyhouse.reports.sales import campaigns, rollups, summaries, to_date
+from tallyhouse.reports.sales import baskets, campaigns, rollups, summaries, to_date
 from tallyhouse.reports.scorecard import overlap, penetration, quarterly
 from tallyhouse.reports.sellers import membership, network, sharing
-from tallyhouse.reports.traffic import conversion, funnels, visitors
+from tallyhouse.reports.traffic import conversion, funnels, sessions, visitors
 from tallyhouse.streaming import sales, sellers, traffic
 
 Job = Callable[..., DataFrame]
@@ -72,6 +73,7 @@ DAILY: tuple[Job, ...] = (
 UPKEEP: tuple[Job, ...] = (
     rollups.sales_cube,
     funnels.visit_funnel_cube,
+    sessions.visit_sessions,
     membership.seller_level_history,
     daily.snapshot_archive,
     backfill.event_backfill,
@@ -94,6 +96,7 @@ ANALYSES: tuple[Job, ...] = (
     to_date.mtd_ytd_backfill,
     to_date.top_barcodes_year_on_year,
     campaigns.promotion_sales,
+    baskets.barcodes_bought_together,
     visitors.uv_rollup_approx,
     conversion.browse_to_purchase,
     membership.seller_level_flows,
@@ -110,12 +113,17 @@ ANALYSES: tuple[Job, ...] = (
     forecast.brand_sales_forecast,
     propensity.repurchase_propensity,
     segments.buyer_rfm_clusters,
-    merge.order_snapshot_merge,
-    merge.report_restatement,
     quarantine.overlong_value_quarantine,
     monitoring.source_quality_audit,
     monitoring.latest_snapshot_lookback,
     monitoring.warehouse_freshness,
 )
 
-JOBS: dict[str, Job] = {job.__name__: job for job in (*DAILY, *UPKEEP, *ANALYSES)}
+# Jobs that return what they changed, which the command line adds to a table named after the job.
+CHANGE_LOGS: tuple[Job, ...] = (
+    merge.order_snapshot_merge,
+    merge.report_restatement,
+    reconcile.event_reconcile,
+)
+
+JOBS: dict[str, Job] = {job.__name__: job for job in (*DAILY, *UPKEEP, *ANALYSES, *CHANGE_LOGS)}

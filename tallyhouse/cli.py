@@ -3,15 +3,19 @@
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.plans.csv_exchange import import_csv
-from tallyhouse.plans.jobs import Status
+from tallyhouse.plans.jobs import Status, extend_log
+from tallyhouse.plans.policy import Policy
+from tallyhouse.plans.refresh import shop_day
 from tallyhouse.plans.run import Run
 from tallyhouse.plans.sql_folder import run_sql_folder
 from tallyhouse.plans.transfer import database_transfer
@@ -41,9 +45,15 @@ def _parser() -> argparse.ArgumentParser:
     option = common.add_argument
     option("--source", required=True, help="the warehouse: a folder, or catalog:<database>")
     option("--output", required=True, help="the folder for tables, exports and progress")
-    option("--run-day", type=date.fromisoformat, default=date.today(), help="default: today")
+    option("--run-day", type=date.fromisoformat, help="default: the day of --fired-at")
+    option("--fired-at", type=datetime.fromisoformat, help="a time with its offset; default: now")
+    option("--time-zone", help="the shop's, such as Australia/Sydney; default: this machine's")
     option("--database", help="load into catalog:<database>, or a JDBC database of the settings")
     option("--refresh", action="store_true", help="also load targets that exist already")
+    option("--advance", action="store_true", help="also load targets built from an earlier day")
+    option("--back-dated", action="store_true", help="use no snapshot from after yesterday")
+    option("--byte-order-mark", action="store_true", help="mark exported files as UTF-8")
+    option("--policy", type=_policy, default=Policy(), help="a TOML file of business values")
     option("--resume", action="store_true", help="skip the tasks already finished for this day")
     option("--master", help="the Spark master, unless spark-submit sets it")
     option("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
@@ -54,13 +64,16 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common], help="run the named jobs")
     run.add_argument("jobs", nargs="+", choices=catalog.JOBS, metavar="JOB")
+    run.add_argument("--files-per-batch", type=int, help="for streams; default: all that wait")
+    run.add_argument("--training-periods", type=int, help="for repurchase_propensity")
     run.set_defaults(action=_run_named)
 
-    daily = commands.add_parser("daily", parents=[common], help="finish the day's load jobs")
+    daily = commands.add_parser("daily", parents=[common], help="bring the load jobs up to date")
     daily.set_defaults(action=_run_daily)
 
     folder = commands.add_parser("sql-folder", parents=[common], help="run a folder of SQL jobs")
-    folder.add_argument("folder")
+    folder.add_argument("folder", help="a folder of job files, or one of them")
+    folder.add_argument("--remote", action="store_true", help="--source is a database to ask")
     folder.set_defaults(action=_run_sql_folder)
 
     csv = commands.add_parser("import-csv", parents=[common], help="import the files in --source")
@@ -74,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     transfer.add_argument("target")
     transfer.add_argument("--query", required=True)
-    transfer.add_argument("--split-by", required=True, help="an integer or date result column")
+    transfer.add_argument("--split-by", help="an integer or date result column")
     transfer.add_argument("--mode", type=WriteMode, choices=WriteMode, default=WriteMode.REPLACE)
     transfer.set_defaults(action=_transfer)
     return parser
@@ -91,6 +104,18 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _policy(path: str) -> Policy:
+    try:
+        return Policy.of(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _run_day(args: argparse.Namespace) -> date:
+    moment = (args.fired_at or datetime.now()).astimezone()
+    return args.run_day or (shop_day(moment, args.time_zone) if args.time_zone else moment.date())
+
+
 def _database(spark: SparkSession, name: str) -> Database | CatalogDatabase:
     if name.startswith(CATALOG_PREFIX):
         return CatalogDatabase(spark, name.removeprefix(CATALOG_PREFIX))
@@ -99,21 +124,35 @@ def _database(spark: SparkSession, name: str) -> Database | CatalogDatabase:
 
 def _options(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     return {
-        "run_day": args.run_day,
+        "run_day": _run_day(args),
         "output": args.output,
         "database": _database(spark, args.database) if args.database else None,
         "refresh": args.refresh,
+        "advance": args.advance,
         "resume": args.resume,
+        "back_dated": args.back_dated,
+        "byte_order_mark": args.byte_order_mark,
+        "policy": args.policy,
     }
 
 
-def _run_each(spark: SparkSession, source: str, jobs: Iterable[catalog.Job], **options) -> bool:
-    failed = []
+def _own_options(job: catalog.Job, args: argparse.Namespace) -> dict[str, Any]:
+    given = {name: getattr(args, name, None) for name in ("files_per_batch", "training_periods")}
+    return {name: given[name] for name in inspect.signature(job).parameters if given.get(name)}
+
+
+def _run_each(
+    spark: SparkSession, args: argparse.Namespace, jobs: Iterable[catalog.Job], **overrides
+) -> bool:
+    options = _options(spark, args) | overrides
+    run, failed = Run(spark, args.source, **options), []
     for job in jobs:
         try:
-            result = job(spark, source, **options)
+            result = job(spark, args.source, **_own_options(job, args), **options)
             if job in catalog.ANALYSES:
-                Run(spark, source, **options).target(job.__name__).write(result)
+                run.target(job.__name__).write(result)
+            elif job in catalog.CHANGE_LOGS:
+                extend_log(run, job.__name__, result)
             log.info("%s: done", job.__name__)
         except Exception:
             log.exception("%s failed", job.__name__)
@@ -124,18 +163,19 @@ def _run_each(spark: SparkSession, source: str, jobs: Iterable[catalog.Job], **o
 
 
 def _run_named(spark: SparkSession, args: argparse.Namespace) -> bool:
-    return _run_each(spark, args.source, map(catalog.JOBS.get, args.jobs), **_options(spark, args))
+    return _run_each(spark, args, map(catalog.JOBS.get, args.jobs))
 
 
 def _run_daily(spark: SparkSession, args: argparse.Namespace) -> bool:
-    return _run_each(spark, args.source, catalog.DAILY, **_options(spark, args) | {"resume": True})
+    return _run_each(spark, args, catalog.DAILY, advance=True, resume=True)
 
 
 def _run_sql_folder(spark: SparkSession, args: argparse.Namespace) -> bool:
-    files = run_sql_folder(Run(spark, args.source, **_options(spark, args)), args.folder)
+    remote = Database.from_settings(spark, args.source) if args.remote else None
+    files = run_sql_folder(Run(spark, args.source, **_options(spark, args)), args.folder, remote)
     for file in files:
         print(file.file_name, file.outcome.status, file.outcome.reason or "", sep="\t")
-    return all(file.outcome.status in (Status.LOADED, Status.SKIPPED) for file in files)
+    return not any(file.outcome.status in (Status.FAILED, Status.REJECTED) for file in files)
 
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> bool:

@@ -28,6 +28,16 @@ DOWNGRADE = 5
 # The ticket reason for faulty goods.
 QUALITY_REASON = 557
 
+# Size bands of barcodes, by the quarterly gmv at which each begins.
+SIZE_BANDS = {
+    "sku_1b": 1_000_000_000,
+    "sku_500m": 500_000_000,
+    "sku_100m": 100_000_000,
+    "sku_10m": 10_000_000,
+}
+# A launch is a hit above this quarterly gmv.
+LAUNCH_HIT_GMV = 10_000_000
+
 # Stands for "all member levels" in visit summaries, where level 0 means guests.
 ALL_LEVELS = 99
 

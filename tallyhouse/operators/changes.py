@@ -38,3 +38,15 @@ def patch(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame
     """``rows`` with the ``changes`` of :func:`diff` applied. Doing so again changes nothing."""
     kept = rows.join(changes, list(keys), "left_anti").select(rows.columns)
     return kept.unionByName(changes.where("action != 'delete'").select("new.*"))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row's values. Hashing skips nulls, so their places are hashed as well."""
+    values = [F.col(f"`{column.replace('`', '``')}`") for column in columns]
+    return F.xxhash64(*values, *map(F.isnull, values))
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that tells sets of rows apart, in any order: ``n_rows`` and their ``hashes``."""
+    hashes = F.sum(row_hash(columns).cast("decimal(28)"))
+    return F.struct(F.count("*").alias("n_rows"), hashes.alias("hashes"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import ALL
 from tallyhouse.functions.periods import month_of
 from tallyhouse.operators.joins import find_skew, with_row_hash
-from tallyhouse.operators.rollups import union_all, with_total
+from tallyhouse.operators.rollups import with_total
 
 BUYER = "id_code"
 REPURCHASE_MEASURES = ("gmv", "order_cnt", "quantity", "paid_amount")
@@ -58,22 +58,17 @@ def buyer_months(
             "refund_gmv": F.expr("if(is_buy_refund_same_month = 'Y', gmv, 0)"),
         }
     )
-    top_lines = _top_lines(lines, unit)
-    if pooled:
-        lines, top_lines = with_total(lines, item, ALL), with_total(top_lines, item, ALL)
     figures = [
         *(F.sum(name).alias(name) for name in ("gmv", "quantity", "paid_amount", "refund_gmv")),
         *(F.min(name).alias(name) for name in ("first_at", *least)),
     ]
-    orders = lines.groupBy(*unit, "order_id").agg(*figures)
-    units = (
-        union_all(orders, top_lines)
-        .groupBy(*unit)
-        .agg(
-            *figures,
-            F.count("order_id").alias("order_cnt"),
-            F.min("top_line_at").alias("top_line_at"),
-        )
+    orders = _unit_orders(lines, unit, item, figures)
+    order = F.col("order_id")
+    if pooled:
+        orders = with_total(orders, item, ALL)
+        order = F.when(~F.col(item).eqNullSafe(ALL) | F.col("stands_for_order"), order)
+    units = orders.groupBy(*unit).agg(
+        *figures, F.count(order).alias("order_cnt"), F.min("top_line_at").alias("top_line_at")
     )
     units = _with_item_history(_with_buyer_history(units, item), item)
     if pooled:
@@ -83,18 +78,30 @@ def buyer_months(
     return units.where("reported").drop("reported", "first_at", "top_line_at")
 
 
-def _top_lines(lines: DataFrame, unit: Sequence[str]) -> DataFrame:
-    """When each unit had a line with the greatest amount of its order; null counts as greatest.
+def _unit_orders(
+    lines: DataFrame, unit: Sequence[str], item: str, figures: Sequence[Column]
+) -> DataFrame:
+    """One row per unit and order, which is all that is shuffled of the lines.
 
-    Spark applies the rank filter on the map side too, so a huge order does not fill one task.
+    ``top_line_at`` is when the unit had a line with the greatest amount of the order, where null
+    counts as greatest. Of the rows that differ only in the item, one ``stands_for_order``.
     """
-    by_amount = Window.partitionBy("order_id").orderBy(F.desc_nulls_first("order_goods_amount"))
-    return (
-        lines.groupBy(*unit, "order_id", "order_goods_amount")
-        .agg(F.min("created_at").alias("top_line_at"))
-        .withColumn("place", F.rank().over(by_amount))
-        .where("place = 1")
-        .select(*unit, "top_line_at")
+    (by_order,) = find_skew(lines, ["order_id"])
+    amount = F.col("order_goods_amount")
+    line = F.struct(amount.isNull().alias("is_unknown"), amount, F.col("created_at"))
+    # The earliest line of the greatest amount is the least one, once amounts are turned around.
+    top_line = F.min_by(line, F.struct(-amount, "created_at"))
+    orders = lines.groupBy(*unit, "order_id").agg(
+        *figures,
+        top_line.dropFields("created_at").alias("top_amount"),
+        top_line["created_at"].alias("top_line_at"),
+    )
+    pool = Window.partitionBy(*by_order.window(BUYER), *(key for key in unit if key != item))
+    return by_order.with_greatest(orders, "top_amount", BUYER).withColumns(
+        {
+            "top_line_at": F.expr("if(top_amount <=> greatest, top_line_at, NULL)"),
+            "stands_for_order": F.row_number().over(pool.orderBy(item)) == 1,
+        }
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
@@ -25,8 +25,21 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Spark's own estimate is of all snapshots of the dimension, and by the time that it sees the
     true size it has begun to shuffle the facts.
     """
-    size = table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return table.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+    return table.hint("broadcast" if _is_small(table) else "merge")
+
+
+def join_dimension(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join facts to a dimension on ``keys``, where null matches null.
+
+    A dimension that measures small is broadcast. A larger one is joined by shuffle, with the facts
+    of its hot keys, such as the best seller, spread by their ``row_id``.
+    """
+    if _is_small(table):
+        return SkewedKey(keys, hot={}).lookup(rows, F.broadcast(table), how)
+    (key,) = find_skew(rows, keys)
+    return key.lookup(with_row_hash(rows, row_id), table.hint("merge"), how).drop("row_hash")
 
 
 def with_row_hash(rows: DataFrame, row_id: str) -> DataFrame:
@@ -50,10 +63,10 @@ class SkewedKey:
     hot: Mapping[int, int]
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the one row that ``table`` has for their key; null matches null.
+        """Join ``rows`` to the few rows that ``table`` has for their key; null matches null.
 
-        The rows of a hot key are dealt to its slices by their ``row_hash``, and the table's row is
-        copied to each slice. ``how`` is ``inner``, ``left`` or ``left_semi``.
+        The rows of a hot key are dealt to its slices by their ``row_hash``, and the table's rows
+        are copied to each slice. ``how`` is ``inner``, ``left`` or ``left_semi``.
         """
         keys = list(self.columns)
         if self.hot:
@@ -66,6 +79,21 @@ class SkewedKey:
         joined = rows.join(table.withColumnsRenamed(renamed), same_key, how)
         return joined.drop("salt", *renamed.values())
 
+    def window(self, spread_by: str) -> list[Column]:
+        """What to partition a window by: the key, and for a hot one a slice of ``spread_by``."""
+        salt = [F.pmod(F.hash(spread_by), self._slices())] if self.hot else []
+        return [*map(F.col, self.columns), *salt]
+
+    def with_greatest(self, rows: DataFrame, column: str, spread_by: str) -> DataFrame:
+        """Add ``greatest``, the greatest value of ``column`` among the rows of the same key."""
+        greatest = F.max(column).over(Window.partitionBy(*self.window(spread_by)))
+        if not self.hot:
+            return rows.withColumn("greatest", greatest)
+        # A slice sees only its own rows, so the few hot keys get their value from an aggregate.
+        hot = rows.where(self._slices() > 1).groupBy(*self.columns).agg(F.max(column).alias("all"))
+        joined = SkewedKey(self.columns, hot={}).lookup(rows, F.broadcast(hot), "left")
+        return joined.withColumn("greatest", F.coalesce("all", greatest)).drop("all")
+
     def _slices(self) -> Column:
         key = _key_hash(self.columns)
         hashes = ", ".join(f"{value}L" for value in self.hot)
@@ -90,5 +118,10 @@ def find_skew(rows: DataFrame, *keys: Sequence[str], min_rows: int = 10_000) ->
     ]
 
 
+def _is_small(table: DataFrame) -> bool:
+    size = table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return size <= MAX_BROADCAST_BYTES
+
+
 def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{column}`' for column in columns)})"

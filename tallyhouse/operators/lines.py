@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import read_integer
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import join_dimension
 
 
 def is_sale() -> Column:
@@ -32,7 +32,6 @@ def from_source(rows: DataFrame, src: str) -> DataFrame:
 def with_known_brand(events: DataFrame, brands: DataFrame) -> DataFrame:
     """Replace the tracked brand text by its id in the ``brands`` snapshot; null if it has none."""
     events = events.withColumn("tracked_brand", read_integer(F.col("brand_id"))).drop("brand_id")
-    known = broadcast_if_small(brands.select("brand_id"))
-    return events.join(known, F.col("tracked_brand") == F.col("brand_id"), "left").drop(
-        "tracked_brand"
-    )
+    known = brands.selectExpr("brand_id AS tracked_brand", "brand_id")
+    joined = join_dimension(events, known, ["tracked_brand"], "event_id", "left")
+    return joined.drop("tracked_brand")

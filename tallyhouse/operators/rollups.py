@@ -1,6 +1,6 @@
 """Totals and subtotals, with exact distinct counts at every level."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import product
 
@@ -22,8 +22,12 @@ def side_by_side(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
 
 
 def with_total(rows: DataFrame, column: str, label: object) -> DataFrame:
-    """Add a copy of each row with ``label`` in ``column``, so that grouping also yields a total."""
-    return rows.withColumn(column, F.explode(F.array(column, F.lit(label))))
+    """Add a copy of each row with ``label`` in ``column``, so that grouping also yields a total.
+
+    A row whose own value is the label counts in the total once, and has no group of its own.
+    """
+    values = F.when(F.col(column).eqNullSafe(label), F.array(F.lit(label)))
+    return rows.withColumn(column, F.explode(values.otherwise(F.array(column, F.lit(label)))))
 
 
 def one_row_each(*variants: Mapping[str, object]) -> Column:
@@ -44,6 +48,7 @@ def distinct_rollup(
     periods: Mapping[str, Column],
     levels: Mapping[str, Sequence[str]],
     counts: Mapping[str, Column],
+    measures: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Count distinct ids for every combination of a kind of period and a product level.
 
@@ -55,10 +60,12 @@ def distinct_rollup(
             longest, and no other period crosses its borders.
         levels: by name, the columns that a level is split by.
         counts: by result column, the id to count. Null ids count as nobody.
+        measures: columns of the facts to carry along, each with an aggregate such as ``sum`` or
+            ``max`` that can be applied in steps.
 
     Returns:
         ``keys``, ``period_kind``, ``period``, ``level``, the levels' columns (null where a level
-        lacks them) and the counts.
+        lacks them), the counts and the measures.
 
     An id counts in a period at its first appearance there, which one look at its previous
     appearance settles. That makes distinct counts additive, so the facts are not copied once per
@@ -66,7 +73,13 @@ def distinct_rollup(
     """
     products = list(dict.fromkeys(column for level in levels.values() for column in level))
     cell = [*keys, *products, time]
-    appearances = rows.select(*cell, each_id(counts.values())).distinct()
+    measures = measures or {}
+    carried = [aggregate(F.col(name)).alias(name) for name, aggregate in measures.items()]
+    # Each fact becomes one row per counter. Its measures travel with the first.
+    appearances = rows.select(*cell, *measures, each_id(counts.values())).withColumns(
+        {name: F.when(F.col("counter") == 0, F.col(name)) for name in measures}
+    )
+    appearances = appearances.groupBy(*cell, "counter", "id").agg(F.count("*"), *carried)
     appearances = appearances.withColumn("longest_period", next(iter(periods.values())))
     # The coarsest level comes first, so that the others can reuse its shuffle.
     for level in sorted(levels, key=lambda level: len(levels[level])):
@@ -88,14 +101,15 @@ def distinct_rollup(
         )
     return (
         appearances.groupBy(*cell, "counter")
-        .agg(*firsts)
-        .select(*keys, "counter", one_row_each(*combinations))
+        .agg(*firsts, *carried)
+        .select(*keys, *measures, "counter", one_row_each(*combinations))
         .groupBy(*keys, "period_kind", "period", "level", *products)
         .agg(
             *(
                 total(F.when(F.col("counter") == counter, F.col("ids"))).alias(name)
                 for counter, name in enumerate(counts)
-            )
+            ),
+            *carried,
         )
     )
 

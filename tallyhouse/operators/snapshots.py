@@ -19,13 +19,22 @@ def since(table: DataFrame, day: date) -> DataFrame:
     return table.where(F.col("dt") >= day.isoformat())
 
 
-def latest_snapshot(table: DataFrame, run_day: date, lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """The newest snapshot, or no rows if that is more than ``lookback`` days old.
-
-    The day is looked up first, so that the scan of the rows is pruned to one partition.
-    """
-    newest = since(table, run_day - timedelta(lookback)).agg(F.max("dt")).first()[0]
-    return table.where(F.col("dt") == F.lit(newest))
+def latest_day(
+    table: DataFrame, run_day: date, lookback: int = LOOKBACK_DAYS, until: date | None = None
+) -> date | None:
+    """The newest day, up to ``until`` if given; ``None`` if it is over ``lookback`` days old."""
+    recent = since(table, run_day - timedelta(lookback))
+    if until:
+        recent = recent.where(F.col("dt") <= until.isoformat())
+    return recent.agg(F.to_date(F.max("dt"))).first()[0]
+
+
+def latest_snapshot(
+    table: DataFrame, run_day: date, lookback: int = LOOKBACK_DAYS, until: date | None = None
+) -> DataFrame:
+    """The rows of :func:`latest_day`, which is looked up first so that the scan is pruned."""
+    day = latest_day(table, run_day, lookback, until)
+    return snapshot(table, day) if day else table.limit(0)
 
 
 def month_ends(table: DataFrame) -> DataFrame:

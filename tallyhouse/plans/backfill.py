@@ -1,12 +1,14 @@
 """Catching up a table of daily partitions that has fallen behind."""
 
 import logging
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.run import Run
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.partitioned import PartitionedTable, partition_values
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,9 @@ def append_missing_days(
     target.create(like=source)
     under_way = target.folder / "_under_way.json"
     complete = set(target.partitions()).difference(under_way.read_note().get("days", []))
+    dropped = _dropped(target).read_note().get("days", [])
+    if dropped:
+        complete -= set(dropped).difference(partition_values(target.read(dropped), "dt"))
     due = partition_values(source.where(F.col("dt") <= through.isoformat()), "dt")
     missing = [day for day in due if day not in complete]
     for start in range(0, len(missing), days_per_write):
@@ -34,6 +39,12 @@ def append_missing_days(
     return missing
 
 
+def note_dropped_days(target: PartitionedTable, days: Iterable[str]) -> None:
+    """Say that these days are emptied, so that their folders do not pass for finished days."""
+    earlier = _dropped(target).read_note().get("days", [])
+    _dropped(target).write_note(days=sorted({*earlier, *days}))
+
+
 def event_counts(events: DataFrame) -> DataFrame:
     """The rows and the distinct events of each day of arrival."""
     return events.groupBy("dt").agg(
@@ -47,3 +58,7 @@ def event_backfill(spark: SparkSession, source: str, **options) -> DataFrame:
     target = run.partitioned_table("track_events", "dt")
     added = append_missing_days(run.read("track_events"), target, run.yesterday)
     return event_counts(target.read(added))
+
+
+def _dropped(target: PartitionedTable) -> Location:
+    return target.folder / "_dropped.json"

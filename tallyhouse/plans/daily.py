@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.rollups import union_all
 from tallyhouse.plans.gates import always
-from tallyhouse.plans.jobs import LoadJob, Outcome, TaskListener, log_task, run_jobs
+from tallyhouse.plans.jobs import LoadJob, Outcome, Status, TaskListener, log_task, run_jobs
 from tallyhouse.plans.run import Run
 from tallyhouse.sources.tables import WriteMode
 
@@ -24,7 +24,7 @@ def finish_day(
 
 def archive_job(run: Run, table: str) -> LoadJob:
     """The job that appends yesterday's snapshot of a warehouse table to a table of that name."""
-    return LoadJob(table, lambda: run.snapshot(table), always, WriteMode.APPEND)
+    return LoadJob(table, lambda: run.snapshot(table), always, WriteMode.APPEND, "archive")
 
 
 def snapshot_archive(
@@ -32,12 +32,18 @@ def snapshot_archive(
 ) -> DataFrame:
     """Append yesterday's snapshots to their history tables, exactly once; count each day's rows.
 
-    If a table fails, the others are still appended before the error is raised.
+    If a table fails, the others are still appended before the error is raised. A snapshot that
+    has not arrived is left for a later run.
     """
     run = Run(spark, source, **options)
     outcomes = finish_day(run, [archive_job(run, table) for table in tables])
-    failures = {table: end.reason for table, end in zip(tables, outcomes) if end.reason}
-    if failures:
+    ends = dict(zip(tables, outcomes))
+    if failures := {name: end.reason for name, end in ends.items() if end.status is Status.FAILED}:
         raise RuntimeError(f"not archived: {failures}")
-    days = (run.target(table).read().select(F.lit(table).alias("table"), "dt") for table in tables)
+    days = (_archived(run, table).select(F.lit(table).alias("table"), "dt") for table in tables)
     return union_all(*days).groupBy("table", "dt").agg(F.count("*").alias("row_count"))
+
+
+def _archived(run: Run, table: str) -> DataFrame:
+    history = run.target(table)
+    return history.read() if history.exists() else run.read(table).limit(0)

@@ -4,6 +4,7 @@ Copies of snapshot tables sit behind the freshness gate: a run replaces the copy
 snapshot unless it has reached that day already. Each job returns the copy.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,31 +42,31 @@ def activities(promo_activities: DataFrame, src: str) -> DataFrame:
 def dim_brand_load(spark: SparkSession, source: str, **options) -> DataFrame:
     """Keep the copy of the brands at yesterday's snapshot."""
     run = Run(spark, source, **options)
-    return _keep_fresh(run, "dim_brand", run.snapshot("brand_dim"))
+    return _keep_fresh(run, "dim_brand", lambda: run.snapshot("brand_dim"))
 
 
 def dim_sku_load(spark: SparkSession, source: str, **options) -> DataFrame:
     """Keep the copy of the skus, deleted ones included, at yesterday's snapshot."""
     run = Run(spark, source, **options)
-    return _keep_fresh(run, "dim_sku", run.snapshot("goods_sku"))
+    return _keep_fresh(run, "dim_sku", lambda: run.snapshot("goods_sku"))
 
 
 def dim_barcode_load(spark: SparkSession, source: str, **options) -> DataFrame:
     """Keep the copy of the barcodes at yesterday's snapshot."""
     run = Run(spark, source, **options)
-    return _keep_fresh(run, "dim_barcode", barcodes(run.snapshot("goods_sku")))
+    return _keep_fresh(run, "dim_barcode", lambda: barcodes(run.snapshot("goods_sku")))
 
 
 def dim_category_load(spark: SparkSession, source: str, **options) -> DataFrame:
     """Keep the copy of the categories at yesterday's snapshot."""
     run = Run(spark, source, **options)
-    return _keep_fresh(run, "dim_category", categories(run.snapshot("goods_sku")))
+    return _keep_fresh(run, "dim_category", lambda: categories(run.snapshot("goods_sku")))
 
 
 def dim_spu_load(spark: SparkSession, source: str, **options) -> DataFrame:
     """Keep the copy of the products at yesterday's snapshot."""
     run = Run(spark, source, **options)
-    return _keep_fresh(run, "dim_spu", products(run.snapshot("goods_sku")))
+    return _keep_fresh(run, "dim_spu", lambda: products(run.snapshot("goods_sku")))
 
 
 def platform_activity_load(spark: SparkSession, source: str, **options) -> DataFrame:
@@ -82,6 +83,6 @@ def promotion_activities_load(spark: SparkSession, source: str, **options) -> Da
     return publish(run, "brand_promotions", lambda: promotions, if_missing)
 
 
-def _keep_fresh(run: Run, target: str, snapshot: DataFrame) -> DataFrame:
-    # The gate alone decides: a run that came before the snapshot did has not finished the job.
-    return publish(replace(run, resume=False), target, lambda: snapshot, if_stale)
+def _keep_fresh(run: Run, target: str, snapshot: Callable[[], DataFrame]) -> DataFrame:
+    # The gate alone decides, so a copy that was emptied or rolled back meanwhile is loaded again.
+    return publish(replace(run, resume=False), target, snapshot, if_stale)

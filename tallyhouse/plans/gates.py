@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.rollups import union_all
 from tallyhouse.plans.run import Run
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -23,8 +24,26 @@ def always(run: Run, target: Table) -> bool:
 
 
 def if_missing(run: Run, target: Table) -> bool:
-    """The existence gate: leave a target that exists alone, unless the run asks for a refresh."""
-    return run.refresh or not target.exists()
+    """The existence gate: leave a target that exists alone, unless the run asks for more."""
+    return run.refresh or (if_behind(run, target) if run.advance else not target.exists())
+
+
+def if_behind(run: Run, target: Table) -> bool:
+    """The freshness gate of a report: load it if it is missing or was built from an earlier day.
+
+    Unlike :func:`if_stale`, it needs no ``dt`` in the target, and an empty report can be fresh.
+    """
+    built_from = _built_note(run, target).read_note().get("day")
+    if not (built_from and target.exists()):
+        return True
+    days_missing = max((run.yesterday - date.fromisoformat(built_from)).days, 0)
+    log.info("%s reaches %s; days missing: %s", target.name, built_from, days_missing)
+    return days_missing > 0
+
+
+def note_built(run: Run, target: Table) -> None:
+    """Record for :func:`if_behind` that the target was built from yesterday's snapshots."""
+    _built_note(run, target).write_note(day=run.yesterday.isoformat())
 
 
 def if_stale(run: Run, target: Table) -> bool:
@@ -34,7 +53,7 @@ def if_stale(run: Run, target: Table) -> bool:
     """
     if not target.exists():
         return True
-    state = freshness(run.spark, {target.name: target.read()}, run.yesterday).first()
+    state = freshness(run.spark, {target.name: target.greatest("dt")}, run.yesterday).first()
     log.info("%s reaches %s; days missing: %s", target.name, state.max_dt, state.days_missing)
     return state.action == "load"
 
@@ -61,3 +80,7 @@ def freshness(spark: SparkSession, targets: Mapping[str, DataFrame | None], day:
         F.when(behind < 0, 0).otherwise(behind).alias("days_missing"),
         F.when(behind <= 0, "skip").otherwise("load").alias("action"),
     )
+
+
+def _built_note(run: Run, target: Table) -> Location:
+    return run.folder / "built" / f"{target.name.rpartition('/')[2]}.json"

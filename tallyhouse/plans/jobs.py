@@ -1,16 +1,18 @@
 """Load jobs: a gate, an export to a dated CSV folder, and a load of that export into a table."""
 
+import hashlib
 import logging
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans.gates import Gate, if_missing
+from tallyhouse.operators.changes import checksum
+from tallyhouse.plans.gates import Gate, if_missing, note_built
 from tallyhouse.plans.run import Run, checked_name
-from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import WriteMode
 
 log = logging.getLogger(__name__)
@@ -20,16 +22,34 @@ RETRY_DELAY_SETTING = "spark.tallyhouse.retryDelaySeconds"
 
 # Is told the target and the task, "export" or "load", whenever a task has ended well.
 TaskListener = Callable[[str, str], None]
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
 class LoadJob:
-    """What to load into which table, when and how. The query is only built behind the gate."""
+    """What to load into which table, when and how. The query is only built behind the gate.
+
+    Several jobs may append to one table on one day, and each lands once. They are told apart by
+    ``identity``, any text that stays the same from run to run, or else by the rows they bring.
+    """
 
     target: str
     query: Callable[[], DataFrame]
     gate: Gate = if_missing
     mode: WriteMode = WriteMode.REPLACE
+    identity: str | None = None
+
+    @property
+    def is_known_by_its_rows(self) -> bool:
+        """Whether only its result can tell this job from another of the same target."""
+        return self.mode == WriteMode.APPEND and self.identity is None
+
+    @property
+    def label(self) -> str:
+        """The name of the job's export and receipt."""
+        if self.mode == WriteMode.APPEND and self.identity is not None:
+            return checked_name(f"{self.target}_{_digest(self.identity)}")
+        return checked_name(self.target)
 
 
 class Status(StrEnum):
@@ -37,13 +57,14 @@ class Status(StrEnum):
 
     LOADED = "loaded"
     SKIPPED = "skipped"
+    WAITING = "waiting"
     FAILED = "failed"
     REJECTED = "rejected"
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a job ended, and why if it did not end well."""
+    """How a job ended, and why if it was neither loaded nor skipped."""
 
     status: Status
     reason: str | None = None
@@ -57,33 +78,49 @@ def log_task(target: str, task: str) -> None:
 def publish(
     run: Run, target: str, query: Callable[[], DataFrame], gate: Gate = if_missing
 ) -> DataFrame:
-    """Replace a reporting table by a query's result, if the gate lets it; return the table."""
+    """Replace a reporting table by a query's result, if the gate lets it; return the table.
+
+    While a first load waits for a snapshot there is no table, and the unpublished result is given.
+    """
     run_job(run, LoadJob(target, query, gate))
-    return run.target(target).read()
+    table = run.target(target)
+    return table.read() if table.exists() else query()
 
 
 def run_job(run: Run, job: LoadJob, on_task_end: TaskListener = log_task) -> Outcome:
     """Carry out one job. A task that fails is tried once more, and then its error is raised.
 
-    Each task leaves a note in the output folder when it ends, by which a resumed run skips it.
-    A load that ends without its note is harmless to repeat: it replaces the table, or appends
-    under the same load id, the day.
+    If the query reads a snapshot that has not arrived, the job waits: it writes nothing, and the
+    day stays open for a later run. Each task leaves a note in the output folder when it ends, by
+    which a resumed run skips it. A load that ends without its note is harmless to repeat: it
+    replaces the table, or appends under the same load id.
     """
-    target, export = run.target(job.target), run.export(job.target)
-    receipt = _receipt(run, job)
-    is_finished = run.resume and receipt.read_note() and target.exists()
-    if is_finished or not job.gate(run, target):
+    target, export = run.target(job.target), run.export(job.label)
+    receipt = run.folder / "loaded" / run.yesterday.isoformat() / f"{job.label}.json"
+    resumes = run.resume and not job.is_known_by_its_rows
+    if (resumes and receipt.read_note() and target.exists()) or not job.gate(run, target):
         log.info("%s: nothing to do", job.target)
         return Outcome(Status.SKIPPED)
 
-    if not (run.resume and export.is_finished()):
-        _try_twice(run, f"export of {job.target}", lambda: export.write(job.query()))
+    def export_if_ready() -> list[str]:
+        rows, missing = run.build(job.query)
+        if not missing:
+            export.write(rows)
+        return missing
+
+    def load() -> None:
+        rows = export.read()
+        identity = _contents(rows) if job.is_known_by_its_rows else job.label
+        target.write(rows, job.mode, _load_id(run, identity))
+
+    if not (resumes and export.is_finished()):
+        if missing := _try_twice(run, f"export of {job.target}", export_if_ready):
+            reason = f"waiting for {', '.join(missing)}"
+            log.warning("%s: %s", job.target, reason)
+            return Outcome(Status.WAITING, reason)
         on_task_end(job.target, "export")
-    _try_twice(
-        run,
-        f"load of {job.target}",
-        lambda: target.write(export.read(), job.mode, load_id=run.yesterday.isoformat()),
-    )
+    _try_twice(run, f"load of {job.target}", load)
+    note_built(run, target)
     receipt.write_note(target=target.name, mode=job.mode)
     on_task_end(job.target, "load")
     return Outcome(Status.LOADED)
@@ -103,19 +140,36 @@ def run_jobs(
     return outcomes
 
 
+def extend_log(run: Run, target: str, changes: DataFrame) -> None:
+    """Add ``changes`` to a table under their ``run_day``. What earlier runs logged stays."""
+    dated = changes.selectExpr(f"DATE '{run.run_day}' AS run_day", "*")
+    run.target(target).write(dated, WriteMode.APPEND, _load_id(run, _contents(changes)))
+
+
 def describe(error: Exception) -> str:
-    """An error in one line."""
-    return f"{type(error).__name__}: {error}".strip().splitlines()[0]
+    """An error in one line. Of one from the JVM, its first cause says the most."""
+    cause = getattr(error, "java_exception", None)
+    while cause and cause.getCause():
+        cause = cause.getCause()
+    return str(cause or f"{type(error).__name__}: {error}").strip().splitlines()[0]
+
+
+def _contents(rows: DataFrame) -> str:
+    return str(rows.agg(checksum(rows.columns)).first()[0])
+
+
+def _load_id(run: Run, identity: str) -> str:
+    return f"{run.yesterday}-{_digest(identity)}"
 
 
-def _receipt(run: Run, job: LoadJob) -> Location:
-    return run.folder / "loaded" / run.yesterday.isoformat() / f"{checked_name(job.target)}.json"
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-def _try_twice(run: Run, name: str, task: Callable[[], None]) -> None:
+def _try_twice(run: Run, name: str, task: Callable[[], Result]) -> Result:
     try:
-        task()
+        return task()
     except Exception as error:
         log.warning("%s failed and is tried again: %s", name, describe(error))
         time.sleep(float(run.spark.conf.get(RETRY_DELAY_SETTING, "0")))
-        task()
+        return task()

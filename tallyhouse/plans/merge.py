@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import money_total
 from tallyhouse.functions.periods import month_label, month_of
-from tallyhouse.operators.changes import changed_columns, diff, patch
+from tallyhouse.operators.changes import changed_columns, diff, patch, row_hash
 from tallyhouse.operators.lines import having
 from tallyhouse.operators.rollups import union_all
 from tallyhouse.plans.run import Run
@@ -39,11 +39,10 @@ def check_merged(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> N
 
     Only the keys and a 64-bit hash of each row are shuffled.
     """
-    # Hashing skips nulls, so where they stand is hashed as well.
-    row_hash = F.xxhash64(*wanted.columns, *map(F.isnull, wanted.columns)).alias("row_hash")
+    hashed = row_hash(wanted.columns).alias("row_hash")
     both = union_all(
-        stored.select(*keys, row_hash, F.lit(True).alias("is_stored")),
-        wanted.select(*keys, row_hash, F.lit(False).alias("is_stored")),
+        stored.select(*keys, hashed, F.lit(True).alias("is_stored")),
+        wanted.select(*keys, hashed, F.lit(False).alias("is_stored")),
     )
     is_right = F.expr("count_if(is_stored) = 1 AND count(*) > 1 AND min(row_hash) = max(row_hash)")
     wrong = both.groupBy(*keys).agg(is_right.alias("is_right")).where("NOT is_right").count()

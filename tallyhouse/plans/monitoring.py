@@ -6,27 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero, total
-from tallyhouse.functions.periods import ONE_DAY
+from tallyhouse.functions.periods import ONE_DAY, month_start
 from tallyhouse.operators.lines import having
-from tallyhouse.operators.rollups import union_all
+from tallyhouse.operators.rollups import one_row_each, union_all
 from tallyhouse.operators.series import calendar
 from tallyhouse.operators.snapshots import LOOKBACK_DAYS
-from tallyhouse.plans.gates import freshness
 from tallyhouse.plans.run import Run
 
-DATED_TABLES = (
-    "order_goods",
-    "track_events",
-    "aftersale_tickets",
-    "seller_topic",
-    "level_applications",
-    "trade_stats",
-    "penetration_stats",
-    "visit_stats",
-    "goods_sku",
-    "brand_dim",
-    "plan_figures",
-)
+# For a run day, the newest ``dt`` that a source of each cadence should have by then.
+CADENCES = {
+    "daily": lambda run_day: run_day - ONE_DAY,
+    "daily, two days late": lambda run_day: run_day - timedelta(3),
+    "monthly": lambda run_day: month_start(run_day - ONE_DAY),
+}
+
+# The cadence of each dated table, by ``src`` where kindred sources share the table.
+DATED_SOURCES = {
+    "order_goods": {None: "daily"},
+    "track_events": {"goods": "daily", "platform": "daily"},
+    "aftersale_tickets": {None: "daily"},
+    "seller_topic": {None: "daily"},
+    "level_applications": {None: "daily"},
+    "trade_stats": {"barcode_day": "daily"}
+    | dict.fromkeys(("barcode_month", "brand_month", "platform_month"), "monthly"),
+    "penetration_stats": {"sku": "daily", "brand": "daily"},
+    "visit_stats": dict.fromkeys(
+        ("brand", "platform_level", "platform_login"), "daily, two days late"
+    ),
+    "goods_sku": {None: "daily"},
+    "brand_dim": {None: "daily"},
+    "plan_figures": {"forecast": "monthly"},
+}
 
 # The faults that show on an order line by itself.
 LINE_FAULTS = {
@@ -121,7 +131,34 @@ def latest_snapshot_lookback(
 
 
 def warehouse_freshness(spark: SparkSession, source: str, **options) -> DataFrame:
-    """Report how many days each dated warehouse table lies behind yesterday."""
+    """Report how far each source of each warehouse table lies behind its own cadence.
+
+    A month counts as its first day. A source without rows is late by an unknown number of days.
+    """
     run = Run(spark, source, **options)
-    tables = {name: run.read(name) if run.warehouse.has(name) else None for name in DATED_TABLES}
-    return freshness(spark, tables, run.yesterday)
+    expected = (
+        {"table_name": name, "src": src, "cadence": kind, "due_day": CADENCES[kind](run.run_day)}
+        for name, sources in DATED_SOURCES.items()
+        for src, kind in sources.items()
+    )
+    wanted = spark.range(1, numPartitions=1).select(one_row_each(*expected))
+    found = (
+        run.warehouse.newest_days(name, sources).select(
+            F.lit(name).alias("table_name"), "dt", *(() if None in sources else ("src",))
+        )
+        for name, sources in DATED_SOURCES.items()
+        if run.warehouse.has(name)
+    )
+    behind = F.datediff("due_day", "last_day")
+    return (
+        union_all(wanted.withColumn("dt", F.lit(None).cast("string")), *found)
+        .groupBy("table_name", "src")
+        .agg(
+            F.max("cadence").alias("cadence"),
+            F.max("due_day").alias("due_day"),
+            F.to_date(F.max("dt")).alias("last_day"),
+        )
+        .where("cadence IS NOT NULL")
+        .withColumn("days_behind", F.when(behind < 0, 0).otherwise(behind))
+        .withColumn("is_late", F.expr("days_behind IS DISTINCT FROM 0"))
+    )

@@ -1,7 +1,8 @@
 """What a job needs to know about one run: its day, its warehouse and where results go."""
 
 import re
-from dataclasses import KW_ONLY, dataclass
+from collections.abc import Callable
+from dataclasses import KW_ONLY, dataclass, field
 from datetime import date
 from functools import cached_property
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.periods import ONE_DAY, month_start
 from tallyhouse.operators.lines import is_sale
-from tallyhouse.operators.snapshots import snapshot
+from tallyhouse.operators.snapshots import latest_day, snapshot
+from tallyhouse.plans.policy import Policy
 from tallyhouse.sources.csv_files import CsvExport
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.jdbc import Database
@@ -43,7 +45,11 @@ class Run:
             folder each time; without one, the run gets a new folder in ``spark.checkpoint.dir``.
         database: where load jobs put their tables instead of the output folder.
         refresh: pass the existence gate, so that targets which exist are loaded again.
+        advance: pass the existence gate only for targets that were built from an earlier day.
         resume: skip the tasks of a load job that an earlier run finished for this day.
+        back_dated: let no job that takes the newest snapshot take one from after yesterday.
+        byte_order_mark: begin each exported file with one, so that spreadsheets read it as UTF-8.
+        policy: the business values, such as the brands that are left out.
     """
 
     spark: SparkSession
@@ -53,7 +59,12 @@ class Run:
     output: str | None = None
     database: Database | CatalogDatabase | None = None
     refresh: bool = False
+    advance: bool = False
     resume: bool = False
+    back_dated: bool = False
+    byte_order_mark: bool = False
+    policy: Policy = field(default_factory=Policy)
+    _snapshots_read: set[tuple[str, date]] = field(default_factory=set, repr=False, compare=False)
 
     @property
     def yesterday(self) -> date:
@@ -83,8 +94,21 @@ class Run:
 
     def snapshot(self, table: str, day: date | None = None) -> DataFrame:
         """One day of a warehouse table; by default yesterday."""
+        self._snapshots_read.add((table, day or self.yesterday))
         return snapshot(self.read(table), day or self.yesterday)
 
+    def latest_snapshot(self, table: str) -> DataFrame:
+        """The newest snapshot of a warehouse table; no rows if the last few days have none."""
+        until = self.yesterday if self.back_dated else None
+        return self.snapshot(table, latest_day(self.read(table), self.run_day, until=until))
+
+    def build(self, query: Callable[[], DataFrame]) -> tuple[DataFrame, list[str]]:
+        """Build a query, and name the snapshots that it asks this run for but are not there."""
+        self._snapshots_read.clear()
+        rows = query()
+        missing = (each for each in sorted(self._snapshots_read) if self.snapshot(*each).isEmpty())
+        return rows, [f"{table} of {day}" for table, day in missing]
+
     def sales(self, day: date | None = None) -> DataFrame:
         """The order lines that are sales, in one snapshot; by default yesterday's."""
         return self.snapshot("order_goods", day).where(is_sale())
@@ -105,4 +129,5 @@ class Run:
 
     def export(self, name: str) -> CsvExport:
         """This day's CSV export of a table."""
-        return CsvExport(self.folder / "exports" / self.yesterday.isoformat() / checked_name(name))
+        folder = self.folder / "exports" / self.yesterday.isoformat() / checked_name(name)
+        return CsvExport(folder, self.byte_order_mark)

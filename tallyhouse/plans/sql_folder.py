@@ -6,25 +6,30 @@ A job file holds a YAML header and then one query over the warehouse tables::
     table_name: paid_lines   # required
     database: bi             # the default
     if_exist: replace        # the default; or fail, or append
+    wait_for: order_goods    # optional: tables whose snapshot of yesterday must be there
     ----- params end ----- */
     SELECT * FROM order_goods WHERE dt = :yesterday AND paid_at IS NOT NULL
 
-``:yesterday`` (text) and ``:run_day`` (a date) are filled in. Other header keys, such as a
-schedule, are left to whatever starts the run.
+``:yesterday`` (text) and ``:run_day`` (a date) are filled in. Spark runs the query as
+:mod:`~tallyhouse.plans.dialect` describes, unless a remote warehouse is to answer it. Other header
+keys, such as a schedule, are left to whatever starts the run.
 """
 
 import configparser
 import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from tallyhouse.plans.dialect import QuerySession, fill_in_days
 from tallyhouse.plans.gates import if_missing
 from tallyhouse.plans.jobs import LoadJob, Outcome, Status, describe, run_jobs
 from tallyhouse.plans.run import Run, checked_name
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import WriteMode
 
@@ -41,12 +46,6 @@ HEADER_END = "----- params end ----- */"
 DEFAULT_DATABASE = "bi"
 CLOSING_SEMICOLON = re.compile(r";\s*+(--.*+\s*+)*\Z")
 
-# Date functions that other warehouses have under these names.
-EXTRA_FUNCTIONS = (
-    "from_timestamp(t TIMESTAMP, pattern STRING) RETURNS STRING RETURN date_format(t, pattern)",
-    "months_add(t TIMESTAMP, months INT) RETURNS TIMESTAMP RETURN timestampadd(MONTH, months, t)",
-)
-
 
 @dataclass(frozen=True)
 class JobFile:
@@ -55,6 +54,7 @@ class JobFile:
     target: str
     mode: WriteMode
     query: str
+    wait_for: tuple[str, ...] = ()
 
     @classmethod
     def parse(cls, text: str) -> "JobFile":
@@ -65,10 +65,14 @@ class JobFile:
         keys = _read_header(header)
         if not keys.get("table_name"):
             raise ValueError("the header lacks table_name")
+        wait_for = tuple(re.findall(r"\w+", str(keys.get("wait_for") or "")))
+        if unknown := set(wait_for).difference(SCHEMAS):
+            raise ValueError(f"the warehouse has no table {min(unknown)} to wait for")
         return cls(
             target=checked_name(f"{keys.get('database') or DEFAULT_DATABASE}.{keys['table_name']}"),
             mode=WriteMode(keys.get("if_exist") or WriteMode.REPLACE),
             query=CLOSING_SEMICOLON.sub("", query).strip(),
+            wait_for=wait_for,
         )
 
 
@@ -81,30 +85,41 @@ class FileOutcome:
     outcome: Outcome
 
 
-def run_sql_folder(run: Run, job_folder: str) -> list[FileOutcome]:
+def run_sql_folder(run: Run, job_folder: str, remote: Database | None = None) -> list[FileOutcome]:
     """Run each ``.sql`` file of a folder behind the existence gate, in the order of their names.
 
-    A file with a bad header or a failing query is reported with its reason, and the rest go on.
+    ``job_folder`` may also be a single job file. With a ``remote`` warehouse, that answers the
+    queries, in its own dialect. A file with a bad header or a failing query is reported with its
+    reason, and the rest go on; it leaves no target, so the next run tries it again.
     """
-    folder, session = Location(run.spark, job_folder), _query_session(run)
-    names = (name for name in folder.names() if name.endswith(".sql"))
-    return [_run_file(run, session, folder, name) for name in names]
+    folder = Location(run.spark, str(job_folder))
+    files = [folder / name for name in folder.names() if name.endswith(".sql")]
+
+    def ask_remote(file: JobFile) -> DataFrame:
+        if file.wait_for:
+            raise ValueError("wait_for works only on a warehouse that Spark reads")
+        return remote.read_query(fill_in_days(file.query, run.run_day))
+
+    def ask_spark(file: JobFile) -> DataFrame:
+        # A load waits for every snapshot that its query asks the run for.
+        for table in file.wait_for:
+            run.snapshot(table)
+        return session.sql(file.query)
+
+    session = None if remote else QuerySession(run)
+    answer = ask_remote if remote else ask_spark
+    return [_run_file(run, answer, file) for file in ([folder] if folder.is_file() else files)]
 
 
-def _run_file(run: Run, session: SparkSession, folder: Location, name: str) -> FileOutcome:
+def _run_file(run: Run, answer: Callable[[JobFile], DataFrame], path: Location) -> FileOutcome:
+    name = path.hadoop_path.getName()
     try:
-        file = JobFile.parse((folder / name).read_text())
+        file = JobFile.parse(path.read_text())
     except (ValueError, Py4JJavaError) as error:
         log.error("%s is rejected: %s", name, describe(error))
         return FileOutcome(name, None, Outcome(Status.REJECTED, reason=describe(error)))
-
-    def query() -> DataFrame:
-        # As a subquery, the text can read tables but cannot be a command that changes them.
-        days = {"run_day": run.run_day, "yesterday": run.yesterday.isoformat()}
-        return session.sql(f"SELECT * FROM (\n{file.query}\n)", args=days)
-
-    (outcome,) = run_jobs(run, [LoadJob(file.target, query, if_missing, file.mode)])
-    return FileOutcome(name, file, outcome)
+    job = LoadJob(file.target, lambda: answer(file), if_missing, file.mode, identity=name)
+    return FileOutcome(name, file, *run_jobs(run, [job]))
 
 
 def _read_header(header: str) -> dict[str, object]:
@@ -123,16 +138,3 @@ def _read_header(header: str) -> dict[str, object]:
     if not isinstance(keys, dict):
         raise ValueError("the header cannot be read: it is not a list of keys and values")
     return keys
-
-
-def _query_session(run: Run) -> SparkSession:
-    """A session with the run's settings and a view per warehouse table, apart from the caller's."""
-    session = run.spark.newSession()
-    for key, value in run.spark.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    for table in filter(run.warehouse.has, SCHEMAS):
-        Run(session, run.source).read(table).createTempView(table)
-    for definition in EXTRA_FUNCTIONS:
-        session.sql(f"CREATE TEMPORARY FUNCTION {definition}")
-    return session

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import QUALITY_REASON, has_barcode, is_own_brand
 from tallyhouse.functions.measures import ratio, total
 from tallyhouse.functions.periods import from_day, month_label, month_of
-from tallyhouse.operators.snapshots import latest_snapshot
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
 
@@ -53,10 +52,12 @@ def brand_complaints(
     )
 
 
-def quality_complaints(tickets: DataFrame, first_day: date = COMPLAINTS_FROM) -> DataFrame:
+def quality_complaints(
+    tickets: DataFrame, first_day: date = COMPLAINTS_FROM, quality_reason: int = QUALITY_REASON
+) -> DataFrame:
     """Tickets about faulty own-brand goods by barcode, month and detailed reason."""
     return _count_tickets(
-        tickets.where(is_own_brand() & _is_about_quality()),
+        tickets.where(is_own_brand() & _has_reason(quality_reason)),
         first_day,
         F.col("goods_bar_code").alias("bar_code"),
         ["gd_cate_level1_name", "gd_cate_level4_name"],
@@ -64,7 +65,10 @@ def quality_complaints(tickets: DataFrame, first_day: date = COMPLAINTS_FROM) ->
 
 
 def complaint_rates(
-    sales: DataFrame, tickets: DataFrame, first_day: date = COMPLAINTS_FROM
+    sales: DataFrame,
+    tickets: DataFrame,
+    first_day: date = COMPLAINTS_FROM,
+    quality_reason: int = QUALITY_REASON,
 ) -> DataFrame:
     """By own-brand barcode and month, the share of its orders with a ticket about it."""
     orders = (
@@ -76,7 +80,7 @@ def complaint_rates(
         F.col("order_sn").alias("order_id"), F.col("goods_bar_code").alias("bar_code")
     ).agg(
         F.count_distinct("ticket_id").alias("tickets"),
-        F.bool_or(_is_about_quality()).alias("about_quality"),
+        F.bool_or(_has_reason(quality_reason)).alias("about_quality"),
     )
     return (
         orders.join(complaints, ["order_id", "bar_code"], "left")
@@ -97,13 +101,19 @@ def complaint_rates(
     )
 
 
+def quality_report(run: Run) -> DataFrame:
+    """The quality complaints in yesterday's snapshot, by the run's policy."""
+    tickets, first_day = run.snapshot("aftersale_tickets"), run.policy.start(COMPLAINTS_FROM)
+    return quality_complaints(tickets, first_day, run.policy.quality_reason)
+
+
 def brand_complaint_monthly(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish own brands' tickets by month, category and reason, from the newest snapshot."""
     run = Run(spark, source, **options)
 
     def report() -> DataFrame:
-        tickets = latest_snapshot(run.read("aftersale_tickets"), run.run_day)
-        return brand_complaints(tickets, run.snapshot("goods_sku"))
+        tickets, skus = run.latest_snapshot("aftersale_tickets"), run.snapshot("goods_sku")
+        return brand_complaints(tickets, skus, run.policy.start(COMPLAINTS_FROM))
 
     return publish(run, "brand_complaint_monthly", report)
 
@@ -111,17 +121,14 @@ def brand_complaint_monthly(spark: SparkSession, source: str, **options) -> Data
 def barcode_quality_complaint(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the quality complaints about each own-brand barcode by month and reason."""
     run = Run(spark, source, **options)
-    return publish(
-        run,
-        "barcode_quality_complaint",
-        lambda: quality_complaints(run.snapshot("aftersale_tickets")),
-    )
+    return publish(run, "barcode_quality_complaint", lambda: quality_report(run))
 
 
 def barcode_complaint_rate(spark: SparkSession, source: str, **options) -> DataFrame:
     """Compute the monthly share of each own-brand barcode's orders that draw a complaint."""
     run = Run(spark, source, **options)
-    return complaint_rates(run.sales(), run.snapshot("aftersale_tickets"))
+    tickets, first_day = run.snapshot("aftersale_tickets"), run.policy.start(COMPLAINTS_FROM)
+    return complaint_rates(run.sales(), tickets, first_day, run.policy.quality_reason)
 
 
 def _count_tickets(
@@ -140,5 +147,5 @@ def _count_tickets(
     )
 
 
-def _is_about_quality() -> Column:
-    return F.col("gd_cate_level1_id") == QUALITY_REASON
+def _has_reason(reason: int) -> Column:
+    return F.col("gd_cate_level1_id") == reason

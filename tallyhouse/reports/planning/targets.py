@@ -101,7 +101,7 @@ def recruits_against_targets(
 def brand_month_target(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the brands' monthly sales targets from 2021 on."""
     run = Run(spark, source, **options)
-    is_current = F.col("start_time") >= f"{TARGETS_FROM:%Y-%m}"
+    is_current = F.col("start_time") >= f"{run.policy.start(TARGETS_FROM):%Y-%m}"
     return publish(
         run, "brand_month_target", lambda: brand_targets(run.read("plan_figures").where(is_current))
     )

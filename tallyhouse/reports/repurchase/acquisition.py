@@ -13,14 +13,14 @@ from tallyhouse.operators.lines import having
 from tallyhouse.operators.rollups import with_total
 from tallyhouse.operators.series import fill_gaps
 from tallyhouse.plans.run import Run
-from tallyhouse.reports.repurchase.monthly import cohort_lines
+from tallyhouse.reports.repurchase.monthly import cohort_sales
 
 FOLLOW_UP_DAYS = 180
 
 
 def retention_triangle(sales: DataFrame, last_month: date) -> DataFrame:
     """By own brand (0 for all) and month of first purchase, the activity in every month since."""
-    lines = having(cohort_lines(sales), "id_code").where(is_own_brand())
+    lines = having(sales, "id_code").where(is_own_brand())
     activity = (
         with_total(lines, "brand_id", ALL)
         .groupBy("id_code", "brand_id", month_of("created_at").alias("month"))
@@ -96,7 +96,7 @@ def entry_products(sales: DataFrame, run_day: date, days: int = FOLLOW_UP_DAYS)
 def cohort_retention(spark: SparkSession, source: str, **options) -> DataFrame:
     """Follow each month's new buyers of an own brand through all later months."""
     run = Run(spark, source, **options)
-    return retention_triangle(run.sales(), run.yesterday)
+    return retention_triangle(cohort_sales(run), run.yesterday)
 
 
 def entry_product_value(spark: SparkSession, source: str, **options) -> DataFrame:

@@ -148,13 +148,15 @@ def brand_repurchase_rates(spark: SparkSession, source: str, **options) -> DataF
 def brand_repurchase_windows(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the orders and sales that each month's buyers bring back to a brand within a year."""
     run = Run(spark, source, **options)
-    return publish(run, "brand_repurchase_windows", lambda: repurchase_windows(run.sales()))
+    start = run.policy.start(REPORTS_FROM)
+    return publish(run, "brand_repurchase_windows", lambda: repurchase_windows(run.sales(), start))
 
 
 def brand_return(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish how many lapsed buyers each own brand wins back, by length of absence and level."""
     run = Run(spark, source, **options)
-    return publish(run, "brand_return", lambda: returning_buyers(run.sales(), run.yesterday))
+    start = run.policy.start(REPORTS_FROM)
+    return publish(run, "brand_return", lambda: returning_buyers(run.sales(), run.yesterday, start))
 
 
 def _history() -> WindowSpec:

@@ -1,7 +1,7 @@
 """Monthly sales of own goods, with their new buyers and who buys again in the next month.
 
 A buyer here is a member (``id_code``). First purchases are sought over the whole history, also
-before the first month shown.
+before the first month shown, in sales from which :func:`cohort_sales` has taken some brands.
 """
 
 from datetime import date
@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.codes import BRANDS_OUTSIDE_COHORTS, UNKNOWN, decode, is_own_brand
+from tallyhouse.functions.codes import UNKNOWN, decode, is_own_brand
 from tallyhouse.functions.measures import money_sum, ratio
 from tallyhouse.functions.periods import month_label, month_number
 from tallyhouse.operators.cohorts import buyer_months, flag_first_lines
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import join_dimension
 from tallyhouse.operators.lines import without_brands
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
@@ -30,7 +30,7 @@ def brand_repurchase(sales: DataFrame, first_month: date = BRANDS_FROM) -> DataF
 
     Only own brands are looked at, so a first purchase is the first of any own brand.
     """
-    return _pooled_report(cohort_lines(sales).where(is_own_brand()), "brand_id", first_month)
+    return _pooled_report(sales.where(is_own_brand()), "brand_id", first_month)
 
 
 def category_repurchase(
@@ -40,13 +40,9 @@ def category_repurchase(
 
     Category 0 pools them all, and -1 takes the skus that the ``skus`` snapshot does not place.
     """
-    lines = (
-        cohort_lines(sales)
-        .where(is_own_brand())
-        .join(broadcast_if_small(skus.select("sku_id", "cate_id")), "sku_id", "left")
-        .fillna({"cate_id": UNKNOWN})
-    )
-    return _pooled_report(lines, "cate_id", first_month)
+    lines, categories = sales.where(is_own_brand()), skus.select("sku_id", "cate_id")
+    lines = join_dimension(lines, categories, ["sku_id"], "order_goods_id", "left")
+    return _pooled_report(lines.fillna({"cate_id": UNKNOWN}), "cate_id", first_month)
 
 
 def barcode_repurchase(sales: DataFrame, first_month: date = BARCODES_FROM) -> DataFrame:
@@ -56,7 +52,7 @@ def barcode_repurchase(sales: DataFrame, first_month: date = BARCODES_FROM) -> D
     outside brand is never new. ``platform_new_buyers`` is the month's total, to compare with.
     """
     barcodes = (
-        buyer_months(cohort_lines(sales), "bar_code", reported=is_own_brand())
+        buyer_months(sales, "bar_code", reported=is_own_brand())
         .where(F.col("month") >= month_number(first_month))
         .groupBy("month", "bar_code")
         .agg(
@@ -89,7 +85,7 @@ def level_gift_cells(sales: DataFrame, first_month: date = BRANDS_FROM) -> DataF
         F.col("upgrade_gift_type"), {gift: rank for rank, gift in enumerate(GIFT_PRECEDENCE)}
     )
     ranks = {"level_by_order": F.col("level_by_order_new"), "gift_rank": gift_rank}
-    lines = cohort_lines(sales).where(is_own_brand()).withColumns(ranks)
+    lines = sales.where(is_own_brand()).withColumns(ranks)
     buyers = buyer_months(lines, "brand_id", pooled=True, least=list(ranks))
     gift = decode(F.col("gift_rank"), dict(enumerate(GIFT_PRECEDENCE)), 0)
     flags = _as_digits(
@@ -107,33 +103,43 @@ def level_gift_cells(sales: DataFrame, first_month: date = BRANDS_FROM) -> DataF
     )
 
 
-def cohort_lines(sales: DataFrame) -> DataFrame:
-    """The sales among which first purchases are sought."""
-    return without_brands(sales, BRANDS_OUTSIDE_COHORTS)
+def cohort_sales(run: Run) -> DataFrame:
+    """Yesterday's sales among which first purchases are sought."""
+    return without_brands(run.sales(), run.policy.brands_outside_cohorts)
 
 
 def brand_repurchase_monthly(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the monthly sales, new buyers and next-month repurchase of each own brand."""
     run = Run(spark, source, **options)
-    return publish(run, "brand_repurchase_monthly", lambda: brand_repurchase(run.sales()))
+    first_month = run.policy.start(BRANDS_FROM)
+    return publish(
+        run, "brand_repurchase_monthly", lambda: brand_repurchase(cohort_sales(run), first_month)
+    )
 
 
 def barcode_repurchase_monthly(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the monthly sales, new buyers and next-month repurchase of each own barcode."""
     run = Run(spark, source, **options)
-    return publish(run, "barcode_repurchase_monthly", lambda: barcode_repurchase(run.sales()))
+    start = run.policy.start(BARCODES_FROM)
+    return publish(
+        run, "barcode_repurchase_monthly", lambda: barcode_repurchase(cohort_sales(run), start)
+    )
 
 
 def brand_level_gift_cells(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish monthly own-brand sales by level, gift pack, first purchase and repurchase."""
     run = Run(spark, source, **options)
-    return publish(run, "brand_level_gift_cells", lambda: level_gift_cells(run.sales()))
+    first_month = run.policy.start(BRANDS_FROM)
+    return publish(
+        run, "brand_level_gift_cells", lambda: level_gift_cells(cohort_sales(run), first_month)
+    )
 
 
 def category_repurchase_monthly(spark: SparkSession, source: str, **options) -> DataFrame:
     """Compute the monthly own-brand sales, new buyers and repurchase of each category."""
     run = Run(spark, source, **options)
-    return category_repurchase(run.sales(), run.snapshot("goods_sku"))
+    first_month = run.policy.start(BRANDS_FROM)
+    return category_repurchase(cohort_sales(run), run.snapshot("goods_sku"), first_month)
 
 
 def first_order_line_flags(spark: SparkSession, source: str, **options) -> DataFrame:
@@ -144,7 +150,7 @@ def first_order_line_flags(spark: SparkSession, source: str, **options) -> DataF
         is_first_barcode_order="is_barcode_first",
         is_leading="is_leading",
     )
-    lines = cohort_lines(Run(spark, source, **options).sales())
+    lines = cohort_sales(Run(spark, source, **options))
     return flag_first_lines(lines).select("order_goods_id", "order_id", "id_code", *flags)
 
 

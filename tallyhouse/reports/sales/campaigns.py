@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import if_positive, money_total, ratio
 from tallyhouse.functions.periods import day_of, midnight
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import join_dimension
 from tallyhouse.operators.rollups import union_all
 from tallyhouse.operators.series import each_period
 from tallyhouse.plans.run import Run
@@ -26,7 +26,7 @@ def campaign_lift(sales: DataFrame, activities: DataFrame, run_day: date) -> Dat
         .where("start_time < end_time")
         .selectExpr(
             "activity_id",
-            "brand_id AS scope",
+            "brand_id",
             "start_time - (end_time - start_time) AS baseline_start",
             "start_time",
             "end_time",
@@ -36,11 +36,9 @@ def campaign_lift(sales: DataFrame, activities: DataFrame, run_day: date) -> Dat
     lines = sales.withColumn(
         "brand_id", F.explode(F.expr("if(brand_id IS NULL, array(NULL), array(brand_id, NULL))"))
     )
-    covered = lines.join(
-        broadcast_if_small(slots),
-        (_slot("created_at") == F.col("slot"))
-        & F.expr("brand_id <=> scope AND created_at >= baseline_start AND created_at < end_time"),
-    )
+    covered = join_dimension(
+        lines.withColumn("slot", _slot("created_at")), slots, ["brand_id", "slot"], "order_goods_id"
+    ).where("created_at >= baseline_start AND created_at < end_time")
 
     during = F.col("created_at") >= F.col("start_time")
     return (

@@ -10,10 +10,9 @@ from tallyhouse.functions.measures import MONEY, money_sum, ratio
 from tallyhouse.functions.periods import REPORTS_FROM, from_day, month_label, month_of
 from tallyhouse.operators.joins import find_skew, with_row_hash
 from tallyhouse.operators.lines import having, is_sale
-from tallyhouse.operators.rollups import distinct_rollup, one_row_each, subtotal_cube
+from tallyhouse.operators.rollups import distinct_rollup, subtotal_cube
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
-from tallyhouse.sources.scratch import materialize
 
 BRAND = ["brand_type", "brand_id"]
 PRODUCT_LEVELS = {"brand": BRAND, "brand group": ["brand_type"], "all brands": []}
@@ -21,27 +20,28 @@ SEGMENT = ["is_new", "user_region"]
 
 
 def segmented_sales(order_lines: DataFrame, members: DataFrame, first_day: date) -> DataFrame:
-    """The sales to known members, each with its ``day``, ``user_region`` and ``is_new``.
+    """The sales to known members by login, seller, brand and ``day``, with region and ``is_new``.
 
-    A buyer is new up to the day of their first payment, be it for a sale or for free goods.
+    A buyer is new up to the day of their first payment, be it for a sale or for free goods. Lines
+    are summed before the joins, so none is shuffled by itself.
     """
     order_lines = having(order_lines, "user_id", "paid_at")
     first_payments = order_lines.groupBy("user_id").agg(F.min("paid_at").alias("first_paid_at"))
     regions = members.select("id_code", region_label().alias("user_region"))
-    sales = having(order_lines, "id_code").where(is_sale() & from_day("created_at", first_day))
-
-    by_login, by_member = find_skew(sales, ["user_id"], ["id_code"])
-    sales = by_login.lookup(with_row_hash(sales, "order_goods_id"), first_payments)
-    sales = by_member.lookup(sales, regions)
-    return sales.selectExpr(
-        "to_date(created_at) AS day",
-        "to_date(created_at) <= to_date(first_paid_at) AS is_new",
-        "user_region",
-        "user_id",
-        "grow_or_sup_id_code_bo AS seller",
-        *BRAND,
-        "brand_name",
-        "gmv",
+    lines = having(order_lines, "id_code").where(is_sale() & from_day("created_at", first_day))
+    by_login, by_member = find_skew(lines, ["user_id"], ["id_code"])
+
+    purchase = ["user_id", "id_code", "seller", *BRAND, "day"]
+    sales = (
+        lines.withColumns({"seller": lines.grow_or_sup_id_code_bo, "day": F.to_date("created_at")})
+        .groupBy(*purchase)
+        .agg(F.max("brand_name").alias("brand_name"), F.sum("gmv").alias("gmv"))
+        .withColumn("row_hash", F.hash(*purchase))
+    )
+    return (
+        by_member.lookup(by_login.lookup(sales, first_payments), regions)
+        .withColumn("is_new", F.expr("day <= to_date(first_paid_at)"))
+        .drop("id_code", "first_paid_at", "row_hash")
     )
 
 
@@ -54,21 +54,13 @@ def buyers_and_sellers(
     and brand, since it can be summed from there. Unlike its days and years, the shop's months
     stay split by brand type: they are the brand groups' months under another label.
     """
-    sales = materialize(segmented_sales(order_lines, members, first_day), "segmented-sales")
+    sales = segmented_sales(order_lines, members, first_day)
     day = F.col("day")
     periods = {"year": F.trunc(day, "year"), "month": F.trunc(day, "month"), "day": day}
     ids = {"buyer_count": F.col("user_id"), "seller_count": F.col("seller")}
-    counts = distinct_rollup(sales, SEGMENT, "day", periods, PRODUCT_LEVELS, ids)
-
-    cell = F.struct("period_kind", "period", *BRAND, *SEGMENT)
-    details = (
-        sales.groupBy(*BRAND, *SEGMENT, "day", "brand_name")
-        .agg(F.sum("gmv").alias("gmv"))
-        .select("*", one_row_each(*({"period_kind": k, "period": p} for k, p in periods.items())))
-        .groupBy("period", "period_kind", *BRAND, *SEGMENT)
-        .agg(F.max("brand_name").alias("brand_name"), money_sum("gmv").alias("gmv"))
-        .select(cell.alias("cell"), "brand_name", "gmv")
-    )
+    details = {"brand_name": F.max, "gmv": money_sum}
+    counts = distinct_rollup(sales, SEGMENT, "day", periods, PRODUCT_LEVELS, ids, details)
+
     shown_as = F.expr("""
         CASE WHEN period_kind != 'month' OR level = 'brand' THEN array(level)
              WHEN level = 'brand group' THEN array(level, 'all brands') END
@@ -79,8 +71,7 @@ def buyers_and_sellers(
         "all brands": "(all brands)",
     }
     return (
-        counts.join(details, (F.col("level") == "brand") & (cell == F.col("cell")), "left")
-        .withColumn("level", F.explode(shown_as))
+        counts.withColumn("level", F.explode(shown_as))
         .withColumn("brand_name", decode(F.col("level"), names))
         .selectExpr(
             "period_kind AS date_dim_level",
@@ -91,7 +82,7 @@ def buyers_and_sellers(
             "if(is_new, 'New User', 'Old User') AS is_new_buyer",
             "user_region",
             "brand_name",
-            "if(period_kind = 'day', gmv, NULL) AS gmv",
+            "if(period_kind = 'day' AND level = 'brand', gmv, NULL) AS gmv",
             *ids,
         )
     )
@@ -134,16 +125,20 @@ def trade_summary(sales: DataFrame, first_day: date = REPORTS_FROM) -> DataFrame
 def order_rollup(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish distinct buyers and sellers by period, product level, region and new or old buyer."""
     run = Run(spark, source, **options)
-    return publish(
-        run,
-        "order_rollup",
-        lambda: buyers_and_sellers(run.snapshot("order_goods"), run.snapshot("seller_topic")),
-    )
+
+    def report() -> DataFrame:
+        lines, members = run.snapshot("order_goods"), run.snapshot("seller_topic")
+        return buyers_and_sellers(lines, members, run.policy.start(REPORTS_FROM))
+
+    return publish(run, "order_rollup", report)
 
 
 def sales_cube(spark: SparkSession, source: str, **options) -> DataFrame:
     """Rebuild the monthly trade summary with all its subtotals, stored by month."""
     run = Run(spark, source, **options)
     table = run.partitioned_table("sales_cube", "month")
-    table.overwrite(trade_summary(run.sales()))
+    cube, missing = run.build(lambda: trade_summary(run.sales(), run.policy.start(REPORTS_FROM)))
+    if missing and table.exists():
+        raise LookupError(f"the cube is kept as it is, for lack of {missing[0]}")
+    table.overwrite(cube)
     return table.read()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import ALL, decode, is_own_brand
 from tallyhouse.functions.periods import REPORTS_FROM, iso_week_label, year_start
-from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.operators.lines import from_source
+from tallyhouse.operators.joins import join_dimension
+from tallyhouse.operators.lines import from_source, having
 from tallyhouse.operators.snapshots import since
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
@@ -32,7 +32,7 @@ def watched_barcode_days(trade_stats: DataFrame, skus: DataFrame, first_day: dat
         "customer_type": decode(F.col("is_new_buy"), {1: "New"}, "Repurchase"),
     }
     return (
-        details.join(broadcast_if_small(watched), "barcode")
+        join_dimension(details, having(watched, "barcode"), ["barcode"], "dt")
         .withColumns(labels)
         .selectExpr(
             "dt AS date",
@@ -127,19 +127,28 @@ def barcode_sale_day(spark: SparkSession, source: str, **options) -> DataFrame:
 def barcode_sale_month(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the monthly sales of own-brand barcodes by level, goods type and new or old buyer."""
     run = Run(spark, source, **options)
-    return publish(run, "barcode_sale_month", lambda: barcode_months(run.read("trade_stats")))
+    first_month = run.policy.start(REPORTS_FROM)
+    return publish(
+        run, "barcode_sale_month", lambda: barcode_months(run.read("trade_stats"), first_month)
+    )
 
 
 def brand_new_old_sales(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the monthly sales of own brands by level, goods type and new or old buyer."""
     run = Run(spark, source, **options)
-    return publish(run, "brand_new_old_sales", lambda: own_brand_months(run.read("trade_stats")))
+    first_month = run.policy.start(REPORTS_FROM)
+    return publish(
+        run, "brand_new_old_sales", lambda: own_brand_months(run.read("trade_stats"), first_month)
+    )
 
 
 def platform_new_old_sales(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the monthly sales of the shop by level, goods type and new or old buyer."""
     run = Run(spark, source, **options)
-    return publish(run, "platform_new_old_sales", lambda: shop_months(run.read("trade_stats")))
+    first_month = run.policy.start(REPORTS_FROM)
+    return publish(
+        run, "platform_new_old_sales", lambda: shop_months(run.read("trade_stats"), first_month)
+    )
 
 
 def _all_channels(trade_stats: DataFrame, src: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.codes import ALL, BRANDS_OUTSIDE_TOTALS, has_barcode
+from tallyhouse.functions.codes import ALL, has_barcode
 from tallyhouse.functions.measures import MONEY, if_positive, money_total, or_zero, ratio
 from tallyhouse.functions.periods import (
     ONE_DAY,
@@ -69,19 +69,15 @@ def period_totals(lines: DataFrame, keys: Sequence[str], run_day: date) -> DataF
 
 def shop_totals(sales: DataFrame, run_day: date) -> DataFrame:
     """Period totals by brand type, and over all types. 0 is a real type too, hence ``is_total``."""
-    lines = (
-        without_brands(sales, BRANDS_OUTSIDE_TOTALS)
-        .withColumn("is_total", F.explode(F.lit([False, True])))
-        .withColumn("brand_type", F.expr(f"if(is_total, {ALL}, brand_type)"))
-    )
+    lines = sales.withColumn("is_total", F.explode(F.lit([False, True])))
+    lines = lines.withColumn("brand_type", F.expr(f"if(is_total, {ALL}, brand_type)"))
     totals = period_totals(lines, ["brand_type", "is_total"], run_day)
     return totals.select(*totals.drop("is_total").columns, "is_total")
 
 
 def barcode_totals(sales: DataFrame, run_day: date) -> DataFrame:
     """Period totals by barcode."""
-    lines = without_brands(sales, BRANDS_OUTSIDE_TOTALS)
-    return period_totals(lines, ["brand_type", "bar_code", "brand_id"], run_day)
+    return period_totals(sales, ["brand_type", "bar_code", "brand_id"], run_day)
 
 
 def totals_by_run_day(sales: DataFrame, last: date, first: date = REPORTS_FROM) -> DataFrame:
@@ -90,11 +86,8 @@ def totals_by_run_day(sales: DataFrame, last: date, first: date = REPORTS_FROM)
     A buyer or an order adds 1 on its first day in a period. Running sums of these then give the
     distinct counts for all run days at once.
     """
-    lines = (
-        without_brands(sales, BRANDS_OUTSIDE_TOTALS)
-        .where(on_days("created_at", year_start(first), last - ONE_DAY))
-        .withColumn("day", F.to_date("created_at"))
-    )
+    lines = sales.where(on_days("created_at", year_start(first), last - ONE_DAY))
+    lines = lines.withColumn("day", F.to_date("created_at"))
     same_year = Window.partitionBy("id", "counter", F.year("day"))
     arrivals = (
         having(lines.select("day", _each_id()), "id")
@@ -131,8 +124,7 @@ def best_sellers(sales: DataFrame, run_day: date, per_brand: int = 10) -> DataFr
     """Each brand's best-selling barcodes this year, with their share and year-on-year growth."""
     year = F.year("created_at")
     barcodes = (
-        without_brands(sales, BRANDS_OUTSIDE_TOTALS)
-        .where(on_days("created_at", date(run_day.year - 1, 1, 1), run_day - ONE_DAY))
+        sales.where(on_days("created_at", date(run_day.year - 1, 1, 1), run_day - ONE_DAY))
         .where(has_barcode() & before_calendar_day("created_at", run_day))
         .groupBy("brand_id", "bar_code")
         .agg(
@@ -153,28 +145,33 @@ def best_sellers(sales: DataFrame, run_day: date, per_brand: int = 10) -> DataFr
     ).where(F.col("sales_rank") <= per_brand)
 
 
+def counted_sales(run: Run) -> DataFrame:
+    """Yesterday's sales that count in the shop's totals."""
+    return without_brands(run.sales(), run.policy.brands_outside_totals)
+
+
 def platform_mtd_ytd(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish full-year, year-to-date and month-to-date sales by brand type and in total."""
     run = Run(spark, source, **options)
-    return publish(run, "platform_mtd_ytd", lambda: shop_totals(run.sales(), run.run_day))
+    return publish(run, "platform_mtd_ytd", lambda: shop_totals(counted_sales(run), run.run_day))
 
 
 def barcode_mtd_ytd(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the full-year, year-to-date and month-to-date sales of each barcode."""
     run = Run(spark, source, **options)
-    return publish(run, "barcode_mtd_ytd", lambda: barcode_totals(run.sales(), run.run_day))
+    return publish(run, "barcode_mtd_ytd", lambda: barcode_totals(counted_sales(run), run.run_day))
 
 
 def mtd_ytd_backfill(spark: SparkSession, source: str, **options) -> DataFrame:
     """Compute the month-to-date and year-to-date totals of every past run day in one go."""
     run = Run(spark, source, **options)
-    return totals_by_run_day(run.sales(), run.run_day)
+    return totals_by_run_day(counted_sales(run), run.run_day, run.policy.start(REPORTS_FROM))
 
 
 def top_barcodes_year_on_year(spark: SparkSession, source: str, **options) -> DataFrame:
     """List each brand's ten best sellers this year, against the same days of last year."""
     run = Run(spark, source, **options)
-    return best_sellers(run.sales(), run.run_day)
+    return best_sellers(counted_sales(run), run.run_day)
 
 
 def _each_id() -> Column:

@@ -1,5 +1,5 @@
 WITH members AS (
-  SELECT id_code, dt, unnest([member_level, 0]) AS pene_type
+  SELECT DISTINCT id_code, dt, unnest([member_level, 0]) AS pene_type
   FROM seller_topic
   WHERE dt::DATE = last_day(dt::DATE)
 ),

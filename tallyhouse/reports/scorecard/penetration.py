@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import ALL, has_barcode
 from tallyhouse.functions.measures import ratio
-from tallyhouse.functions.periods import day_number, day_of
+from tallyhouse.functions.periods import day_number, day_of, first_day_of, month_of
 from tallyhouse.operators.lines import from_source, having
 from tallyhouse.operators.rollups import one_row_each, union_all, with_total
-from tallyhouse.operators.series import fill_gaps, running_total
+from tallyhouse.operators.series import each_period, fill_gaps, running_total
 from tallyhouse.operators.snapshots import latest_in_month, month_ends, since
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
@@ -54,28 +54,53 @@ def member_penetration(sales: DataFrame, seller_topic: DataFrame) -> DataFrame:
     """At each month end, the share of each level's members (0 for all) who have bought each brand.
 
     The columns are those of ``penetration_stats``. A brand has no row for a level in which it has
-    reached nobody.
+    reached nobody. A member's brands are joined to their spells at one level, not to each month.
+    Each match adds 1 where it begins and -1 where it ends, and running sums give the months.
     """
-    members = with_total(month_ends(seller_topic), "member_level", ALL).selectExpr(
-        "id_code", "dt", "member_level AS pene_type"
+    members = month_ends(seller_topic).select(
+        "id_code", month_of("dt").alias("month"), F.col("member_level").alias("pene_type")
+    )
+    # Within an unbroken spell, the month and its place among the level's months rise together.
+    place = F.row_number().over(Window.partitionBy("id_code", "pene_type").orderBy("month"))
+    spells = (
+        members.repartition("id_code")
+        .withColumn("spell", F.col("month") - place)
+        .groupBy("id_code", "pene_type", "spell")
+        .agg(F.min("month").alias("start"), (F.max("month") + 1).alias("end"))
     )
     first_purchases = (
         having(sales, "id_code", "brand_id")
         .groupBy("id_code", "brand_id")
-        .agg(F.to_date(F.min("created_at")).alias("first_day"))
+        .agg(month_of(F.min("created_at")).alias("bought"))
+    )
+    ends = one_row_each(
+        {"month": F.greatest("start", "bought"), "step": 1}, {"month": F.col("end"), "step": -1}
+    )
+    series = ["brand_id", "pene_type"]
+    steps = (
+        spells.join(first_purchases, "id_code")
+        .where("bought < end")
+        .select(*series, ends)
+        .groupBy(*series, "month")
+        .agg(F.sum("step").alias("step"))
     )
     reached = (
-        members.join(first_purchases, "id_code")
-        .where(F.col("first_day") <= F.to_date("dt"))
-        .groupBy("dt", "brand_id", "pene_type")
-        .agg(F.count("*").alias("payment_user_count"))
+        with_total(steps, "pene_type", ALL)
+        .groupBy(*series, "month")
+        .agg(running_total(F.sum("step"), series, "month").alias("payment_user_count"))
+        .withColumn("next", F.lead("month").over(Window.partitionBy(*series).orderBy("month")))
+        .where("payment_user_count > 0")
+        .withColumn("month", each_period(F.col("month"), F.col("next") - 1))
     )
-    sizes = members.groupBy("dt", "pene_type").agg(F.count("*").alias("user_count"))
-    level_size = F.max("user_count").over(Window.partitionBy("dt", "pene_type"))
-    return (
-        having(union_all(reached, sizes).withColumn("user_count", level_size), "brand_id")
-        .select("dt", "brand_id", "pene_type", "user_count", "payment_user_count")
-        .withColumn("pene_rate", ratio("payment_user_count", "user_count"))
+    sizes = with_total(members.groupBy("month", "pene_type").count(), "pene_type", ALL)
+    level_size = F.sum("count").over(Window.partitionBy("month", "pene_type"))
+    sized = union_all(reached, sizes).withColumn("user_count", level_size)
+    return having(sized, "brand_id").select(
+        F.last_day(first_day_of(F.col("month"))).cast("string").alias("dt"),
+        *series,
+        "user_count",
+        "payment_user_count",
+        ratio("payment_user_count", "user_count").alias("pene_rate"),
     )
 
 
@@ -135,8 +160,11 @@ def sku_penetration_month_end(spark: SparkSession, source: str, **options) -> Da
 def brand_penetration_latest(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish each brand's penetration by member level on the last measured day of each month."""
     run = Run(spark, source, **options)
+    first_day = run.policy.start(PENETRATION_FROM)
     return publish(
-        run, "brand_penetration_latest", lambda: brand_month_closes(run.read("penetration_stats"))
+        run,
+        "brand_penetration_latest",
+        lambda: brand_month_closes(run.read("penetration_stats"), first_day),
     )
 
 

@@ -13,6 +13,7 @@ from tallyhouse.functions.periods import ONE_DAY, from_day, month_number, month_
 from tallyhouse.operators.lines import from_source, having
 from tallyhouse.operators.snapshots import snapshot
 from tallyhouse.plans.jobs import publish
+from tallyhouse.plans.policy import Policy
 from tallyhouse.plans.run import Run
 from tallyhouse.reports.planning.forecasts import nearest_forecast
 from tallyhouse.reports.repurchase.loyalty import buying_months
@@ -20,16 +21,6 @@ from tallyhouse.reports.traffic.conversion import brand_visits
 
 MONTHS_PER_QUARTER = 3
 
-# Size bands of barcodes, largest first, by the quarterly gmv at which each begins.
-SIZE_BANDS = {
-    "sku_1b": 1_000_000_000,
-    "sku_500m": 500_000_000,
-    "sku_100m": 100_000_000,
-    "sku_10m": 10_000_000,
-}
-# A launch is a hit above this quarterly gmv.
-LAUNCH_HIT_GMV = 10_000_000
-
 
 @dataclass(frozen=True)
 class Quarter:
@@ -71,12 +62,13 @@ def barcode_launches(sales: DataFrame, quarter: Quarter) -> DataFrame:
     )
 
 
-def product_range(sales: DataFrame, quarter: Quarter) -> DataFrame:
+def product_range(sales: DataFrame, quarter: Quarter, policy: Policy = Policy()) -> DataFrame:
     """Each own brand's barcodes: all, launched, and by size. An empty class is left blank."""
     gmv, is_new = F.col("gmv"), F.col("is_new_product")
-    band = F.coalesce(*(F.when(gmv >= start, name) for name, start in SIZE_BANDS.items()))
-    classes = {"sku_npd": is_new, "sku_npd_10m": is_new & (gmv > LAUNCH_HIT_GMV)}
-    classes |= {name: band == name for name in SIZE_BANDS}
+    largest_first = sorted(policy.size_bands.items(), key=lambda band: -band[1])
+    band = F.coalesce(*(F.when(gmv >= start, name) for name, start in largest_first))
+    classes = {"sku_npd": is_new, "sku_npd_10m": is_new & (gmv > policy.launch_hit_gmv)}
+    classes |= {name: band == name for name in policy.size_bands}
     return (
         having(barcode_launches(sales, quarter), "bar_code")
         .groupBy("brand_id")
@@ -143,11 +135,12 @@ def scorecard(
     penetration_stats: DataFrame,
     plan_figures: DataFrame,
     quarter: Quarter,
+    policy: Policy = Policy(),
 ) -> DataFrame:
     """One row per own brand that sold in the quarter; figures that it lacks are null."""
     blocks = [
         brand_buyers(sales, quarter),
-        product_range(sales, quarter),
+        product_range(sales, quarter, policy),
         matured_repurchase(sales, quarter),
         brand_visitors(events, quarter),
         closing_penetration(penetration_stats, quarter),
@@ -167,7 +160,7 @@ def scorecard(
         ratio("buyer_count", "uv").alias("conversion_rate"),
         "sku_npd",
         "sku_npd_10m",
-        *SIZE_BANDS,
+        *policy.size_bands,
     )
 
 
@@ -183,6 +176,7 @@ def brand_scorecard(spark: SparkSession, source: str, **options) -> DataFrame:
             run.read("penetration_stats"),
             run.read("plan_figures"),
             quarter,
+            run.policy,
         )
 
     return publish(run, f"brand_scorecard_{quarter.last_day:%Y_%m}", report)

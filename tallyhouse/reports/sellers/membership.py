@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import APPROVED, region_label, sharer_label
 from tallyhouse.functions.periods import REPORTS_FROM, from_day, month_label, month_number, month_of
 from tallyhouse.operators.lines import having
-from tallyhouse.operators.rollups import one_row_each
+from tallyhouse.operators.rollups import one_row_each, side_by_side
 from tallyhouse.operators.series import fill_gaps, running_total
-from tallyhouse.operators.snapshots import join_on_day, month_ends, since, validity_periods
+from tallyhouse.operators.snapshots import join_on_day, since, validity_periods
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
 
@@ -28,37 +28,39 @@ def head_counts(seller_topic: DataFrame, first_day: date = REPORTS_FROM) -> Data
 
 
 def level_flows(seller_topic: DataFrame) -> DataFrame:
-    """From each month end to the next: the members who joined, left, rose, fell or stayed.
+    """From each month end to the next, how many members made each move between which levels.
 
-    Months are only compared if both their ends have a snapshot. A member whose level is unknown
-    at either end counts as having stayed.
+    A member who is missing at the start has ``joined``, or ``returned`` if any earlier snapshot has
+    them. One who is missing at the end has ``left``, or is only ``absent`` if any later snapshot
+    has them. The others ``rose``, ``fell`` or ``stayed``, or are ``unknown`` for lack of a level.
+    Months are only compared if both their ends have a snapshot.
     """
-    level, month = F.col("member_level"), month_of(F.to_date("dt"))
+    day = F.to_date("dt")
+    month, is_end = month_of(day), day == F.last_day(day)
+    level = F.when(is_end, F.col("member_level"))
+    nothing = dict.fromkeys(("seen", "was_there", "is_there", "level_pre", "level_post"))
     as_either_end = one_row_each(
-        {"month": month + 1, "opens": True, "level_pre": level, "level_post": None},
-        {"month": month, "opens": False, "level_pre": None, "level_post": level},
+        nothing | {"month": month + 1, "was_there": is_end, "level_pre": level},
+        nothing | {"month": month, "is_there": is_end, "level_post": level, "seen": month},
     )
+    member = Window.partitionBy("id_code")
+    span = {"first_seen": F.min("seen").over(member), "last_seen": F.max("seen").over(member)}
     move = F.expr("""
-        CASE WHEN NOT was_there THEN 'joined' WHEN NOT is_there THEN 'left'
+        CASE WHEN was_there IS NOT TRUE THEN if(first_seen < month, 'returned', 'joined')
+             WHEN is_there IS NOT TRUE THEN if(last_seen > month, 'absent', 'left')
              WHEN level_post > level_pre THEN 'rose' WHEN level_post < level_pre THEN 'fell'
-             ELSE 'stayed' END
+             WHEN level_post = level_pre THEN 'stayed' ELSE 'unknown' END
     """)
     flows = (
-        month_ends(seller_topic)
-        .select("id_code", as_either_end)
-        .groupBy("id_code", "month")
-        .agg(
-            F.bool_or("opens").alias("was_there"),
-            F.bool_or(~F.col("opens")).alias("is_there"),
-            F.max("level_pre").alias("level_pre"),
-            F.max("level_post").alias("level_post"),
-        )
+        side_by_side(["id_code", "month"], seller_topic.select("id_code", as_either_end))
+        .withColumns(span)
+        .where("was_there OR is_there")
         .groupBy("month", move.alias("move"), "level_pre", "level_post")
         .agg(F.count("*").alias("member_cnt"))
     )
     has_start, has_end = (
-        F.bool_or(F.col("move") != one_sided).over(Window.partitionBy("month"))
-        for one_sided in ("joined", "left")
+        F.bool_or(~F.col("move").isin(*one_sided)).over(Window.partitionBy("month"))
+        for one_sided in (("joined", "returned"), ("left", "absent"))
     )
     return (
         flows.withColumn("is_compared", has_start & has_end)
@@ -125,16 +127,18 @@ def recruitment(applications: DataFrame, last_month: date) -> DataFrame:
 def seller_base_daily(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the daily head count of members by level, sharer status and region."""
     run = Run(spark, source, **options)
-    return publish(run, "seller_base_daily", lambda: head_counts(run.read("seller_topic")))
+    start = run.policy.start(REPORTS_FROM)
+    return publish(run, "seller_base_daily", lambda: head_counts(run.read("seller_topic"), start))
 
 
 def seller_level_changes(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the approved level changes of each day by sharer status and region."""
     run = Run(spark, source, **options)
+    start = run.policy.start(REPORTS_FROM)
     return publish(
         run,
         "seller_level_changes",
-        lambda: level_changes(run.snapshot("level_applications"), run.read("seller_topic")),
+        lambda: level_changes(run.snapshot("level_applications"), run.read("seller_topic"), start),
     )
 
 

@@ -76,4 +76,5 @@ def monthly_conversion(
 def browse_to_purchase(spark: SparkSession, source: str, **options) -> DataFrame:
     """Count each brand's monthly visitors who buy it within seven days of a visit."""
     run = Run(spark, source, **options)
-    return monthly_conversion(run.read("track_events"), run.sales(), run.yesterday)
+    first_day = run.policy.start(REPORTS_FROM)
+    return monthly_conversion(run.read("track_events"), run.sales(), run.yesterday, first_day)

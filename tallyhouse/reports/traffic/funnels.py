@@ -14,7 +14,7 @@ from tallyhouse.functions.codes import (
     read_integer,
 )
 from tallyhouse.functions.periods import REPORTS_FROM
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import join_dimension
 from tallyhouse.operators.lines import from_source, having
 from tallyhouse.operators.rollups import subtotal_cube
 from tallyhouse.operators.snapshots import since
@@ -83,7 +83,7 @@ def own_brand_funnel(visit_stats: DataFrame, brands: DataFrame, match_on: str) -
     """The summary rows whose ``brand_name`` or ``brand_id`` is an own brand's in ``brands``."""
     own_brands = brands.where(F.col("brand_type_desc") == OWN_BRAND_DESCRIPTION).select(match_on)
     rows = from_source(visit_stats, "brand")
-    return rows.join(broadcast_if_small(own_brands), match_on, "left_semi").select(
+    return join_dimension(rows, having(own_brands, match_on), [match_on], "dt", "left_semi").select(
         F.col("dt").alias("date"),
         F.col("platform").alias("platform_type"),
         _login_code().alias("is_new"),
@@ -108,7 +108,7 @@ def visit_funnel_cube(spark: SparkSession, source: str, **options) -> DataFrame:
     """Rebuild the monthly visitor funnel with all its subtotals, stored by month."""
     run = Run(spark, source, **options)
     table = run.partitioned_table("visit_funnel_cube", "month")
-    table.overwrite(funnel_summary(run.read("track_events")))
+    table.overwrite(funnel_summary(run.read("track_events"), run.policy.start(REPORTS_FROM)))
     return table.read()
 
 

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import read_integer
 from tallyhouse.functions.periods import REPORTS_FROM, from_day, hour_start
-from tallyhouse.operators.lines import from_source, having, with_known_brand
+from tallyhouse.operators.lines import having, with_known_brand
 from tallyhouse.operators.rollups import distinct_rollup, one_row_each, union_all
 from tallyhouse.operators.snapshots import since
 from tallyhouse.plans.jobs import publish
 from tallyhouse.plans.run import Run
+from tallyhouse.sources.partitioned import partition_values
+from tallyhouse.sources.scratch import store, temporary_folder
 
 # For how many days hourly rows are kept: for single brands, and for the wider levels.
 BRAND_HOURLY_DAYS = 3
 HOURLY_DAYS = 10
 
+GOODS_PAGES, SHOP_DAYS, SHOP_HOURS = range(3)
+
 # A HyperLogLog sketch with 2**14 registers takes at most 16 KB and errs by about 0.8%.
 SKETCH_BITS = 14
 
@@ -28,13 +32,30 @@ def visitor_counts(
 
     Goods pages are dated by the device's clock, and brands that the ``brands`` snapshot lacks are
     pooled under a null id. The wider shop is dated by the day of arrival, except for its hours.
+    Each of the three is a *track* of one rollup, so the events are read and shuffled once.
     """
-    events = since(events, first_day)
-    return union_all(
-        _goods_page_visitors(events, brands, run_day, first_day), _shop_visitors(events, run_day)
-    ).select(
+    hours_from = run_day - timedelta(HOURLY_DAYS)
+    counts = distinct_rollup(
+        _tracks(since(events, first_day), brands, hours_from),
+        keys=["track"],
+        time="time",
+        periods=_calendar_periods("time") | {"hour": F.col("time")},
+        levels={"brand": ["brand_id"], "brand group": []},
+        counts={"uv": F.col("user_id")},
+    )
+    is_goods = F.col("track") == GOODS_PAGES
+    shown_from = {
+        ("brand", "hour"): run_day - timedelta(BRAND_HOURLY_DAYS),
+        ("brand group", "hour"): hours_from,
+        ("brand group", "day"): first_day,
+    }
+    for (level, kind), start in shown_from.items():
+        is_other = ~is_goods | (F.col("level") != level) | (F.col("period_kind") != kind)
+        counts = counts.where(is_other | from_day("period", start))
+    suits_track = (F.col("period_kind") == "hour") == (F.col("track") == SHOP_HOURS)
+    return counts.where(is_goods | (suits_track & (F.col("level") != "brand"))).select(
         F.col("period_kind").alias("date_dim_level"),
-        F.col("level").alias("prod_dim_level"),
+        F.when(is_goods, F.col("level")).otherwise("all brands").alias("prod_dim_level"),
         F.substring(F.col("period").cast("string"), 1, len("yyyy-MM-dd HH:mm")).alias("datetime"),
         "brand_id",
         "uv",
@@ -74,72 +95,55 @@ def merge_visitor_sketches(sketches: DataFrame) -> DataFrame:
 def uv_rollup(spark: SparkSession, source: str, **options) -> DataFrame:
     """Publish the distinct visitors by hour, day, month and year of brands and the shop."""
     run = Run(spark, source, **options)
-    return publish(
-        run,
-        "uv_rollup",
-        lambda: visitor_counts(run.read("track_events"), run.snapshot("brand_dim"), run.run_day),
-    )
+
+    def report() -> DataFrame:
+        events, brands = run.read("track_events"), run.snapshot("brand_dim")
+        return visitor_counts(events, brands, run.run_day, run.policy.start(REPORTS_FROM))
+
+    return publish(run, "uv_rollup", report)
 
 
 def uv_rollup_approx(spark: SparkSession, source: str, **options) -> DataFrame:
     """Store daily visitor sketches, and estimate days, months and years from them.
 
-    Past days of arrival never change, so only events from the last stored month on are read.
+    A run sketches every day that the store lacks, however late it lands, and the newest stored
+    day, which may have been unfinished. A refresh sketches all days again.
     """
     run = Run(spark, source, **options)
     table = run.partitioned_table("visitor_sketches", "month")
-    stored_months = table.partitions() if table.exists() and not run.refresh else []
-    first_day = max(map(date.fromisoformat, stored_months), default=REPORTS_FROM)
-    sketches = daily_visitor_sketches(run.read("track_events"), first_day)
-    table.replace_partitions(sketches.withColumn("month", F.trunc("dt", "month")))
+    sketches = daily_visitor_sketches(run.read("track_events"), run.policy.start(REPORTS_FROM))
+    sketches = sketches.withColumn("month", F.trunc("dt", "month"))
+    table.create(like=sketches)
+    table.recover()
+    settled = [] if run.refresh else partition_values(table.read(), "dt")[:-1]
+    with temporary_folder(spark, "sketches") as folder:
+        fresh = store(sketches.where(~F.col("dt").isin(settled)), folder)
+        months = partition_values(fresh, "month")
+        kept = table.read(months).where(~F.col("dt").isin(partition_values(fresh, "dt")))
+        table.rewrite_partitions(union_all(kept, fresh), months)
     return merge_visitor_sketches(table.read())
 
 
-def _goods_page_visitors(
-    events: DataFrame, brands: DataFrame, run_day: date, first_day: date
-) -> DataFrame:
-    hours_from = run_day - timedelta(HOURLY_DAYS)
-    # Older events are cut to their day at once, which spares shuffling hours that are not shown.
-    time = F.when(from_day("event_time", hours_from), hour_start("event_time")).otherwise(
-        F.to_date("event_time").cast("timestamp_ntz")
-    )
-    visits = with_known_brand(having(from_source(events, "goods"), "brand_id"), brands)
-    counts = distinct_rollup(
-        visits.withColumn("time", time),
-        keys=[],
-        time="time",
-        periods=_calendar_periods("time") | {"hour": F.col("time")},
-        levels={"brand": ["brand_id"], "brand group": []},
-        counts={"uv": F.col("user_id")},
+def _tracks(events: DataFrame, brands: DataFrame, hours_from: date) -> DataFrame:
+    """Each event once for each ``track`` that counts it, with its ``time`` there."""
+    is_goods, is_recent = F.col("src") == "goods", from_day("event_time", hours_from)
+    tracks = (
+        F.when(is_goods, F.lit([GOODS_PAGES]))
+        .when(is_recent, F.lit([SHOP_DAYS, SHOP_HOURS]))
+        .otherwise(F.lit([SHOP_DAYS]))
     )
-    shown_from = {
-        ("brand", "hour"): run_day - timedelta(BRAND_HOURLY_DAYS),
-        ("brand group", "hour"): hours_from,
-        ("brand group", "day"): first_day,
-    }
-    for (level, kind), start in shown_from.items():
-        is_other = (F.col("level") != level) | (F.col("period_kind") != kind)
-        counts = counts.where(is_other | from_day("period", start))
-    return counts
-
-
-def _shop_visitors(events: DataFrame, run_day: date) -> DataFrame:
-    visits = from_source(events, "platform")
-    days = distinct_rollup(
-        visits.withColumn("day", F.to_date("dt")),
-        keys=[],
-        time="day",
-        periods=_calendar_periods("day"),
-        levels={"all brands": []},
-        counts={"uv": F.col("user_id")},
+    # Older events are cut to their day at once, which spares shuffling hours that are not shown.
+    time = (
+        F.when(F.col("track") == SHOP_DAYS, F.to_date("dt").cast("timestamp_ntz"))
+        .when(is_recent, hour_start("event_time"))
+        .otherwise(F.to_date("event_time").cast("timestamp_ntz"))
     )
-    hours = (
-        visits.where(from_day("event_time", run_day - timedelta(HOURLY_DAYS)))
-        .groupBy(hour_start("event_time").alias("period"))
-        .agg(F.count_distinct("user_id").alias("uv"))
-        .selectExpr("*", "'hour' AS period_kind", "'all brands' AS level")
+    visits = events.where("src = 'platform' OR (src = 'goods' AND brand_id IS NOT NULL)")
+    return (
+        with_known_brand(visits.withColumn("brand_id", F.when(is_goods, F.col("brand_id"))), brands)
+        .withColumn("track", F.explode(tracks))
+        .withColumn("time", time)
     )
-    return union_all(days, hours)
 
 
 def _calendar_periods(time: str) -> dict[str, Column]:

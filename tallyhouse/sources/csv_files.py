@@ -65,6 +65,7 @@ class CsvExport:
     """A folder of CSV files, and a note of their schema that is written last."""
 
     folder: Location
+    byte_order_mark: bool = False
 
     def is_finished(self) -> bool:
         """Whether the last write reached its end."""
@@ -73,14 +74,14 @@ class CsvExport:
     def write(self, rows: DataFrame) -> None:
         """Export ``rows`` in place of what the folder held."""
         self._begin()
-        csv_writer(rows).mode("overwrite").save(self.folder.path)
+        self._writer(rows).mode("overwrite").save(self.folder.path)
         self._finish(rows)
 
     def write_days(self, rows: DataFrame) -> None:
         """Export ``rows`` into one subfolder per ``dt``, overwriting those days and no others."""
         self._begin()
         (
-            csv_writer(rows.withColumn("export_day", rows["dt"]))
+            self._writer(rows.withColumn("export_day", rows["dt"]))
             .partitionBy("export_day")
             .option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
@@ -100,6 +101,12 @@ class CsvExport:
     def _note(self) -> Location:
         return self.folder / "_export.json"
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.byte_order_mark:
+            # Each file begins with the header, and so with whatever begins the first name.
+            rows = rows.toDF(f"\N{BYTE ORDER MARK}{rows.columns[0]}", *rows.columns[1:])
+        return csv_writer(rows)
+
     def _begin(self) -> None:
         if self._note.exists():
             self._note.write_note()

@@ -1,17 +1,22 @@
 """Relational databases as a source of query results and as the home of reporting tables."""
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, IntegralType
 
 from tallyhouse.sources.tables import Table
 
 SETTINGS_PREFIX = "spark.tallyhouse.jdbc."
 DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+# Each connection makes the database run the query again, so fewer rows are not worth another.
+MIN_ROWS_PER_CONNECTION = 100_000
 
 # The table that records which appends each target has taken, and the entry that marks a target
 # as created but not yet filled.
@@ -36,6 +41,20 @@ class Transaction:
                 prepared.setString(position, value)
             return prepared.execute() and prepared.getResultSet().next()
 
+    def swap_in(self, new: str, name: str) -> None:
+        """Let the table ``new`` take the place of ``name``, which is dropped only afterwards."""
+        retired = f"{new}_old"
+        renames = ((name, retired), (new, name))
+        product = self.connection.getMetaData().getDatabaseProductName()
+        if product in ("MySQL", "MariaDB"):
+            # These commit after each rename, unless both are one statement.
+            self.execute("RENAME TABLE " + ", ".join(f"{old} TO {to}" for old, to in renames))
+        else:
+            form = "RENAME TABLE {} TO {}" if "Derby" in product else "ALTER TABLE {} RENAME TO {}"
+            for old, to in renames:
+                self.execute(form.format(old, to.rpartition(".")[2]))
+        self.execute(f"DROP TABLE {retired}")
+
     def has_table(self, name: str) -> bool:
         """Whether the table ``[schema.]name`` exists, however the database folds names."""
         catalog = self.connection.getMetaData()
@@ -83,24 +102,38 @@ class Database:
         """The reporting table of this name."""
         return JdbcTable(self, name)
 
-    def read_query(self, query: str, split_by: str) -> DataFrame:
+    def read_query(self, query: str, split_by: str | None = None) -> DataFrame:
         """The result of a query that the database runs, fetched over several connections at once.
 
         ``split_by`` names an integer or date column of the result, best a dense id. Each
-        connection fetches one range of it; rows where it is null come with the first.
+        connection fetches one range of it; rows where it is null come with the first. By default
+        it is the column with the widest range, and a result that is small or has no such column
+        streams over one connection.
         """
-        source, column = f"({query}) source_rows", self.quote(split_by)
-        ends = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {source}) source_ends"
-        low, high = self.read_table(ends).first()
-        if low is None:
-            return self.read_table(source)
-        return self.read_table(
-            source, partitionColumn=split_by, lowerBound=str(low), upperBound=str(high)
+        source = f"(\n{query}\n) source_rows"
+        whole = self.read_table(source)
+        usable = (f.name for f in whole.schema if isinstance(f.dataType, IntegralType | DateType))
+        columns = [split_by] if split_by else list(usable)
+        if not columns:
+            return whole
+        ends = ", ".join(
+            f"MIN({column}) AS low_{place}, MAX({column}) AS high_{place}"
+            for place, column in enumerate(map(self.quote, columns))
         )
+        count, *found = self.read_table(f"(SELECT COUNT(*) AS n, {ends} FROM {source}) e").first()
+        ranges = [each for each in zip(columns, found[::2], found[1::2]) if each[1] is not None]
+        if not ranges:
+            return whole
+        column, low, high = max(ranges, key=lambda each: _span(*each[1:]))
+        split = {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high)}
+        if not split_by:
+            allowed = int(self._options(source)["numPartitions"])
+            split["numPartitions"] = str(min(allowed, math.ceil(count / MIN_ROWS_PER_CONNECTION)))
+        return self.read_table(source, **split)
 
     def read_table(self, name: str, **options: str) -> DataFrame:
         """A table's rows. Spark hands filters and the choice of columns to the database."""
-        return self.spark.read.format("jdbc").options(**self._options(name), **options).load()
+        return self.spark.read.format("jdbc").options(**self._options(name) | options).load()
 
     def count(self, name: str) -> int:
         """The number of rows in a table, counted by the database."""
@@ -152,7 +185,16 @@ class JdbcTable(Table):
             return sql.has_table(self.name) and not self._is_logged(sql, UNFILLED)
 
     def read(self) -> DataFrame:
-        return self.database.read_table(self.name)
+        return self.database.read_query(f"SELECT * FROM {self.name}")
+
+    def greatest(self, column: str) -> DataFrame:
+        # Some databases store text in a type that cannot be compared.
+        quoted = self.database.quote(column)
+        query = f"SELECT MAX(CAST({quoted} AS CHAR(10))) AS {quoted} FROM {self.name}"
+        return self.database.read_table(f"({query}) greatest_value")
+
+    def _without_rows(self) -> DataFrame:
+        return self.database.read_table(self.name).limit(0)
 
     def _column_signature(self, rows: DataFrame) -> set[str]:
         # Types do not come back from a database as they went in; it checks them itself.
@@ -160,12 +202,17 @@ class JdbcTable(Table):
 
     def _replace(self, rows: DataFrame) -> None:
         with self._staged(rows) as staging:
-            if not self.exists() or self.read().dtypes != self.database.read_table(staging).dtypes:
+            if not self.exists():
                 self._create(rows)
+            same_columns = self._without_rows().dtypes == self.database.read_table(staging).dtypes
             with self.database.transaction() as sql:
-                sql.execute(f"DELETE FROM {self.name}")
                 sql.execute(f"DELETE FROM {LOAD_LOG} WHERE target = ?", self.name)
-                self._fill(sql, staging, rows.columns)
+                if same_columns:
+                    # Filling the table itself keeps its indexes and grants.
+                    sql.execute(f"DELETE FROM {self.name}")
+                    self._fill(sql, staging, rows.columns)
+                else:
+                    sql.swap_in(staging, self.name)
 
     def _append(self, rows: DataFrame, load_id: str) -> None:
         with self.database.transaction() as sql:
@@ -213,3 +260,7 @@ class JdbcTable(Table):
         return sql.has_table(LOAD_LOG) and sql.execute(
             f"SELECT 1 FROM {LOAD_LOG} WHERE target = ? AND load_id = ?", self.name, load_id
         )
+
+
+def _span(low: int | date, high: int | date) -> int:
+    return (high - low).days if isinstance(low, date) else high - low

@@ -14,6 +14,7 @@ from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import store, temporary_folder
 
 PLAIN_VALUE = re.compile(r"[\w.-]+")
+WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 # Opening a file takes time however few rows it gets, so even a small write is shared out.
 USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -51,6 +52,10 @@ class PartitionedTable:
         names = (name for name in self.folder.names() if name.startswith(prefix))
         return [name.removeprefix(prefix) for name in names]
 
+    def count_writes(self, value: str) -> int:
+        """How many writes have files in a partition. Each write puts its own id in their names."""
+        return len(set(WRITE_ID.findall(" ".join(self._partition(value).names()))))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or only those of ``partitions``; other folders are then not even listed."""
         spark, schema = self.folder.spark, self._schema()

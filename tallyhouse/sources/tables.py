@@ -40,6 +40,10 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The table's rows."""
 
+    def greatest(self, column: str) -> DataFrame:
+        """One row with the greatest day or month in a column, worked out where the rows are."""
+        return self.read().agg(F.max(column).alias(column))
+
     def write(
         self, rows: DataFrame, mode: WriteMode | str = WriteMode.REPLACE, load_id: str | None = None
     ) -> None:
@@ -61,13 +65,16 @@ class Table(ABC):
             self._replace(rows)
             return
         if self.exists():
-            stored = self.read()
+            stored = self._without_rows()
             differing = self._column_signature(rows) ^ self._column_signature(stored)
             if differing:
                 raise WriteRefused(f"{self.name} and the new rows differ in {sorted(differing)}")
             rows = rows.select(*(f"`{column}`" for column in stored.columns))
         self._append(rows, f"add-{load_id or uuid.uuid4().hex}")
 
+    def _without_rows(self) -> DataFrame:
+        return self.read().limit(0)
+
     def _column_signature(self, rows: DataFrame) -> set[str]:
         return {f"{column} {kind}" for column, kind in rows.dtypes}
 

@@ -1,15 +1,20 @@
 """The warehouse that all jobs read."""
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
+DAY_PARTITION = re.compile(r"\bdt=([\d-]+)")
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,21 @@ class Warehouse:
             return self.spark.table(f"{self._database}.{name}").to(schema)
         return self.spark.read.schema(schema).parquet(self._location(name).path).to(schema)
 
+    def newest_days(self, name: str, sources: Iterable[str | None] = (None,)) -> DataFrame:
+        """Enough of a table to hold the greatest ``dt`` of each ``src``; ``None`` means any.
+
+        A table that is stored by ``dt`` is searched from its newest partition back, so older ones
+        are never opened. Any other table is returned whole.
+        """
+        rows, days = self.read(name), sorted(self._partition_days(name), reverse=True)
+        if not days:
+            return rows
+        newest = []
+        for src in sources:
+            own = rows.where(F.col("src") == src) if src else rows
+            newest += islice((day for day in days if not own.where(own.dt == day).isEmpty()), 1)
+        return rows.where(rows.dt.isin(newest))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of a table as a stream, file by file as they arrive."""
         reader, schema = self.spark.readStream, _declared(name)
@@ -56,6 +76,16 @@ class Warehouse:
             return self.source.removeprefix(CATALOG_PREFIX)
         return None
 
+    def _partition_days(self, name: str) -> set[str]:
+        table = f"{self._database}.{name}"
+        if not self._database:
+            partitions = self._location(name).names()
+        elif any(column.isPartition for column in self.spark.catalog.listColumns(table)):
+            partitions = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
+        else:
+            partitions = []
+        return {day for partition in partitions for day in DAY_PARTITION.findall(partition)}
+
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.source) / f"{name}.parquet"
 
