@@ -10,28 +10,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.run import Run
-from tallyhouse.session import fallback_settings
-
-# State is kept on disk rather than on the heap, and only its changes are checkpointed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def catch_up(run: Run, name: str, stream: DataFrame, sink: Callable[[DataFrame], None]) -> None:
-    """Hand ``sink`` each batch of new or updated rows of ``stream``, until none is left."""
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _batch_id: sink(batch))
+    """Hand ``sink`` each batch of new rows of ``stream``, until none is left."""
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _batch_id: sink(batch))
         .option("checkpointLocation", (run.folder / "streams" / name).path)
         .trigger(availableNow=True)
+        .start()
     )
-    with fallback_settings(run.spark, STATE_SETTINGS):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:

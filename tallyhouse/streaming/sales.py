@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.codes import BRANDS_OUTSIDE_TOTALS
 from tallyhouse.functions.measures import MONEY, money_total, total
 from tallyhouse.functions.periods import year_start
 from tallyhouse.operators.lines import is_sale, without_brands
@@ -32,7 +31,7 @@ def line_versions(order_goods: DataFrame) -> DataFrame:
 def daily_brand_sales(lines: DataFrame) -> DataFrame:
     """Each brand's sales, orders and buyers by day, and its sales in the month up to that day."""
     return (
-        without_brands(lines.where("is_sale"), BRANDS_OUTSIDE_TOTALS)
+        lines.where("is_sale")
         .groupBy("brand_id", "stat_date", "month")
         .agg(
             money_total("gmv").alias("gmv"),
@@ -53,12 +52,14 @@ def stream_daily_brand_sales(
     """
     run = Run(spark, source, **options)
     lines = line_versions(run.warehouse.stream("order_goods", files_per_batch))
+    left_out = run.policy.brands_outside_totals
     sales = VersionedSummary(
-        versions=run.partitioned_table("current_order_lines", "month"),
+        index=run.partitioned_table("order_line_ids", "id_range"),
+        versions=run.partitioned_table("order_line_versions", "month"),
         summary=run.partitioned_table("daily_brand_sales", "month"),
         key="order_goods_id",
-        summarise=daily_brand_sales,
+        summarise=lambda versions: daily_brand_sales(without_brands(versions, left_out)),
     )
-    sales.create(like=lines)
-    catch_up(run, "daily_brand_sales", lines, sales.absorb)
+    sales.open(like=lines)
+    catch_up(run, "order_line_versions", lines, sales.absorb)
     return sales.summary.read().where(F.col("month") >= year_start(run.yesterday)).drop("month")

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import DOWNGRADE, REGISTRATION, region_label
 from tallyhouse.functions.periods import EPOCH, REPORTS_FROM
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.snapshots import join_as_of
 from tallyhouse.plans.run import Run
 from tallyhouse.reports.sellers.membership import MEMBER_ATTRIBUTES, approvals
 from tallyhouse.streaming.runner import catch_up
-from tallyhouse.streaming.upserts import VersionedSummary, upsert
-
-# The table of members is stored in this many buckets. Changing it means rebuilding that table.
-MEMBER_BUCKETS = 16
+from tallyhouse.streaming.upserts import FoldedTable, VersionedSummary, id_range
 
 
 def member_sightings(seller_topic: DataFrame) -> DataFrame:
@@ -23,21 +21,21 @@ def member_sightings(seller_topic: DataFrame) -> DataFrame:
         F.col("dt").alias("first_dt"),
         F.col("dt").alias("last_dt"),
         F.col("member_level").alias("top_level"),
-        F.pmod(F.hash("id_code"), MEMBER_BUCKETS).alias("bucket"),
+        id_range("id_code"),
     )
 
 
 def current_members(sightings: DataFrame) -> DataFrame:
     """Fold rows of the same member into one: the newest attributes, and the span and top level."""
     return (
-        sightings.groupBy("id_code", "bucket")
+        sightings.groupBy("id_code", "id_range")
         .agg(
             F.max_by(F.struct(*MEMBER_ATTRIBUTES), "last_dt").alias("newest"),
             F.min("first_dt").alias("first_dt"),
             F.max("last_dt").alias("last_dt"),
             F.max("top_level").alias("top_level"),
         )
-        .select("id_code", "newest.*", "first_dt", "last_dt", "top_level", "bucket")
+        .select("id_code", "newest.*", "first_dt", "last_dt", "top_level", "id_range")
     )
 
 
@@ -56,7 +54,10 @@ def application_versions(applications: DataFrame) -> DataFrame:
 
 
 def daily_level_changes(applications: DataFrame, seller_topic: DataFrame) -> DataFrame:
-    """Approved registrations, upgrades and downgrades by day and the member's last known region."""
+    """Approved registrations, upgrades and downgrades by day and the member's last known region.
+
+    Only the applicants' own snapshot rows, up to the last audit day, are shuffled.
+    """
     kinds = {
         "registrations": f"change_type = {REGISTRATION}",
         "upgrades": f"(change_type IN ({REGISTRATION}, {DOWNGRADE})) IS NOT TRUE",
@@ -68,7 +69,12 @@ def daily_level_changes(applications: DataFrame, seller_topic: DataFrame) -> Dat
         .groupBy("id_code", "audit_day", "month")
         .agg(*(F.count_if(F.expr(test)).alias(kind) for kind, test in kinds.items()))
     )
-    regions = seller_topic.select("id_code", "dt", region_label().alias("user_region"))
+    last_day = member_days.agg(F.max("audit_day")).first()[0] or EPOCH
+    regions = (
+        seller_topic.where(F.col("dt") <= last_day.isoformat())
+        .join(broadcast_if_small(member_days.select("id_code").distinct()), "id_code", "left_semi")
+        .select("id_code", "dt", region_label().alias("user_region"))
+    )
     return (
         join_as_of(member_days, regions, "id_code", "audit_day")
         .groupBy("audit_day", "user_region", "month")
@@ -82,10 +88,14 @@ def stream_seller_current(
     """Bring the table of members up to date with the snapshots that have arrived."""
     run = Run(spark, source, **options)
     sightings = member_sightings(run.warehouse.stream("seller_topic", files_per_batch))
-    table = run.partitioned_table("current_sellers", "bucket")
-    table.create(like=sightings)
-    catch_up(run, "current_sellers", sightings, lambda batch: upsert(table, batch, current_members))
-    return table.read().drop("bucket")
+    members = FoldedTable(run.partitioned_table("current_members", "id_range"), current_members)
+    members.open(like=sightings)
+
+    def sink(batch: DataFrame) -> None:
+        members.add(current_members(batch), members.partitions_of(batch))
+
+    catch_up(run, "current_members", sightings, sink)
+    return members.read().drop("id_range")
 
 
 def stream_level_changes(
@@ -95,11 +105,12 @@ def stream_level_changes(
     run = Run(spark, source, **options)
     applications = application_versions(run.warehouse.stream("level_applications", files_per_batch))
     changes = VersionedSummary(
-        versions=run.partitioned_table("current_applications", "month"),
+        index=run.partitioned_table("application_ids", "id_range"),
+        versions=run.partitioned_table("application_versions", "month"),
         summary=run.partitioned_table("daily_level_changes", "month"),
         key="apply_id",
         summarise=lambda versions: daily_level_changes(versions, run.read("seller_topic")),
     )
-    changes.create(like=applications)
-    catch_up(run, "daily_level_changes", applications, changes.absorb)
+    changes.open(like=applications)
+    catch_up(run, "application_versions", applications, changes.absorb)
     return changes.summary.read().drop("month")

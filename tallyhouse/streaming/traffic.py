@@ -1,110 +1,139 @@
 """Streams of tracking events. Events can be months late, so no watermark ever drops one."""
 
-from collections.abc import Iterator
-from datetime import date
+import logging
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import ALL
 from tallyhouse.functions.periods import REPORTS_FROM, from_day, hour_start, month_label, month_of
+from tallyhouse.operators.events import check_clocks, first_arrivals
 from tallyhouse.operators.lines import from_source, having, with_known_brand
-from tallyhouse.operators.rollups import one_row_each, side_by_side, union_all, with_total
+from tallyhouse.operators.rollups import side_by_side, union_all, with_total
 from tallyhouse.plans.run import Run
 from tallyhouse.sources.partitioned import PartitionedTable, partition_values
 from tallyhouse.sources.scratch import store, temporary_folder
 from tallyhouse.streaming.runner import catch_up
-from tallyhouse.streaming.upserts import upsert
+from tallyhouse.streaming.upserts import FoldedTable, id_range
 
-# A device that reports an earlier time has a wrong clock.
-EARLIEST_EVENT = date(2019, 1, 1)
+log = logging.getLogger(__name__)
 
 
-def hourly_visitors(events: DataFrame, brands: DataFrame) -> DataFrame:
-    """Distinct visitors and events by hour and brand (0 for all), of a stream or a table.
-
-    In a stream, Spark's state remembers which ids each hour and brand has seen, so a batch costs
-    what it holds, however old its events are. That state grows with the history.
-    """
+def goods_page_visits(events: DataFrame, brands: DataFrame) -> DataFrame:
+    """The hour, brand, visitor and id of each event on a goods page, once."""
     visits = having(from_source(events, "goods"), "brand_id")
     visits = with_known_brand(visits.where(from_day("event_time", REPORTS_FROM)), brands)
-    ids = one_row_each(
-        {"user_id": F.col("user_id"), "event_id": None},
-        {"user_id": None, "event_id": F.col("event_id")},
-    )
+    times = hour_start("event_time").alias("hour_start"), F.to_date("event_time").alias("event_day")
+    return visits.select("brand_id", "user_id", "event_id", *times).distinct()
+
+
+def hourly_visitors(visits: DataFrame) -> DataFrame:
+    """The distinct visitors and events of each hour and brand (0 for all), with their month."""
     return (
         with_total(visits, "brand_id", ALL)
-        .select(hour_start("event_time").alias("hour_start"), "brand_id", ids)
-        .transform(_without_nearby_repeats)
-        .dropDuplicates()
         .groupBy("hour_start", "brand_id")
-        .agg(F.count("user_id").alias("uv"), F.count("event_id").alias("event_cnt"))
-    )
-
-
-def check_clocks(events: DataFrame) -> DataFrame:
-    """Add the ``event_day`` of an event with a credible clock, and the ``reason`` of any other."""
-    day = F.to_date("event_time")
-    reason = (
-        F.when(day.isNull(), "no_clock")
-        .when(day < EARLIEST_EVENT, "clock_too_early")
-        .when(day > F.to_date("dt"), "clock_after_arrival")
+        .agg(
+            F.count_distinct("user_id").alias("uv"),
+            F.count_distinct("event_id").alias("event_cnt"),
+        )
+        .withColumn("month", month_label(month_of("hour_start")))
     )
-    return events.withColumns({"event_day": F.when(reason.isNull(), day), "reason": reason})
 
 
-def land_events(batch: DataFrame, target: PartitionedTable, quarantine: PartitionedTable) -> None:
-    """Store each event of a batch once, as it first arrived, in the target or the quarantine.
+def count_visits(visits: DataFrame, seen: FoldedTable, counts: FoldedTable) -> None:
+    """Count again the hours in which a batch has ``visits``, and remember the new ones.
 
-    New events are appended, and those that are stored already are dropped, which also makes a
-    repeated batch harmless. A partition is only rewritten in the rare case that an earlier
-    arrival of one of its events turns up.
+    Only the days of those hours are read. The visits are remembered last, so a batch that is
+    offered again writes the same counts again.
     """
-    tables = (target, quarantine)
-    for table in tables:
-        table.recover()
-    first_arrival = F.min_by(F.struct(*batch.columns), "dt").alias("event")
-    arrivals = check_clocks(batch.groupBy("event_id").agg(first_arrival).select("event.*"))
-
-    # Where ids rise with time, the batch's range lets Parquet skip most of the stored files.
-    in_range = F.col("event_id").between(*batch.agg(F.min("event_id"), F.max("event_id")).first())
-    stored = union_all(*(table.read().where(in_range) for table in tables)).select(
-        "event_id", F.struct("dt", target.column, quarantine.column).alias("stored")
-    )
-    unseen = arrivals.join(stored, "event_id", "left").where("stored IS NULL OR dt < stored.dt")
-
-    with temporary_folder(batch.sparkSession, "events") as folder:
-        unseen = store(unseen, folder)
-        overtaken = unseen.where("stored IS NOT NULL").select("event_id", "stored.*")
-        for table in tables:
-            places = partition_values(overtaken, table.column)
-            remaining = table.read(places).join(overtaken, "event_id", "left_anti")
-            table.rewrite_partitions(remaining, places)
-        target.append(having(unseen, "event_day").drop("stored", "reason"))
-        quarantine.append(having(unseen, "reason").drop("stored", "event_day"))
+    with temporary_folder(visits.sparkSession, "visits") as folder:
+        visits = store(visits, folder)
+        days = seen.partitions_of(visits)
+        # There are at most 24 hours for each of the days.
+        hours = F.broadcast(visits.select("hour_start").distinct())
+        earlier = seen.table.read(days).join(hours, "hour_start", "left_semi")
+        months = {day[: len("yyyy-MM")] for day in days}
+        counts.add(hourly_visitors(union_all(visits, earlier)), months)
+        seen.add(visits.subtract(earlier.select(visits.columns)), days)
+
+
+@dataclass(frozen=True)
+class EventStore:
+    """Events by day, a quarantine by reason, and a narrow ``index`` of both by id range."""
+
+    target: PartitionedTable
+    quarantine: PartitionedTable
+    index: FoldedTable
+
+    def open(self, like: DataFrame) -> None:
+        """Make the tables ready for events like these. A missing index is built anew."""
+        self.target.create(check_clocks(like).drop("reason"))
+        self.quarantine.create(check_clocks(like).drop("event_day"))
+        if not self.index.table.exists() and self.target.partitions():
+            landed = union_all(self.target.read(), self.quarantine.read())
+            self.index.table.overwrite(_index_entries(landed))
+        self.index.open(_index_entries(check_clocks(like)))
+
+    def land(self, batch: DataFrame) -> None:
+        """Store each event of a batch once, as it first arrived, in the target or the quarantine.
+
+        New events are appended, and those that the index knows are dropped. A partition is only
+        rewritten in the rare case that an earlier arrival of one of its events turns up.
+        """
+        ranges = self.index.partitions_of(batch.select(id_range("event_id")))
+        known = self.index.read(ranges).select("event_id", F.struct("*").alias("known"))
+        arrivals = check_clocks(first_arrivals(batch)).join(known, "event_id", "left")
+        # The index is written last. If a stop came before that, the events may be there already.
+        under_way = self.index.table.folder / "_under_way.json"
+        is_repeat = bool(under_way.read_note())
+
+        with temporary_folder(batch.sparkSession, "events") as folder:
+            unseen = store(arrivals.where("known IS NULL OR dt < known.dt"), folder)
+            overtaken = having(unseen, "known").select("known.*")
+            under_way.write_note(ranges=ranges)
+            for table, other in ((self.target, self.quarantine), (self.quarantine, self.target)):
+                table.recover()
+                places = partition_values(overtaken, table.column)
+                table.rewrite_partitions(_without(table.read(places), overtaken), places)
+                new = having(unseen, table.column).drop("known", other.column)
+                if is_repeat:
+                    new = _without(new, table.read(partition_values(new, table.column)))
+                table.append(new)
+            self.index.add(_index_entries(unseen), ranges)
+            under_way.write_note()
 
 
 def stream_hourly_uv(
     spark: SparkSession, source: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
-    """Bring each brand's hourly visitor counts up to date with the events that have arrived."""
+    """Bring each brand's hourly visitor counts up to date with the events that have arrived.
+
+    Until yesterday's brands are there, events are left waiting rather than filed under no brand.
+    """
     run = Run(spark, source, **options)
     events = run.warehouse.stream("track_events", files_per_batch)
-    counts = hourly_visitors(events, run.snapshot("brand_dim"))
-    counts = counts.withColumn("month", month_label(month_of("hour_start")))
-    table = run.partitioned_table("hourly_uv", "month")
-    table.create(like=counts)
+    brands = run.snapshot("brand_dim")
+    seen = FoldedTable(
+        run.partitioned_table("hourly_visits", "event_day"), lambda rows: rows.distinct()
+    )
+    # Counts only ever grow, so of two rows of an hour and brand the greater is the newer.
+    counts = FoldedTable(
+        run.partitioned_table("hourly_uv", "month"),
+        lambda rows: side_by_side(["hour_start", "brand_id", "month"], rows).select(rows.columns),
+    )
+    no_visits = goods_page_visits(run.read("track_events").limit(0), brands.limit(0))
+    seen.open(like=no_visits)
+    counts.open(like=hourly_visitors(no_visits))
 
-    def sink(updates: DataFrame) -> None:
-        # The updates are stored so that the state is run through once. Counts only ever grow, so
-        # of two rows of an hour and brand the greater is the newer.
-        with temporary_folder(spark, "updates") as folder:
-            keys = ["hour_start", "brand_id", "month"]
-            upsert(table, store(updates, folder), lambda rows: side_by_side(keys, rows))
+    def sink(batch: DataFrame) -> None:
+        count_visits(goods_page_visits(batch, brands), seen, counts)
 
-    catch_up(run, "hourly_uv", counts, sink)
-    return table.read().drop("month")
+    if brands.isEmpty():
+        log.warning("hourly_uv: waiting for brand_dim of %s", run.yesterday)
+    else:
+        catch_up(run, "hourly_visits", events, sink)
+    return counts.read().drop("month")
 
 
 def stream_event_ingest(
@@ -116,14 +145,16 @@ def stream_event_ingest(
     """
     run = Run(spark, source, **options)
     events = run.warehouse.stream("track_events", files_per_batch)
-    target = run.partitioned_table("events", "event_day")
-    quarantine = run.partitioned_table("events_quarantine", "reason")
-    target.create(like=check_clocks(events).drop("reason"))
-    quarantine.create(like=check_clocks(events).drop("event_day"))
+    landed = EventStore(
+        run.partitioned_table("events", "event_day"),
+        run.partitioned_table("events_quarantine", "reason"),
+        FoldedTable(run.partitioned_table("event_ids", "id_range"), first_arrivals),
+    )
+    landed.open(like=events)
 
-    catch_up(run, "events", events, lambda batch: land_events(batch, target, quarantine))
+    catch_up(run, "events", events, landed.land)
     return (
-        union_all(target.read(), quarantine.read())
+        union_all(landed.target.read(), landed.quarantine.read())
         .groupBy("src", "event_day")
         .agg(
             F.count("*").alias("event_cnt"),
@@ -133,16 +164,9 @@ def stream_event_ingest(
     )
 
 
-def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
-    """Drop repeated rows within each Arrow batch.
-
-    A stream's ``dropDuplicates`` does not combine before it shuffles, so without this one task
-    would receive every visit that the walk-in account makes in an hour.
-    """
+def _index_entries(events: DataFrame) -> DataFrame:
+    return events.select("event_id", "dt", "event_day", "reason", id_range("event_id"))
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+def _without(events: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return events.join(arrivals, ["event_id", "dt"], "left_anti").select(events.columns)

@@ -1,71 +1,119 @@
-"""Sinks that fold batches into keyed tables.
+"""Sinks that fold batches into keyed tables, at a cost that follows the batch.
 
-The table is the state: a batch is combined with the stored rows of the partitions that it touches.
-The combining rules ignore order and repetition, so the outcome does not depend on how rows are
-split into batches, in what order they arrive or whether a batch is offered twice.
+Tables are the state. Their combining rules ignore order and repetition, so the outcome does not
+depend on how rows are split into batches, in what order they arrive or whether a batch is offered
+twice. A batch reads only the partitions that it touches, and writes only its own rows.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.changes import row_hash
 from tallyhouse.operators.rollups import union_all
 from tallyhouse.sources.partitioned import PartitionedTable, partition_values
+from tallyhouse.sources.scratch import store, temporary_folder
 
+# Ids are stored in ranges of this many, which wrap around so that scattered ids cannot make
+# countless folders. Changing either number means rebuilding the tables that are stored by them.
+IDS_PER_RANGE = 2**22
+MAX_RANGES = 4096
+# A partition is folded in place when this many batches have added to it.
+MAX_DELTAS = 16
 
-def upsert(
-    table: PartitionedTable,
-    batch: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    partitions: Collection[str] | None = None,
-) -> None:
-    """Rewrite the batch's partitions, or the given ones, as ``combine`` of stored and new rows."""
-    table.recover()
-    if partitions is None:
-        partitions = partition_values(batch, table.column)
-    table.rewrite_partitions(combine(union_all(table.read(partitions), batch)), partitions)
+
+def id_range(column: str) -> Column:
+    """The partition of an id. Where ids rise with time, new ones fall into few partitions."""
+    return F.expr(f"pmod(`{column}` DIV {IDS_PER_RANGE}, {MAX_RANGES})").alias("id_range")
 
 
 @dataclass(frozen=True)
+class FoldedTable:
+    """A table that takes upserts as appended rows, which ``fold`` combines when it is read."""
+
+    table: PartitionedTable
+    fold: Callable[[DataFrame], DataFrame]
+
+    def open(self, like: DataFrame) -> None:
+        """Create the table unless it exists, and complete a compaction that was interrupted."""
+        self.table.create(like)
+        self.table.recover()
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some."""
+        return self.fold(self.table.read(partitions))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong to."""
+        return partition_values(rows, self.table.column)
+
+    def add(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Append ``rows``, which lie in ``partitions``, and compact those with many deltas."""
+        grown = sorted(set(partitions).intersection(self.table.partitions()))
+        self.table.append(rows)
+        ragged = [each for each in grown if self.table.count_writes(each) >= MAX_DELTAS]
+        if ragged:
+            self.table.rewrite_partitions(self.read(ragged), ragged)
+
+
 class VersionedSummary:
     """A summary of records of which only the newest version, that with the greatest ``dt``, counts.
 
-    Both tables are stored by the same column, such as the month, and ``summarise`` must need no
-    rows from other partitions. A new version is taken back from wherever the old one counted.
+    Snapshots resend most records unchanged. A narrow ``index`` by id range holds each record's
+    newest ``dt``, its place and a hash of its values, so only real changes reach the ``versions``,
+    and only their partitions of the ``summary`` are computed again. Those two are stored by the
+    same column, such as the month, and ``summarise`` must need no rows from other partitions.
     """
 
-    versions: PartitionedTable
-    summary: PartitionedTable
-    key: str
-    summarise: Callable[[DataFrame], DataFrame]
+    def __init__(
+        self,
+        index: PartitionedTable,
+        versions: PartitionedTable,
+        summary: PartitionedTable,
+        key: str,
+        summarise: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self.summary, self._key, self._summarise = summary, key, summarise
+        self._index = FoldedTable(index, lambda rows: _newest(rows, key))
+        self._versions = FoldedTable(versions, lambda rows: _newest(rows, key, summary.column))
 
-    def create(self, like: DataFrame) -> None:
-        """Create both tables, for records with the columns of ``like``, unless they exist."""
-        self.versions.create(like)
-        self.summary.create(self.summarise(self.versions.read(partitions=[])))
+    def open(self, like: DataFrame) -> None:
+        """Make the tables ready for records with the columns of ``like``."""
+        self._index.open(self._entries(like))
+        self._versions.open(like.withColumn("has_moved", F.lit(False)))
+        if not self.summary.exists():
+            self.summary.create(self._summarise(self._versions.read(partitions=[])))
 
     def absorb(self, batch: DataFrame) -> None:
-        """Take in a batch of versions, and refresh the summary where they matter."""
-        self.versions.recover()
-        # Once a record has moved, a repeated batch cannot tell where from, so that is noted first.
-        outdated = self.summary.folder / "_outdated.json"
-        left_over = outdated.read_note().get("partitions", [])
-        touched = sorted({*self._partitions_of(batch), *left_over})
-        outdated.write_note(partitions=touched)
-
-        upsert(self.versions, batch, self._newest, touched)
-        self.summary.replace_partitions(self.summarise(self.versions.read(touched)), touched)
-        outdated.write_note()
-
-    def _partitions_of(self, batch: DataFrame) -> list[str]:
-        """Where the batch's records belong, and where their stored versions lie."""
-        if self.versions.partitions():
-            records = batch.select(self.key).distinct()
-            batch = union_all(batch, self.versions.read().join(records, self.key, "left_semi"))
-        return partition_values(batch, self.versions.column)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*versions.columns), "dt").alias("newest")
-        return versions.groupBy(self.key).agg(newest).select("newest.*")
+        """Take in a batch of versions, and refresh the summary where they change it.
+
+        The index is written last, so a batch that is offered again finds the same changes.
+        """
+        place = self.summary.column
+        ranges = self._index.partitions_of(batch.select(id_range(self._key)))
+        known = self._index.read(ranges).select(self._key, F.struct("*").alias("known"))
+        newer = _newest(batch, self._key).join(known, self._key, "left")
+        with temporary_folder(batch.sparkSession, "versions") as folder:
+            newer = store(newer.where("known IS NULL OR dt > known.dt"), folder)
+            changed = newer.where(~row_hash(batch.drop("dt").columns).eqNullSafe(newer.known.hash))
+            # A record that moves leaves a mark in its old place, which takes it back from there.
+            marks = changed.where(F.col(place) != F.col("known")[place]).select(
+                self._key, "dt", f"known.{place}", F.lit(True).alias("has_moved")
+            )
+            changes = union_all(changed.drop("known").withColumn("has_moved", F.lit(False)), marks)
+            if places := self._versions.partitions_of(changes):
+                self._versions.add(changes, places)
+                current = self._versions.read(places).where("NOT has_moved")
+                self.summary.replace_partitions(self._summarise(current), places)
+            self._index.add(self._entries(newer.select(batch.columns)), ranges)
+
+    def _entries(self, records: DataFrame) -> DataFrame:
+        values = row_hash(records.drop("dt").columns).alias("hash")
+        return records.select(self._key, "dt", self.summary.column, values, id_range(self._key))
+
+
+def _newest(versions: DataFrame, *keys: str) -> DataFrame:
+    newest = F.max_by(F.struct(*versions.columns), "dt").alias("newest")
+    return versions.groupBy(*keys).agg(newest).select("newest.*")

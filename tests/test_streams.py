@@ -9,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.sources.partitioned import PartitionedTable
+from tallyhouse.streaming import upserts
+from tallyhouse.streaming.runner import catch_up
 from tallyhouse.streaming.sales import stream_daily_brand_sales
 from tallyhouse.streaming.sellers import stream_level_changes, stream_seller_current
 from tallyhouse.streaming.traffic import stream_event_ingest, stream_hourly_uv
@@ -26,14 +28,22 @@ from tests.support import (
 
 # Each stream's source table, and the write after which a test interrupts it.
 STREAMS = {
-    stream_daily_brand_sales: ("order_goods", "rewrite_partitions"),
+    stream_daily_brand_sales: ("order_goods", "append"),
     stream_level_changes: ("level_applications", "replace_partitions"),
-    stream_seller_current: ("seller_topic", "replace_partitions"),
-    stream_hourly_uv: ("track_events", "rewrite_partitions"),
+    stream_seller_current: ("seller_topic", "append"),
+    stream_hourly_uv: ("track_events", "append"),
     stream_event_ingest: ("track_events", "append"),
 }
 
 
+def record(month: int, **values: object) -> dict:
+    """A row that suits every stream, with ids and times that follow its month of 2021."""
+    time = datetime(2021, month, 5)
+    ids = dict.fromkeys(("order_goods_id", "apply_id", "id_code", "event_id"), 100 * month)
+    other = {"audit_at": time, "audit_status": 1, "event_time": time, "src": "goods"}
+    return sale(at=time.isoformat(), dt="2021-12-30", **ids, **other) | values
+
+
 class Feed:
     """A warehouse in which one table is a folder that files are delivered to."""
 
@@ -76,7 +86,7 @@ def test_a_line_that_moves_to_another_month_is_taken_back_despite_a_crash(
 ):
     feed = Feed(spark, tmp_path, stream_daily_brand_sales)
     feed.deliver([sale(dt="2021-03-31", at="2021-01-10")])
-    fail_once(monkeypatch, PartitionedTable, "rewrite_partitions", OSError(), after=True)
+    fail_once(monkeypatch, PartitionedTable, "append", OSError(), after=True)
     with pytest.raises(StreamingQueryException):
         feed.deliver([sale(at="2021-02-10")])
     assert_rows(feed.deliver().select("stat_date"), [(date(2021, 2, 10),)])
@@ -93,3 +103,55 @@ def test_a_resent_event_is_dropped_but_an_earlier_arrival_replaces_it(spark, tmp
     assert_rows(feed.deliver(arriving(7)), [("goods", date(2021, 1, 5), 1, 1, 0)])
     assert data_files(feed.output) == written
     assert_rows(feed.deliver(arriving(4)), [("goods", None, 1, 0, 0)])
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_small_batch_reads_and_writes_only_its_own_part(spark, tmp_path, monkeypatch, job):
+    def spy(run, name, stream, sink):
+        with monkeypatch.context() as during_the_stream:
+            during_the_stream.setattr(PartitionedTable, "read", noting_read)
+            catch_up(run, name, stream, sink)
+
+    def noting_read(table, partitions=None, read=PartitionedTable.read):
+        rows = read(table, partitions)
+        opened.update(map(Path, rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(upserts, "IDS_PER_RANGE", 100)
+    feed = Feed(spark, tmp_path, job, brand_dim=[{"brand_id": 1, "dt": "2021-04-14"}])
+    brand = {"brand_id": "1" if feed.table == "track_events" else 1}
+    feed.deliver([record(month, **brand) for month in range(1, 13)])
+    before, opened = data_files(feed.output), set()
+    monkeypatch.setattr(f"{job.__module__}.catch_up", spy)
+    feed.deliver([record(7, dt="2021-12-31", event_id=701, user_id=2, change_type=5, **brand)])
+
+    written = before ^ data_files(feed.output)
+    touched = {file.parent.name.partition("=")[2][:7] for file in opened | written}
+    assert written and touched <= {"7", "2021-07"}
+
+
+def test_a_resent_snapshot_touches_only_the_index_yet_overrules_older_versions(spark, tmp_path):
+    feed = Feed(spark, tmp_path, stream_daily_brand_sales)
+    feed.deliver([sale(dt="2021-04-01")])
+    before = data_files(feed.output)
+    feed.deliver([sale(dt="2021-04-03")])
+    sales = feed.deliver([sale(dt="2021-04-02", gmv=99)])
+    assert sales.first().gmv == 10
+    assert {file.parts[-3] for file in before ^ data_files(feed.output)} == {"order_line_ids"}
+
+
+def test_deltas_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_DELTAS", 3)
+    feed = Feed(spark, tmp_path, stream_seller_current)
+    days = ([{"id_code": 1, "dt": f"2021-04-0{day}", "member_level": day % 3}] for day in (2, 3, 1))
+    members = feed.deliver(*days).select("member_level", "first_dt", "last_dt", "top_level")
+    assert_rows(members, [(0, "2021-04-01", "2021-04-03", 2)])
+    assert len(data_files(feed.output)) == 1
+
+
+def test_events_wait_for_a_late_brand_snapshot(spark, tmp_path):
+    feed = Feed(spark, tmp_path, stream_hourly_uv)
+    assert feed.deliver([record(1, brand_id="4")]).isEmpty()
+    brands = arrow_table("brand_dim", [{"brand_id": 4, "dt": "2021-04-14"}])
+    pq.write_table(brands, f"{feed.source}/brand_dim.parquet")
+    assert_rows(feed.deliver().select("brand_id", "uv"), [(0, 1), (4, 1)])
