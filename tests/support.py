@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -18,6 +19,14 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.sources.schemas import SCHEMAS
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "decimal(18,2)": pa.decimal128(18, 2),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 MONEY_COLUMNS = ("gmv", "order_goods_amount", "share_income")
 SALE = {
     "order_goods_id": 1,
@@ -41,10 +50,15 @@ def sample_warehouse(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
+def columns_of(schema: str) -> list[tuple[str, str]]:
+    """The names and types in a schema such as ``id bigint, gmv decimal(18,2)``."""
+    return re.findall(r"(\w+)\s+(\w+(?:\(.*?\))?)", schema)
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a warehouse table; columns that a row leaves out are null."""
-    schema = pq.read_schema(f"{sample_warehouse('sf0.001')}/{name}.parquet")
-    return pa.Table.from_pylist(list(rows), pa.schema((f.name, f.type) for f in schema))
+    columns = ((column, ARROW_TYPES[kind]) for column, kind in columns_of(SCHEMAS[name]))
+    return pa.Table.from_pylist(list(rows), pa.schema(columns))
 
 
 def write_warehouse(folder: Path, **tables: Iterable[Mapping]) -> str:

@@ -83,3 +83,38 @@ def test_transfer(spark, command, setting):
     query = ["--query", 'SELECT * FROM numbers WHERE "id" > 4', "--split-by", "id"]
     assert command("transfer", "copied", *query, "--database", "db", source="db") == 0
     assert database.count("copied") == 15
+
+
+def test_a_rerun_keeps_the_saved_change_log(run, command):
+    assert command("run", "report_restatement") == 0
+    logged = run.target("report_restatement").read().collect()
+    assert command("run", "report_restatement") == 0
+    assert {change.run_day for change in logged} == {run.run_day}
+    assert_rows(run.target("report_restatement").read(), logged)
+
+
+@pytest.mark.usefixtures("command")
+def test_the_daily_run_moves_on_with_the_day_in_the_shop_s_time_zone(run, monkeypatch):
+    monkeypatch.setattr(catalog, "DAILY", (catalog.JOBS["barcode_quality_complaint"],))
+    where = ["--source", run.source, "--output", run.output, "--time-zone", "Australia/Sydney"]
+    for day in (13, 14, 15):
+        assert cli.main(["daily", "--fired-at", f"2021-04-{day}T22:00Z", *where]) == 0
+    assert (run.folder / "exports").names() == ["2021-04-13", "2021-04-14"]
+
+
+def test_business_values_come_from_a_policy_file(run, command, tmp_path):
+    file = tmp_path / "policy.toml"
+    file.write_text("brands_outside_cohorts = [1, 2]\nfirst_day = 2021-03-01\n")
+    assert command("run", "brand_repurchase_monthly", "--policy", file) == 0
+    report = run.target("brand_repurchase_monthly").read().toPandas()
+    assert set(report.brand_id) == {0, 4, 7, 130, 9001} and min(report.stat_date) == "2021-03"
+
+
+def test_a_job_gets_only_the_options_that_it_takes(command, monkeypatch):
+    def stream(spark, source, files_per_batch=None, **options):
+        given.append(files_per_batch)
+
+    given = []
+    monkeypatch.setitem(catalog.JOBS, "stream", stream)
+    assert command("run", "stream", "platform_recruit_target", "--files-per-batch", 2) == 0
+    assert given == [2]

@@ -46,7 +46,7 @@ def test_visitor_sketches_stay_small_and_accurate_with_many_visitors(spark):
         assert row.uv == pytest.approx(exact, rel=0.03)
 
 
-def test_earlier_months_come_from_the_stored_sketches(spark, tmp_path):
+def test_settled_days_come_from_the_stored_sketches_and_late_days_are_added(spark, tmp_path):
     def estimate(name: str, visitors: dict[str, int]):
         events = [{"src": "platform", "dt": dt, "user_id": user} for dt, user in visitors.items()]
         source = write_warehouse(tmp_path / name, track_events=events)
@@ -55,6 +55,9 @@ def test_earlier_months_come_from_the_stored_sketches(spark, tmp_path):
     estimate("first", {"2021-01-05": 1, "2021-02-05": 2})
     later = estimate("without-january", {"2021-02-05": 2, "2021-02-06": 3, "2021-03-01": 3})
     assert later.where("date_dim_level = 'year'").first().uv == 3
+    late = estimate("a-late-day", {"2021-01-05": 7, "2021-01-06": 8, "2021-03-01": 9})
+    assert late.where("date_dim_level = 'day'").count() == 5
+    assert late.where("date_dim_level = 'year'").first().uv == len({1, 2, 3, 8, 9})
 
 
 def test_the_overlap_of_small_brands_is_exact(spark, source):

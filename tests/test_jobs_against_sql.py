@@ -1,11 +1,15 @@
 """Each job that has a SQL file beside it must return what that SQL returns in DuckDB."""
 
+import tomllib
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.catalog import JOBS
-from tests.support import assert_matches_sql, run_sql, sample_warehouse, sql_file
+from tests.support import assert_matches_sql, columns_of, run_sql, sample_warehouse, sql_file
 
 STATED_JOBS = [name for name, job in JOBS.items() if sql_file(job).exists()]
+COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text(encoding="utf-8"))
 
 
 @pytest.fixture
@@ -17,7 +21,14 @@ def sample() -> str:
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_sql(spark, request, name, warehouse):
     job, source = JOBS[name], request.getfixturevalue(warehouse)
-    assert_matches_sql(job(spark, source), source, sql_file(job).read_text(encoding="utf-8"))
+    result = job(spark, source)
+    assert_matches_sql(result, source, sql_file(job).read_text(encoding="utf-8"))
+    assert name not in COLUMNS or result.dtypes == columns_of(COLUMNS[name])
+
+
+@pytest.mark.parametrize("name", [name for name in COLUMNS if name not in STATED_JOBS])
+def test_a_job_without_sql_has_its_columns(spark, empty, name):
+    assert JOBS[name](spark, empty).dtypes == columns_of(COLUMNS[name])
 
 
 def test_the_awkward_warehouse_gives_the_jobs_something_to_get_wrong(awkward):

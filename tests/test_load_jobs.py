@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -12,9 +12,13 @@ from tallyhouse.plans.daily import ARCHIVED_TABLES, archive_job, finish_day, sna
 from tallyhouse.plans.gates import freshness
 from tallyhouse.plans.jobs import LoadJob, Status, publish, run_job, run_jobs
 from tallyhouse.plans.monitoring import warehouse_freshness
+from tallyhouse.plans.refresh import refresh_report
+from tallyhouse.plans.run import Run
+from tallyhouse.reports.aftersales.complaints import brand_complaint_monthly
+from tallyhouse.reports.sales.to_date import platform_mtd_ytd
 from tallyhouse.sources.csv_files import CsvExport
 from tallyhouse.sources.tables import Table
-from tests.support import assert_rows, data_files, fail_once
+from tests.support import assert_rows, data_files, fail_once, write_warehouse
 
 
 def on_day(job, run, day: int):
@@ -66,10 +70,84 @@ def test_freshness_of_missing_empty_stale_fresh_and_future_targets(spark):
     )
 
 
-def test_warehouse_freshness_names_the_tables_that_lag(run):
-    lagging = warehouse_freshness(run.spark, run.source).where("action = 'load'")
-    expected = [("visit_stats", 3), ("plan_figures", 13)]
-    assert_rows(lagging.select("target", "days_missing"), expected)
+def test_each_source_is_judged_by_itself_and_by_its_own_cadence(spark, tmp_path):
+    source = write_warehouse(
+        tmp_path,
+        visit_stats=[
+            {"src": "brand", "dt": "2021-04-12"},
+            {"src": "platform_login", "dt": "2021-04-02"},
+        ],
+        plan_figures=[{"src": "forecast", "dt": "2021-04-01"}, {"src": "brand_target"}],
+    )
+    states = warehouse_freshness(spark, source).where("table_name RLIKE 'visit|plan'")
+    assert_rows(
+        states.select("src", "days_behind", "is_late"),
+        [
+            ("brand", 0, False),
+            ("platform_login", 10, True),
+            ("platform_level", None, True),
+            ("forecast", 0, False),
+        ],
+    )
+
+
+def test_freshness_opens_only_the_newest_partitions_with_rows(spark, table, tmp_path):
+    folder = tmp_path / "track_events.parquet"
+    events = [{"src": "goods", "dt": "2021-04-14"}, {"src": "platform", "dt": "2021-04-12"}]
+    table("track_events", *events).write.partitionBy("dt").parquet(str(folder))
+    for day in ("2021-04-01", "2021-04-15"):
+        (folder / f"dt={day}").mkdir()
+    # The broken file is made up for the test: opening it would fail the job.
+    (folder / "dt=2021-04-01/part-0.parquet").write_text("broken")
+    states = warehouse_freshness(spark, str(tmp_path)).where("last_day IS NOT NULL")
+    assert_rows(states.select("src", "days_behind"), [("goods", 0), ("platform", 2)])
+
+
+@pytest.mark.parametrize(
+    "job", [platform_mtd_ytd, dimensions.dim_sku_load, brand_complaint_monthly]
+)
+def test_a_late_snapshot_leaves_the_table_alone_and_the_day_open(run, job):
+    published = on_day(job, run, 15).collect()
+    written = set(Path(run.output).rglob("*"))
+    late = {"run_day": date(2021, 4, 20), "refresh": True, "resume": True}
+    assert_rows(job(run.spark, run.source, output=run.output, **late), published)
+    assert published and set(Path(run.output).rglob("*")) == written
+
+
+def test_repeated_firings_load_each_day_once_and_never_go_back(spark, tmp_path, caplog):
+    def fire(time: str, *days: int) -> Status:
+        brands = [{"brand_id": day, "dt": f"2021-04-{day}"} for day in days]
+        source = write_warehouse(tmp_path / f"{len(days)} days", brand_dim=brands)
+        moment = (datetime.fromisoformat(f"2021-04-{time}Z"), "Australia/Sydney")
+        outcome = refresh_report(spark, source, report, "brands", *moment, output=str(output))
+        return outcome.status
+
+    def report(run: Run):
+        return run.snapshot("brand_dim").select("brand_id")
+
+    output = tmp_path / "output"
+    caplog.set_level(logging.INFO, "tallyhouse")
+    assert [fire("13 22:00", 13), fire("14 22:00", 13)] == ["loaded", "waiting"]
+    assert fire("14 22:30", 13, 14) == "loaded" and "days missing: 1" in caplog.text
+    written = set(output.rglob("*"))
+    assert [fire("15 02:00", 13, 14), fire("13 22:00", 13, 14)] == ["skipped", "skipped"]
+    assert set(output.rglob("*")) == written
+    assert_rows(Run(spark, "", output=str(output)).target("brands").read(), [(14,)])
+
+
+def test_an_export_has_a_byte_order_mark_on_request(run):
+    marked = replace(run, byte_order_mark=True)
+    loaded = publish(marked, "names", lambda: run.spark.sql("SELECT '茶' AS name, 1 AS n"))
+    (file,) = data_files(Path(run.output, "exports/2021-04-14/names"))
+    assert file.read_bytes() == "name,n\n茶,1\n".encode("utf-8-sig")
+    assert loaded.first().asDict() == {"name": "茶", "n": 1}
+
+
+def test_a_back_dated_run_does_not_look_ahead(run):
+    earlier = replace(run, run_day=date(2021, 4, 14))
+    for back_dated, day in ((False, "2021-04-17"), (True, "2021-04-13")):
+        tickets = replace(earlier, back_dated=back_dated).latest_snapshot("aftersale_tickets")
+        assert_rows(tickets.select("dt").distinct(), [(day,)])
 
 
 @pytest.mark.parametrize(
@@ -96,6 +174,7 @@ def test_a_dimension_moves_forward_and_never_back(run, caplog, job, table, shape
 
 
 def test_an_empty_dimension_copy_is_loaded(run):
+    run.target("dim_category").write(dimensions.categories(run.read("goods_sku")).limit(0))
     assert on_day(dimensions.dim_category_load, run, 1).isEmpty()
     assert not on_day(dimensions.dim_category_load, run, 15).isEmpty()
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import changed_columns, diff, patch
-from tallyhouse.operators.joins import broadcast_if_small, find_skew, with_row_hash
+from tallyhouse.operators.joins import broadcast_if_small, find_skew, join_dimension, with_row_hash
 from tallyhouse.operators.rollups import distinct_rollup, side_by_side, subtotal_cube
 from tallyhouse.operators.series import fill_gaps
 from tallyhouse.operators.snapshots import join_as_of, latest_snapshot, month_ends, validity_periods
@@ -156,3 +156,14 @@ def test_a_dimension_is_broadcast_by_its_measured_size(spark, skewed, name_lengt
     names = spark.range(50).selectExpr("id AS key", f"repeat('x', {name_length} + int(id)) AS name")
     plan = physical_plan(skewed.join(broadcast_if_small(names), "key"))
     assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
+def test_a_dimension_too_large_to_broadcast_is_joined_with_its_hot_keys_spread(
+    spark, skewed, setting, monkeypatch
+):
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_BYTES", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    names = spark.range(50).selectExpr("id AS key", "'known' AS name")
+    joined = join_dimension(skewed.drop("row_hash"), names, ["key"], "id", "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 1.6 * 90_000 / 8

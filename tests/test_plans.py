@@ -1,14 +1,18 @@
 """Properties of the query plans that matter on a cluster but do not show in small results."""
 
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import catalog
-from tallyhouse.operators import joins
+from tallyhouse.operators import cohorts, joins
 from tallyhouse.reports.repurchase.monthly import brand_repurchase
+from tallyhouse.reports.sales.rollups import buyers_and_sellers
+from tallyhouse.reports.traffic.visitors import visitor_counts
 from tallyhouse.sources.csv_files import CsvExport
-from tests.support import physical_plan
+from tests.support import assert_rows, physical_plan
 
 REPORTS = [job for job in catalog.JOBS.values() if job.__module__.startswith("tallyhouse.reports")]
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "EvalPython", "Limit ")
@@ -45,5 +49,22 @@ def test_filters_and_the_choice_of_columns_reach_the_scan(run):
     assert columns and not any("brand_name" in read or "user_id" in read for read in columns)
 
 
-def test_the_top_lines_of_an_order_are_picked_before_the_shuffle(run):
-    assert re.search(r"rank\(.*\), 1, Partial", physical_plan(brand_repurchase(run.sales())))
+def test_a_huge_order_is_spread_over_tasks_with_the_same_result(run, monkeypatch):
+    sales = run.sales().withColumn("order_id", F.expr("if(order_id % 3 = 0, 0, order_id)"))
+    expected = brand_repurchase(sales).collect()
+    monkeypatch.setattr(cohorts, "find_skew", partial(joins.find_skew, min_rows=100))
+    spread = brand_repurchase(sales)
+    assert re.search(r"hashpartitioning\(order_id#\w+, _w", physical_plan(spread))
+    assert_rows(spread, expected)
+
+
+def test_the_heaviest_reports_scan_and_shuffle_sparingly(run, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    reports = (
+        brand_repurchase(run.sales()),
+        buyers_and_sellers(run.snapshot("order_goods"), run.snapshot("seller_topic")),
+        visitor_counts(run.read("track_events"), run.snapshot("brand_dim"), run.run_day),
+    )
+    plans = map(physical_plan, reports)
+    steps = [(plan.count(") Scan parquet"), plan.count(") Exchange")) for plan in plans]
+    assert steps == [(1, 5), (3, 10), (2, 4)]

@@ -1,9 +1,15 @@
 """Jobs written as SQL files. The broken files here are made up for the tests."""
 
+import uuid
+from dataclasses import replace
+from datetime import date
+
 import pytest
 
 from tallyhouse.plans import sql_folder
+from tallyhouse.plans.dialect import QuerySession
 from tallyhouse.plans.sql_folder import HEADER_END, HEADER_START, JobFile, run_sql_folder
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.tables import WriteMode
 from tests.support import assert_rows
 
@@ -89,3 +95,59 @@ def test_queries_can_use_the_run_day_and_the_extra_date_functions(run, run_files
     """
     run_files(a=job_text("table_name: t", query))
     assert_rows(run.target("bi.t").read(), [("2021-05",)])
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (
+            "SELECT CURRENT_DATE, to_date(now( ) - INTERVAL 1 DAY), 'now() :run_day' -- it's now()",
+            [(date(2021, 4, 15), date(2021, 4, 14), "now() :run_day")],
+        ),
+        (
+            """SELECT trunc(current_date(), "Y"), trunc(now(), 'q'), trunc('2020-02-29', 'MM')""",
+            [(date(2021, 1, 1), date(2021, 4, 1), date(2020, 2, 1))],
+        ),
+        (
+            "SELECT max(dt) FROM shop.brand_dim JOIN `dw`.`GOODS_SKU` USING (dt)",
+            [("2021-04-14",)],
+        ),
+        ("SELECT '茶🙂', 0 AS id, count(*) FROM range(3) GROUP BY ID", [("茶🙂", 0, 3)]),
+        ("SELECT 0 AS id, count(*) FROM range(2) r GROUP BY r.id", [(0, 1), (0, 1)]),
+        (
+            "WITH t AS (SELECT id % 2 AS id FROM range(9) GROUP BY ROLLUP (id) HAVING count(*) > 4)"
+            " SELECT * FROM t",
+            [(0,), (None,)],
+        ),
+        (
+            "SELECT trunc(d, 'Y') AS d FROM VALUES ('2020-05-01'), ('2020-06-01') t(d) GROUP BY d",
+            [(date(2020, 1, 1),)],
+        ),
+    ],
+    ids=["clock", "units", "databases", "alias", "column", "nested alias", "cut alias"],
+)
+def test_the_warehouse_s_dialect_keeps_its_meaning(run, query, expected):
+    assert_rows(QuerySession(run).sql(query), expected)
+
+
+def test_an_unknown_date_unit_fails_the_job_instead_of_matching_nothing(run_files):
+    (outcome,) = run_files(a=job_text("table_name: t", "SELECT trunc(now(), 'WW') AS d")).values()
+    assert outcome.status == "failed" and "no unit WW" in outcome.reason
+
+
+def test_a_job_file_can_wait_for_a_snapshot(run, tmp_path):
+    file = tmp_path / "job.sql"
+    file.write_text(job_text("table_name: t\nwait_for: brand_dim, goods_sku"))
+    days = (replace(run, run_day=date(2021, 4, day)) for day in (20, 15))
+    assert [run_sql_folder(day, file)[0].outcome.status for day in days] == ["waiting", "loaded"]
+
+
+def test_a_remote_warehouse_answers_and_a_failed_file_is_tried_again(run, tmp_path):
+    remote = Database(run.spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
+    query = 'SELECT "id", :run_day AS "day" FROM numbers WHERE "id" > 0 -- all but the first'
+    (tmp_path / "job.sql").write_text(job_text("table_name: t", query))
+    (early,) = run_sql_folder(run, tmp_path, remote)
+    assert early.outcome.status == "failed" and "NUMBERS" in early.outcome.reason.upper()
+    remote.write_table("numbers", run.spark.range(2))
+    run_sql_folder(run, tmp_path, remote)
+    assert_rows(run.target("bi.t").read(), [(1, run.run_day)])

@@ -16,6 +16,7 @@ from tallyhouse.plans.merge import (
     report_restatement,
 )
 from tallyhouse.plans.quarantine import overlong_value_quarantine, overlong_values
+from tallyhouse.plans.reconcile import repair_days
 from tallyhouse.plans.run import Run
 from tallyhouse.reports.sales.rollups import sales_cube
 from tallyhouse.sources.partitioned import PartitionedTable
@@ -113,3 +114,28 @@ def test_target_and_quarantine_together_hold_the_snapshot_unchanged(run):
     assert overlong_values(fitting, "ticket_id").isEmpty()
     assert not overlong.isEmpty()
     assert_rows(fitting.union(overlong), run.snapshot("aftersale_tickets").collect())
+
+
+def test_only_the_days_that_differ_are_repaired(spark, folder):
+    def days(**codes: list):
+        rows = [(f"2021-01-0{day[1]}", code) for day, own in codes.items() for code in own]
+        return spark.createDataFrame(rows, "dt string, code string")
+
+    source = days(d1=[None, "7"], d2=["07", "07"], d3=["7"], d4=[""])
+    copy = PartitionedTable(folder, "dt")
+    copy.append(days(d1=["7", None], d2=["07", "7"], d3=["7"] * 3, d5=["7"]))
+    sound = data_files(f"{folder.path}/dt=2021-01-01")
+    assert_rows(
+        repair_days(source, copy),
+        [
+            ("2021-01-01", 2, 2, 0, 0, "kept", 2),
+            ("2021-01-02", 2, 2, 1, 1, "reloaded", 2),
+            ("2021-01-03", 1, 3, 0, 2, "reloaded", 1),
+            ("2021-01-04", 1, 0, 1, 0, "reloaded", 1),
+            ("2021-01-05", 0, 1, 0, 1, "dropped", 0),
+        ],
+    )
+    written = data_files(folder.path)
+    assert {day.action for day in repair_days(source, copy).collect()} == {"kept"}
+    assert sound < written == data_files(folder.path)
+    assert append_missing_days(days(d5=["8"]), copy, date(2021, 1, 5)) == ["2021-01-05"]

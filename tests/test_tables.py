@@ -2,16 +2,21 @@
 
 import uuid
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.plans.dimensions import dim_brand_load
+from tallyhouse.plans.gates import always
+from tallyhouse.plans.jobs import LoadJob, run_job
+from tallyhouse.plans.run import Run
 from tallyhouse.plans.transfer import database_transfer
-from tallyhouse.sources.jdbc import Database, JdbcTable, StagingMismatch
+from tallyhouse.sources import jdbc
+from tallyhouse.sources.jdbc import Database, JdbcTable, StagingMismatch, Transaction
 from tallyhouse.sources.metastore import CatalogDatabase
 from tallyhouse.sources.partitioned import PartitionedTable
-from tallyhouse.sources.tables import ParquetTable, WriteRefused
+from tallyhouse.sources.tables import ParquetTable, WriteMode, WriteRefused
 from tests.support import assert_rows, data_files, fail_once
 
 
@@ -27,7 +32,7 @@ def database(spark) -> Database:
 @pytest.fixture(params=["parquet", "catalog", "jdbc"])
 def target(request, spark, folder, database):
     return {
-        "parquet": ParquetTable(folder),
+        "parquet": ParquetTable(folder / "table"),
         "catalog": CatalogDatabase(spark, "default").table(f"rows_{uuid.uuid4().hex}"),
         "jdbc": database.table("bi.my_rows"),
     }[request.param]
@@ -87,6 +92,31 @@ def test_an_append_lands_once_per_load_id(target, rows):
     assert ids(target) == [1, 1]
 
 
+@pytest.mark.parametrize("named", [True, False], ids=["by identity", "by rows"])
+def test_two_jobs_append_on_one_day_and_each_lands_once(run, target, rows, monkeypatch, named):
+    monkeypatch.setattr(Run, "target", lambda _run, _name: target)
+    for added in ((1, 2), (3,), (1, 2)):
+        identity = str(added) if named else None
+        run_job(run, LoadJob("log", partial(rows, *added), always, WriteMode.APPEND, identity))
+    assert ids(target) == [1, 2, 3]
+
+
+def test_a_replace_with_other_columns_that_fails_keeps_the_old_table(database, rows, monkeypatch):
+    target = JdbcTable(database, "bi.my_rows")
+    target.write(rows(1))
+    fail_once(monkeypatch, Transaction, "swap_in", ConnectionError(), after=True)
+    with pytest.raises(ConnectionError):
+        target.write(rows(2).drop("date"))
+    assert_rows(target.read(), [(1, "01")])
+
+
+def test_a_large_database_table_is_read_over_several_connections(database, rows, monkeypatch):
+    monkeypatch.setattr(jdbc, "MIN_ROWS_PER_CONNECTION", 10)
+    target = JdbcTable(database, "my_rows")
+    target.write(rows(*range(30)).selectExpr("1 AS level", "*"))
+    assert target.read().rdd.getNumPartitions() == 3 and ids(target) == list(range(30))
+
+
 def test_rows_that_a_repeated_task_inserted_twice_never_reach_the_target(
     database, rows, monkeypatch
 ):
