@@ -43,6 +43,11 @@ def content_nodes(nodes: Sequence[Node], slots: Mapping[int, Slot]) -> list[int]
         and (slot.link_share < MAX_LINK_SHARE or nodes[number].tag in HEADINGS)
     }
     varying = {number: slot for number, slot in readable.items() if not slot.is_constant}
+    # A titled <article> in which nothing varies is no template: the host just has copies of it.
+    for article in (node for node in nodes if node.tag == "article" and _holds(nodes, node, "h1")):
+        inside = range(article.number, article.end)
+        if varying.keys().isdisjoint(inside):
+            varying |= {number: readable[number] for number in inside if number in readable}
     region = _main_region(nodes, _Mass(nodes, varying))
 
     # Backwards, because a heading that many pages share still belongs to the content after it.

@@ -41,7 +41,9 @@ def extract_main_text(pages: DataFrame, *, template_share: float = 0.5) -> DataF
     Blocks are joined by ``\\n`` in page order, and a ``<br>`` is white space within its block.
     Broken markup is read much as a browser would. A null or empty page, or one that is all
     template, has an empty text. A page whose url is null or names no host, or that is alone on its
-    host, is judged by its own markup. Copies of an article count once in the induction.
+    host, is judged by its own markup. Copies of an article count once in the induction, and each
+    gets its row. Long pages are read whole, a null id stays null, other columns are ignored, and
+    no rows give no rows. Of equally common layouts, the shorter is the exemplar.
 
     Args:
         template_share: a slot is template if at least this share of the articles that fill it
@@ -101,12 +103,8 @@ def _align(layouts: DataFrame, space: Workspace) -> DataFrame:
     hosts = space.summarize(layouts, ["host"], exemplar.alias("exemplar"))
 
     def match(rows: pa.RecordBatch) -> tuple:
-        matches = []
-        for layout, exemplar in zip(rows["layout"].to_pylist(), rows["exemplar"]):
-            nodes = read_layout(layout)
-            roots = read_layout(exemplar.as_py() or "")[:1]
-            paired = dict(pair for root in roots for pair in match_trees(nodes[0], root))
-            matches.append([paired.get(node.number) for node in nodes])
+        pairs = zip(rows["layout"], rows["exemplar"])
+        matches = [_match(layout.as_py(), exemplar.as_py()) for layout, exemplar in pairs]
         return rows["layout_key"], rows["host"], rows["layout"], matches
 
     def slot(match: Column, node: Column) -> Column:
@@ -122,6 +120,15 @@ def _align(layouts: DataFrame, space: Workspace) -> DataFrame:
     return matched.select("layout_key", "layout", F.transform("matches", slot).alias("slots"))
 
 
+def _match(layout: str, exemplar: str | None) -> list[int | None]:
+    """For each node of a layout, the node of the exemplar that it corresponds to, if any."""
+    nodes = read_layout(layout)
+    if layout == exemplar:
+        return [node.number for node in nodes]
+    paired = dict(match_trees(nodes[0], read_layout(exemplar)[0]) if exemplar else ())
+    return [paired.get(node.number) for node in nodes]
+
+
 def _describe_slots(
     parsed: DataFrame, aligned: Groups, template_share: float, space: Workspace
 ) -> Groups:

@@ -109,6 +109,7 @@ def test_odd_pages(spark):
         (4, "<nav>Menu</nav><footer>End</footer>", "http://a.example/", ""),
         (5, f"<nav>Menu</nav><p>{'<p>'.join(long_lines)}", None, LONG_TEXT),
         *[(None, "<h1>Twice</h1><p>over", "http://b.example/", "Twice\nover")] * 2,
+        *((n, f"<article><h1>Copy</article>{line(n)}", "//c.example", "Copy") for n in (6, 7, 8)),
     ]
     expected = [(page_id, url, text) for page_id, _, url, text in pages]
     assert_rows(extract(spark, [page[:3] for page in pages]), expected)
