@@ -1,7 +1,8 @@
 WITH split AS (
   SELECT doc_id, coalesce(text, '') AS body,
     regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS parts,
-    list_filter(string_split(body, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+    list_filter(string_split(body, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]'))
+      AS lines
   FROM documents
 ),
 words AS (SELECT doc_id, unnest(parts) AS word, generate_subscripts(parts, 1) AS place FROM split),

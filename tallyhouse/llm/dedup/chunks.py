@@ -95,7 +95,9 @@ def find_copies(
 
     Returns each row's ``doc_id``, its group's ``keep_id`` and ``group_size`` (in rows), whether it
     is ``kept``, and the expressions in ``carry``. Exactly one row of a group is kept, even if
-    several have its ``keep_id``; that id is null only if the group has no other.
+    several have its ``keep_id``; that id is null only if the group has no other. Null and empty
+    texts form one group, long ones are compared whole, other columns are ignored, and no rows give
+    no rows.
     """
     recipe = chunking.verified(docs).recipe()
     with workspace(docs.sparkSession, "recipes") as space:

@@ -29,7 +29,10 @@ def dedup_lines(
     """Drop each repeated line from every document but the one with the largest id that has it.
 
     Returns each input ``row`` as a struct, with its ``doc_id``, the ``text`` that stays, and
-    ``n_lines`` and ``n_dropped``. Rows that share an id, or that have none, count as one document.
+    ``n_lines`` and ``n_dropped``. Rows that share an id, or that have none, count as one document,
+    and a null id is the smallest. The keeper keeps all its copies of a line. A null text is one
+    empty line, long texts are read whole, other columns stay inside ``row`` whatever their names,
+    and no rows give no rows.
 
     Args:
         min_length: shorter keys than this, in code points, always stay.

@@ -98,7 +98,9 @@ def near_duplicate_groups(
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``.
 
     That is the smallest id which can be reached through similar pairs, its own included. Rows are
-    linked by their texts alone, so two rows with one id may be in different groups.
+    linked by their texts alone, so repeated rows share a group, while two rows with one id may not.
+    A null id counts only where a group has no other. A null or wordless text has no shingles and
+    its own id, long texts are compared whole, other columns are ignored, and no rows give no rows.
     """
     return _groups(docs, Threshold.of(similarity), width).drop("text_hash", "root")
 

@@ -100,14 +100,17 @@ def _parcels(bucket: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Rec
     bucket = bucket.astype(np.min_scalar_type(bucket.max(initial=0)))
     order = np.argsort(bucket, kind="stable")
     starts = _run_starts(bucket[order])
-    packed = (
-        pa.array([part.tobytes() for part in np.split(column[order], starts)[1:]], pa.binary())
-        for column in (keys, values)
-    )
+    packed = (_pack(column[order], starts) for column in (keys, values))
     numbers = bucket[order[starts]].astype(np.int32)
     return pa.record_batch([numbers, *packed], ["bucket", "keys", "values"])
 
 
+def _pack(column: np.ndarray, starts: np.ndarray) -> pa.Array:
+    offsets = (np.append(starts, len(column)) * column.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(column)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 def _unpack(parcels: pa.Table, key_type: type, value_type: type) -> tuple[np.ndarray, np.ndarray]:
     keys, values = (b"".join(parcels[column].to_pylist()) for column in ("keys", "values"))
     return np.frombuffer(keys, key_type), np.frombuffer(values, value_type)

@@ -149,6 +149,23 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        quality_scores,
+        rule_verdicts,
+        exact_dedup,
+        line_dedup,
+        jaccard_groups,
+        token_counts,
+        source_mix,
+        sequence_packing,
+        page_texts,
+    )
+}
+
+
 def _prediction(holdout: tuple[int, int], threshold: float) -> list[Column]:
     return [
         F.col("doc_id"),

@@ -2,7 +2,7 @@
 
 The mix is made of blocks with equal numbers of words. Blocks are apportioned to sources by their
 weights, and each source's blocks to its shards by their sizes, so every shard knows its whole
-quota beforehand and needs no word with any other. A shard lays its documents end to end in a
+quota beforehand and works by itself. A shard lays its documents end to end in a
 seeded order and takes its blocks from the front, starting over if it has too few words.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import as_bytes, doc_id, text_function, whole_text
-from tallyhouse.llm.workspace import retain
+from tallyhouse.llm.workspace import retain, workspace
 
 Source = str | None
 
@@ -96,7 +96,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Returns ``doc_id``, ``source``, ``size`` (words parted by ASCII white space), ``source_size``,
     the source's ``target``, the words ``taken`` with repeats, and ``copies``: the whole number of
     copies nearest to that. Only the document in which a shard's last block ends is taken in part.
-    Nothing is taken of a text without words. Repeated rows count as separate documents.
+    Nothing is taken of a null or wordless text. The null source is a source like any other.
+    Repeated rows count as separate documents, a null id stays null, other columns are ignored, and
+    no rows give no rows.
     """
     sized = retain(_measure(docs, recipe.seed), "word-counts")
     return _take_blocks(sized, *_apportion(sized, recipe)).select(
@@ -106,7 +108,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as the ``copies`` of :func:`plan_mix`."""
-    quotas = _apportion(retain(_measure(docs, recipe.seed), "word-counts"), recipe)
+    with workspace(docs.sparkSession, "word-counts") as space:
+        quotas = _apportion(space.store(_measure(docs, recipe.seed)), recipe)
     chosen = _take_blocks(_measure(docs, recipe.seed, F.struct("*").alias("row")), *quotas)
     copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return chosen.select("row", copy).select("row.*")

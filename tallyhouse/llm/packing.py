@@ -58,7 +58,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, shard_pieces: int =
 
     Every row needs a ``length`` from 1 to ``capacity``; any other fails the job. Repeated rows are
     packed separately. A sequence is filled from offset 0 without holes. Each shard of about
-    ``shard_pieces`` rows may leave a sequence partly empty, so larger shards waste less.
+    ``shard_pieces`` rows may leave a sequence partly empty, so larger shards waste less. Of equal
+    lengths the earlier row is placed first. Other columns are kept, and no rows give no rows.
     """
     # The numbers are stored before anything depends on them, so a repeated task cannot change them.
     numbered = pieces.select(

@@ -65,7 +65,9 @@ class CompressionClassifier:
     def assess(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``score`` from 0 (bad) to 1 (good), and size ``difference``.
 
-        An empty text has nothing good in it, and scores 0.
+        A null or empty text has nothing good in it, and scores 0. Long texts are compressed whole,
+        each repeat of a row is scored alike, a null id stays null, other columns are ignored, and
+        no rows give no rows.
         """
 
         def measure(texts: pa.Array) -> list[tuple[float, float]]:

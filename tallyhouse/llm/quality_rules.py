@@ -111,8 +111,10 @@ class LabelModel:
 def judge_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> tuple[DataFrame, LabelModel]:
     """Each row's :func:`text_statistics`, ``votes`` and ``quality``, and the model behind them.
 
-    ``quality`` is the posterior probability of good text; without words it is 0. The texts are
-    read once, and only the counts of the patterns of votes are shuffled.
+    ``quality`` is the posterior probability of good text; for a null text or one without words it
+    is 0. Texts are read once and whole, and only the counts of the patterns of votes are shuffled.
+    Each repeat of a row counts and is judged alike, a null id stays null, and other columns are
+    ignored. No rows give no rows, and a model of the priors alone.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"give between 1 and {MAX_RULES} rules")

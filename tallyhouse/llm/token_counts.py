@@ -164,7 +164,9 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """Each row's ``doc_id``, UTF-8 ``n_bytes`` and ``n_tokens``, in one pass without a shuffle.
 
     The counts are those of SentencePiece without begin and end marks: strings such as ``<s>`` are
-    ordinary text, and an empty text has no tokens. Executors do not need ``model_file``.
+    ordinary text, and a null or empty text has no tokens. Long texts are counted whole, each repeat
+    of a row is counted, a null id stays null, other columns are ignored, and no rows give no rows.
+    Executors do not need ``model_file``.
     """
     table = per_worker(docs.sparkSession, MergeTable.load(model_file))
     count = text_function(lambda texts: table.value.count(texts), "long")

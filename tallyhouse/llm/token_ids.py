@@ -81,7 +81,8 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
     ``length`` and ``ids`` (little-endian unsigned 32-bit integers, as training code maps them into
-    memory). An empty text is one piece of ``end_id`` alone. Executors do not need the file.
+    memory). A null or empty text is one piece of ``end_id`` alone. Each repeat of a row has its own
+    pieces, a null id stays null, and other columns are ignored. Executors do not need the file.
     """
     encoder = per_worker(docs.sparkSession, Encoder(tokenizer_file))
 

@@ -155,7 +155,9 @@ class ToxicityModel:
         """Each row's ``doc_id``, its ``score`` from 0 to 1, and its toxic ``passages``.
 
         A passage has ``start`` and ``end`` (code points from 0, the end excluded), ``score`` and
-        ``surprise``. A text without passages, such as an empty one, gets the score of clean text.
+        ``surprise``. A text without passages, such as a null or empty one, gets the score of clean
+        text. Long texts are scanned whole, each repeat of a row is scored alike, a null id stays
+        null, other columns are ignored, and no rows give no rows.
         """
         scanned = docs.select(doc_id(), self.lexicon.scan(whole_text()).alias("scan"))
         scan = F.col("scan")

@@ -7,6 +7,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import __main__ as command
 from tallyhouse.llm import jobs
 from tests.llm.corpus import assert_matches_sql
 from tests.support import assert_rows, sample_warehouse
@@ -72,3 +73,10 @@ def test_page_texts_are_the_articles_of_the_sample(spark, sample):
         text = "\n".join(" ".join(block.split()) for block in blocks if block.strip())
         expected.append((page.page_id, page.url, text, len(text)))
     assert_rows(jobs.page_texts(spark, sample), expected)
+
+
+def test_the_command_line_writes_a_report(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda master: spark)
+    command.main(["token_counts", sample, str(tmp_path / "report")])
+    report = spark.read.parquet(str(tmp_path / "report")).toPandas()
+    assert len(report) == 1000 and (report.over_limit == (report.n_tokens > 4096)).all()
