@@ -4,7 +4,9 @@ WITH closings AS (
   WHERE dt::DATE = last_day(dt::DATE)
 ),
 openings AS (SELECT * REPLACE (period + INTERVAL 1 MONTH AS period) FROM closings),
-spans AS (SELECT id_code, min(dt::DATE) AS since, max(dt::DATE) AS till FROM seller_topic GROUP BY 1)
+spans AS (
+  SELECT id_code, min(dt::DATE) AS since, max(dt::DATE) AS till FROM seller_topic GROUP BY id_code
+)
 SELECT strftime(period, '%Y-%m') AS month,
   CASE WHEN o.present IS NULL THEN if(since < period, 'returned', 'joined')
     WHEN c.present IS NULL THEN if(till > last_day(period), 'absent', 'left')
