@@ -1,7 +1,5 @@
 """Shingle sets, and how many of a text's shingles no other text has."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -12,8 +10,8 @@ from tallyhouse.session import shuffle_partitions
 
 # An odd number with well mixed bits: 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
-# The shingles of about this much text are counted together, in memory.
-BUCKET_TEXT_BYTES = 16 * 2**20
+# The shingles of up to this much text are counted together, in memory.
+BUCKET_TEXT_BYTES = 10 * 2**20
 # Stands for the owner of a shingle that is already known to be in several texts.
 SEVERAL = 0
 PARCEL_SCHEMA = "bucket int, keys binary, values binary"
@@ -44,7 +42,8 @@ def count_private_shingles(texts: DataFrame, width: int, text_bytes: int) -> Dat
     A row for each shingle would be several times the size of the corpus, so they travel packed, in
     one parcel per slice of texts and bucket. A shingle goes into it once, however frequent it is.
     """
-    buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / BUCKET_TEXT_BYTES))
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets = tasks * (1 + text_bytes // (tasks * BUCKET_TEXT_BYTES))
 
     def send_shingles(rows: pa.RecordBatch) -> list[pa.Array]:
         distinct = dict(zip(rows["text_hash"].to_pylist(), as_bytes(rows["text"])))
@@ -72,6 +71,8 @@ def count_private_shingles(texts: DataFrame, width: int, text_bytes: int) -> Dat
 
     return (
         map_slices(texts.select("text_hash", "text"), send_shingles, PARCEL_SCHEMA)
+        # Buckets are few and of equal size, so they are dealt in turn rather than by a hash.
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(send_counts, PARCEL_SCHEMA)
         .groupBy("bucket")
