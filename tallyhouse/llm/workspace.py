@@ -14,9 +14,11 @@ from tallyhouse.session import fallback_settings, shuffle_partitions
 from tallyhouse.sources import scratch
 from tallyhouse.sources.files import Location
 
-# Once a step is stored nothing reads its shuffle files again, so they are freed at once.
 STORE_SETTINGS = {
+    # Once a step is stored nothing reads its shuffle files again, so they are freed at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held twice outside the heap, and is worked on in slices anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 # A key with no more rows than this is not worth spreading.
