@@ -15,7 +15,7 @@ from tallyhouse.llm.workspace import Workspace
 
 # The shingles in a block. A set counts for some more, so that a block of tiny sets is small too.
 BLOCK_SHINGLES = 2**17
-SET_OVERHEAD = 64
+SET_OVERHEAD = 1024
 LINK_COLUMNS = ("left", "right", "overlap", "union")
 
 
