@@ -4,12 +4,13 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.plans.csv_exchange import import_csv
@@ -141,18 +142,28 @@ def _own_options(job: catalog.Job, args: argparse.Namespace) -> dict[str, Any]:
     return {name: given[name] for name in inspect.signature(job).parameters if given.get(name)}
 
 
+def _save_analysis(run: Run, name: str, analysis: Callable[[], DataFrame]) -> None:
+    findings, missing = run.build(analysis)
+    if missing:
+        log.warning("%s: waiting for %s", name, ", ".join(missing))
+    else:
+        run.target(name).write(findings)
+
+
 def _run_each(
     spark: SparkSession, args: argparse.Namespace, jobs: Iterable[catalog.Job], **overrides
 ) -> bool:
-    options = _options(spark, args) | overrides
-    run, failed = Run(spark, args.source, **options), []
+    options, failed = _options(spark, args) | overrides | {"snapshots_read": set()}, []
+    run = Run(spark, args.source, **options)
     for job in jobs:
         try:
-            result = job(spark, args.source, **_own_options(job, args), **options)
+            start = partial(job, spark, args.source, **_own_options(job, args), **options)
             if job in catalog.ANALYSES:
-                run.target(job.__name__).write(result)
+                _save_analysis(run, job.__name__, start)
             elif job in catalog.CHANGE_LOGS:
-                extend_log(run, job.__name__, result)
+                extend_log(run, job.__name__, start())
+            else:
+                start()
             log.info("%s: done", job.__name__)
         except Exception:
             log.exception("%s failed", job.__name__)

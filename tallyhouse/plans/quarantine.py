@@ -38,7 +38,10 @@ def overlong_value_quarantine(spark: SparkSession, source: str, **options) -> Da
     """Load yesterday's tickets, set aside those with overlong text, and list those texts."""
     run = Run(spark, source, **options)
     quarantine = run.parquet_table("tickets_quarantine")
-    load_within_limit(run.snapshot("aftersale_tickets"), run.target("tickets"), quarantine)
+    tickets, target = run.snapshot("aftersale_tickets"), run.target("tickets")
+    if target.exists() and tickets.isEmpty():
+        raise LookupError(f"aftersale_tickets has no snapshot of {run.yesterday}")
+    load_within_limit(tickets, target, quarantine)
     return overlong_values(quarantine.read(), "ticket_id")
 
 

@@ -50,6 +50,7 @@ class Run:
         back_dated: let no job that takes the newest snapshot take one from after yesterday.
         byte_order_mark: begin each exported file with one, so that spreadsheets read it as UTF-8.
         policy: the business values, such as the brands that are left out.
+        snapshots_read: where the run notes the snapshots that it is asked for; see :meth:`build`.
     """
 
     spark: SparkSession
@@ -64,7 +65,7 @@ class Run:
     back_dated: bool = False
     byte_order_mark: bool = False
     policy: Policy = field(default_factory=Policy)
-    _snapshots_read: set[tuple[str, date]] = field(default_factory=set, repr=False, compare=False)
+    snapshots_read: set[tuple[str, date]] = field(default_factory=set, repr=False, compare=False)
 
     @property
     def yesterday(self) -> date:
@@ -94,7 +95,7 @@ class Run:
 
     def snapshot(self, table: str, day: date | None = None) -> DataFrame:
         """One day of a warehouse table; by default yesterday."""
-        self._snapshots_read.add((table, day or self.yesterday))
+        self.snapshots_read.add((table, day or self.yesterday))
         return snapshot(self.read(table), day or self.yesterday)
 
     def latest_snapshot(self, table: str) -> DataFrame:
@@ -104,9 +105,9 @@ class Run:
 
     def build(self, query: Callable[[], DataFrame]) -> tuple[DataFrame, list[str]]:
         """Build a query, and name the snapshots that it asks this run for but are not there."""
-        self._snapshots_read.clear()
+        self.snapshots_read.clear()
         rows = query()
-        missing = (each for each in sorted(self._snapshots_read) if self.snapshot(*each).isEmpty())
+        missing = (each for each in sorted(self.snapshots_read) if self.snapshot(*each).isEmpty())
         return rows, [f"{table} of {day}" for table, day in missing]
 
     def sales(self, day: date | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ def command(run, monkeypatch):
     """Runs a command in the test session, and returns its exit code."""
     monkeypatch.setattr(cli, "build_session", lambda master, settings: run.spark)
 
-    def start(*words: object, source: object = run.source) -> int:
-        where = ["--source", source, "--output", run.output, "--run-day", run.run_day]
+    def start(*words: object, source: object = run.source, day: object = run.run_day) -> int:
+        where = ["--source", source, "--output", run.output, "--run-day", day]
         return cli.main([str(word) for word in (*words, *where)])
 
     return start
@@ -118,3 +118,14 @@ def test_a_job_gets_only_the_options_that_it_takes(command, monkeypatch):
     monkeypatch.setitem(catalog.JOBS, "stream", stream)
     assert command("run", "stream", "platform_recruit_target", "--files-per-batch", 2) == 0
     assert given == [2]
+
+
+@pytest.mark.parametrize(
+    ("job", "code"),
+    [("recruit_attainment", 0), ("overlong_value_quarantine", 1), ("sales_cube", 1)],
+)
+def test_a_missing_snapshot_never_empties_what_was_saved(run, command, job, code):
+    assert command("run", job) == 0
+    written = data_files(run.output)
+    assert command("run", job, day="2021-04-25") == code
+    assert data_files(run.output) == written
