@@ -22,18 +22,17 @@ from tallyhouse.llm.workspace import retain
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Pack items, the longest first; return each one's bin (from 0) and its offset there.
 
-    Ties go to the tightest gap. Until as many bins are in use as the total length needs anyway, a
-    new bin competes like any other; after that, one is opened only for an item that fits nowhere.
+    Ties go to the tightest gap. A bin is opened only for an item that fits nowhere: opening more
+    to keep gaps on hand suits an endless stream, but leaves them unfilled at the end of a list.
     """
     if len(lengths) and not 0 < lengths.min() <= lengths.max() <= capacity:
         raise ValueError(f"lengths must be between 1 and {capacity}")
     bins, offsets = np.zeros((2, len(lengths)), np.int64)
-    n_bins, n_needed = 0, math.ceil(lengths.sum() / capacity)
-    bins_with_gap = defaultdict(list)
-    # What the sum of squares gains when a bin leaves a gap, and when one arrives at it. Empty and
-    # full bins are not counted, and a gap that no bin has cannot be left.
+    n_bins, bins_with_gap = 0, defaultdict(list)
+    # What the sum of squares gains when a bin leaves a gap, and when one arrives at it. Full bins
+    # are not counted, and a gap that no bin has cannot be left.
     leaving, arriving = np.full(capacity + 1, np.inf), np.ones(capacity + 1)
-    leaving[capacity] = arriving[0] = 0
+    arriving[0] = 0
 
     for item in np.argsort(-lengths, kind="stable").tolist():
         length = int(lengths[item])
@@ -42,7 +41,6 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
         gap = length + best if gains[best] < np.inf else capacity
         if gap == capacity:
             chosen, n_bins = n_bins, n_bins + 1
-            leaving[capacity] = 0 if n_bins < n_needed else np.inf
         else:
             chosen = bins_with_gap[gap].pop()
         bins_with_gap[gap - length].append(chosen)

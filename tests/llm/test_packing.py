@@ -1,6 +1,5 @@
 """Pieces of token ids, and their packing into sequences."""
 
-import math
 from collections import Counter
 
 import numpy as np
@@ -29,11 +28,11 @@ def encoders(request) -> tuple[Encoder, Tokenizer]:
 
 def gaps_by_the_rule(lengths: list[int], capacity: int) -> list[int]:
     """Try every bin for every item, and work out the sum of squares anew each time."""
-    gaps, n_needed = [], math.ceil(sum(lengths) / capacity)
+    gaps = []
     for length in sorted(lengths, reverse=True):
         gaps.sort()
         ways = [[*gaps[:n], g - length, *gaps[n + 1 :]] for n, g in enumerate(gaps) if g >= length]
-        if len(gaps) < n_needed or not ways:
+        if not ways:
             ways.append([*gaps, capacity - length])
         gaps = min(ways, key=lambda way: sum(n * n for g, n in Counter(way).items() if g))
     return sorted(gaps)
@@ -87,7 +86,7 @@ def test_sequences_hold_every_token_of_every_row_once(spark):
         assert sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length] == piece.ids
     total = sum(len(ids) for *_, ids in expected)
     assert sum(map(len, sequences.values())) == total and max(map(len, sequences.values())) == 1024
-    assert len(sequences) <= 1.01 * total / 1024
+    assert len(sequences) <= total / 1024 + 4
 
 
 def test_no_documents(spark):
