@@ -31,6 +31,7 @@ class LoadJob:
 
     Several jobs may append to one table on one day, and each lands once. They are told apart by
     ``identity``, any text that stays the same from run to run, or else by the rows they bring.
+    Unless a job ``waits``, it takes a missing snapshot for an empty one.
     """
 
     target: str
@@ -38,6 +39,7 @@ class LoadJob:
     gate: Gate = if_missing
     mode: WriteMode = WriteMode.REPLACE
     identity: str | None = None
+    waits: bool = True
 
     @property
     def is_known_by_its_rows(self) -> bool:
@@ -103,7 +105,7 @@ def run_job(run: Run, job: LoadJob, on_task_end: TaskListener = log_task) -> Out
         return Outcome(Status.SKIPPED)
 
     def export_if_ready() -> list[str]:
-        rows, missing = run.build(job.query)
+        rows, missing = run.build(job.query) if job.waits else (job.query(), [])
         if not missing:
             export.write(rows)
         return missing

@@ -77,8 +77,8 @@ def sql_file(job: Callable, name: str | None = None) -> Path:
 def run_sql(source: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a DuckDB query over a warehouse folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{source}/{name}.parquet").create_view(name)
+        for table in Path(source).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
