@@ -13,9 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down building wide reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The jobs add no classes at run time. With isolation, each compilation of generated code first
-    # asks over the network for every class name that it cannot place.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
