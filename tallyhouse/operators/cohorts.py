@@ -15,6 +15,7 @@ from tallyhouse.operators.joins import find_skew, with_row_hash
 from tallyhouse.operators.rollups import with_total
 
 BUYER = "id_code"
+ABOVE_ANY_AMOUNT = 10**16
 REPURCHASE_MEASURES = ("gmv", "order_cnt", "quantity", "paid_amount")
 
 
@@ -63,12 +64,14 @@ def buyer_months(
         *(F.min(name).alias(name) for name in ("first_at", *least)),
     ]
     orders = _unit_orders(lines, unit, item, figures)
-    order = F.col("order_id")
+    counts_order = F.col("opens_item")
     if pooled:
         orders = with_total(orders, item, ALL)
-        order = F.when(~F.col(item).eqNullSafe(ALL) | F.col("stands_for_order"), order)
+        counts_order = F.expr(f"if({item} <=> {ALL}, opens_order, opens_item)")
     units = orders.groupBy(*unit).agg(
-        *figures, F.count(order).alias("order_cnt"), F.min("top_line_at").alias("top_line_at")
+        *figures,
+        F.count(F.when(counts_order, F.col("order_id"))).alias("order_cnt"),
+        F.min("top_line_at").alias("top_line_at"),
     )
     units = _with_item_history(_with_buyer_history(units, item), item)
     if pooled:
@@ -81,26 +84,22 @@ def buyer_months(
 def _unit_orders(
     lines: DataFrame, unit: Sequence[str], item: str, figures: Sequence[Column]
 ) -> DataFrame:
-    """One row per unit and order, which is all that is shuffled of the lines.
+    """One row per unit, order and amount, which is all that is shuffled of the lines.
 
     ``top_line_at`` is when the unit had a line with the greatest amount of the order, where null
-    counts as greatest. Of the rows that differ only in the item, one ``stands_for_order``.
+    counts as greatest. To count orders by, one row of each unit and order ``opens_item``, and one
+    of those that differ only in item and amount ``opens_order``.
     """
     (by_order,) = find_skew(lines, ["order_id"])
-    amount = F.col("order_goods_amount")
-    line = F.struct(amount.isNull().alias("is_unknown"), amount, F.col("created_at"))
-    # The earliest line of the greatest amount is the least one, once amounts are turned around.
-    top_line = F.min_by(line, F.struct(-amount, "created_at"))
-    orders = lines.groupBy(*unit, "order_id").agg(
-        *figures,
-        top_line.dropFields("created_at").alias("top_amount"),
-        top_line["created_at"].alias("top_line_at"),
-    )
+    amount = F.coalesce("order_goods_amount", F.lit(ABOVE_ANY_AMOUNT)).alias("amount")
+    orders = lines.groupBy(*unit, "order_id", "order_goods_amount").agg(*figures, amount)
     pool = Window.partitionBy(*by_order.window(BUYER), *(key for key in unit if key != item))
-    return by_order.with_greatest(orders, "top_amount", BUYER).withColumns(
+    place, item_place = (rank.over(pool.orderBy(item)) for rank in (F.row_number(), F.rank()))
+    return by_order.with_greatest(orders, "amount", BUYER).withColumns(
         {
-            "top_line_at": F.expr("if(top_amount <=> greatest, top_line_at, NULL)"),
-            "stands_for_order": F.row_number().over(pool.orderBy(item)) == 1,
+            "top_line_at": F.expr("if(amount = greatest, first_at, NULL)"),
+            "opens_item": place == item_place,
+            "opens_order": place == 1,
         }
     )
 

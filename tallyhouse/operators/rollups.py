@@ -1,6 +1,6 @@
 """Totals and subtotals, with exact distinct counts at every level."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import product
 
@@ -48,7 +48,8 @@ def distinct_rollup(
     periods: Mapping[str, Column],
     levels: Mapping[str, Sequence[str]],
     counts: Mapping[str, Column],
-    measures: Mapping[str, Callable[[Column], Column]] | None = None,
+    sums: Sequence[str] = (),
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """Count distinct ids for every combination of a kind of period and a product level.
 
@@ -60,24 +61,24 @@ def distinct_rollup(
             longest, and no other period crosses its borders.
         levels: by name, the columns that a level is split by.
         counts: by result column, the id to count. Null ids count as nobody.
-        measures: columns of the facts to carry along, each with an aggregate such as ``sum`` or
-            ``max`` that can be applied in steps.
+        sums: columns of the facts that are added up along the way.
+        details: columns that split the rows of the finest level further. An id still counts once,
+            so the parts add up to the whole.
 
     Returns:
         ``keys``, ``period_kind``, ``period``, ``level``, the levels' columns (null where a level
-        lacks them), the counts and the measures.
+        lacks them), the details, the counts and the sums.
 
     An id counts in a period at its first appearance there, which one look at its previous
     appearance settles. That makes distinct counts additive, so the facts are not copied once per
     combination. An id's window holds one row per time and product, however many facts it has.
     """
     products = list(dict.fromkeys(column for level in levels.values() for column in level))
-    cell = [*keys, *products, time]
-    measures = measures or {}
-    carried = [aggregate(F.col(name)).alias(name) for name, aggregate in measures.items()]
-    # Each fact becomes one row per counter. Its measures travel with the first.
-    appearances = rows.select(*cell, *measures, each_id(counts.values())).withColumns(
-        {name: F.when(F.col("counter") == 0, F.col(name)) for name in measures}
+    cell = [*keys, *products, *details, time]
+    carried = [F.sum(name).alias(name) for name in sums]
+    # Each fact becomes one row per counter. Its sums travel with the first.
+    appearances = rows.select(*cell, *sums, each_id(counts.values())).withColumns(
+        {name: F.when(F.col("counter") == 0, F.col(name)) for name in sums}
     )
     appearances = appearances.groupBy(*cell, "counter", "id").agg(F.count("*"), *carried)
     appearances = appearances.withColumn("longest_period", next(iter(periods.values())))
@@ -98,12 +99,13 @@ def distinct_rollup(
         combinations.append(
             {"period_kind": kind, "period": start, "level": level, "ids": F.col(f"{level} {kind}")}
             | {column: F.col(column) if column in columns else None for column in products}
+            | {column: F.col(column) if list(columns) == products else None for column in details}
         )
     return (
         appearances.groupBy(*cell, "counter")
         .agg(*firsts, *carried)
-        .select(*keys, *measures, "counter", one_row_each(*combinations))
-        .groupBy(*keys, "period_kind", "period", "level", *products)
+        .select(*keys, *sums, "counter", one_row_each(*combinations))
+        .groupBy(*keys, "period_kind", "period", "level", *products, *details)
         .agg(
             *(
                 total(F.when(F.col("counter") == counter, F.col("ids"))).alias(name)

@@ -31,11 +31,11 @@ def segmented_sales(order_lines: DataFrame, members: DataFrame, first_day: date)
     lines = having(order_lines, "id_code").where(is_sale() & from_day("created_at", first_day))
     by_login, by_member = find_skew(lines, ["user_id"], ["id_code"])
 
-    purchase = ["user_id", "id_code", "seller", *BRAND, "day"]
+    purchase = ["user_id", "id_code", "seller", *BRAND, "brand_name", "day"]
     sales = (
         lines.withColumns({"seller": lines.grow_or_sup_id_code_bo, "day": F.to_date("created_at")})
         .groupBy(*purchase)
-        .agg(F.max("brand_name").alias("brand_name"), F.sum("gmv").alias("gmv"))
+        .agg(F.sum("gmv").alias("gmv"))
         .withColumn("row_hash", F.hash(*purchase))
     )
     return (
@@ -58,8 +58,17 @@ def buyers_and_sellers(
     day = F.col("day")
     periods = {"year": F.trunc(day, "year"), "month": F.trunc(day, "month"), "day": day}
     ids = {"buyer_count": F.col("user_id"), "seller_count": F.col("seller")}
-    details = {"brand_name": F.max, "gmv": money_sum}
-    counts = distinct_rollup(sales, SEGMENT, "day", periods, PRODUCT_LEVELS, ids, details)
+    # Taking the greatest of texts makes Spark sort, so spellings stay apart until the rows are few.
+    carried = {"sums": ["gmv"], "details": ["brand_name"]}
+    counts = (
+        distinct_rollup(sales, SEGMENT, "day", periods, PRODUCT_LEVELS, ids, **carried)
+        .groupBy(*SEGMENT, "period_kind", "period", "level", *BRAND)
+        .agg(
+            F.max("brand_name").alias("brand_name"),
+            money_sum("gmv").alias("gmv"),
+            *(F.sum(count).alias(count) for count in ids),
+        )
+    )
 
     shown_as = F.expr("""
         CASE WHEN period_kind != 'month' OR level = 'brand' THEN array(level)

@@ -67,4 +67,4 @@ def test_the_heaviest_reports_scan_and_shuffle_sparingly(run, setting):
     )
     plans = map(physical_plan, reports)
     steps = [(plan.count(") Scan parquet"), plan.count(") Exchange")) for plan in plans]
-    assert steps == [(1, 5), (3, 10), (2, 4)]
+    assert steps == [(1, 5), (3, 11), (2, 4)]
