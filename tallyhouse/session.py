@@ -13,6 +13,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down building wide reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A few wide reports generate more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# For the small shuffles of one machine. On a cluster these would make needlessly many small files.
+LOCAL_SETTINGS = {
+    # Windows and wide aggregates cost much per byte, so even a megabyte is shared among the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Every sort and aggregate of every task clears a page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
 }
 
 
@@ -20,8 +29,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the jobs. Memory and partition counts are left to the cluster."""
+    local = LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {}
     builder = SparkSession.builder.appName("tallyhouse").config(
-        map={**SETTINGS, **(settings or {})}
+        map={**SETTINGS, **local, **(settings or {})}
     )
     if master:
         builder = builder.master(master)
