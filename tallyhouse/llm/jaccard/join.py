@@ -140,7 +140,8 @@ def _read_corpus(docs: DataFrame, threshold: Threshold, width: int, space: Works
     texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     copies = space.summarize(texts, ["text_hash"], F.sum(F.octet_length("text")).alias("n_bytes"))
     text_bytes = copies.table.agg(F.sum("n_bytes")).first()[0] or 0
-    private = replace(copies, table=space.store(count_private_shingles(texts, width, text_bytes)))
+    counts = space.store(count_private_shingles(texts, width, text_bytes, space))
+    private = replace(copies, table=counts)
 
     def describe(rows: pa.RecordBatch) -> tuple:
         described, seen = [], set()

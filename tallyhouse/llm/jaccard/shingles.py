@@ -1,17 +1,23 @@
 """Shingle sets, and how many of a text's shingles no other text has."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.texts import as_bytes, map_slices
+from tallyhouse.llm.workspace import Workspace
 from tallyhouse.session import shuffle_partitions
 
 # An odd number with well mixed bits: 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The shingles of up to this much text are counted together, in memory.
 BUCKET_TEXT_BYTES = 10 * 2**20
+# The most parcels from one sender. That reaches the buckets of 80 GB at once, and of 700 TB in two.
+MAX_PARCELS = 8192
 # Stands for the owner of a shingle that is already known to be in several texts.
 SEVERAL = 0
 PARCEL_SCHEMA = "bucket int, keys binary, values binary"
@@ -33,7 +39,9 @@ def shingle_set(text: bytes, width: int = 5) -> np.ndarray:
     return hashes[_run_starts(hashes)]
 
 
-def count_private_shingles(texts: DataFrame, width: int, text_bytes: int) -> DataFrame:
+def count_private_shingles(
+    texts: DataFrame, width: int, text_bytes: int, space: Workspace
+) -> DataFrame:
     """For each ``text_hash`` of ``texts``, ``n_private``: its shingles that no other text has.
 
     Shingles are compared by a part of their hashes, so the count may be a little low, but is never
@@ -41,43 +49,95 @@ def count_private_shingles(texts: DataFrame, width: int, text_bytes: int) -> Dat
 
     A row for each shingle would be several times the size of the corpus, so they travel packed, in
     one parcel per slice of texts and bucket. A shingle goes into it once, however frequent it is.
+    Where there are too many buckets to fill a parcel for each, relays pool and repack them.
     """
     tasks = shuffle_partitions(texts.sparkSession)
     buckets = tasks * (1 + text_bytes // (tasks * BUCKET_TEXT_BYTES))
+    first_hop, *further_hops = _route(buckets)
 
     def send_shingles(rows: pa.RecordBatch) -> list[pa.Array]:
         distinct = dict(zip(rows["text_hash"].to_pylist(), as_bytes(rows["text"])))
         sets = [shingle_set(text, width) for text in distinct.values()]
-        hashes = np.concatenate(sets)
         owners = np.repeat(np.array(list(distinct), np.int64), list(map(len, sets)))
-        firsts, sole_owners = _sole_owners(hashes, owners)
-        owners[firsts] = sole_owners
-        # In the order of the texts, owners repeat and so take little room in the shuffle.
-        firsts.sort()
-        hashes = hashes[firsts]
-        bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
-        return _parcels(bucket, hashes.astype(np.uint32), owners[firsts]).columns
+        return first_hop.pack_shingles(np.concatenate(sets), owners).columns
 
     def send_counts(parcels: pa.Table) -> pa.Table:
         _, owners = _sole_owners(*_unpack(parcels, np.uint32, np.int64))
         owners, counts = np.unique(owners[owners != SEVERAL], return_counts=True)
-        return pa.table(_parcels(owners % buckets, owners, counts.astype(np.uint32)))
+        return pa.table(first_hop.pack_counts(owners, counts))
 
     def add_counts(parcels: pa.Table) -> pa.Table:
-        owners, counts = _unpack(parcels, np.int64, np.uint32)
-        owners, places = np.unique(owners, return_inverse=True)
-        totals = np.bincount(places, counts).astype(np.int64)
+        owners, totals = _totals(*_unpack(parcels, np.int64, np.uint32))
         return pa.table([owners, totals], ["text_hash", "n_private"])
 
-    return (
-        map_slices(texts.select("text_hash", "text"), send_shingles, PARCEL_SCHEMA)
-        # Buckets are few and of equal size, so they are dealt in turn rather than by a hash.
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(send_counts, PARCEL_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(add_counts, "text_hash long, n_private long")
-    )
+    parcels = map_slices(texts.select("text_hash", "text"), send_shingles, PARCEL_SCHEMA)
+    for hop in further_hops:
+        parcels = _relay(parcels, hop.pack_shingles, (np.uint64, np.int64), space)
+    # Buckets are few and of equal size, so they are dealt in turn rather than by a hash.
+    dealt = parcels.repartitionById(tasks, "bucket")
+    parcels = dealt.groupBy("bucket").applyInArrow(send_counts, PARCEL_SCHEMA)
+    for hop in further_hops:
+        parcels = _relay(parcels, hop.pack_counts, (np.int64, np.uint32), space)
+    return parcels.groupBy("bucket").applyInArrow(add_counts, "text_hash long, n_private long")
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One shuffle on the way to the buckets, which brings a key within ``span`` of its own.
+
+    A sender packs all its keys of a span of buckets together, and picks one of those buckets as
+    their relay. So a relay holds about as much as a bucket, and a frequent key is spread over all.
+    """
+
+    buckets: int
+    span: int
+
+    def pack_shingles(self, hashes: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+        """Parcels of the distinct shingles, each with its only owner or ``SEVERAL``."""
+        firsts, sole_owners = _sole_owners(hashes, owners)
+        owners[firsts] = sole_owners
+        # In the order of the texts, owners repeat and so take little room in the shuffle.
+        firsts.sort()
+        hashes = hashes[firsts]
+        bucket = (hashes >> np.uint64(32)) % np.uint64(self.buckets)
+        # The upper half of a hash only serves to find its bucket.
+        keys = hashes if self.span > 1 else hashes.astype(np.uint32)
+        return _parcels(self._address(bucket, keys), keys, owners[firsts])
+
+    def pack_counts(self, owners: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Parcels of the distinct owners, each with the sum of its counts."""
+        owners, totals = _totals(owners, counts)
+        address = self._address(owners % self.buckets, owners)
+        return _parcels(address, owners, totals.astype(np.uint32))
+
+    def _address(self, bucket: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        return bucket // self.span * self.span + xxhash.xxh3_64_intdigest(keys) % self.span
+
+
+def _route(buckets: int) -> list[_Hop]:
+    """The fewest hops that reach every bucket with ``MAX_PARCELS`` from each sender."""
+    spans = [1]
+    while spans[-1] * MAX_PARCELS < buckets:
+        spans.append(spans[-1] * MAX_PARCELS)
+    return [_Hop(buckets, span) for span in reversed(spans)]
+
+
+def _relay(
+    parcels: DataFrame,
+    pack: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
+    types: tuple[type, type],
+    space: Workspace,
+) -> DataFrame:
+    def repack(arrived: pa.Table) -> pa.Table:
+        return pa.table(pack(*_unpack(arrived, *types)))
+
+    # The choice of relays is stored first, so a repeated task cannot send a key another way.
+    return space.store(parcels).groupBy("bucket").applyInArrow(repack, PARCEL_SCHEMA)
+
+
+def _totals(owners: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    owners, places = np.unique(owners, return_inverse=True)
+    return owners, np.bincount(places, counts).astype(np.int64)
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
@@ -113,5 +173,5 @@ def _pack(column: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _unpack(parcels: pa.Table, key_type: type, value_type: type) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = (b"".join(parcels[column].to_pylist()) for column in ("keys", "values"))
+    keys, values = (bytearray().join(parcels[column].to_pylist()) for column in ("keys", "values"))
     return np.frombuffer(keys, key_type), np.frombuffer(values, value_type)

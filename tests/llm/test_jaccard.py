@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import components
 from tallyhouse.llm.jaccard import join, tiles
+from tallyhouse.llm.jaccard.shingles import BUCKET_TEXT_BYTES, count_private_shingles
 from tallyhouse.llm.jaccard.signatures import Threshold, sign
 from tallyhouse.llm.workspace import workspace
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
@@ -76,6 +78,25 @@ def test_a_similar_set_lacks_fewer_signatures_than_are_offered(shared, split, le
     assert len(left & right) > max(spare, other_spare) >= 0
 
 
+@pytest.mark.parametrize(("max_parcels", "relays"), [(64, 0), (8, 1), (5, 2)])
+def test_private_shingles_are_counted_alike_by_any_route(
+    spark, rows, monkeypatch, max_parcels, relays
+):
+    monkeypatch.setattr("tallyhouse.llm.jaccard.shingles.MAX_PARCELS", max_parcels)
+    numbered = list(enumerate(sorted({text or "" for _, text in rows}), start=1))
+    sets = {number: shingles(text) for number, text in numbered}
+    holders = Counter(shingle for own in sets.values() for shingle in own)
+    private = Counter(n for n, own in sets.items() for shingle in own if holders[shingle] == 1)
+    texts = documents(spark, numbered * 2).selectExpr("doc_id AS text_hash", "text")
+    with workspace(spark, "test") as space:
+        counts = count_private_shingles(texts, 5, 60 * BUCKET_TEXT_BYTES, space)
+        assert_rows(counts, private.items())
+        assert len(space.folder.names()) == 2 * relays
+        if relays:
+            sent = spark.read.parquet((space.folder / "step-0").path)
+            assert sent.count() <= max_parcels * texts.rdd.getNumPartitions()
+
+
 @pytest.mark.parametrize("leaders", [2, 0], ids=["with leaders", "by the search alone"])
 def test_groups_are_those_of_all_pairs(spark, rows, monkeypatch, leaders):
     monkeypatch.setattr(join, "LEADERS_PER_SET", leaders)
