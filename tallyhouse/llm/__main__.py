@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Sequence
 
 from tallyhouse.llm.jobs import JOBS
+from tallyhouse.llm.workspace import temporary_results
 from tallyhouse.session import build_session
 
 
@@ -15,7 +16,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("output", help="a new folder for the report, as Parquet")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     args = parser.parse_args(argv)
-    JOBS[args.job](build_session(args.master), args.source).write.parquet(args.output)
+    spark = build_session(args.master)
+    with temporary_results(spark):
+        JOBS[args.job](spark, args.source).write.parquet(args.output)
 
 
 if __name__ == "__main__":

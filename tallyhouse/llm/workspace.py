@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from itertools import count
 
@@ -71,8 +72,30 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
         yield Workspace(folder)
 
 
+_results: ContextVar[Workspace | None] = ContextVar("results", default=None)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block succeeds, the tables behind the results of the operators called in it.
+
+    Some are as large as the corpus, such as its token ids. Write the results out within the block.
+    """
+    with workspace(spark, "results") as space:
+        outer = _results.set(space)
+        try:
+            yield
+        finally:
+            _results.reset(outer)
+
+
 def retain(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store ``rows`` outside any workspace, for a result that the caller will read later."""
+    """Store ``rows`` for a result that the caller will read later.
+
+    They outlast the operator's workspace, and are removed only by :func:`temporary_results`.
+    """
+    if space := _results.get():
+        return space.store(rows)
     return _store(rows, scratch.new_folder(rows.sparkSession, purpose))
 
 
