@@ -12,7 +12,7 @@ from tallyhouse.llm.dedup.lines import drop_repeated_lines
 from tallyhouse.llm.jaccard.join import drop_near_duplicates
 from tallyhouse.llm.mixing import mix_documents
 from tallyhouse.llm.packing import pack_pieces
-from tallyhouse.llm.workspace import workspace
+from tallyhouse.llm.workspace import temporary_results, workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,6 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = jobs.read_table(spark, sf_dir, "documents")
     with workspace(spark, "pipeline") as space:
         for _, stage in cleaning:
-            docs = space.store(stage(spark, docs, sf_dir))
+            with temporary_results(spark):
+                docs = space.store(stage(spark, docs, sf_dir))
         # Packing stores its own pieces, so its result does not read the workspace.
         return pack(spark, docs, sf_dir)
