@@ -79,6 +79,10 @@ class SkewedKey:
         joined = rows.join(table.withColumnsRenamed(renamed), same_key, how)
         return joined.drop("salt", *renamed.values())
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot values."""
+        return self._slices() > 1 if self.hot else F.lit(False)
+
     def window(self, spread_by: str) -> list[Column]:
         """What to partition a window by: the key, and for a hot one a slice of ``spread_by``."""
         salt = [F.pmod(F.hash(spread_by), self._slices())] if self.hot else []
@@ -90,7 +94,7 @@ class SkewedKey:
         if not self.hot:
             return rows.withColumn("greatest", greatest)
         # A slice sees only its own rows, so the few hot keys get their value from an aggregate.
-        hot = rows.where(self._slices() > 1).groupBy(*self.columns).agg(F.max(column).alias("all"))
+        hot = rows.where(self.is_hot()).groupBy(*self.columns).agg(F.max(column).alias("all"))
         joined = SkewedKey(self.columns, hot={}).lookup(rows, F.broadcast(hot), "left")
         return joined.withColumn("greatest", F.coalesce("all", greatest)).drop("all")
 
