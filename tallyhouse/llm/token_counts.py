@@ -1,12 +1,15 @@
-"""Token counts for a SentencePiece byte-pair model, by merging whole arrays of words at a time.
+"""Token counts for byte-pair tokenizers, by merging whole arrays of pre-tokens at a time.
 
-The distinct pre-tokens of a slice of texts lie end to end in one array of symbols. In each round
-every pre-token merges its own best-ranked pair, all in the same few array operations, and those
-with nothing left to merge drop out. The symbols that survive are the tokens.
+A slice of texts is cut into pre-tokens, which no token spans. The distinct ones are spelt as
+symbols and merged together, and each text adds up what survives of its own. A tokenizer's library
+supplies the vocabulary and confirms some probes; it never merges a document.
 """
 
-import heapq
+import json
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.normalizers import Normalizer
+from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer
 
+from tallyhouse.llm.merges import MergeTable
 from tallyhouse.llm.texts import as_bytes, id_and_text, per_worker, text_function
 
 # How SentencePiece writes a space. The same character in a text is read as a space.
 SPACE_MARK = "▁"
-NO_MERGE = np.iinfo(np.int32).max
-# A round merges one pair per pre-token, so a longer one than this is merged from a queue instead.
-MAX_ROUNDS = 128
+# Settings of a ``tokenizers`` model, and of its added tokens, that the counts do not follow.
+MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
+ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # A model whose own counts of these differ normalises text, or merges it, in some other way.
 PROBES = (
     "",
@@ -33,143 +40,75 @@ PROBES = (
 
 
 @dataclass(frozen=True)
-class MergeTable:
-    """A byte-pair vocabulary as arrays.
+class PieceCounter:
+    """Counts as a SentencePiece model does that has byte fallback and leaves text unnormalised.
 
-    Symbols below ``n_pieces`` are the model's pieces. Symbol ``n_pieces + k`` is any character
-    that the model lacks and spells as ``k`` bytes.
-
-    Attributes:
-        symbol_of: the symbol of each code point.
-        pairs: ``left << 32 | right`` for each pair that merges, sorted, and then a sentinel.
-        ranks, merged: for each of those pairs, its turn and the symbol that it becomes.
+    ``symbol_of`` has the symbol of each code point. Those below ``n_pieces`` are the model's
+    pieces, and ``n_pieces + k`` is any character that the model lacks and spells as ``k`` bytes.
     """
 
     n_pieces: int
     symbol_of: np.ndarray
-    pairs: np.ndarray
-    ranks: np.ndarray
-    merged: np.ndarray
-
-    @classmethod
-    def load(cls, model_file: str) -> "MergeTable":
-        """Read a model that has byte fallback and leaves text unnormalised; refuse any other."""
-        model = SentencePieceProcessor(model_file=str(model_file))
-        n_pieces = model.get_piece_size()
-        special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-        pieces = {
-            model.id_to_piece(symbol).replace(SPACE_MARK, " "): symbol
-            for symbol in range(n_pieces)
-            if not any(is_kind(symbol) for is_kind in special)
-        }
-        utf8_bytes = 1 + np.searchsorted([0x80, 0x800, 0x10000], np.arange(0x110000), "right")
-        symbol_of = (n_pieces + utf8_bytes).astype(np.int32)
-        merges = {}
-        for piece, symbol in pieces.items():
-            if len(piece) == 1:
-                symbol_of[ord(piece)] = symbol
-            for cut in range(1, len(piece)):
-                if piece[:cut] in pieces and piece[cut:] in pieces:
-                    merges[pieces[piece[:cut]] << 32 | pieces[piece[cut:]]] = symbol
-        pairs = sorted(merges)
-        merged = [merges[pair] for pair in pairs]
-        _, ranks = np.unique([-model.get_score(symbol) for symbol in merged], return_inverse=True)
-        table = cls(
-            n_pieces,
-            symbol_of,
-            np.array([*pairs, np.iinfo(np.int64).max]),
-            np.array([*ranks, NO_MERGE], np.int32),
-            np.array([*merged, 0], np.int32),
-        )
-        spans_words = any(" " in piece.lstrip(" ") for piece in pieces)
-        expected = [len(ids) for ids in model.encode(list(PROBES))]
-        if spans_words or table.count(pa.array(PROBES)).tolist() != expected:
-            raise ValueError(f"{model_file} is not a plain byte-pair model with byte fallback")
-        return table
+    merges: MergeTable
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        pre_tokens, firsts = _pre_tokenize(texts)
+        pre_tokens, firsts = _cut_before_spaces(texts)
         distinct = pre_tokens.dictionary_encode()
-        code_points = "".join(distinct.dictionary.to_pylist()).encode("utf-32-le")
-        symbols = self.symbol_of[np.frombuffer(code_points, "<u4")]
-        lengths = pc.utf8_length(distinct.dictionary).to_numpy().astype(np.int64)
-        starts = np.cumsum(lengths) - lengths
-
-        survivors, short = lengths.copy(), lengths <= MAX_ROUNDS
-        survivors[short] = self._merge_together(symbols[np.repeat(short, lengths)], lengths[short])
-        for long in np.flatnonzero(~short):
-            survivors[long] = self._merge_alone(symbols[starts[long] :][: lengths[long]])
+        code_points, lengths = _spell(distinct.dictionary)
+        symbols, starts = self.symbol_of[code_points], np.cumsum(lengths) - lengths
         further_bytes = np.add.reduceat(np.maximum(symbols - self.n_pieces - 1, 0), starts)
+        tokens = self.merges.survivors(symbols, lengths) + further_bytes
+        return _sum_by_text(tokens[distinct.indices.to_numpy()], firsts)
+
+
+@dataclass(frozen=True)
+class ByteCounter:
+    """Counts as a byte-level ``tokenizers`` model does, after its own normaliser and splitter.
+
+    Attributes:
+        added: matches the strings that are one token wherever they stand, if there are any.
+        symbol_of: the symbol of each character that stands for a byte.
+        last_symbol_of: the same at the end of a pre-token, which some vocabularies mark.
+    """
+
+    added: re.Pattern | None
+    normalizer: Normalizer | None
+    splitter: PreTokenizer
+    symbol_of: np.ndarray
+    last_symbol_of: np.ndarray
+    merges: MergeTable
 
-        tokens = (survivors + further_bytes)[distinct.indices.to_numpy()]
-        return np.diff(np.concatenate([[0], np.cumsum(tokens)])[firsts])
-
-    def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The place of each pair in ``pairs``, or that of the sentinel."""
-        wanted = left.astype(np.int64) << 32 | right
-        places = self.pairs.searchsorted(wanted)
-        return np.where(self.pairs[places] == wanted, places, len(self.pairs) - 1)
-
-    def _merge_together(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols survive in each of the sequences that lie end to end in ``symbols``."""
-        survivors, active = lengths.copy(), np.arange(len(lengths))
-        pair_at = self._find(symbols, np.roll(symbols, -1))
-        while len(active):
-            ends = np.cumsum(lengths)
-            pair_at[ends - 1] = len(self.pairs) - 1
-            # With its place in the low bits, the least value is the leftmost pair of least rank.
-            turns = self.ranks[pair_at].astype(np.int64) << 32 | np.arange(len(symbols))
-            best = np.minimum.reduceat(turns, ends - lengths)
-            merging = best >> 32 != NO_MERGE
-            places = best[merging] & 0xFFFFFFFF
-
-            symbols[places] = self.merged[pair_at[places]]
-            staying = np.repeat(merging, lengths)
-            staying[places + 1] = False
-            symbols, pair_at = symbols[staying], pair_at[staying]
-            active, lengths = active[merging], lengths[merging] - 1
-            survivors[active] = lengths
-
-            places = np.cumsum(staying)[places] - 1
-            changed = np.concatenate([places - 1, places])
-            pair_at[changed] = self._find(symbols[changed], symbols.take(changed + 1, mode="wrap"))
-        return survivors
-
-    def _merge_alone(self, symbols: np.ndarray) -> int:
-        """The same merges in the same order for one long sequence, in O(n log n) time."""
-        symbols, end = symbols.copy(), len(symbols)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        no_pair = len(self.pairs) - 1
-        pair_at = [*self._find(symbols[:-1], symbols[1:]).tolist(), no_pair]
-        queue = sorted(zip(self.ranks[pair_at].tolist(), range(end), pair_at))
-        survivors = end
-        while queue[0][0] != NO_MERGE:
-            _, place, pair = heapq.heappop(queue)
-            if pair_at[place] != pair:
-                continue
-            absorbed = after[place]
-            symbols[place], pair_at[absorbed] = self.merged[pair], no_pair
-            after[place], before[after[absorbed]] = after[absorbed], place
-            pair_at[place] = no_pair
-            survivors -= 1
-            for left in (before[place], place):
-                if left >= 0 and after[left] < end:
-                    pair_at[left] = pair = int(self._find(symbols[left], symbols[after[left]]))
-                    heapq.heappush(queue, (int(self.ranks[pair]), left, pair))
-        return survivors
-
-
-def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
+        pre_tokens, firsts, n_added = [], [0], []
+        for text in texts.to_pylist():
+            parts = self.added.split(text) if self.added else [text]
+            if self.normalizer is not None:
+                parts = [self.normalizer.normalize_str(part) for part in parts]
+            for part in parts:
+                pre_tokens += (piece for piece, _ in self.splitter.pre_tokenize_str(part) if piece)
+            firsts.append(len(pre_tokens))
+            n_added.append(len(parts) - 1)
+        distinct = pa.array(pre_tokens, pa.large_string()).dictionary_encode()
+        code_points, lengths = _spell(distinct.dictionary)
+        symbols, lasts = self.symbol_of[code_points], np.cumsum(lengths) - 1
+        symbols[lasts] = self.last_symbol_of[code_points[lasts]]
+        tokens = self.merges.survivors(symbols, lengths)
+        return _sum_by_text(tokens[distinct.indices.to_numpy()], firsts) + n_added
+
+
+def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each row's ``doc_id``, UTF-8 ``n_bytes`` and ``n_tokens``, in one pass without a shuffle.
 
-    The counts are those of SentencePiece without begin and end marks: strings such as ``<s>`` are
-    ordinary text, and a null or empty text has no tokens. Long texts are counted whole, each repeat
-    of a row is counted, a null id stays null, other columns are ignored, and no rows give no rows.
-    Executors do not need ``model_file``.
+    The counts are those of the file's own library, without begin and end marks, truncation or
+    padding. So a special string is ordinary text to a SentencePiece ``.model``, and one token to a
+    ``tokenizers`` ``.json``. A null or empty text has no tokens. Long texts are counted whole, each
+    repeat of a row is counted, a null id stays null, other columns are ignored, and no rows give no
+    rows. Executors do not need the file.
     """
-    table = per_worker(docs.sparkSession, MergeTable.load(model_file))
-    count = text_function(lambda texts: table.value.count(texts), "long")
+    counter = per_worker(docs.sparkSession, load_counter(tokenizer_file))
+    count = text_function(lambda texts: counter.value.count(texts), "long")
     return id_and_text(docs).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
@@ -177,7 +116,89 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     )
 
 
-def _pre_tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def load_counter(tokenizer_file: str) -> PieceCounter | ByteCounter:
+    """Read a ``.json`` or ``.model`` file. One that would be counted wrongly is refused."""
+    path = Path(tokenizer_file)
+    return _load_byte_model(path) if path.suffix == ".json" else _load_piece_model(path)
+
+
+def _load_piece_model(path: Path) -> PieceCounter:
+    model = SentencePieceProcessor(model_file=str(path))
+    n_pieces = model.get_piece_size()
+    special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+    pieces = {
+        model.id_to_piece(symbol).replace(SPACE_MARK, " "): symbol
+        for symbol in range(n_pieces)
+        if not any(is_kind(symbol) for is_kind in special)
+    }
+    _, ranks = np.unique([-model.get_score(each) for each in range(n_pieces)], return_inverse=True)
+    utf8_bytes = 1 + np.searchsorted([0x80, 0x800, 0x10000], np.arange(0x110000), "right")
+    symbol_of = (n_pieces + utf8_bytes).astype(np.int32)
+    merges = {}
+    for piece, symbol in pieces.items():
+        if len(piece) == 1:
+            symbol_of[ord(piece)] = symbol
+        for cut in range(1, len(piece)):
+            if piece[:cut] in pieces and piece[cut:] in pieces:
+                merges[pieces[piece[:cut]], pieces[piece[cut:]]] = ranks[symbol], symbol
+    counter = PieceCounter(n_pieces, symbol_of, MergeTable.of(merges))
+    spans_words = any(" " in piece.lstrip(" ") for piece in pieces)
+    expected = [len(ids) for ids in model.encode(list(PROBES))]
+    if spans_words or counter.count(pa.array(PROBES)).tolist() != expected:
+        raise ValueError(f"{path} is not a plain byte-pair model with byte fallback")
+    return counter
+
+
+def _load_byte_model(path: Path) -> ByteCounter:
+    tokenizer = Tokenizer.from_file(str(path))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    saved = json.loads(tokenizer.to_str())
+    model, added = saved["model"], saved["added_tokens"]
+    vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+    alphabet = ByteLevel.alphabet()
+    refusal = ValueError(f"{path} is not a plain byte-pair model over bytes")
+    if (
+        model["type"] != "BPE"
+        or "ByteLevel" not in json.dumps(saved["pre_tokenizer"])
+        or any(model.get(option) for option in MODEL_OPTIONS)
+        or any(token[option] for token in added for option in ADDED_TOKEN_OPTIONS)
+        or any(byte + end not in vocabulary for byte in alphabet for end in ("", word_end))
+    ):
+        raise refusal
+
+    symbols = np.zeros((2, ord(max(alphabet)) + 1), np.int32)
+    for byte in alphabet:
+        symbols[:, ord(byte)] = vocabulary[byte], vocabulary[byte + word_end]
+    merges = {
+        (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
+        for rank, (left, right) in enumerate(model["merges"])
+    }
+    longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
+    counter = ByteCounter(
+        re.compile("|".join(map(re.escape, longest_first))) if added else None,
+        tokenizer.normalizer,
+        tokenizer.pre_tokenizer,
+        *symbols,
+        MergeTable.of(merges),
+    )
+    expected = [len(tokenizer.encode(probe, add_special_tokens=False)) for probe in PROBES]
+    if counter.count(pa.array(PROBES)).tolist() != expected:
+        raise refusal
+    return counter
+
+
+def _spell(pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of pre-tokens, end to end, and how many each has."""
+    code_points = np.frombuffer("".join(pre_tokens.to_pylist()).encode("utf-32-le"), "<u4")
+    return code_points, pc.utf8_length(pre_tokens).to_numpy().astype(np.int64)
+
+
+def _sum_by_text(tokens: np.ndarray, firsts: Sequence[int]) -> np.ndarray:
+    return np.diff(np.concatenate([[0], np.cumsum(tokens)])[firsts])
+
+
+def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each run of spaces, which no piece spans; say where each text begins."""
     mark = SPACE_MARK.encode()
     spaced = [b" " + text.replace(mark, b" ") if text else b"" for text in as_bytes(texts)]

@@ -1,52 +1,85 @@
-"""Token counts against SentencePiece itself."""
+"""Token counts against the tokenizers' own libraries."""
+
+import json
+from collections.abc import Callable
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
-from tallyhouse.llm.jobs import COUNTING_TOKENIZER, tokenizer_file
-from tallyhouse.llm.token_counts import MergeTable, count_tokens
+from tallyhouse.llm.jobs import COUNTING_TOKENIZER, PACKING_TOKENIZER, tokenizer_file
+from tallyhouse.llm.token_counts import count_tokens, load_counter
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 FRAGMENTS = [" ", " " * 15, "▁", "a", "aa", "in", "the", "ing", "=", "--", "\n", "中", "é", "<s>"]
+FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|", "'s", "12", "İ", "</w>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
+@pytest.fixture(scope="module", params=[COUNTING_TOKENIZER, PACKING_TOKENIZER, BYTE_TOKENIZER])
+def path(request) -> str:
+    return tokenizer_file(request.param)
+
+
 @pytest.fixture(scope="module")
-def library() -> SentencePieceProcessor:
-    return SentencePieceProcessor(model_file=tokenizer_file(COUNTING_TOKENIZER))
+def library_count(path) -> Callable[[str], int]:
+    if path.endswith(".json"):
+        tokenizer = Tokenizer.from_file(path)
+        return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+    model = SentencePieceProcessor(model_file=path)
+    return lambda text: len(model.encode(text))
 
 
 @pytest.fixture(scope="module")
-def merges() -> MergeTable:
-    return MergeTable.load(tokenizer_file(COUNTING_TOKENIZER))
+def counter(path):
+    return load_counter(path)
 
 
 @settings(max_examples=200, deadline=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=8))
-def test_any_texts_have_the_counts_of_the_library(library, merges, texts):
-    assert merges.count(pa.array(texts)).tolist() == list(map(len, library.encode(texts)))
+def test_any_texts_have_the_counts_of_the_library(library_count, counter, texts):
+    assert counter.count(pa.array(texts)).tolist() == list(map(library_count, texts))
 
 
-def test_runs_too_long_for_rounds_have_the_counts_of_the_library(library, merges):
+def test_runs_too_long_for_rounds_have_the_counts_of_the_library(library_count, counter):
     units = (" ", "=", "ab", "中文的", prose(1).replace(" ", ""))
     texts = [(unit * length)[:length] for unit in units for length in (127, 128, 129, 3001)]
-    assert merges.count(pa.array(texts)).tolist() == list(map(len, library.encode(texts)))
+    assert counter.count(pa.array(texts)).tolist() == list(map(library_count, texts))
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, ODD_ROWS[:2], []], ids=["odd", "blank", "none"])
-def test_each_row_is_counted(spark, library, rows):
+def test_each_row_is_counted(spark, path, library_count, rows):
     texts = [(doc_id, text or "") for doc_id, text in rows]
     assert_rows(
-        count_tokens(documents(spark, rows), tokenizer_file(COUNTING_TOKENIZER)),
-        [(doc_id, len(text.encode()), len(library.encode(text))) for doc_id, text in texts],
+        count_tokens(documents(spark, rows), path),
+        [(doc_id, len(text.encode()), library_count(text)) for doc_id, text in texts],
     )
 
 
 def test_a_model_that_counts_in_another_way_is_refused(monkeypatch):
     monkeypatch.setattr(SentencePieceProcessor, "encode", lambda _, texts: map(str.split, texts))
     with pytest.raises(ValueError, match="byte-pair"):
-        MergeTable.load(tokenizer_file(COUNTING_TOKENIZER))
+        load_counter(tokenizer_file(COUNTING_TOKENIZER))
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda saved: saved["model"].update(ignore_merges=True),
+        lambda saved: saved["added_tokens"][0].update(lstrip=True),
+        lambda saved: saved.update(pre_tokenizer={"type": "Whitespace"}),
+    ],
+    ids=["whole words first", "token that strips", "no bytes"],
+)
+def test_a_file_with_settings_that_change_the_counts_is_refused(tmp_path, change):
+    saved = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_bytes())
+    change(saved)
+    (tmp_path / "changed.json").write_text(json.dumps(saved))
+    with pytest.raises(ValueError, match="byte-pair"):
+        load_counter(tmp_path / "changed.json")
