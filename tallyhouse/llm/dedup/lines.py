@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.dedup.line_index import LineIndex
 from tallyhouse.llm.texts import as_bytes, doc_id, map_slices, whole_text
-from tallyhouse.llm.workspace import MIN_SLICE_ROWS, Groups, retain, workspace
+from tallyhouse.llm.workspace import MIN_SLICE_ROWS, Groups, repeated_rows, retain, workspace
 from tallyhouse.operators.joins import find_skew
 
 
@@ -57,15 +57,15 @@ def dedup_lines(
         (key,) = find_skew(lines, ["key"], min_rows=MIN_SLICE_ROWS)
         repeated = Groups(space.store(index.repeated_lines()), key)
         losses = (
-            repeated.attach(lines, spread_by="doc_id")
+            repeated.attach_stored(lines, "doc_id")
             .where("doc_id IS DISTINCT FROM keeper")
-            .groupBy(F.col("doc_id").alias("loser"), F.col("text_hash").alias("loser_hash"))
+            .groupBy("doc_id", "text_hash")
             .agg(F.collect_set("line_no").alias("lost"))
         )
         losses = retain(losses, "lost-lines")
 
-    same_row = F.expr("doc_id <=> loser AND text_hash = loser_hash")
-    split = rows.join(losses.hint("shuffle_hash"), same_row, "left").select(
+    losers = Groups(losses.hint("shuffle_hash"), repeated_rows(rows))
+    split = losers.attach_stored(rows, "doc_id", "left").select(
         "row",
         "doc_id",
         F.split(whole_text("row.text"), "\n").alias("lines"),

@@ -25,7 +25,7 @@ from tallyhouse.llm.jaccard.shingles import count_private_shingles, shingle_set
 from tallyhouse.llm.jaccard.signatures import Threshold, candidate_buckets
 from tallyhouse.llm.jaccard.tiles import find_links
 from tallyhouse.llm.texts import as_bytes, doc_id, id_and_text, map_slices, whole_text
-from tallyhouse.llm.workspace import Groups, Workspace, retain, workspace
+from tallyhouse.llm.workspace import Groups, Workspace, repeated_rows, retain, workspace
 
 # How many leaders a set tries first. What they miss, the search after them finds.
 LEADERS_PER_SET = 2
@@ -62,7 +62,7 @@ class _Corpus:
 
         For a document without words, the one called ``name`` is its own id instead.
         """
-        labelled = replace(self.classes, table=labels).attach(self.documents, spread_by="doc_id")
+        labelled = replace(self.classes, table=labels).attach_stored(self.documents, "doc_id")
         label = F.when(F.col("n_shingles") > 0, F.col(name)).otherwise(F.col("doc_id"))
         return labelled.withColumn(name, label).drop("set_key")
 
@@ -120,6 +120,10 @@ def drop_near_duplicates(docs: DataFrame, *, similarity: float = 0.75, width: in
     rows = docs.select(
         F.struct("*").alias("row"), doc_id(), F.xxhash64(whole_text()).alias("text_hash")
     )
+    # A row that repeats very often is thinned out where it is read, not in the task of its key.
+    repeated = repeated_rows(rows)
+    thinned = rows.where(repeated.is_hot()).dropDuplicates(repeated.columns)
+    rows = rows.where(~repeated.is_hot()).union(thinned)
     # One null-free key lets the join and the choice among repeated rows share a shuffle.
     rows = rows.select("row", _row_key("doc_id", "text_hash"))
     keys = keepers.select(_row_key("keeper", "keeper_hash"))
@@ -155,7 +159,7 @@ def _read_corpus(docs: DataFrame, threshold: Threshold, width: int, space: Works
         return rows["doc_id"], rows["text_hash"], *zip(*described)
 
     described = map_slices(
-        private.attach(texts, spread_by="doc_id", how="left"),
+        private.attach_stored(texts, "doc_id", "left"),
         describe,
         "doc_id long, text_hash long, n_shingles long, set_key binary, reach long, shingles binary",
     )

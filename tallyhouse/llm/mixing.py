@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import as_bytes, doc_id, text_function, whole_text
-from tallyhouse.llm.workspace import retain, workspace
+from tallyhouse.llm.workspace import frequent_keys, retain, workspace
+from tallyhouse.operators.joins import with_row_hash
 
 Source = str | None
 
@@ -43,7 +44,7 @@ class Recipe:
         max_repeats: how often a word may be taken. What a source cannot supply within that is
             shared among the others by weight.
         block_words: the largest size of a block.
-        seed: decides which documents are taken. The same rows and seed give the same mix.
+        seed: decides which documents are taken. The same table and seed give the same mix.
     """
 
     weights: Mapping[Source, Real] | Callable[[Sequence[Source]], Mapping[Source, Real]]
@@ -108,22 +109,27 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as the ``copies`` of :func:`plan_mix`."""
+    sized = _measure(docs, recipe.seed, F.struct("*").alias("row"))
     with workspace(docs.sparkSession, "word-counts") as space:
-        quotas = _apportion(space.store(_measure(docs, recipe.seed)), recipe)
-    chosen = _take_blocks(_measure(docs, recipe.seed, F.struct("*").alias("row")), *quotas)
+        quotas = _apportion(space.store(sized.drop("row")), recipe)
+    chosen = _take_blocks(sized, *quotas)
     copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return chosen.select("row", copy).select("row.*")
 
 
 def _measure(docs: DataFrame, seed: int, *carried: Column) -> DataFrame:
     size = text_function(lambda texts: [len(text.split()) for text in as_bytes(texts)], "long")
-    return docs.select(
+    sized = docs.select(
         doc_id(),
         F.col("source").cast("string").alias("source"),
         size(whole_text()).alias("size"),
         F.xxhash64(F.lit(seed), doc_id(), whole_text()).alias("draw"),
         *carried,
     )
+    # The repeats of a row would all draw one shard, so those of a hot id draw by their place too.
+    is_hot = frequent_keys(sized, ["doc_id"]).is_hot()
+    draw = F.when(is_hot, F.xxhash64("draw", "row_hash")).otherwise(F.col("draw"))
+    return with_row_hash(sized, "doc_id").withColumn("draw", draw).drop("row_hash")
 
 
 def _apportion(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:

@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame, *, template_share: float = 0.5) -> DataF
         slots = _describe_slots(parsed, aligned, template_share, space)
         wrappers = retain(_choose_content(aligned.table, slots), "wrappers")
 
-    wrapped = replace(layouts, table=broadcast_if_small(wrappers)).attach(parsed, "page_id")
+    wrapped = replace(layouts, table=broadcast_if_small(wrappers)).attach_stored(parsed, "page_id")
     kept = F.filter("blocks", lambda block: F.col("is_content")[block["node"]])
     return wrapped.select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
 

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import MAX_HOT_KEYS, SLICES_PER_TASK, SkewedKey
+from tallyhouse.operators.joins import MAX_HOT_KEYS, SLICES_PER_TASK, SkewedKey, with_row_hash
 from tallyhouse.session import fallback_settings, shuffle_partitions
 from tallyhouse.sources import scratch
 from tallyhouse.sources.files import Location
@@ -38,6 +38,10 @@ class Groups:
         spread = rows.withColumn("row_hash", F.hash(spread_by))
         return self.key.lookup(spread, self.table, how).drop("row_hash")
 
+    def attach_stored(self, rows: DataFrame, row_id: str, how: str = "inner") -> DataFrame:
+        """The same for rows read straight from a table, whose places tell even repeats apart."""
+        return self.key.lookup(with_row_hash(rows, row_id), self.table, how).drop("row_hash")
+
 
 class Workspace:
     """The stored steps of one operator call. They outlive any executor."""
@@ -56,13 +60,30 @@ class Workspace:
         """Store ``aggregates`` and the count ``n_rows`` of each key, and note the hot keys."""
         counted = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *aggregates)
         table = self.store(counted.where(having))
-        largest = table.where(F.col("n_rows") > MIN_SLICE_ROWS).select(F.xxhash64(*keys), "n_rows")
-        most_slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        hot = {
-            key: min(math.ceil(n_rows / MIN_SLICE_ROWS), most_slices)
-            for key, n_rows in largest.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)
-        }
-        return Groups(table, SkewedKey(keys, hot))
+        return Groups(table, _hot_keys(table, keys))
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> SkewedKey:
+    """The hot values of ``keys``. They are counted exactly, so every run finds the same ones."""
+    return _hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("n_rows")), keys)
+
+
+def repeated_rows(rows: DataFrame) -> SkewedKey:
+    """The hot values of ``doc_id, text_hash``. Only the texts of hot ids are read for that."""
+    suspects = rows.where(frequent_keys(rows, ["doc_id"]).is_hot())
+    return frequent_keys(suspects, ["doc_id", "text_hash"])
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> SkewedKey:
+    largest = (
+        counts.where(F.col("n_rows") > MIN_SLICE_ROWS)
+        .select(F.xxhash64(*keys).alias("key_hash"), "n_rows")
+        .orderBy(F.desc("n_rows"), "key_hash")
+        .take(MAX_HOT_KEYS)
+    )
+    most_slices = SLICES_PER_TASK * shuffle_partitions(counts.sparkSession)
+    hot = {key: min(math.ceil(n_rows / MIN_SLICE_ROWS), most_slices) for key, n_rows in largest}
+    return SkewedKey(keys, hot)
 
 
 @contextmanager
