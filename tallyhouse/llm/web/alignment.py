@@ -1,35 +1,170 @@
-"""Simple tree matching (Yang, 1991): the most nodes of two trees that can be paired top-down."""
+"""Simple tree matching (Yang, 1991): the most nodes of two trees that can be paired top-down.
+
+Identical subtrees are paired outright, so the matching table covers only the children between
+those that two nodes begin and end with in common. The pairs are those of the full table.
+"""
+
+import math
+from collections.abc import Generator, Iterator, Sequence
+
+import numpy as np
 
 from tallyhouse.llm.web.dom import Node
 
 # A page has about one of each, so they match whatever their classes say.
 LANDMARK_TAGS = frozenset({"body", "main", "article", "h1"})
+# Scores kept for reuse, besides one for each node. One that was forgotten is worked out again.
+REMEMBERED_SCORES = 500_000
 
 
 def match_trees(left: Node, right: Node) -> list[tuple[int, int]]:
     """The numbers of the paired nodes. Pairs keep both their parents and their order."""
     if not _are_alike(left, right):
         return []
-    below = [[match_trees(mine, theirs) for theirs in right.children] for mine in left.children]
-    n_left, n_right = len(left.children), len(right.children)
-    # best[i][j]: the most pairs among the children from the i-th on the left and j-th on the right.
-    best = [[0] * (n_right + 1) for _ in range(n_left + 1)]
-    for i in reversed(range(n_left)):
-        for j in reversed(range(n_right)):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + len(below[i][j]))
-
-    pairs, i, j = [(left.number, right.number)], 0, 0
-    while i < n_left and j < n_right:
-        if below[i][j] and best[i][j] == best[i + 1][j + 1] + len(below[i][j]):
-            pairs += below[i][j]
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
+    matcher, pairs, waiting = _Matcher(left, right), [], [(left, right)]
+    while waiting:
+        mine, theirs = waiting.pop()
+        if matcher.shapes[mine] == matcher.shapes[theirs]:
+            pairs += zip(range(mine.number, mine.end), range(theirs.number, theirs.end))
         else:
-            j += 1
+            pairs.append((mine.number, theirs.number))
+            waiting += reversed(matcher.pair_children(mine.children, theirs.children))
     return pairs
 
 
+class _Matcher:
+    """Matches the subtrees of two trees. Identical ones have the same number in ``shapes``."""
+
+    def __init__(self, left: Node, right: Node) -> None:
+        self.shapes: dict[Node, int] = {}
+        self._scores: dict[tuple[int, int], int] = {}
+        nodes, numbers = [left, right], {}
+        for node in nodes:
+            nodes += node.children
+        for node in reversed(nodes):
+            shape = (node.tag, node.words, *(self.shapes[child] for child in node.children))
+            self.shapes[node] = numbers.setdefault(shape, len(numbers))
+
+    def pair_children(self, mine: list[Node], theirs: list[Node]) -> list[tuple[Node, Node]]:
+        """The best pairing of two runs of siblings; of equally good ones, the earliest."""
+        head, my_rest, their_rest = self._differing(mine, theirs)
+        pairs, i, j = list(zip(mine[:head], theirs)), 0, 0
+        for scores, best, below in self._table(my_rest, their_rest):
+            while j < len(their_rest):
+                if scores[j] and best[j] == below[j + 1] + scores[j]:
+                    pairs.append((my_rest[i], their_rest[j]))
+                    j += 1
+                    break
+                if best[j] == below[j]:
+                    break
+                j += 1
+            else:
+                break
+            i += 1
+
+        # One side has only the common ending left, each child of which takes the first full fit.
+        i, j = head + i, head + j
+        mine_is_shorter = len(mine) - i <= len(theirs) - j
+        while i < len(mine) and j < len(theirs):
+            if self._score(mine[i], theirs[j]) == _size(mine[i] if mine_is_shorter else theirs[j]):
+                pairs.append((mine[i], theirs[j]))
+                i, j = i + 1, j + 1
+            elif mine_is_shorter:
+                j += 1
+            else:
+                i += 1
+        return pairs
+
+    def _differing(self, mine: list[Node], theirs: list[Node]) -> tuple[int, list, list]:
+        """How many siblings begin both runs, and what each has between those and their ending."""
+        most, head, tail = min(len(mine), len(theirs)), 0, 0
+        while head < most and self.shapes[mine[head]] == self.shapes[theirs[head]]:
+            head += 1
+        while head + tail < most and self.shapes[mine[~tail]] == self.shapes[theirs[~tail]]:
+            tail += 1
+        return head, mine[head : len(mine) - tail], theirs[head : len(theirs) - tail]
+
+    def _kinds(self, nodes: Sequence[Node]) -> tuple[list[Node], np.ndarray]:
+        """One node of each shape, and each node's place among those."""
+        kinds = {self.shapes[node]: node for node in nodes}
+        places = {shape: place for place, shape in enumerate(kinds)}
+        return list(kinds.values()), np.array([places[self.shapes[node]] for node in nodes], int)
+
+    def _table(self, mine: list[Node], theirs: list[Node]) -> Iterator[tuple]:
+        """For each of ``mine``: its scores against ``theirs``, its row of the table and the next.
+
+        Only one row in every stretch is kept, and the others are filled in again when needed.
+        """
+        if not mine or not theirs:
+            return
+        kinds, places = self._kinds(theirs)
+        stretch = max(64, math.isqrt(len(mine)))
+
+        def fill(start: int, below: np.ndarray) -> list[tuple]:
+            rows = []
+            for node in reversed(mine[start : start + stretch]):
+                scores = np.array([self._score(node, kind) for kind in kinds], np.int32)[places]
+                best = _row_above(below, scores)
+                rows.append((scores, best, below))
+                below = best
+            return rows[::-1]
+
+        starts, kept = range(0, len(mine), stretch), [np.zeros(len(theirs) + 1, np.int32)]
+        for start in reversed(starts[1:]):
+            kept.append(fill(start, kept[-1])[0][1])
+        for start in starts:
+            yield from fill(start, kept.pop())
+
+    def _score(self, left: Node, right: Node) -> int:
+        """The most pairs in two subtrees, which may be nested deeper than Python can recurse."""
+        score = self._known_score(left, right)
+        begun = [self._work_out(left, right)] if score is None else []
+        while begun:
+            try:
+                begun.append(self._work_out(*begun[-1].send(score)))
+                score = None
+            except StopIteration as finished:
+                begun.pop()
+                score = finished.value
+        return score
+
+    def _known_score(self, left: Node, right: Node) -> int | None:
+        if not _are_alike(left, right):
+            return 0
+        if not left.children or not right.children:
+            return 1
+        mine, theirs = self.shapes[left], self.shapes[right]
+        return _size(left) if mine == theirs else self._scores.get((mine, theirs))
+
+    def _work_out(self, left: Node, right: Node) -> Generator[tuple[Node, Node], int, int]:
+        """The score of two alike nodes. It yields the children whose score it must be sent."""
+        _, mine, theirs = self._differing(left.children, right.children)
+        kinds, places = self._kinds(theirs)
+        best = np.zeros(len(theirs) + 1, np.int32)
+        for node in reversed(mine if theirs else ()):
+            scores = []
+            for kind in kinds:
+                known = self._known_score(node, kind)
+                scores.append((yield node, kind) if known is None else known)
+            best = _row_above(best, np.array(scores, np.int32)[places])
+        if len(self._scores) > REMEMBERED_SCORES + len(self.shapes):
+            self._scores.clear()
+        score = _size(left) - sum(map(_size, mine)) + int(best[0])
+        self._scores[self.shapes[left], self.shapes[right]] = score
+        return score
+
+
+def _row_above(below: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """At j, the most pairs from this child on the left and from the j-th on the right."""
+    best = below.copy()
+    np.maximum(below[:-1], below[1:] + scores, out=best[:-1])
+    return np.maximum.accumulate(best[::-1])[::-1]
+
+
+def _size(node: Node) -> int:
+    return node.end - node.number
+
+
 def _are_alike(left: Node, right: Node) -> bool:
     if left.tag != right.tag:
         return False

@@ -1,8 +1,8 @@
 """The main text of pages, by a wrapper induced from all the pages of each host.
 
 1. Each page is parsed once, into a layout and its blocks of text.
-2. A host's commonest layout is its *exemplar*. Each of its distinct layouts is aligned with that by
-   simple tree matching, which gives the nodes that correspond a common *slot*.
+2. A host's commonest layout, stubs aside, is its *exemplar*. Each of its distinct layouts is
+   aligned with that by simple tree matching, which gives the nodes that correspond a common *slot*.
 3. A slot whose text keeps recurring over the host's articles is template; the others vary.
 4. The content nodes are chosen once per layout, and pick the blocks of all its pages.
 
@@ -25,8 +25,9 @@ from tallyhouse.llm.workspace import Groups, Workspace, retain, workspace
 from tallyhouse.operators.joins import broadcast_if_small
 
 HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-# Matching takes time in the product of two layouts' sizes, so a larger one is never an exemplar.
-MAX_EXEMPLAR_CHARACTERS = 16_384
+# A layout that is over this many doublings short of its host's usual size is a stub, such as an
+# error page. It is aligned like any other, but shows too little of the template to be the exemplar.
+STUB_DOUBLINGS = 2
 PARSED_TYPE = """struct<
     layout: string,
     article: binary,
@@ -95,12 +96,21 @@ def _describe_page(html: str) -> tuple:
     return layout, article, [(block.node, block.text) for block in blocks], fillings
 
 
+def _exemplars(layouts: DataFrame, space: Workspace) -> Groups:
+    """The ``exemplar`` of every host."""
+    size = F.length("layout")
+    doublings = F.floor(F.log2(size))
+    hosts = space.summarize(layouts, ["host"], F.avg(doublings).alias("usual"))
+    sized = hosts.attach(layouts.withColumnRenamed("n_rows", "n_pages"), spread_by="layout_key")
+    is_full = doublings >= F.col("usual") - STUB_DOUBLINGS
+    merit = F.struct(is_full.alias("is_full"), "n_pages", (-size).alias("brevity"), "layout")
+    chosen = sized.groupBy("host").agg(F.max(merit)["layout"].alias("exemplar"))
+    return replace(hosts, table=space.store(chosen))
+
+
 def _align(layouts: DataFrame, space: Workspace) -> DataFrame:
     """Each layout with the ``slots`` of its nodes. A node that matches nothing has its own."""
-    size = F.length("layout")
-    merit = F.struct("n_rows", (-size).alias("brevity"), "layout")
-    exemplar = F.max(F.when(size <= MAX_EXEMPLAR_CHARACTERS, merit))["layout"]
-    hosts = space.summarize(layouts, ["host"], exemplar.alias("exemplar"))
+    hosts = _exemplars(layouts, space)
 
     def match(rows: pa.RecordBatch) -> tuple:
         pairs = zip(rows["layout"], rows["exemplar"])
@@ -120,12 +130,12 @@ def _align(layouts: DataFrame, space: Workspace) -> DataFrame:
     return matched.select("layout_key", "layout", F.transform("matches", slot).alias("slots"))
 
 
-def _match(layout: str, exemplar: str | None) -> list[int | None]:
+def _match(layout: str, exemplar: str) -> list[int | None]:
     """For each node of a layout, the node of the exemplar that it corresponds to, if any."""
     nodes = read_layout(layout)
     if layout == exemplar:
         return [node.number for node in nodes]
-    paired = dict(match_trees(nodes[0], read_layout(exemplar)[0]) if exemplar else ())
+    paired = dict(match_trees(nodes[0], read_layout(exemplar)[0]))
     return [paired.get(node.number) for node in nodes]
 
 

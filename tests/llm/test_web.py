@@ -1,14 +1,17 @@
 """The main text of pages. The sites and their pages are made up for the tests."""
 
+import random
+from itertools import product
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm.web.alignment import match_trees
+from tallyhouse.llm.web.alignment import _are_alike, match_trees
 from tallyhouse.llm.web.dom import parse_page, read_layout
 from tallyhouse.llm.web.wrappers import extract_main_text
 from tallyhouse.operators import joins
-from tests.llm.corpus import LONG_TEXT, documents, prose
+from tests.llm.corpus import LONG_TEXT, SYLLABLES, documents, prose
 from tests.support import assert_rows
 
 MARKUP = "<p> </p> <div> </div> <li> <td> <h1> <svg> <b hidden> </b> <![x <!-- --> &# <a href> a <"
@@ -117,3 +120,52 @@ def test_odd_pages(spark):
 
 def test_no_pages(spark):
     assert extract(spark, []).isEmpty()
+
+
+def large_page(number: int) -> tuple[str, list[str]]:
+    """A page with a layout of its own, where only other pages show that the boxes are template."""
+    names = ["".join(parts) for parts in product(SYLLABLES, repeat=3)]
+    boxes = "".join(f"<div class={name}>About {name}</div>" for name in names[:1500])
+    first, last = line(number), line(number + 100)
+    html = f"""<article><h1>Title {number}</h1><p class={names[number]}>{first}</p>{boxes}
+        <p class={names[number]}>{last}</p></article>"""
+    return html, [f"Title {number}", first, last]
+
+
+@pytest.mark.parametrize("stubs", [[], ["", "<nav>Gone</nav>", "<nav>Gone</nav>"]], ids=len)
+def test_a_host_whose_layouts_are_all_large_and_different_loses_its_template(spark, stubs):
+    pages = [large_page(n) for n in range(4)]
+    layouts = {parse_page(html)[0] for html, _ in pages}
+    assert len(layouts) == len(pages) and min(map(len, layouts)) > 16_384
+    pages += [(html, []) for html in stubs]
+    assert_rows(
+        extract(spark, [(n, html, "//a.example") for n, (html, _) in enumerate(pages)]),
+        [(n, "//a.example", "\n".join(blocks)) for n, (_, blocks) in enumerate(pages)],
+    )
+
+
+def match_by_full_table(left, right) -> list[tuple[int, int]]:
+    """The definition: every child against every child, preferring the earliest pairs."""
+    if not _are_alike(left, right):
+        return []
+    below = [[]] * (len(right.children) + 1)
+    for mine in reversed(left.children):
+        best = [[]] * len(below)
+        for j, theirs in reversed(list(enumerate(right.children))):
+            pairs = match_by_full_table(mine, theirs)
+            best[j] = max(pairs and pairs + below[j + 1], below[j], best[j + 1], key=len)
+        below = best
+    return [(left.number, right.number), *below[0]]
+
+
+def test_the_pairs_are_those_of_the_full_table():
+    parts = ["<div>a", "<div class='b c'>a", "<div class=b>a", "<p>a", *["</div>"] * 4]
+    for seed in range(600):
+        choose = random.Random(seed)
+        one = choose.choices(parts, k=choose.randint(0, 40) if seed % 50 else 900)
+        other = list(one)
+        for _ in range(choose.randint(1, 6)):
+            place = choose.randint(0, len(other))
+            other[place : place + choose.randint(0, 3)] = choose.choices(parts, k=seed % 4)
+        left, right = (read_layout(parse_page("".join(page))[0])[0] for page in (one, other))
+        assert match_trees(left, right) == match_by_full_table(left, right)
