@@ -5,6 +5,8 @@ varying slots are narrowed down: by what their markup calls them, by how much of
 to the one region where their text gathers.
 """
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -35,7 +37,8 @@ class Slot(NamedTuple):
 
 def content_nodes(nodes: Sequence[Node], slots: Mapping[int, Slot]) -> list[int]:
     """The numbers of the nodes to keep. ``slots`` has an entry for each node with text."""
-    chrome = _chrome(nodes, _Mass(nodes, slots))
+    holds = _Holds(nodes)
+    chrome = _chrome(nodes, _Mass(nodes, slots), holds)
     readable = {
         number: slot
         for number, slot in slots.items()
@@ -44,11 +47,12 @@ def content_nodes(nodes: Sequence[Node], slots: Mapping[int, Slot]) -> list[int]
     }
     varying = {number: slot for number, slot in readable.items() if not slot.is_constant}
     # A titled <article> in which nothing varies is no template: the host just has copies of it.
-    for article in (node for node in nodes if node.tag == "article" and _holds(nodes, node, "h1")):
-        inside = range(article.number, article.end)
-        if varying.keys().isdisjoint(inside):
+    varied, restored_end = sorted(varying), 0
+    for article in (node for node in nodes if node.tag == "article" and holds(node, "h1")):
+        if article.number >= restored_end and not _any_within(varied, article):
+            inside, restored_end = range(article.number, article.end), article.end
             varying |= {number: readable[number] for number in inside if number in readable}
-    region = _main_region(nodes, _Mass(nodes, varying))
+    region = _main_region(nodes, _Mass(nodes, varying), holds)
 
     # Backwards, because a heading that many pages share still belongs to the content after it.
     kept, follows_content = [], False
@@ -74,11 +78,23 @@ class _Mass:
         return self._before[node.end] - self._before[node.number]
 
 
-def _holds(nodes: Sequence[Node], node: Node, tag: str) -> bool:
-    return any(each.tag == tag for each in nodes[node.number : node.end])
+class _Holds:
+    """Whether a node is or contains an element with some tag."""
 
+    def __init__(self, nodes: Sequence[Node]) -> None:
+        self._numbers = defaultdict(list)
+        for node in nodes:
+            self._numbers[node.tag].append(node.number)
 
-def _chrome(nodes: Sequence[Node], mass: _Mass) -> set[int]:
+    def __call__(self, node: Node, tag: str) -> bool:
+        return _any_within(self._numbers[tag], node)
+
+
+def _any_within(ascending: Sequence[int], node: Node) -> bool:
+    return bisect_left(ascending, node.number) < bisect_left(ascending, node.end)
+
+
+def _chrome(nodes: Sequence[Node], mass: _Mass, holds: _Holds) -> set[int]:
     """The nodes within anything that calls itself a menu, header, advert or the like."""
     chrome, article_end = set(), 0
     for node in nodes:
@@ -88,19 +104,18 @@ def _chrome(nodes: Sequence[Node], mass: _Mass) -> set[int]:
         is_named = node.tag in CHROME_TAGS or (node.words & CHROME_WORDS and node.tag != "h1")
         if is_named or (is_header and node.number >= article_end and node.tag not in HEADINGS):
             # A name such as "has-sidebar", or a form around the whole page, wraps the article.
-            wraps_article = _holds(nodes, node, "main") or (
-                _holds(nodes, node, "h1")
-                and (_holds(nodes, node, "article") or 2 * mass(node) > mass(nodes[0]))
+            wraps_article = holds(node, "main") or (
+                holds(node, "h1") and (holds(node, "article") or 2 * mass(node) > mass(nodes[0]))
             )
-            if not wraps_article:
+            if not wraps_article and node.number not in chrome:
                 chrome.update(range(node.number, node.end))
     return chrome
 
 
-def _main_region(nodes: Sequence[Node], mass: _Mass) -> Node:
+def _main_region(nodes: Sequence[Node], mass: _Mass, holds: _Holds) -> Node:
     """The page's main <article>, or else the smallest region that has most of the text."""
     articles = [node for node in nodes if node.tag == "article" and mass(node) > 0]
-    titled = [node for node in articles if _holds(nodes, node, "h1")]
+    titled = [node for node in articles if holds(node, "h1")]
     large = [node for node in articles if mass(node) >= MAIN_ARTICLE_SHARE * mass(nodes[0])]
     if titled or large:
         return max(titled or large, key=mass)

@@ -6,6 +6,7 @@ is written once. So pages of one template have the same layout, whatever their l
 """
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -35,8 +36,6 @@ ENDED_BY = {
 } | dict.fromkeys(HEADINGS, HEADINGS)
 # Without a class or id, siblings of these tags are more often regions of a page than a list.
 REGION_TAGS = frozenset("div section table td tr".split())
-# As in browsers, deeper elements become part of the one above. Their text is kept.
-MAX_DEPTH = 128
 
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -77,35 +76,48 @@ def read_layout(layout: str) -> list[Node]:
     for number, line in enumerate(layout.splitlines()):
         depth, tag, *words = line.split(" ")
         nodes.append(Node(number, tag, frozenset(words)))
+        for ended in path[int(depth) :]:
+            ended.end = number
         path[int(depth) :] = [nodes[-1]]
         if len(path) > 1:
             path[-2].children.append(nodes[-1])
-        for ancestor in path:
-            ancestor.end = number + 1
+    for ended in path:
+        ended.end = len(nodes)
     return nodes
 
 
 @dataclass(eq=False)
 class _Element:
-    """An element of the page, with the shapes of its children and its line within its parent's."""
+    """An element of the page, with the children that get a line and its line within its parent's.
+
+    Elements that are written alike, descendants included, have the same number as their ``shape``.
+    """
 
     tag: str
     parent: "_Element | None" = None
     words: str = ""
     is_silent: bool = False
     has_text: bool = False
-    child_shapes: list[str] = field(default_factory=list)
+    children: list["_Element"] = field(default_factory=list)
+    shape: int = 0
     n_lines: int = 1
     line: int = 0
 
-    def shape(self, depth: int) -> str:
-        return f"{depth} {self.tag}{self.words}\n{''.join(self.child_shapes)}"
+    def layout(self) -> str:
+        lines, waiting = [], [(0, self)]
+        while waiting:
+            depth, element = waiting.pop()
+            lines.append(f"{depth} {element.tag}{element.words}\n")
+            waiting += [(depth + 1, child) for child in reversed(element.children)]
+        return "".join(lines)
 
 
 class _PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self._open = [_Element("body")]
+        self._open_tags: Counter[str] = Counter()
+        self._shapes: dict[tuple, int] = {}
         self._elements: list[_Element] = []
         self._blocks: list[tuple[_Element, str, int]] = []
         self._pieces: list[str] = []
@@ -123,18 +135,20 @@ class _PageParser(HTMLParser):
         elif tag == "a":
             self._in_link = "href" in values
         is_silent = tag in SILENT_TAGS or (is_hidden and tag not in ("html", "body"))
-        has_room = len(self._open) < MAX_DEPTH + is_silent
-        if (tag in BLOCK_TAGS or is_silent) and tag not in VOID_TAGS and has_room:
+        if (tag in BLOCK_TAGS or is_silent) and tag not in VOID_TAGS:
             names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
             words = "".join(sorted({f" {word.lower()}" for word in WORD.findall(names)}))
             parent = self._open[-1]
             self._open.append(_Element(tag, parent, words, is_silent or parent.is_silent))
+            self._open_tags[tag] += 1
             self._elements.append(self._open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        ending = next((each for each in self._open[:0:-1] if each.tag == tag), None)
+        ending = None
+        if self._open_tags.get(tag):
+            ending = next(each for each in reversed(self._open) if each.tag == tag)
         # Silent elements that were left open inside it end first, so that its own text is kept.
         while ending and self._open[-1] is not ending and self._open[-1].is_silent:
             self._close_element()
@@ -161,7 +175,7 @@ class _PageParser(HTMLParser):
         for element in self._elements:
             element.line += element.parent.line
         blocks = [Block(element.line, text, links) for element, text, links in self._blocks]
-        return self._open[0].shape(0), blocks
+        return self._open[0].layout(), blocks
 
     def _end_block(self) -> None:
         element = self._open[-1]
@@ -173,11 +187,14 @@ class _PageParser(HTMLParser):
 
     def _close_element(self) -> _Element:
         element = self._open.pop()
+        self._open_tags[element.tag] -= 1
         if element.has_text:
-            parent, shape = self._open[-1], element.shape(len(self._open))
+            parent = self._open[-1]
+            shape = (element.tag, element.words, *[child.shape for child in element.children])
+            element.shape = self._shapes.setdefault(shape, len(self._shapes))
             is_region = element.tag in REGION_TAGS and not element.words
-            if is_region or parent.child_shapes[-1:] != [shape]:
-                parent.child_shapes.append(shape)
+            if is_region or not parent.children or parent.children[-1].shape != element.shape:
+                parent.children.append(element)
                 parent.n_lines += element.n_lines
             parent.has_text, element.line = True, parent.n_lines - element.n_lines
         return element

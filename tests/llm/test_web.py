@@ -169,3 +169,15 @@ def test_the_pairs_are_those_of_the_full_table():
             other[place : place + choose.randint(0, 3)] = choose.choices(parts, k=seed % 4)
         left, right = (read_layout(parse_page("".join(page))[0])[0] for page in (one, other))
         assert match_trees(left, right) == match_by_full_table(left, right)
+
+
+def test_menus_and_footers_are_told_from_the_article_at_any_depth(spark):
+    pages = [
+        (f"//{make.__name__}.{depth}.example", "<div>" * depth + html, blocks)
+        for make, depth in product((semantic_page, plain_page), (200, 5000))
+        for html, blocks in map(make, range(10, 22))
+    ]
+    assert_rows(
+        extract(spark, [(n, html, url) for n, (url, html, _) in enumerate(pages)]),
+        [(n, url, "\n".join(blocks)) for n, (url, _, blocks) in enumerate(pages)],
+    )
