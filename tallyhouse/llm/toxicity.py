@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jaccard.shingles import shingle_set
@@ -30,7 +30,7 @@ from tallyhouse.llm.texts import (
     whole_text,
 )
 from tallyhouse.llm.training import Calibration, sample_labels
-from tallyhouse.llm.workspace import Workspace, workspace
+from tallyhouse.llm.workspace import Groups, Workspace, frequent_keys, retain, workspace
 
 # A token is a run of ASCII letters, digits and any characters beyond ASCII.
 TOKEN = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -44,6 +44,11 @@ MAX_ORDINARY_LOG_ODDS = -0.01
 CALIBRATION_SHARE = 4
 # In how many toxic texts and how many in all a word is seen, and how often it is used in them.
 COUNTS = ("toxic", "seen", "toxic_uses", "uses")
+# A lexicon that would take more memory than this stays a table, and is joined to the texts.
+MAX_SHIPPED_BYTES = 32 * 2**20
+# About what a term takes in memory besides its characters.
+TERM_OVERHEAD_BYTES = 100
+SCAN_TYPE = "struct<n_tokens: long, segments: array<struct<start: long, end: long, score: double>>>"
 
 
 class Segment(NamedTuple):
@@ -96,10 +101,23 @@ class Lexicon:
     stems: Mapping[str, float]
     ordinary: float
 
-    def scan(self, text: Column) -> Column:
-        """A text's ``n_tokens`` and its maximal ``segments``, as spans of code points."""
-        segments = "array<struct<start: long, end: long, score: double>>"
-        return text_function(self._scan, f"struct<n_tokens: long, segments: {segments}>")(text)
+    @classmethod
+    def of(cls, terms: list[Row], ordinary: float) -> "Lexicon":
+        """The lexicon of rows with ``term``, ``is_stem`` and ``log_odds``."""
+        words = {row["term"]: row["log_odds"] for row in terms if not row["is_stem"]}
+        stems = {row["term"]: row["log_odds"] for row in terms if row["is_stem"]}
+        return cls(words, stems, ordinary)
+
+    def is_empty(self) -> bool:
+        """Whether every word is ordinary."""
+        return not self.words
+
+    def scan(self, docs: DataFrame, kept: Column) -> DataFrame:
+        """``kept``, and each text's ``scan``: its ``n_tokens`` and its maximal ``segments``.
+
+        Segments are spans of code points.
+        """
+        return docs.select(kept, text_function(self._scan, SCAN_TYPE)(whole_text()).alias("scan"))
 
     def _scan(self, texts: pa.Array) -> list[tuple]:
         vocabulary, tokens, starts = _tokenize(texts)
@@ -120,6 +138,40 @@ class Lexicon:
         return [(spans[start, 0], spans[end - 1, 1], score) for start, end, score in segments]
 
 
+@dataclass(frozen=True)
+class StoredLexicon:
+    """A :class:`Lexicon` too large to ship, as a table of ``term``, ``is_stem``, ``log_odds``."""
+
+    terms: DataFrame
+    ordinary: float
+
+    def is_empty(self) -> bool:
+        """Whether every word is ordinary."""
+        return self.terms.isEmpty()
+
+    def scan(self, docs: DataFrame, kept: Column) -> DataFrame:
+        """The rows of :meth:`Lexicon.scan`, by joining each text to the listed terms it uses."""
+        digest = F.unhex(F.sha2(whole_text(), 256))
+        keyed = docs.select(kept, whole_text().alias("text"), digest.alias("digest"))
+        with workspace(docs.sparkSession, "lexicon") as space:
+            texts = space.summarize(keyed, ["digest"], F.any_value("text").alias("text"))
+            schema = "digest binary, term string, is_stem boolean"
+            used = space.store(map_slices(texts.table, _used_terms, schema))
+            terms = Groups(self.terms, frequent_keys(used, ["term", "is_stem"]))
+            own = F.collect_list(F.struct(*self.terms.columns)).alias("terms")
+            listed = terms.attach(used, spread_by="digest").groupBy("digest").agg(own)
+            listed = Groups(retain(listed, "listed-terms"), texts.key)
+        ordinary = self.ordinary
+
+        def scan_text(text: str, terms: list[Row] | None) -> tuple:
+            ((n_tokens, spans),) = Lexicon.of(terms or [], ordinary)._scan(pa.array([text]))
+            return n_tokens, [(int(start), int(end), score) for start, end, score in spans]
+
+        scan = F.udf(scan_text, SCAN_TYPE, useArrow=False)("text", "terms")
+        joined = listed.attach_stored(keyed, "digest", "left")
+        return joined.withColumn("scan", scan).drop("text", "digest", "terms")
+
+
 @dataclass(frozen=True)
 class ExtremeValueLaw:
     """Clean text of n tokens has ``exp(log_rate - decay * x) * n`` segments scoring x or more."""
@@ -145,9 +197,9 @@ class ExtremeValueLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores texts in one pass, without a shuffle."""
+    """Scores texts in one pass, without a shuffle, unless its lexicon is too large to ship."""
 
-    lexicon: Lexicon
+    lexicon: Lexicon | StoredLexicon
     law: ExtremeValueLaw
     calibration: Calibration
 
@@ -159,7 +211,7 @@ class ToxicityModel:
         text. Long texts are scanned whole, each repeat of a row is scored alike, a null id stays
         null, other columns are ignored, and no rows give no rows.
         """
-        scanned = docs.select(doc_id(), self.lexicon.scan(whole_text()).alias("scan"))
+        scanned = self.lexicon.scan(docs, doc_id())
         scan = F.col("scan")
         return scanned.select(
             "doc_id", self._score(scan).alias("score"), self.law.passages(scan).alias("passages")
@@ -167,8 +219,7 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-        scan = self.lexicon.scan(whole_text()).alias("scan")
-        scanned = docs.select(F.struct("*").alias("row"), scan)
+        scanned = self.lexicon.scan(docs, F.struct("*").alias("row"))
         return scanned.where(self._score(F.col("scan")) < threshold).select("row.*")
 
     def _score(self, scan: Column) -> Column:
@@ -180,7 +231,6 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 200_000,
-    max_terms: int = 50_000,
     prior_weight: float = 10.0,
     min_log_odds: float = 1.5,
     max_e_value: float = 0.05,
@@ -192,7 +242,6 @@ def train_toxicity(
 
     Args:
         max_examples: the most labelled documents to learn from; each is read whole.
-        max_terms: the most words, and the most stems, that the model lists; the commonest first.
         prior_weight: how many sightings of a word weigh as much as its Dirichlet prior.
         min_log_odds: words that lean less than this towards toxic text count as ordinary.
         max_e_value: a segment is significant if clean text has at most this many as good.
@@ -202,14 +251,14 @@ def train_toxicity(
         schema = ", ".join(["word string", "set_aside boolean", *(f"{n} double" for n in COUNTS)])
         sightings = map_slices(examples, _count_words, schema)
         counts = space.store(_add_up(sightings, "word", "set_aside"))
-        options = (max_terms, prior_weight, min_log_odds)
+        options = (prior_weight, min_log_odds, space)
 
         trial = _learn_lexicon(counts.where("NOT set_aside"), *options)
         unseen = examples.where("set_aside")
-        scans = space.store(unseen.select("label", trial.scan(F.col("text")).alias("scan")))
+        scans = space.store(trial.scan(unseen, F.col("label")))
         law = _fit_law(scans.where("label = 0").select("scan.*"), min_log_odds, max_e_value)
         outcomes = scans.select(law.evidence(F.col("scan")), "label").take(max_examples)
-        calibration = _calibrate(outcomes if trial.words else [])
+        calibration = _calibrate([] if trial.is_empty() else outcomes)
         return ToxicityModel(_learn_lexicon(_add_up(counts, "word"), *options), law, calibration)
 
 
@@ -232,6 +281,17 @@ def _look_up(terms: pa.Array, scores: Mapping[str, float]) -> pa.Array:
     return pa.array(list(scores.values()), pa.float64()).take(places)
 
 
+def _used_terms(texts: pa.RecordBatch) -> tuple:
+    """The distinct words and the distinct stems of each text, beside its ``digest``."""
+    vocabulary, tokens, starts = _tokenize(texts["text"])
+    stems = pc.utf8_slice_codeunits(vocabulary, 0, STEM_CHARACTERS).dictionary_encode()
+    terms = pa.concat_arrays([vocabulary, stems.dictionary])
+    rows = np.repeat(np.arange(len(texts)), np.diff(starts))
+    places = np.stack([tokens, len(vocabulary) + stems.indices.to_numpy()[tokens]])
+    rows, places = np.divmod(np.unique(rows * len(terms) + places), len(terms))
+    return texts["digest"].take(rows), terms.take(places), places >= len(vocabulary)
+
+
 def _unrelated_examples(docs: DataFrame, labels: DataFrame, space: Workspace) -> DataFrame:
     """The labelled texts, less the copies and near copies that would make their rare words toxic.
 
@@ -278,8 +338,8 @@ def _add_up(counts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _learn_lexicon(
-    counts: DataFrame, max_terms: int, prior_weight: float, min_log_odds: float
-) -> Lexicon:
+    counts: DataFrame, prior_weight: float, min_log_odds: float, space: Workspace
+) -> Lexicon | StoredLexicon:
     """A stem's prior is centred on the whole corpus, and a word's prior on its stem.
 
     A word counts once per text, so that one text which repeats it cannot decide its score. That
@@ -310,20 +370,26 @@ def _learn_lexicon(
         F.col("kin.seen") - F.col("seen") + prior_weight
     )
     words = rated(words.join(kin, "stem"), kin_share).where(leaning | F.col("stem_is_listed"))
-    listed_stems = stems.where(leaning).orderBy(F.desc("seen"), "stem").take(max_terms)
-    listed_words = words.orderBy(F.desc("seen"), "word").take(max_terms)
-
-    toxic_words = [word for word in listed_words if word.log_odds >= min_log_odds]
-    rest_of_toxic = all_toxic - sum(word.toxic for word in toxic_words)
-    rest_of_clean = all_clean - sum(word.seen - word.toxic for word in toxic_words)
+    figures = ("toxic", "seen", "log_odds")
+    listed_stems = stems.where(leaning).selectExpr("stem AS term", "true AS is_stem", *figures)
+    listed_words = words.selectExpr("word AS term", "false AS is_stem", *figures)
+    listed = space.store(listed_words.union(listed_stems))
+
+    is_toxic_word = leaning & ~F.col("is_stem")
+    totals = listed.agg(
+        F.sum(F.when(is_toxic_word, F.col("toxic"))),
+        F.sum(F.when(is_toxic_word, clean)),
+        F.sum(F.octet_length("term") + TERM_OVERHEAD_BYTES),
+    ).first()
+    in_toxic, in_clean, n_bytes = (total or 0 for total in totals)
+    rest_of_toxic, rest_of_clean = all_toxic - in_toxic, all_clean - in_clean
     rest = (rest_of_toxic + 1) / (all_toxic + 1) * (all_clean + 1) / (rest_of_clean + 1)
     ordinary = min(math.log(rest), MAX_ORDINARY_LOG_ODDS)
-    return Lexicon(
-        {word.word: ordinary for word in listed_words}
-        | {word.word: word.log_odds for word in toxic_words},
-        {stem.stem: stem.log_odds for stem in listed_stems},
-        ordinary,
-    )
+    log_odds = F.when(leaning, F.col("log_odds")).otherwise(ordinary)
+    terms = listed.select("term", "is_stem", log_odds.alias("log_odds"))
+    if n_bytes > MAX_SHIPPED_BYTES:
+        return StoredLexicon(retain(terms, "lexicon"), ordinary)
+    return Lexicon.of(terms.collect(), ordinary)
 
 
 def _fit_law(clean_scans: DataFrame, floor: float, max_e_value: float) -> ExtremeValueLaw:

@@ -1,9 +1,12 @@
 """Toxic passages. The "insults" are nonsense words made up for the tests."""
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.llm import toxicity
 from tallyhouse.llm.toxicity import maximal_segments, train_toxicity
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import assert_rows, physical_plan
@@ -80,3 +83,27 @@ def test_labels_that_teach_nothing_reject_nothing(spark, labels):
     docs = documents(spark, ODD_ROWS)
     untaught = train_toxicity(docs, spark.createDataFrame(labels, LABELS))
     assert untaught.drop_toxic(docs).count() == len(ODD_ROWS)
+
+
+def test_the_rarest_terms_of_a_large_lexicon_keep_their_own_scores(spark):
+    common = [f"{n:05}" for n in range(50_100)]
+    texts = [" ".join(random.Random(n).sample(common, len(common))) for n in range(50)]
+    rows = [(n, text + " snarfle" * (n > 0)) for n, text in enumerate(texts)]
+    rows += [(n, prose(n)) for n in range(50, 60)]
+    labels = spark.createDataFrame([(n, int(n < 50)) for n, _ in rows], LABELS)
+    lexicon = train_toxicity(documents(spark, rows), labels).lexicon
+    assert lexicon.words["snarfle"] > 0 and lexicon.stems["snarf"] > 0
+    assert min(len(lexicon.words), len(lexicon.stems)) > 50_000
+
+
+def test_a_lexicon_too_large_to_ship_gives_the_same_results(spark, monkeypatch):
+    rows = [(n, prose(n) if n % 5 else insulting(n)) for n in range(100, 400)]
+    rows = [(n, text + " blorgon" * (n % 50 == 1)) for n, text in rows]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n, _ in rows], LABELS)
+    shipped = train_toxicity(documents(spark, rows), labels)
+    monkeypatch.setattr(toxicity, "MAX_SHIPPED_BYTES", 0)
+    stored = train_toxicity(documents(spark, rows), labels)
+    assert isinstance(stored.lexicon, toxicity.StoredLexicon)
+    docs = documents(spark, [*rows, *rows[:9], *ODD_ROWS, (9, "é «Blorging» blorgon blorgy")])
+    assert_rows(stored.assess(docs), shipped.assess(docs).collect())
+    assert_rows(stored.drop_toxic(docs), shipped.drop_toxic(docs).collect())
