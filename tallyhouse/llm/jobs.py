@@ -6,8 +6,6 @@ and token ids, are reported by digest; the operators themselves return them whol
 """
 
 import os
-from collections.abc import Sequence
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.dedup.chunks import find_copies
 from tallyhouse.llm.dedup.lines import dedup_lines
 from tallyhouse.llm.jaccard.join import near_duplicate_groups
-from tallyhouse.llm.mixing import Recipe, Source, plan_mix
+from tallyhouse.llm.mixing import Recipe, plan_mix
 from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.quality_classifier import train_quality_classifier
 from tallyhouse.llm.quality_rules import judge_by_rules
@@ -47,12 +45,7 @@ def is_held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def rotating_weights(sources: Sequence[Source]) -> dict[Source, int]:
-    """The weights 1, 2, 3, 1, 2, 3 and so on."""
-    return dict(zip(sources, cycle((1, 2, 3))))
-
-
-MIX = Recipe(rotating_weights, share=1, max_repeats=3)
+MIX = Recipe(weights=(1, 2, 3), share=1, max_repeats=3)
 
 
 def toxicity_model(docs: DataFrame, source: str) -> ToxicityModel:

@@ -4,6 +4,8 @@ The mix is made of blocks with equal numbers of words. Blocks are apportioned to
 weights, and each source's blocks to its shards by their sizes, so every shard knows its whole
 quota beforehand and works by itself. A shard lays its documents end to end in a
 seeded order and takes its blocks from the front, starting over if it has too few words.
+
+The quotas of very many sources are worked out on the executors, with the same exact arithmetic.
 """
 
 import heapq
@@ -13,23 +15,28 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from numbers import Real
+from operator import add
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.texts import as_bytes, doc_id, text_function, whole_text
-from tallyhouse.llm.workspace import frequent_keys, retain, workspace
-from tallyhouse.operators.joins import with_row_hash
+from tallyhouse.llm.workspace import Groups, Workspace, frequent_keys, retain, workspace
+from tallyhouse.operators.joins import SkewedKey, with_row_hash
 
 Source = str | None
 
-# The plan has a row for each shard, and is held in memory and broadcast. These two bound it.
-MAX_SOURCES = 100_000
+# The plan has a row for each shard. For up to this many sources it is held in memory and broadcast.
+MAX_SOURCES_IN_MEMORY = 100_000
 MAX_FULL_SHARDS = 100_000
 MIN_SHARD_WORDS = 100_000
 # Blocks are made small enough for the smallest target to get this many, and so be met closely.
 MIN_BLOCKS_PER_SOURCE = 1000
+# Shards are of bounded size, so none is hot.
+SHARD_KEY = SkewedKey(["source_no", "shard"], hot={})
 
 
 @dataclass(frozen=True)
@@ -38,8 +45,9 @@ class Recipe:
 
     Attributes:
         weights: the weight of each source, where ``None`` is the null source and one left out gets
-            nothing; or a function that gives them for the sources found, in code point order with
-            null last.
+            nothing; or a sequence of weights that the sources found take in turn, in code point
+            order with null last; or a function that gives each source's weight from the list of
+            them in that order, which must then fit in memory.
         share: the size of the mix, as a multiple of all the words there are.
         max_repeats: how often a word may be taken. What a source cannot supply within that is
             shared among the others by weight.
@@ -47,7 +55,9 @@ class Recipe:
         seed: decides which documents are taken. The same table and seed give the same mix.
     """
 
-    weights: Mapping[Source, Real] | Callable[[Sequence[Source]], Mapping[Source, Real]]
+    weights: (
+        Mapping[Source, Real] | Sequence[Real] | Callable[[Sequence[Source]], Mapping[Source, Real]]
+    )
     share: Real = 1
     max_repeats: int = 3
     block_words: int = 2048
@@ -91,6 +101,56 @@ def sainte_lague(votes: Sequence[Real], seats: int, caps: Sequence[int]) -> list
     return won
 
 
+class Party(NamedTuple):
+    """A party to an apportionment. Its ``number`` decides ties."""
+
+    number: int
+    weight: Fraction
+    cap: int
+
+    def share(self, level: Fraction) -> Fraction:
+        """Its share when each unit of weight gets ``level``."""
+        return min(level * self.weight, Fraction(self.cap))
+
+    def seats(self, level: Fraction) -> int:
+        """That share in whole seats."""
+        return math.floor(self.share(level) + Fraction(1, 2))
+
+
+def share_level(parties: RDD, total: Real) -> Fraction:
+    """The level at which each :class:`Party` has its part of :func:`capped_shares`."""
+
+    def totals(level: Fraction) -> tuple:
+        parts = parties.map(
+            lambda party: (party.cap, 0) if party.cap <= level * party.weight else (0, party.weight)
+        )
+        return parts.fold((0, 0), lambda one, other: tuple(map(add, one, other)))
+
+    level = Fraction(0)
+    while True:
+        capped, open_weight = totals(level)
+        if not open_weight or capped + level * open_weight >= total:
+            return level
+        level = (Fraction(total) - capped) / open_weight
+
+
+def spread_sainte_lague(parties: RDD, seats: int) -> RDD:
+    """The number of each :class:`Party` with the seats that :func:`sainte_lague` gives it."""
+    # Only the seats between a slightly smaller and a slightly larger house are in doubt.
+    margin = Fraction(parties.count(), 2)
+    low, high = (share_level(parties, house) for house in (seats - margin, seats + margin))
+    certain = parties.map(lambda party: (party.number, party.seats(low)))
+    left = seats - certain.values().sum()
+    claims = parties.flatMap(
+        lambda party: (
+            ((2 * won + 1) / party.weight, party.number)
+            for won in range(party.seats(low), party.seats(high))
+        )
+    )
+    ranked = claims.sortBy(lambda claim: claim).values().zipWithIndex()
+    return certain.union(ranked.mapValues(lambda rank: int(rank < left))).reduceByKey(add)
+
+
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Say how much the mix takes of each row of ``docs`` (``doc_id``, ``text``, ``source``).
 
@@ -132,33 +192,109 @@ def _measure(docs: DataFrame, seed: int, *carried: Column) -> DataFrame:
     return with_row_hash(sized, "doc_id").withColumn("draw", draw).drop("row_hash")
 
 
-def _apportion(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+def _weigher(recipe: Recipe, names: Callable[[], list]) -> Callable[[Source, int], Fraction]:
+    """The weight of a source by its name and number. ``names`` lists them all, if need be."""
+    weights = recipe.weights(names()) if callable(recipe.weights) else recipe.weights
+    in_turn = isinstance(weights, Sequence)
+
+    def weigh(name: Source, number: int) -> Fraction:
+        weight = weights[number % len(weights)] if in_turn else weights.get(name, 0)
+        if weight < 0:
+            raise ValueError("weights must not be negative")
+        return Fraction(weight)
+
+    return weigh
+
+
+def _shard_words(load: int) -> Real:
+    return max(MIN_SHARD_WORDS, load / MAX_FULL_SHARDS)
+
+
+def _block_words(smallest_target: Real, recipe: Recipe) -> int:
+    return max(1, min(recipe.block_words, smallest_target // MIN_BLOCKS_PER_SOURCE))
+
+
+def _apportion(sized: DataFrame, recipe: Recipe) -> tuple[Groups, Groups]:
     """The table of sources with their targets, and the table of shards with their quotas."""
     spark = sized.sparkSession
-    found = sized.groupBy("source").agg(F.sum("size"), F.count("*")).take(MAX_SOURCES + 1)
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
+    found = sized.groupBy("source").agg(F.sum("size"), F.count("*")).take(MAX_SOURCES_IN_MEMORY + 1)
+    if len(found) > MAX_SOURCES_IN_MEMORY:
+        with workspace(spark, "apportionment") as space:
+            return _apportion_on_executors(sized, recipe, space)
     found.sort(key=lambda row: (row.source is None, row.source))
     names, sizes, row_counts = ([row[column] for row in found] for column in range(3))
-    weight_of = recipe.weights(names) if callable(recipe.weights) else recipe.weights
-    weights = [weight_of.get(name, 0) for name in names]
+    weigh = _weigher(recipe, lambda: names)
+    weights = [weigh(name, number) for number, name in enumerate(names)]
     caps = [recipe.max_repeats * size for size in sizes]
     targets = capped_shares(weights, Fraction(recipe.share) * sum(sizes), caps)
 
     # A row counts as a word, so that a source of many empty texts is spread too.
     loads = [size + n_rows for size, n_rows in zip(sizes, row_counts)]
-    shard_words = max(MIN_SHARD_WORDS, sum(loads) / MAX_FULL_SHARDS)
+    shard_words = _shard_words(sum(loads))
     columns = {
-        "name": pa.array(names, pa.string()),
+        "source": pa.array(names, pa.string()),
         "source_no": pa.array(range(len(names)), pa.int64()),
         "source_size": pa.array(sizes, pa.int64()),
         "target": pa.array(map(float, targets), pa.float64()),
         "n_shards": pa.array((math.ceil(load / shard_words) for load in loads), pa.int64()),
     }
-    sources = spark.createDataFrame(pa.table(columns))
+    table = spark.createDataFrame(pa.table(columns))
+    sources = Groups(F.broadcast(table), SkewedKey(["source"], hot={}))
     shards = _with_shard(sized, sources).groupBy("source_no", "shard").agg(F.sum("size"))
     quotas = _quotas(sorted(shards.collect()), weights, targets, recipe)
-    return sources, spark.createDataFrame(quotas)
+    return sources, Groups(F.broadcast(spark.createDataFrame(quotas)), SHARD_KEY)
+
+
+def _apportion_on_executors(
+    sized: DataFrame, recipe: Recipe, space: Workspace
+) -> tuple[Groups, Groups]:
+    """The same tables as :func:`_apportion`, without gathering the sources in one place."""
+    totals = space.summarize(sized, ["source"], F.sum("size").alias("size"))
+    n_words, n_rows = totals.table.agg(F.sum("size"), F.sum("n_rows")).first()
+    ordered = totals.table.orderBy(F.asc_nulls_last("source")).select("source", "size", "n_rows")
+    weigh = _weigher(recipe, lambda: ordered.select("source").toArrow()["source"].to_pylist())
+    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
+    found = space.store(numbered.toDF("source string, size long, n_rows long, source_no long")).rdd
+    max_repeats, shard_words = recipe.max_repeats, _shard_words(n_words + n_rows)
+
+    def party(row: Row, cap: int) -> Party:
+        return Party(row.source_no, weigh(row.source, row.source_no), cap)
+
+    by_words = found.map(lambda row: party(row, max_repeats * row.size))
+    level = share_level(by_words, Fraction(recipe.share) * n_words)
+
+    def describe(row: Row) -> tuple:
+        target = float(party(row, max_repeats * row.size).share(level))
+        n_shards = math.ceil((row.size + row.n_rows) / shard_words)
+        return row.source, row.source_no, row.size, target, n_shards
+
+    schema = "source string, source_no long, source_size long, target double, n_shards long"
+    table = retain(found.map(describe).toDF(schema), "mix-sources")
+    sources = Groups(table.hint("merge"), totals.key)
+
+    targets = by_words.map(lambda each: each.share(level)).filter(bool)
+    total = targets.sum()
+    block = _block_words(targets.min() if total else 0, recipe)
+    sharded = space.store(
+        _with_shard(sized, sources)
+        .groupBy("source", "source_no", "shard")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("source", "source_no")
+        .agg(F.sort_array(F.collect_list(F.struct("shard", "size"))).alias("shards"))
+    )
+
+    def caps(row: Row) -> list[int]:
+        return [max_repeats * shard.size // block for shard in row.shards]
+
+    def share_out(row: Row) -> list[tuple]:
+        won = sainte_lague([shard.size for shard in row.shards], row.blocks, caps(row))
+        return [(row.source_no, *shard, blocks * block) for shard, blocks in zip(row.shards, won)]
+
+    by_blocks = sharded.rdd.map(lambda row: party(row, sum(caps(row))))
+    won = spread_sainte_lague(by_blocks, round(total / block)).toDF("source_no long, blocks long")
+    quotas = sharded.join(won.hint("merge"), "source_no").rdd.flatMap(share_out)
+    schema = "source_no long, shard long, shard_size long, quota long"
+    return sources, Groups(retain(quotas.toDF(schema), "mix-quotas").hint("merge"), SHARD_KEY)
 
 
 def _quotas(
@@ -168,8 +304,7 @@ def _quotas(
     recipe: Recipe,
 ) -> pa.Table:
     """Each shard (source number, shard, size; in that order) with its quota of words."""
-    smallest = min((target for target in targets if target), default=0)
-    block = max(1, min(recipe.block_words, smallest // MIN_BLOCKS_PER_SOURCE))
+    block = _block_words(min((target for target in targets if target), default=0), recipe)
     sizes, caps = defaultdict(list), defaultdict(list)
     for source_no, _, size in shards:
         sizes[source_no].append(size)
@@ -187,12 +322,11 @@ def _quotas(
     return pa.table([pa.array(column, pa.int64()) for column in columns], names)
 
 
-def _with_shard(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    known = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    return known.withColumn("shard", F.pmod("draw", "n_shards"))
+def _with_shard(sized: DataFrame, sources: Groups) -> DataFrame:
+    return sources.attach(sized, spread_by="draw").withColumn("shard", F.pmod("draw", "n_shards"))
 
 
-def _take_blocks(sized: DataFrame, sources: DataFrame, quotas: DataFrame) -> DataFrame:
+def _take_blocks(sized: DataFrame, sources: Groups, quotas: Groups) -> DataFrame:
     size = F.col("size")
     in_order = Window.partitionBy("source_no", "shard").orderBy("draw", "doc_id")
     start = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
@@ -200,8 +334,7 @@ def _take_blocks(sized: DataFrame, sources: DataFrame, quotas: DataFrame) -> Dat
     last_lap = F.col("quota") - laps * F.col("shard_size")
     part = F.least(F.greatest(last_lap - F.col("start"), F.lit(0)), size)
     return (
-        _with_shard(sized, sources)
-        .join(F.broadcast(quotas), ["source_no", "shard"])
+        quotas.attach(_with_shard(sized, sources), spread_by="draw")
         .withColumn("start", start)
         .withColumn("taken", laps * size + part)
         .withColumn("copies", F.expr("(2 * taken + size) DIV greatest(2 * size, 1)"))

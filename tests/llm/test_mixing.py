@@ -82,3 +82,31 @@ def test_nothing_to_mix(spark, rows):
     docs = documents(spark, rows, "source")
     assert_rows(plan_mix(docs, MIX).select("target", "taken"), [(0.0, 0)] * len(rows))
     assert mix_documents(docs, MIX).isEmpty()
+
+
+def test_a_corpus_with_a_source_for_each_host_is_mixed(spark):
+    n_hosts = 100_002
+    docs = spark.range(n_hosts).selectExpr(
+        "id AS doc_id", "'ba de' AS text", "format_string('%06d.example', id) AS source"
+    )
+    plan = plan_mix(docs, MIX).selectExpr("doc_id % 3 + 1 AS weight", "target", "taken")
+    expected = [(weight, float(weight), weight, n_hosts // 3) for weight in (1, 2, 3)]
+    assert_rows(plan.groupBy(*plan.columns).count(), expected)
+
+
+@pytest.mark.parametrize(
+    "recipe",
+    [
+        MIX,
+        Recipe(lambda names: dict.fromkeys(names, 0.1), share=Fraction(102, 8000)),
+        Recipe({"b": 1, None: 2}, share=9),
+    ],
+    ids=["in turn", "tied", "all capped"],
+)
+def test_the_mix_is_the_same_when_apportioned_on_the_executors(docs, monkeypatch, recipe):
+    plan = plan_mix(docs, recipe).collect()
+    monkeypatch.setattr(mixing, "MAX_SOURCES_IN_MEMORY", 1)
+    assert Counter(plan_mix(docs, recipe).collect()) == Counter(plan)
+    if recipe is MIX:
+        mixed = Counter(row.doc_id for row in mix_documents(docs, recipe).collect())
+        assert mixed == Counter({row.doc_id: row.copies for row in plan})
