@@ -1,10 +1,39 @@
 """Differences between two versions of a keyed table."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import find_skew
+
+# A task sorts or hashes all the rows that it gets of each version, so their number sets its memory.
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(*versions: DataFrame) -> int:
+    """How many tasks it takes to compare ``versions`` by key, with a bounded share in each."""
+    cores = versions[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, *(math.ceil(rows.count() / ROWS_PER_TASK) for rows in versions))
+
+
+def without_hot_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without the copies that would swamp one task in a shuffle by key; others stay."""
+    (key,) = find_skew(rows, keys)
+    return rows.where(~key.is_hot()).union(rows.where(key.is_hot()).distinct())
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """The distinct ``rows``, dealt to ``tasks`` partitions by their ``keys``.
+
+    ``distinct()`` would first hold all rows of a file split in memory. Here copies meet in a
+    shuffle and a sort by key, which a join on that key then needs no second time.
+    """
+    same_row = Window.partitionBy(*keys, *rows.drop(*keys).columns).orderBy(*keys)
+    dealt = without_hot_copies(rows, keys).repartition(tasks, *keys)
+    return dealt.withColumn("copy", F.row_number().over(same_row)).where("copy = 1").drop("copy")
+
 
 def diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inserts, updates and deletes that turn ``old`` into ``new``.

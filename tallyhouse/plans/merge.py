@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import money_total
 from tallyhouse.functions.periods import month_label, month_of
-from tallyhouse.operators.changes import changed_columns, diff, patch, row_hash
+from tallyhouse.operators.changes import (
+    changed_columns,
+    diff,
+    patch,
+    row_hash,
+    tasks_for,
+    without_copies,
+    without_hot_copies,
+)
 from tallyhouse.operators.lines import having
 from tallyhouse.operators.rollups import union_all
 from tallyhouse.plans.run import Run
@@ -20,17 +28,29 @@ class MergeMismatch(RuntimeError):
     """After a merge, a table does not hold exactly the rows that were merged into it."""
 
 
-def merge_into(table: PartitionedTable, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_into(
+    table: PartitionedTable, wanted: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """Make ``table`` equal ``wanted`` by inserts, updates and deletes, and return those changes.
 
     ``wanted`` holds each key once. Partitions without changes keep their files, so merging the
     same rows again writes nothing, and a merge that was interrupted is completed by the next one.
     See :func:`~tallyhouse.operators.changes.diff` for the result.
+
+    The joins are shared among ``tasks`` tasks; by default both sides are counted to choose that.
     """
-    changes = materialize(diff(table.read(), wanted, keys), "changes")
+    stored = table.read()
+    tasks = tasks or tasks_for(stored, wanted)
+
+    def by_key(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, *keys)
+
+    changes = materialize(diff(by_key(stored), by_key(wanted), keys), "changes")
     places = F.explode(F.array(f"old.{table.column}", f"new.{table.column}"))
     touched = partition_values(changes.select(places.alias("place")), "place")
-    table.replace_partitions(patch(table.read(touched), changes, keys), touched)
+    # Dealt even if the changes are broadcast, or one writer would get a whole file split.
+    patched = patch(by_key(table.read(touched)), by_key(changes), keys)
+    table.replace_partitions(patched, touched)
     return changes
 
 
@@ -42,8 +62,8 @@ def check_merged(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> N
     hashed = row_hash(wanted.columns).alias("row_hash")
     both = union_all(
         stored.select(*keys, hashed, F.lit(True).alias("is_stored")),
-        wanted.select(*keys, hashed, F.lit(False).alias("is_stored")),
-    )
+        without_hot_copies(wanted, keys).select(*keys, hashed, F.lit(False).alias("is_stored")),
+    ).repartition(tasks_for(stored, wanted), *keys)
     is_right = F.expr("count_if(is_stored) = 1 AND count(*) > 1 AND min(row_hash) = max(row_hash)")
     wrong = both.groupBy(*keys).agg(is_right.alias("is_right")).where("NOT is_right").count()
     if wrong:
@@ -78,9 +98,13 @@ def order_snapshot_merge(spark: SparkSession, source: str, **options) -> DataFra
     run = Run(spark, source, **options)
     table = run.partitioned_table("order_lines", "created_month")
     keys = ["order_goods_id"]
-    changes = _catch_up(
-        run, table, keys, lambda day: line_rows(run.snapshot("order_goods", day).distinct())
-    )
+    older = table.read() if table.exists() else run.snapshot("order_goods", run.last_month_end)
+    tasks = tasks_for(older, run.snapshot("order_goods"))
+
+    def lines_on(day: date) -> DataFrame:
+        return line_rows(without_copies(run.snapshot("order_goods", day), keys, tasks))
+
+    changes = _catch_up(run, table, keys, lines_on, tasks)
     check_merged(table.read(), line_rows(run.snapshot("order_goods")), keys)
     return changes.select(
         "order_goods_id",
@@ -110,11 +134,15 @@ def report_restatement(spark: SparkSession, source: str, **options) -> DataFrame
 
 
 def _catch_up(
-    run: Run, table: PartitionedTable, keys: Sequence[str], rows_on: Callable[[date], DataFrame]
+    run: Run,
+    table: PartitionedTable,
+    keys: Sequence[str],
+    rows_on: Callable[[date], DataFrame],
+    tasks: int | None = None,
 ) -> DataFrame:
     if not table.exists():
         table.overwrite(rows_on(run.last_month_end))
     elif run.snapshot("order_goods").isEmpty():
         # Merging a snapshot that has not arrived would wipe a table that is in use.
         raise LookupError(f"order_goods has no snapshot of {run.yesterday}")
-    return merge_into(table, rows_on(run.yesterday), keys)
+    return merge_into(table, rows_on(run.yesterday), keys, tasks)

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import changed_columns, diff, patch
+from tallyhouse.operators.changes import changed_columns, diff, patch, without_copies
 from tallyhouse.operators.joins import broadcast_if_small, find_skew, join_dimension, with_row_hash
 from tallyhouse.operators.rollups import distinct_rollup, side_by_side, subtotal_cube
 from tallyhouse.operators.series import fill_gaps
@@ -89,6 +89,25 @@ def test_a_diff_patches_the_old_rows_into_the_new(spark):
     assert_rows(patch(new, changes, ["id"]), new.collect())
 
 
+def test_only_rows_that_are_equal_in_every_column_count_as_copies(spark):
+    distinct = [(1, None), (1, ""), (1, "a"), (1, "A"), (None, None), (None, "a")]
+    rows = spark.createDataFrame(distinct * 2, "id int, a string")
+    assert_rows(without_copies(rows, ["id"], tasks=3), distinct)
+
+
+def test_a_flood_of_copies_is_merged_before_it_meets_in_one_task(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr("least(id, 2) AS id", "id % 2 AS a")
+    repartition, dealt = type(rows).repartition, []
+
+    def counting(frame, *how):
+        dealt.append(frame.count())
+        return repartition(frame, *how)
+
+    monkeypatch.setattr(type(rows), "repartition", counting)
+    assert_rows(without_copies(rows, ["id"], tasks=3), [(0, 0), (1, 1), (2, 0), (2, 1)])
+    assert dealt == [4]
+
+
 @pytest.fixture(scope="module")
 def facts(spark):
     dice = random.Random(5)

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.backfill import append_missing_days, event_backfill
 from tallyhouse.plans.merge import (
@@ -40,6 +41,35 @@ def test_the_merged_table_equals_the_snapshot_and_a_second_merge_writes_nothing(
     assert data_files(run.output) == written
 
 
+def test_a_large_merge_takes_more_tasks_instead_of_larger_ones(
+    spark, tmp_path, monkeypatch, setting
+):
+    # As if the lines had outgrown a broadcast and the session's shuffle partitions.
+    monkeypatch.setattr("tallyhouse.operators.changes.ROWS_PER_TASK", 50)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.shuffle.partitions", 2)
+    old = [sale(dt="2021-03-31", order_goods_id=n) for n in range(1000)]
+    new = [sale(order_goods_id=n, gmv=10 + n % 2) for n in range(1000)]
+    source = write_warehouse(tmp_path / "warehouse", order_goods=old + new + old[:9] + new[:9])
+    write, shares = PartitionedTable.replace_partitions, []
+
+    def note_share(rows, task):
+        counts = rows.withColumn("task", task).groupBy("task").count()
+        shares.append(counts.agg(F.max("count")).first()[0])
+
+    def noting_write(table, rows, partitions):
+        note_share(rows, F.spark_partition_id())
+        write(table, rows, partitions)
+
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", noting_write)
+    changes = order_snapshot_merge(spark, source, output=str(tmp_path / "output"))
+    updates = [(n, "update", "gmv", Decimal(10), Decimal(11)) for n in range(1, 1000, 2)]
+    assert_rows(changes, updates)
+    # Each task of the comparison stores its changes in a file of its own.
+    note_share(changes, F.input_file_name())
+    assert len(shares) == 3 and max(shares) < 100, shares
+
+
 @pytest.mark.parametrize(
     "stored",
     [
